@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import dates_between
-from martwright.operators.relational import time_window
+from martwright.operators.relational import time_window, union_tables
 from martwright.sources.literals import literal_rows
 from martwright.sources.tables import Table
 
@@ -65,6 +65,23 @@ class DailyBatches:
         outcomes = _noted(self._outcomes(), dates, STORED)
         self.table.replace_partitions(self._rows_of(source, dates), dates, outcomes)
 
+    def catch_up(self, source: DataFrame, begin: date, today: date) -> DataFrame:
+        """Replace just the dates whose stored and source row counts differ, and list them.
+
+        In an append-only source those are exactly the dates that have missed late rows. The
+        comparison reads one column, and one row per date leaves the executors.
+        """
+        column, dates = self.table.partition_by, dates_between(begin, today + ONE_DAY)
+        delivered = self._rows_of(source, dates)
+        self.table.create_if_absent(delivered.schema)
+        sides = {"stored_rows": self.table.read(dates), "source_rows": delivered}
+        counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+        per_date = union_tables(sides, label="side").groupBy(column).agg(*counts)
+        stale = per_date.where("stored_rows <> source_rows").collect()
+        if stale:
+            self.replace_dates(source, [row[column] for row in stale])
+        return literal_rows(self.table.spark, stale, per_date.schema.simpleString())
+
     def build_unfinished(
         self,
         source: DataFrame,

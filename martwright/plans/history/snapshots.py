@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.history import VALID_FROM, VALID_TO
-from martwright.operators.relational import union_tables
+from martwright.operators.history import VALID_FROM, VALID_TO, current
+from martwright.operators.relational import diff_rows, union_tables
 from martwright.operators.snapshots import CHANGED_AT, IS_DELETED, VERSION_ID, HardDeletes, Snapshot
 from martwright.plans.calendar import LAST_DELIVERED_DAY, run_time
 from martwright.plans.declarations import CUSTOMER_COLUMNS, ORDER_COLUMNS
@@ -49,6 +49,21 @@ def snap_customers(
     return table.read()
 
 
+def snapshot_drift_audit(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    days: Sequence[int] = CUSTOMER_RUN_DAYS,
+) -> DataFrame:
+    """Where the open customer versions, captured after each of ``days``, differ from the source.
+
+    Trusting the change time misses edits that don't move it, and deleted accounts stay open.
+    """
+    captured = current(snap_customers(spark, source, target, days)).select(*CUSTOMER_COLUMNS)
+    latest = customer_rows(ShopOnDay(spark, source, days[-1]))
+    return diff_rows(captured, latest, sides=("history", "source")).drop("copies")
+
+
 def snap_order_status(
     spark: SparkSession,
     source: str,

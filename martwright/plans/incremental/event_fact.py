@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.calendar import FIRST_DATE, date_of
+from martwright.plans.calendar import FIRST_DATE, TODAY, date_of
 from martwright.plans.marts.events import event_batches
-from martwright.plans.shop import ShopOnDay
+from martwright.plans.shop import Shop, ShopOnDay
 from martwright.plans.warehouse import Warehouse
 
 RUN_DAYS = (56, 57, 59, 60)
@@ -29,3 +30,17 @@ def fct_events_lookback(
     for day in days:
         batches.run(ShopOnDay(spark, source, day).events, FIRST_DATE, date_of(day), lookback)
     return batches.table.read()
+
+
+def fct_events_catch_up(
+    spark: SparkSession, source: str, target: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Backfill every date that routine runs left incomplete; list each with its row counts.
+
+    A target without an event fact gets one from the routine runs first.
+    """
+    warehouse = Warehouse(spark, target)
+    batches = event_batches(warehouse)
+    if not batches.table.exists():
+        fct_events_lookback(spark, source, warehouse.folder)
+    return batches.catch_up(Shop(spark, source).events, FIRST_DATE, today)

@@ -1,15 +1,16 @@
-"""Bringing address changes into the raw customers."""
+"""Landing raw customers, and bringing their address changes in."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.times import instant
 from martwright.operators import upserts
-from martwright.operators.landing import SYNCED_AT
-from martwright.plans.calendar import LATEST_RUN
+from martwright.operators.landing import SYNCED_AT, DailyLoader
+from martwright.plans.calendar import LAST_DELIVERED_DAY, LATEST_RUN
 from martwright.plans.shop import Shop, last_images
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.scratch import materialize
@@ -17,6 +18,35 @@ from martwright.sources.scratch import materialize
 HOME = ("address", "city")
 
 
+def customer_loader(warehouse: Warehouse) -> DailyLoader:
+    """Lands :func:`customer_images`. Once a customer is in, only a move updates them."""
+    return DailyLoader(
+        warehouse.table("landed_customers"),
+        key="id",
+        sequence="sync_id",
+        tracked=HOME,
+        carried=["updated_at", SYNCED_AT],
+    )
+
+
+def customer_images(shop: Shop) -> DataFrame:
+    """The customer feed without its notices of deletion; a landed account is never removed."""
+    return shop.raw("customer_syncs").where("not _deleted").drop("_deleted")
+
+
+def customers_daily_load(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    through: Sequence[int] = (30, LAST_DELIVERED_DAY),
+) -> DataFrame:
+    """Land the customer feed up to each day of ``through``, skipping days already loaded."""
+    loader, images = customer_loader(Warehouse(spark, target)), customer_images(Shop(spark, source))
+    for day in through:
+        loader.load_through(images, day)
+    return loader.read()
+
+
 def customer_moves_update(
     spark: SparkSession, source: str, target: str | None = None, synced_at: datetime = LATEST_RUN
 ) -> DataFrame:

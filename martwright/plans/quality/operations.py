@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.operators.freshness import Freshness
+from martwright.operators.ordering import first_rows
 from martwright.operators.relational import union_tables
-from martwright.operators.run_log import RESULTS_SCHEMA, log_runs
+from martwright.operators.run_log import ERROR_STATUSES, RESULTS_SCHEMA, log_runs
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.declared import Source
@@ -51,3 +53,21 @@ def run_audit_log(spark: SparkSession, source: str, target: str | None = None) -
     run_log = Warehouse(spark, target).table("run_log")
     log_runs(run_log, RUN_RESULTS.read(spark, source))
     return run_log.read()
+
+
+def slowest_run_steps(spark: SparkSession, source: str, count: int = 15) -> DataFrame:
+    """The ``count`` steps that have taken the most time over all runs, to know what to tune."""
+    # Summed as exact milliseconds, so that the ranking doesn't depend on the order of rows.
+    seconds = F.col("execution_seconds").try_cast("decimal(28,3)")
+    steps = (
+        RUN_RESULTS.read(spark, source)
+        .where(seconds.isNotNull())
+        .groupBy("node_name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("status").isin(*ERROR_STATUSES)).alias("failed_runs"),
+            F.sum(seconds).alias("total_seconds"),
+            F.max(seconds).alias("max_seconds"),
+        )
+    )
+    return first_rows(steps, [F.desc("total_seconds"), "node_name"], count, "sort_position")

@@ -12,7 +12,6 @@ from martwright.functions.money import cents_to_dollars_sql
 from martwright.functions.text import title_case_sql
 from martwright.operators.relational import development_cap, time_window
 from martwright.plans.declarations import SOURCES
-from martwright.sources.declared import expose
 
 DEVELOPMENT_EVENTS = 50_000
 
@@ -101,8 +100,7 @@ def clean(name: str, raw: DataFrame) -> DataFrame:
 def staging_view(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Expose a staging dataset under its name, as a view of the source's current rows."""
     staging = STAGING[name]
-    raw = SOURCES[staging.raw].current_rows_sql(source)
-    return expose(spark, name, f"select {', '.join(staging.projection)} from ({raw})")
+    return SOURCES[staging.raw].expose(spark, source, name, staging.projection)
 
 
 def stg_customers(spark: SparkSession, source: str) -> DataFrame:

@@ -1,19 +1,24 @@
-"""Raw tables that another system loads, read by their declared schema and never by inference."""
+"""Raw tables that another system loads, read by their declared schema."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.functions.text import quoted
+from martwright.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Source:
-    """A table at ``<folder>/<name>.<format>``, which is one file or a folder of files."""
+    """A table at ``<folder>/<name>.<format>``, which is one file or a folder of files.
+
+    A stored :class:`Table` at ``<folder>/<name>`` is read instead if there is one, so a folder
+    that was filled from a database or from lookup files can be the source of a build.
+    """
 
     name: str
     schema: str
@@ -25,22 +30,34 @@ class Source:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The rows that the table holds now. Files that arrive later are not seen."""
+        if (stored := self._stored(spark, folder)).exists():
+            return stored.read().selectExpr(*self._declared_columns())
         reader = spark.read.schema(self.schema).format(self.format).options(**self.options)
         return reader.load(self.location(folder))
 
-    def current_rows_sql(self, folder: str) -> str:
-        """A query for the declared columns that looks for the table's files each time it runs.
+    def expose(
+        self, spark: SparkSession, folder: str, view: str, columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """Name a projection of the table in the session, and return it.
 
-        The format must name its own columns, as Parquet, ORC and JSON do.
+        A view of Parquet or ORC files is defined by SQL text, so that it looks for the files
+        again on every read. Any other shows the table as it is now, until it is exposed again.
         """
-        columns = ", ".join(
+        if self.format in ("parquet", "orc") and not self._stored(spark, folder).exists():
+            files = f"{self.format}.{quoted(self.location(folder))}"
+            spark.sql(
+                f"create or replace temporary view {quoted(view)} as select {', '.join(columns)} "
+                f"from (select {', '.join(self._declared_columns())} from {files})"
+            )
+        else:
+            self.read(spark, folder).selectExpr(*columns).createOrReplaceTempView(quoted(view))
+        return spark.table(quoted(view))
+
+    def _stored(self, spark: SparkSession, folder: str) -> Table:
+        return Table(spark, f"{folder.rstrip('/')}/{self.name}")
+
+    def _declared_columns(self) -> list[str]:
+        return [
             f"cast({quoted(f.name)} as {f.dataType.simpleString()}) as {quoted(f.name)}"
             for f in StructType.fromDDL(self.schema)
-        )
-        return f"select {columns} from {self.format}.{quoted(self.location(folder))}"
-
-
-def expose(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Give ``query`` a name in the session. It runs afresh on every read of that name."""
-    spark.sql(f"create or replace temporary view {quoted(name)} as {query}")
-    return spark.table(quoted(name))
+        ]
