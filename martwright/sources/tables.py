@@ -182,16 +182,16 @@ class Draft:
     """The next version of a table: written, open to checks, and not yet visible to readers."""
 
     def __init__(self, table: Table, number: int, version: _Version, written: list[str]):
-        self._table, self._number, self._version, self._written = table, number, version, written
+        self.table, self._number, self._version, self._written = table, number, version, written
 
     def read(self) -> DataFrame:
         """The rows that were written for this version."""
-        return self._table._read(self._version, self._written)
+        return self.table._read(self._version, self._written)
 
     def publish(self, properties: Properties | None = None) -> None:
         """Switch readers to this version. Fails if another was published since it was staged."""
         merged = {**self._version.properties, **(properties or {})}
-        self._table._versions.add(self._number, asdict(replace(self._version, properties=merged)))
+        self.table._versions.add(self._number, asdict(replace(self._version, properties=merged)))
 
 
 def _require_columns(stored: StructType, offered: StructType) -> None:

@@ -1,8 +1,9 @@
-"""Comparing a job's result with the SQL that states it."""
+"""Comparing results: with the SQL that states them, or with rows written out in a test."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -20,12 +21,16 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same columns, types and rows, in any row order. Floats may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema.names == expected.schema.names, actual.schema.names
+    assert actual.schema.types == expected.schema.types, actual.schema.types
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -33,8 +38,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         if not actual[name].equals(expected[name]):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
             for at, (got, wanted) in enumerate(pairs):
-                close = name not in exact and None not in (got, wanted) and math.isclose(got, wanted)
-                assert got == wanted or close, (name, wanted, actual.slice(at, 1).to_pylist())
+                assert _same(got, wanted), (name, wanted, actual.slice(at, 1).to_pylist())
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -43,5 +47,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in found)
 
 
-def in_order(tuples) -> list[tuple]:
+def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it stands after running the frame."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+def _same(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted)
+    return got == wanted
