@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
-import martwright
 from martwright.jobs import all_jobs
 from tests.comparing import assert_matches_sql
+from tests.statements import STATEMENTS
 
 JOBS = all_jobs()
-STATEMENTS = {path.stem: path for path in sorted(Path(martwright.__file__).parent.rglob("*.sql"))}
 
 
 @pytest.fixture(scope="module", params=["sample_shop", "awkward_shop", "empty_shop"])
@@ -26,7 +24,7 @@ def comparisons(request, spark):
     ]
 
     def compare(name: str) -> None:
-        assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name].read_text(), folder)
+        assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(compare, name) for name in selected}
