@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from martwright.jobs import Job, all_jobs
 from martwright.operators.landing import GapInLoad
 from martwright.operators.run_log import ERROR_STATUSES
+from martwright.operators.suites import row_counts
 from martwright.plans.builds.datasets import PARENTS
 from martwright.plans.builds.full import warehouse_full_build
 from martwright.plans.builds.gated import warehouse_gated_build
-from martwright.plans.builds.nightly import run_nightly
+from martwright.plans.builds.nightly import DayOutOfOrder, run_nightly
 from martwright.plans.calendar import FIRST_DATE
 from martwright.plans.loading.customers import customer_images, customer_loader
 from martwright.plans.loading.database import extract_raw_tables
@@ -33,6 +34,7 @@ from martwright.plans.quality.suites import (
     staging_check_suite,
 )
 from martwright.plans.shop import Shop, ShopOnDay
+from martwright.plans.staging.datasets import STAGING, staging_view
 from martwright.plans.warehouse import Warehouse
 from martwright.session import build_session
 from martwright.sources.database import Database
@@ -53,7 +55,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, job in sorted(all_jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return 0 if options.command(spark or build_session(options.master), options) else 1
+    try:
+        return 0 if options.command(spark or build_session(options.master), options) else 1
+    except (DayOutOfOrder, GapInLoad) as refusal:
+        log.error("%s", refusal)
+        return 1
 
 
 def build(spark: SparkSession, options: Namespace) -> bool:
@@ -116,14 +122,10 @@ def load(spark: SparkSession, options: Namespace) -> bool:
         loader, images = order_loader(warehouse), shop.raw("order_syncs")
     else:
         loader, images = customer_loader(warehouse), customer_images(shop)
-    try:
-        if options.day is None:
-            loader.load_through(images, options.through)
-        else:
-            loader.load_day(images, options.day)
-    except GapInLoad as refusal:
-        log.error("%s", refusal)
-        return False
+    if options.day is None:
+        loader.load_through(images, options.through)
+    else:
+        loader.load_day(images, options.day)
     return True
 
 
@@ -166,13 +168,23 @@ def run(spark: SparkSession, options: Namespace) -> bool:
     return _show(result)
 
 
-def show(spark: SparkSession, options: Namespace) -> bool:
-    """Show a stored table, or list the folders that it no longer uses."""
-    table = Warehouse(spark, options.target).table(options.table)
+def sql(spark: SparkSession, options: Namespace) -> bool:
+    """Query the stored tables by name; with a source, the staging views too."""
+    Warehouse(spark, options.target).expose()
+    if options.source:
+        for name in STAGING:
+            staging_view(spark, options.source, name)
+    return _show(spark.sql(options.query))
+
+
+def tables(spark: SparkSession, options: Namespace) -> bool:
+    """List the stored tables with their rows, or the folders that they no longer use."""
+    stored = Warehouse(spark, options.target).tables()
     if options.unused_folders:
-        print("\n".join(table.unused_folders()))
-        return True
-    return _show(table.read())
+        print(*(folder for table in stored.values() for folder in table.unused_folders()), sep="\n")
+    elif stored:
+        _show(row_counts({name: table.read() for name, table in stored.items()}))
+    return True
 
 
 def _show(rows: DataFrame) -> bool:
@@ -269,7 +281,9 @@ def _parser() -> ArgumentParser:
     added.add_argument("--set", type=_name_and_value, nargs="+", default=[], metavar="NAME=VALUE")
     added.add_argument("--output", help="a new folder to write the result to")
 
-    added = add(show, source=False)
-    added.add_argument("table")
-    added.add_argument("--unused-folders", action="store_true")
+    added = add(sql, source=False)
+    added.add_argument("query")
+    added.add_argument("--source", help="the folder of the shop's tables")
+
+    add(tables, source=False).add_argument("--unused-folders", action="store_true")
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,12 +15,27 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names as column names: one that repeats another, ignoring case, gets underscores."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def title_case_sql(column: str) -> str:
     """SQL for :func:`title_case`."""
+
+    def capitalised_if_one_word(text: str, otherwise: str) -> str:
+        capitalised = f"upper(substr({text}, 1, 1)) || lower(substr({text}, 2))"
+        return f"if({text} rlike r'[^{_LETTER_OR_DIGIT}]', {otherwise}, {capitalised})"
+
     runs = f"regexp_extract_all({column}, r'[{_LETTER_OR_DIGIT}]+|[^{_LETTER_OR_DIGIT}]+', 0)"
-    capitalised = "concat(upper(substr(run, 1, 1)), lower(substr(run, 2)))"
-    each = f"if(run rlike r'^[{_LETTER_OR_DIGIT}]', {capitalised}, run)"
-    return f"array_join(transform({runs}, run -> {each}), '')"
+    by_run = f"array_join(transform({runs}, run -> {capitalised_if_one_word('run', 'run')}), '')"
+    # Most names are a single word and need not be taken apart.
+    return capitalised_if_one_word(column, by_run)
 
 
 def title_case(column: str) -> Column:

@@ -7,12 +7,12 @@ from datetime import date, datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.keys import Names, names
-from martwright.functions.text import quoted
+from martwright.functions.text import distinct_names, quoted
 from martwright.functions.times import local_time
 from martwright.operators.ordering import with_position
 from martwright.sources.scratch import materialize
@@ -82,13 +82,11 @@ def pivot_sum(
     Unlike ``pivot``, a value that a key never has gives 0, and unlisted values still count in
     the total.
     """
-
-    def total(amount: Column, label: Any) -> Column:
-        return F.sum(amount).cast(result_type).alias(f"{label}_{measure}")
-
     amount = F.col(measure)
-    shares = [total(F.when(F.col(on) == value, amount).otherwise(0), value) for value in values]
-    return rows.groupBy(*names(key)).agg(total(amount, "total"), *shares)
+    parts = [amount, *(F.when(F.col(on) == value, amount).otherwise(0) for value in values)]
+    headings = distinct_names(f"{label}_{measure}" for label in ("total", *values))
+    sums = [F.sum(part).cast(result_type) for part in parts]
+    return rows.groupBy(*names(key)).agg(*sums).toDF(*names(key), *headings)
 
 
 def value_counts(rows: DataFrame, column: str, count: str = "count") -> DataFrame:

@@ -63,21 +63,23 @@ class Snapshot:
     def capture(self, table: Table, source: DataFrame, run_at: datetime) -> None:
         """Extend a stored history by one run. Only its open versions are rewritten.
 
-        Refuses a source with null or repeated keys, and a ``run_at`` that would close a version
-        at or before its start.
+        Refuses a source with null or repeated keys, and a ``run_at`` that precedes the last run
+        or would close a version at or before its start.
         """
         if table.partition_by != BY_CLOSING_MONTH:
             raise ValueError(f"{table.path} must be partitioned by {BY_CLOSING_MONTH}")
+        if run_at < last_run(table):
+            raise SnapshotRefused(f"a run at {run_at} cannot follow the one at {last_run(table)}")
         open_partition = [FAR_FUTURE.date().replace(day=1) if self.far_future else None]
         if table.exists():
-            if table.properties.get("far_future", self.far_future) != self.far_future:
-                raise SnapshotRefused("the history marks its open versions in the other way")
+            if table.properties.get("notation") != self._notation():
+                raise SnapshotRefused("the history marks open or deleted versions in another way")
             versions = self._advance(table.read(open_partition), table.read(), source, run_at)
         else:
             versions = self._first_versions(source, run_at)
         draft = table.stage(versions, replacing=open_partition)
         self._verify(draft.read())
-        draft.publish({"far_future": self.far_future})
+        draft.publish({"notation": self._notation(), "last_run": run_at.isoformat()})
 
     def next_history(
         self, history: DataFrame | None, source: DataFrame, run_at: datetime
@@ -90,7 +92,7 @@ class Snapshot:
 
     def _first_versions(self, source: DataFrame, run_at: datetime) -> DataFrame:
         start = F.col(self.updated_at) if self.updated_at else local_time(run_at)
-        version = self._version(F.struct(*source.columns), source.columns, start)
+        version = self._version(F.struct(*source.columns), start)
         return source.select(version.alias("version")).select("version.*")
 
     def _advance(
@@ -98,12 +100,12 @@ class Snapshot:
     ) -> DataFrame:
         """What takes the place of the open versions: each one, closed or not, and the new ones."""
         key = names(self.key)
-        offered = self._first_versions(source, run_at)
-        schema = next_schema(history.schema, offered.schema, OnSchemaChange.APPEND_NEW_COLUMNS)
+        schema = next_schema(history.schema, source.schema, OnSchemaChange.APPEND_NEW_COLUMNS)
+        source = conform(source, schema).drop(*self._own_columns())
         paired = (
             conform(open_versions, schema)
-            .select(*key, F.struct("*").alias("old"))
-            .join(conform(offered, schema).select(*key, F.struct("*").alias("new")), key, "full")
+            .select(*key, F.struct(*source.columns, *self._own_columns()).alias("old"))
+            .join(source.select(*key, F.struct("*").alias("new")), key, "full")
         )
         old, new, now = F.col("old"), F.col("new"), local_time(run_at)
 
@@ -124,9 +126,9 @@ class Snapshot:
         vanished = new.isNull() & ~was_deleted & F.lit(self.hard_deletes != HardDeletes.IGNORE)
 
         end = F.when(opens, start).when(vanished, now).otherwise(old[VALID_TO])
-        following = F.when(opens, self._version(new, schema.names, start))
+        following = F.when(opens, self._version(new, start))
         if marks_deletes:
-            following = following.when(vanished, self._version(old, schema.names, now, True))
+            following = following.when(vanished, self._version(old, now, deleted=True))
         both = F.explode(F.array(old.withField(VALID_TO, end), following)).alias("version")
         return paired.select(both).where(F.isnotnull("version")).select("version.*")
 
@@ -136,16 +138,27 @@ class Snapshot:
             return new[self.updated_at] > old[self.updated_at]
         return differs(old, new, source_columns if self.compare == "all" else self.compare)
 
-    def _version(
-        self, values: Column, columns: list[str], start: Column, deleted: bool = False
-    ) -> Column:
-        """An open version of the struct ``values`` that begins at ``start``."""
-        fields = {name: values[name] for name in columns}
-        if self.hard_deletes == HardDeletes.NEW_RECORD:
-            fields[IS_DELETED] = F.lit(deleted)
-        fields[VERSION_ID] = surrogate_key(*(values[name] for name in names(self.key)), start)
-        fields.update({CHANGED_AT: start, VALID_FROM: start, VALID_TO: self._open_end()})
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def _version(self, values: Column, start: Column, deleted: bool = False) -> Column:
+        """The struct ``values`` as an open version that begins at ``start``."""
+        added = {
+            IS_DELETED: F.lit(deleted),
+            VERSION_ID: surrogate_key(*(values[name] for name in names(self.key)), start),
+            CHANGED_AT: start,
+            VALID_FROM: start,
+            VALID_TO: self._open_end(),
+        }
+        for name in self._own_columns():
+            values = values.withField(name, added[name])
+        return values
+
+    def _own_columns(self) -> list[str]:
+        """The columns that a history has beyond those of its source."""
+        flag = [IS_DELETED] if self.hard_deletes == HardDeletes.NEW_RECORD else []
+        return [*flag, VERSION_ID, CHANGED_AT, VALID_FROM, VALID_TO]
+
+    def _notation(self) -> dict[str, bool]:
+        """The choices that cannot change once a history has begun."""
+        return {"far_future": self.far_future, IS_DELETED: IS_DELETED in self._own_columns()}
 
     def _open_end(self) -> Column:
         return local_time(FAR_FUTURE) if self.far_future else F.lit(None).cast("timestamp_ntz")
@@ -168,3 +181,8 @@ class Snapshot:
         found = [f"{fault}: {n}" for fault, n in faults.collect()[0].asDict().items() if n]
         if found:
             raise SnapshotRefused("; ".join(found))
+
+
+def last_run(table: Table) -> datetime:
+    """The run time of the latest capture; the earliest possible time if there has been none."""
+    return datetime.fromisoformat(table.properties.get("last_run", datetime.min.isoformat()))

@@ -82,19 +82,15 @@ class _Progress:
     def __init__(self, warehouse: Warehouse, request: dict, resume: bool):
         self._warehouse = warehouse
         self._journal = Journal(warehouse.spark, f"{warehouse.folder}/builds")
-        self._number, last = self._journal.latest()
+        _, last = self._journal.latest()
         if resume and last and last.get("request") == request:
             self._versions = last["versions"]
         else:
             self._versions = {name: warehouse.table(name).version for name in request["datasets"]}
-            self._note({"request": request, "versions": self._versions})
+            self._journal.append({"request": request, "versions": self._versions})
 
     def has_built(self, name: str) -> bool:
         return self._warehouse.table(name).version > self._versions[name]
 
     def finish(self) -> None:
-        self._note({"finished": True})
-
-    def _note(self, entry: dict) -> None:
-        self._number += 1
-        self._journal.add(self._number, entry)
+        self._journal.append({"finished": True})

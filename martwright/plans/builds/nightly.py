@@ -14,6 +14,16 @@ from martwright.plans.marts.revenue import DAILY_REVENUE
 from martwright.plans.shop import Shop, ShopOnDay
 from martwright.plans.warehouse import Warehouse
 from martwright.session import together
+from martwright.sources.folders import Journal
+
+
+class DayOutOfOrder(ValueError):
+    """A night was to be run after a later one, which would set the tables back."""
+
+
+def latest_night(warehouse: Warehouse) -> int:
+    """The load day of the last run that was started, finished or not; 0 before the first."""
+    return (_nights(warehouse).latest()[1] or {"day": 0})["day"]
 
 
 def run_nightly(warehouse: Warehouse, shop: Shop, day: int, full_refresh: bool = False) -> None:
@@ -23,6 +33,10 @@ def run_nightly(warehouse: Warehouse, shop: Shop, day: int, full_refresh: bool =
     changes nothing, so a stopped run is simply started again. A full refresh rebuilds the facts
     but never the histories, which cannot be had back.
     """
+    if day < latest_night(warehouse):
+        raise DayOutOfOrder(f"day {day} cannot be run after day {latest_night(warehouse)}")
+    _nights(warehouse).append({"day": day})
+
     with warehouse.logged_run("nightly") as run:
 
         def orders_then_rollup() -> None:
@@ -58,8 +72,16 @@ def warehouse_daily_cycle(
     full_refresh: bool = False,
     environment: str = "dev",
 ) -> DataFrame:
-    """Run the nightly update after each of the load ``days``; return the daily revenue rollup."""
+    """Run the nightly update after each of the load ``days``; return the daily revenue rollup.
+
+    Days that the warehouse is already past are left out.
+    """
     warehouse = Warehouse(spark, target, environment)
     for day in days:
-        run_nightly(warehouse, ShopOnDay(spark, source, day), day, full_refresh)
+        if day >= latest_night(warehouse):
+            run_nightly(warehouse, ShopOnDay(spark, source, day), day, full_refresh)
     return warehouse.table("agg_daily_revenue").read()
+
+
+def _nights(warehouse: Warehouse) -> Journal:
+    return Journal(warehouse.spark, f"{warehouse.folder}/nights")

@@ -1,24 +1,33 @@
 """Histories captured by comparing the shop's tables from one run to the next.
 
-They read raw rows, so that no later change in cleaning can rewrite what was seen.
+They read raw rows, so that no later change in cleaning can rewrite what was seen. Each job
+runs once after each of its load ``days``, leaving out those that its history is already past.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.history import VALID_FROM, VALID_TO, current
 from martwright.operators.relational import diff_rows, union_tables
-from martwright.operators.snapshots import CHANGED_AT, IS_DELETED, VERSION_ID, HardDeletes, Snapshot
+from martwright.operators.snapshots import (
+    CHANGED_AT,
+    IS_DELETED,
+    VERSION_ID,
+    HardDeletes,
+    Snapshot,
+    last_run,
+)
 from martwright.plans.calendar import LAST_DELIVERED_DAY, run_time
 from martwright.plans.declarations import CUSTOMER_COLUMNS, ORDER_COLUMNS
 from martwright.plans.shop import Shop, ShopOnDay
 from martwright.plans.warehouse import Warehouse
 from martwright.session import together
 from martwright.sources.scratch import materialize
+from martwright.sources.tables import Table
 
 CUSTOMER_RUN_DAYS = (20, 40, LAST_DELIVERED_DAY)
 ORDER_RUN_DAYS = (30, 31, LAST_DELIVERED_DAY)
@@ -44,9 +53,7 @@ def snap_customers(
 ) -> DataFrame:
     """Capture customers after each of the load ``days``, trusting their own change time."""
     table = Warehouse(spark, target).table("snap_customers")
-    for day in days:
-        BY_CHANGE_TIME.capture(table, customer_rows(ShopOnDay(spark, source, day)), run_time(day))
-    return table.read()
+    return _captured(BY_CHANGE_TIME, table, customer_rows, source, days)
 
 
 def snapshot_drift_audit(
@@ -72,9 +79,7 @@ def snap_order_status(
 ) -> DataFrame:
     """Capture order statuses after each of the load ``days``, stamped with the run's time."""
     table = Warehouse(spark, target).table("snap_order_status")
-    for day in days:
-        BY_STATUS.capture(table, order_rows(ShopOnDay(spark, source, day)), run_time(day))
-    return table.read()
+    return _captured(BY_STATUS, table, order_rows, source, days)
 
 
 def snapshot_all_columns_sentinel(
@@ -85,9 +90,7 @@ def snapshot_all_columns_sentinel(
 ) -> DataFrame:
     """Capture a change in any customer column; open versions end on 9999-12-31, never null."""
     table = Warehouse(spark, target).table("snap_customer_details")
-    for day in days:
-        BY_ANY_COLUMN.capture(table, customer_rows(ShopOnDay(spark, source, day)), run_time(day))
-    return table.read().drop(VERSION_ID, CHANGED_AT)
+    return _captured(BY_ANY_COLUMN, table, customer_rows, source, days).drop(VERSION_ID, CHANGED_AT)
 
 
 def snapshot_hard_deletes(
@@ -101,8 +104,9 @@ def snapshot_hard_deletes(
     tables = {policy.value: warehouse.table("snap_addresses", policy) for policy in HardDeletes}
 
     def capture(policy: str, homes: DataFrame, day: int) -> None:
-        snapshot = Snapshot("id", compare=home, hard_deletes=policy)
-        snapshot.capture(tables[policy], homes, run_time(day))
+        if run_time(day) >= last_run(tables[policy]):
+            snapshot = Snapshot("id", compare=home, hard_deletes=policy)
+            snapshot.capture(tables[policy], homes, run_time(day))
 
     for day in days:
         homes = customer_rows(ShopOnDay(spark, source, day)).select("id", *home)
@@ -113,3 +117,16 @@ def snapshot_hard_deletes(
     return versions.fillna({IS_DELETED: False}).select(
         "policy", "id", *home, IS_DELETED, VALID_FROM, VALID_TO
     )
+
+
+def _captured(
+    snapshot: Snapshot,
+    table: Table,
+    rows_of: Callable[[Shop], DataFrame],
+    source: str,
+    days: Sequence[int],
+) -> DataFrame:
+    for day in days:
+        if run_time(day) >= last_run(table):
+            snapshot.capture(table, rows_of(ShopOnDay(table.spark, source, day)), run_time(day))
+    return table.read()

@@ -69,11 +69,14 @@ def customer_values(
     )
 
 
+def with_quartiles(values: DataFrame) -> DataFrame:
+    return with_ntile(materialize(values, "customers"), QUARTILES, _by_value(), "ltv_quartile")
+
+
 def customer_dimension(
     customers: DataFrame, countries: DataFrame, orders: DataFrame, order_payments: DataFrame
 ) -> DataFrame:
-    values = materialize(customer_values(customers, countries, orders, order_payments), "customers")
-    return with_ntile(values, QUARTILES, _by_value(), "ltv_quartile")
+    return with_quartiles(customer_values(customers, countries, orders, order_payments))
 
 
 def store_customer_dimension(shop: Shop, customers: DataFrame, target: str | None) -> DataFrame:

@@ -41,13 +41,14 @@ def payments_pivot_by_lookup(
     methods = column_values(shop.raw("payment_methods"), "payment_method", PAYMENT_METHODS)
     pivot = payment_pivot(shop.payments, methods)
     stored = Warehouse(spark, target).store("payments_by_method", pivot)
+    columns = zip(["total", *methods], map(quoted, stored.columns[1:]), strict=True)
     totals = [
         F.struct(
             F.lit(position).alias("column_position"),
-            F.lit(name).alias("column_name"),
-            money_total(quoted(name)).alias("column_sum"),
-            F.count_if(F.col(quoted(name)) != 0).alias("nonzero_orders"),
+            F.lit(f"{label}_amount").alias("column_name"),
+            money_total(column).alias("column_sum"),
+            F.count_if(F.col(column) != 0).alias("nonzero_orders"),
         )
-        for position, name in enumerate(stored.drop("order_id").columns)
+        for position, (label, column) in enumerate(columns)
     ]
     return stored.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

@@ -11,7 +11,7 @@ from martwright.operators.relational import time_window
 from martwright.operators.suites import compare_row_counts, run_checks, store_failures
 from martwright.plans.calendar import FIRST_DATE, TOMORROW
 from martwright.plans.declarations import LOOKUPS, RAW_TABLES
-from martwright.plans.marts.customers import customer_dimension
+from martwright.plans.marts.customers import customer_values, with_quartiles
 from martwright.plans.marts.orders import (
     all_order_facts,
     order_facts,
@@ -56,13 +56,12 @@ def mart_check_suite(spark: SparkSession, source: str) -> DataFrame:
     # Several checks read each materialized dataset, whose joins are thus computed once.
     payments = materialize(payment_totals(shop.payments), "order-payments")
     totals = order_totals(items, products)
-    lines = order_item_facts(items, orders, products)
-    facts, line_keys, customers = together(
+    values = customer_values(shop.customers, shop.raw("country_codes"), orders, payments)
+    facts, customers = together(
         spark,
         [
             lambda: materialize(order_facts(orders, totals, payments), "order-facts"),
-            lambda: materialize(lines.select("order_item_key"), "line-keys"),
-            lambda: customer_dimension(shop.customers, shop.raw("country_codes"), orders, payments),
+            lambda: with_quartiles(values.select("customer_id", "lifetime_value")),
         ],
     )
     datasets = {
@@ -70,7 +69,7 @@ def mart_check_suite(spark: SparkSession, source: str) -> DataFrame:
         "dim_customers": customers,
         "dim_products": product_dimension(products),
         "fct_orders": facts,
-        "fct_order_items": line_keys,
+        "fct_order_items": order_item_facts(items, orders, products),
         "fct_events": time_window(shop.events, "event_ts", FIRST_DATE, TOMORROW),
         "agg_daily_revenue": DAILY_REVENUE.of(facts),
     }

@@ -7,10 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.text import quoted
 from martwright.operators.history import BY_CLOSING_MONTH
 from martwright.operators.landing import BATCH_DAY
 from martwright.operators.run_log import Run, log_runs
 from martwright.session import together
+from martwright.sources.folders import Folder
 from martwright.sources.scratch import scratch_path
 from martwright.sources.tables import Table
 
@@ -64,6 +66,16 @@ class Warehouse:
         path = f"{self.folder}/{name}_{variant}" if variant else f"{self.folder}/{name}"
         return Table(self.spark, path, PARTITIONS.get(name))
 
+    def tables(self) -> dict[str, Table]:
+        """Every published table by name."""
+        found = {name: self.table(name) for name in Folder(self.spark, self.folder).names()}
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def expose(self) -> None:
+        """Name every table, as it is published now, in the session, for use in SQL."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(quoted(name))
+
     def seeded(self, name: str, rows: DataFrame) -> Table:
         """A table that starts as ``rows`` if it doesn't exist yet."""
         table = self.table(name)

@@ -79,6 +79,9 @@ class Journal:
                 self._seen = int(entries[-1].removesuffix(".json")), entry
         return self._seen
 
+    def append(self, entry: dict[str, Any]) -> None:
+        self.add(self.latest()[0] + 1, entry)
+
     def add(self, number: int, entry: dict[str, Any]) -> None:
         """Add entry ``number``, or raise :class:`ConcurrentWrite` if it is taken."""
         text = json.dumps(entry, indent=1)

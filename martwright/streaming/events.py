@@ -21,16 +21,24 @@ from martwright.streaming.shop import StreamJob
 def keep_event_fact(events: DataFrame, table: Table, runner: Runner, begin: date) -> None:
     """Add each staged event from ``begin`` on to its own date, once however often it is sent.
 
-    An event's time never changes, so only the ids stored under the arriving dates are read, and
-    no stored file is rewritten.
+    An event's time never changes, so repeats are looked for only under the arriving dates and
+    within the arriving range of ids. Whole rows are compared only if there are any, and no
+    stored file is rewritten.
     """
     facts = time_window(events, "event_ts", begin).withColumn("event_date", F.to_date("event_ts"))
     table.create_if_absent(facts.schema)
 
     def add(portion: Portion) -> None:
-        stored = table.read(table.partitions_of(portion.rows))
-        arrived = latest_per_key(portion.rows, "event_id", "event_ts")
-        table.append(arrived.join(stored, "event_id", "left_anti"))
+        arrived = portion.rows
+        extent = arrived.agg(F.collect_set("event_date"), F.min("event_id"), F.max("event_id"))
+        dates, lowest, highest = extent.collect()[0]
+        stored = table.read(dates).select("event_id")
+        stored = stored.where(F.col("event_id").between(lowest, highest))
+        ids = arrived.select("event_id").union(stored).groupBy("event_id").count()
+        if ids.where("count > 1").count():
+            arrived = latest_per_key(arrived, "event_id", "event_ts")
+            arrived = arrived.join(stored, "event_id", "left_anti")
+        table.append(arrived)
 
     runner.run(facts, add)
 

@@ -196,7 +196,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             ("pix", "Scan, pay", Decimal("2.50")),
             ("pay.later `now`", None, Decimal("999.99")),
             ("free", "", None),
-            ("Unused", "-", Decimal("-0.05")),
+            ("PIX", "-", Decimal("-0.05")),
+            ("total", "Clashes with the pivot's own column", Decimal("0.00")),
         ],
         "run_results": [
             (

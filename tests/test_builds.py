@@ -8,7 +8,7 @@ from martwright.plans.builds import examples
 from martwright.plans.builds.datasets import PARENTS
 from martwright.plans.builds.full import CONTROL_AMOUNTS, warehouse_full_build
 from martwright.plans.builds.gated import warehouse_gated_build
-from martwright.plans.builds.nightly import warehouse_daily_cycle
+from martwright.plans.builds.nightly import DayOutOfOrder, run_nightly, warehouse_daily_cycle
 from martwright.plans.incremental.order_fact import incremental_drift_audit, refresh_order_fact
 from martwright.plans.shop import ShopOnDay
 from martwright.plans.warehouse import Warehouse
@@ -108,9 +108,11 @@ def test_a_night_survives_a_stop_and_a_full_refresh_spares_history(spark, tidy_s
     with stop_before_publishing("agg_daily_revenue"):
         warehouse_daily_cycle(spark, tidy_shop, target, days=[2])
     for full_refresh in (False, True):
-        rollup = warehouse_daily_cycle(spark, tidy_shop, target, [2], full_refresh)
+        rollup = warehouse_daily_cycle(spark, tidy_shop, target, [1, 2], full_refresh)
         assert rows(rollup, "orders_count", "revenue") == [(1, Decimal("18.00"))]
         assert rows(stored("fct_events").read(), "event_id") == [(300,), (301,)]
         assert rows(stored("snap_customers").read(), "city") == [("Orb",), ("Tov",), ("Vel",)]
         assert rows(stored("snap_order_status").read(), "id") == [(10,), (10,), (11,)]
     assert rows(stored("run_log").read(), "error_count") == [(0,), (0,), (0,), (1,)]
+    with pytest.raises(DayOutOfOrder):
+        run_nightly(Warehouse(spark, target), ShopOnDay(spark, tidy_shop, 1), 1)

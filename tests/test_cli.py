@@ -38,15 +38,19 @@ def test_loading_past_a_gap_is_refused(command):
     assert command("load customers --day 1") == 0
 
 
-def test_a_built_warehouse_can_be_kept_checked_and_shown(spark, command, target, capsys):
+def test_a_built_warehouse_is_kept_checked_and_queried(spark, command, tidy_shop, target, capsys):
     assert command("build --today 2026-07-01") == 0
     assert command("backfill --start 2026-07-02 --end 2026-07-03") == 0
     assert Warehouse(spark, target).table("fct_events").read().count() == 2
     assert command("events --today 2026-07-04 --unfinished") == 0
     assert command("nightly --day 2") == 0
     assert command("check stored-marts") == 0
-    assert main(["show", "fct_orders", "--target", target], spark) == 0
-    assert "cancelled" in capsys.readouterr().out
+    capsys.readouterr()
+    query = "select status, last_name from fct_orders join stg_customers using (customer_id)"
+    assert main(["sql", query, "--target", target, "--source", tidy_shop], spark) == 0
+    assert main(["tables", "--target", target], spark) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|cancelled|Kell|" in shown and "|snap_order_status|2|" in shown
 
 
 def test_any_job_runs_by_name_with_typed_settings(spark, tidy_shop, tmp_path, capsys):

@@ -51,6 +51,7 @@ def test_a_repeated_run_changes_nothing_and_closed_versions_keep_their_files(fra
         ([(1, "Orb"), (1, "Orb")], 3, "repeated keys"),
         ([(1, "Orb"), (1, "Vel")], 3, "repeated keys"),
         ([(1, "Vel")], 2, "at or before their start"),
+        ([(1, "Orb"), (2, "Vel")], 1, "cannot follow"),
     ],
 )
 def test_a_damaging_run_is_refused(frame, table, source, day, fault):
