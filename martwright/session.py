@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; jobs also run in a session that someone else configured.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +35,18 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """A session like ``spark`` which shuffles into ``at_most`` that many partitions."""
+    if int(spark.conf.get(SHUFFLE_PARTITIONS)) <= at_most:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS, at_most)
+    return session
+
+
 def together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that one job's last tasks don't leave the cluster idle.
 

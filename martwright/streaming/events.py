@@ -12,11 +12,16 @@ from martwright.operators import upserts
 from martwright.operators.keyed import latest_per_key
 from martwright.operators.relational import time_window
 from martwright.plans.calendar import FIRST_DATE
+from martwright.session import with_few_partitions
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
 
+# Spark saves one state file per shuffle partition after every portion. Hourly counts are small
+# however many events there are, and a cluster's usual thousands of files would dwarf the work.
+TRAFFIC_STATE_PARTITIONS = 8
+
 
 def keep_event_fact(events: DataFrame, table: Table, runner: Runner, begin: date) -> None:
     """Add each staged event from ``begin`` on to its own date, once however often it is sent.
@@ -80,7 +85,8 @@ def stream_hourly_traffic(
     spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the hourly counts of all and of anonymous events current, per event type."""
-    job = StreamJob(spark, source, target, "traffic", interval)
+    session = with_few_partitions(spark, TRAFFIC_STATE_PARTITIONS)
+    job = StreamJob(session, source, target, "traffic", interval)
     table = job.table("live_traffic")
     keep_hourly_traffic(job.staged("stg_events"), table, job.runner)
-    return table.read()
+    return Table(spark, table.path).read()

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from martwright.jobs import all_jobs
 from martwright.plans.warehouse import Warehouse
-from martwright.streaming.events import stream_fct_events
+from martwright.streaming.events import (
+    TRAFFIC_STATE_PARTITIONS,
+    stream_fct_events,
+    stream_hourly_traffic,
+)
 from martwright.streaming.orders import stream_daily_revenue
 from martwright.streaming.payments import stream_order_payment_match
 from tests.comparing import assert_matches_sql, rows
@@ -64,3 +70,12 @@ def test_a_payment_waits_for_its_order(spark, tmp_path, target):
     deliver(tmp_path, "raw_orders", [(10, 1, "placed", at(1, 9))])
     assert rows(stream_order_payment_match(spark, source, target)) == [(10, at(1, 9), 2, 2, False)]
     assert Warehouse(spark, target).table("live_waiting_payments").read().isEmpty()
+
+
+def test_hourly_counts_keep_little_state_in_a_wide_session(spark, tidy_shop, target, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    counts = stream_hourly_traffic(spark, tidy_shop, target)
+    assert_matches_sql(counts, STATEMENTS["stream_hourly_traffic"], tidy_shop)
+    state = Path(target, "streams/traffic/checkpoint/state/0")
+    assert len(list(state.glob("[0-9]*"))) == TRAFFIC_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
