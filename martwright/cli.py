@@ -187,6 +187,13 @@ def tables(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def compact(spark: SparkSession, options: Namespace) -> bool:
+    """Merge the small files of tables that are often appended to. Pause their writers first."""
+    for name in options.table:
+        Warehouse(spark, options.target).table(name).compact()
+    return True
+
+
 def _show(rows: DataFrame) -> bool:
     rows.show(SHOWN_ROWS, truncate=60)
     return True
@@ -286,4 +293,5 @@ def _parser() -> ArgumentParser:
     added.add_argument("--source", help="the folder of the shop's tables")
 
     add(tables, source=False).add_argument("--unused-folders", action="store_true")
+    add(compact, source=False).add_argument("table", nargs="+")
     return parser

@@ -164,11 +164,16 @@ class Unique(Check):
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """The value occurs in ``parent_column`` of ``parent``. Violations are the orphaned rows."""
+    """The value occurs in ``parent_column`` of ``parent``. Violations are the orphaned rows.
+
+    Give the checked dataset's ``row_id`` if the parent is large, so that listing the violations
+    can spread a hot value over many tasks.
+    """
 
     kind = "relationships"
     parent: str
     parent_column: str
+    row_id: str | None = None
 
     @property
     def reads(self) -> set[str]:
@@ -179,7 +184,7 @@ class Relationship(Check):
 
     def _find(self, rows: DataFrame, datasets: Datasets) -> DataFrame:
         filled = rows.where(F.isnotnull(self.column))
-        return not_matching(filled, self.parent_values(datasets), self.column)
+        return not_matching(filled, self.parent_values(datasets), self.column, self.row_id)
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ def links_by_shared_values(
     held = rows.select(F.col(node).alias("b"), F.explode(F.array(*options)).alias("identity"))
     held = held.where(F.isnotnull("identity"))
     shared = held.groupBy("identity").agg(F.min("b").alias("a"), F.max("b").alias("largest"))
-    linked = join_by_key(held, shared.where("a < largest"), "identity")
+    linked = join_by_key(held, shared.where("a < largest"), "identity", spread_by="b")
     return linked.where("a < b").select("a", "b")
 
 
@@ -46,11 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to the
     neighbour, or itself, with the least hash, and nodes that meet are merged. The graph shrinks
     by a constant factor each time, so even a long chain needs only logarithmically many steps.
+    The first step goes by the nodes themselves, which ends a star around its smallest at once.
     """
     edges = materialize(edges, "edges")
-    moves = [_moves(edges, seed=0)]
+    moves = [_moves(edges, F.col("other"))]
     while not (edges := materialize(_contracted(edges, moves[-1]), "edges")).isEmpty():
-        moves.append(_moves(edges, seed=len(moves)))
+        moves.append(_moves(edges, F.xxhash64("other", F.lit(len(moves)))))
 
     labels = moves.pop()
     for earlier in reversed(moves):
@@ -60,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     groups = labels.groupBy("label").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return join_by_key(labels, groups, "label").drop("label")
+    return join_by_key(labels, groups, "label", spread_by="node").drop("label")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -97,15 +98,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     )
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``label`` of the one it moves to."""
+def _moves(edges: DataFrame, preference: Column) -> DataFrame:
+    """For each ``node``, the ``label`` of the ``other`` that it moves to."""
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, other)")
-    order = F.struct(F.xxhash64("other", F.lit(seed)), "other")
-    return around.groupBy("node").agg(F.min(order)["other"].alias("label"))
+    chosen = F.min_by("other", F.struct(preference, "other"))
+    return around.groupBy("node").agg(chosen.alias("label"))
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = join_by_key(join_by_key(edges, moves.toDF("a", "x"), "a"), moves.toDF("b", "y"), "b")
+    moved = join_by_key(edges, moves.toDF("a", "x"), "a")
+    moved = join_by_key(moved, moves.toDF("b", "y"), "b")
     return moved.where("x != y").selectExpr("least(x, y) as a", "greatest(x, y) as b").distinct()
 
 

@@ -42,9 +42,9 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def with_many_versions(history: DataFrame, key: Names, at_least: int = 2) -> DataFrame:
-    """All versions of the keys that have ``at_least`` that many. The history is read twice."""
+    """All versions of the keys that have ``at_least`` that many. Pass a stored history."""
     many = history.groupBy(*names(key)).count().where(F.col("count") >= at_least)
-    return matching(history, many, key)
+    return matching(history, many, key, spread_by=VALID_FROM)
 
 
 def versions_from_feed(feed: DataFrame, key: Names, time: str, sequence: str) -> DataFrame:

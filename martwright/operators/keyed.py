@@ -4,8 +4,8 @@ Rows are chosen by aggregates, which shrink a hot key inside every task before t
 
 Joins compare keys null-safely, so a null key is a key like any other. That also gives both
 sides a shuffle of their own, which is the only shape in which adaptive execution splits a hot
-key over many tasks. A plain join next to an aggregation on the same key shares that
-aggregation's shuffle and is never split.
+key; a plain join next to an aggregation on the same key shares its shuffle and is never split.
+Where a hot key is to be expected, ``spread_by`` salts it outright, whatever the session's settings.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import Names, all_of, names
+from martwright.functions.text import quoted
+from martwright.session import shuffle_partitions
+
+# At most this many keys are salted, each over at most this many tasks.
+MAX_SALTS = 2_000
 
 
 def latest_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
@@ -28,23 +33,58 @@ def earliest_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
     return _one_per_key(rows, names(key), names(order_by), F.min_by)
 
 
-def matching(rows: DataFrame, others: DataFrame, key: Names) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, key: Names, spread_by: str | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return join_by_key(rows, others.select(*names(key)), key, "left_semi")
+    return join_by_key(rows, others.select(*names(key)), key, "left_semi", spread_by)
 
 
-def not_matching(rows: DataFrame, others: DataFrame, key: Names) -> DataFrame:
+def not_matching(
+    rows: DataFrame, others: DataFrame, key: Names, spread_by: str | None = None
+) -> DataFrame:
     """The rows whose key doesn't occur in ``others``."""
-    return join_by_key(rows, others.select(*names(key)), key, "left_anti")
+    return join_by_key(rows, others.select(*names(key)), key, "left_anti", spread_by)
 
 
-def join_by_key(rows: DataFrame, per_key: DataFrame, key: Names, how: str = "inner") -> DataFrame:
-    """Give ``rows`` the other columns of ``per_key``, which has one row for each key."""
-    renamed = {name: f"_other_{name}" for name in names(key)}
+def join_by_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Names,
+    how: str = "inner",
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Give ``rows`` the other columns of ``per_key``, which has one row for each key.
+
+    ``how`` is an inner or a left join of any kind. ``spread_by`` names a column that tells a
+    key's rows apart, such as their id. With it, the keys of ``rows`` are scanned at once for hot
+    ones, whose rows are dealt out over many tasks, each with a copy of their one partner.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"cannot join by key as {how!r}")
+    key = names(key)
+    if spread_by:
+        salts = _salts_per_key(rows, key)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_by_key(salted, copied, [*key, "_salt"], how).drop("_salt")
+    renamed = {name: f"_other_{name}" for name in key}
     same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _salts_per_key(rows: DataFrame, key: list[str]) -> Column:
+    """How many tasks a key is dealt to: many if it would overfill a partition, otherwise 1.
+
+    The frequent-items summary misses no such key. It may name others too, which does no harm.
+    """
+    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    fingerprint = f"xxhash64({', '.join(map(quoted, key))})"
+    [[hot]] = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], 1 / salts).collect()
+    listed = ", ".join(f"{value}L" for value in hot) or "null"
+    return F.expr(f"if({fingerprint} in ({listed}), {salts}, 1)")
+
+
 def _one_per_key(
     rows: DataFrame, key: list[str], order_by: list[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ counted from 1, on which it was first delivered.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -59,12 +59,12 @@ class DailyLoader:
 
     def load_through(self, feed: DataFrame, day: int) -> None:
         """Load every day up to ``day`` that is not loaded yet."""
+        self._create_if_absent(feed)
         first = self.loaded_through() + 1
         if first > day:
             log.info("%s already holds days 1 to %d", self.table.path, day)
-            self._create_if_absent(feed)
         else:
-            self._land(feed.where(F.col(BATCH_DAY).between(first, day)), day, emptied=())
+            self._land(self._first_and_last(feed, first, day), day, emptied=())
 
     def load_day(self, feed: DataFrame, day: int) -> None:
         """Load the next day, or remove a loaded day's rows and bring them in again up to date."""
@@ -76,27 +76,31 @@ class DailyLoader:
         if day > last:
             self.load_through(feed, day)
             return
-        loaded = feed.where(F.col(BATCH_DAY).between(1, last))
-        keys = stack([self.table.read([day]), loaded.where(F.col(BATCH_DAY) == day)])
-        self._land(matching(loaded, keys.select(self.key).distinct(), self.key), last, [day])
+        keys = stack([self.table.read([day]), feed.where(F.col(BATCH_DAY) == day)])
+        keys = materialize(keys.select(self.key).distinct(), "reloaded-keys")
+        ends = self._first_and_last(feed, 1, last).join(keys, self.key, "left_semi")
+        self._land(ends, last, emptied=[day])
 
     def _create_if_absent(self, feed: DataFrame) -> None:
         _require_daily_partitions(self.table)
         rows = feed.withColumn(_LAST_SEEN, F.col(self.sequence)).drop(self.sequence)
         self.table.create_if_absent(rows.schema)
 
-    def _land(self, images: DataFrame, through: int, emptied: Collection[int]) -> None:
-        self._create_if_absent(images)
+    def _first_and_last(self, feed: DataFrame, first_day: int, last_day: int) -> DataFrame:
+        """Each key's ``first`` and ``last`` image in these days, shaped like stored rows."""
         row = F.struct(*self.table.schema.names)
-        ends = (
-            images.withColumnRenamed(self.sequence, _LAST_SEEN)
+        return (
+            feed.where(F.col(BATCH_DAY).between(first_day, last_day))
+            .withColumnRenamed(self.sequence, _LAST_SEEN)
             .groupBy(self.key)
             .agg(F.min_by(row, _LAST_SEEN).alias("first"), F.max_by(row, _LAST_SEEN).alias("last"))
         )
+
+    def _land(self, ends: DataFrame, through: int, emptied: Collection[int]) -> None:
         ends = materialize(ends, "delivered")
         touched = self.table.partitions_of(matching(self.table.read(), ends, self.key))
         stored = self.table.read(touched).where(~F.col(BATCH_DAY).isin(*emptied))
-        paired = stored.select(self.key, row.alias("stored")).join(ends, self.key, "full")
+        paired = stored.select(self.key, F.struct("*").alias("stored")).join(ends, self.key, "full")
         self.table.replace_partitions(
             self._next_rows(paired), {*touched, *emptied}, {"loaded_through": through}
         )

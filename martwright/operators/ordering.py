@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from martwright.functions.keys import Names, names
-from martwright.session import SHUFFLE_PARTITIONS
+from martwright.session import shuffle_partitions
 
 SortKey = Sequence[Column | str]
 
@@ -40,8 +40,7 @@ class Slices:
     """A sort order, cut at sampled rows. At most ``MAX_SLICES`` cuts leave the executors."""
 
     def __init__(self, rows: DataFrame, sort_key: SortKey):
-        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        wanted = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         keys = rows.select(*_numbered(sort_key))
         # The row with the least hash in each of a fixed number of slots is a uniform sample of
         # bounded size, found in one pass and without counting the rows first.

@@ -14,12 +14,12 @@ from martwright.plans.calendar import LAST_DELIVERED_DAY, business_date
 from martwright.plans.shop import Shop, ShopOnDay
 from martwright.sources.scratch import materialize
 
-IN_TIME = ("updated_at", "sync_id")
+IN_TIME = (VALID_FROM, "sync_id")
 
 
 def status_spells(feed: DataFrame) -> DataFrame:
     """The image with which each order entered each stretch of one status."""
-    dated = feed.where(F.isnotnull("updated_at"))
+    dated = feed.where(F.isnotnull("updated_at")).withColumnRenamed("updated_at", VALID_FROM)
     return materialize(value_changes(dated, "id", IN_TIME, "status"), "spells")
 
 
@@ -27,11 +27,11 @@ def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """How often orders go from one status to another, and the mean, median and longest wait."""
     feed = Shop(spark, source).raw("order_syncs").where(F.isnotnull("status"))
     spells = status_spells(feed.withColumn("status", F.lower("status")))
-    moves = with_next(spells, "id", IN_TIME, {"to_status": "status", "left_at": "updated_at"})
+    moves = with_next(spells, "id", IN_TIME, {"to_status": "status", VALID_TO: VALID_FROM})
     waits = moves.where(F.isnotnull("to_status")).groupBy(
         F.col("status").alias("from_status"),
         "to_status",
-        whole_seconds("updated_at", "left_at").alias("seconds"),
+        whole_seconds(VALID_FROM, VALID_TO).alias("seconds"),
     )
     waits = materialize(waits.count(), "waits")
 
@@ -56,10 +56,9 @@ def order_lifecycle_preview(
     eventful = with_many_versions(spells, "id", at_least)
     # One row more than is shown tells when the last one ends.
     listed = first_rows(eventful, ["id", *IN_TIME], count + 1, "sort_position")
-    end = F.lead("updated_at").over(Window.partitionBy("id").orderBy("sort_position"))
-    return listed.select(
-        "sort_position", "id", "status", F.col("updated_at").alias(VALID_FROM), end.alias(VALID_TO)
-    ).where(F.col("sort_position") <= count)
+    end = F.lead(VALID_FROM).over(Window.partitionBy("id").orderBy("sort_position"))
+    versions = listed.select("sort_position", "id", "status", VALID_FROM, end.alias(VALID_TO))
+    return versions.where(F.col("sort_position") <= count)
 
 
 def order_backlog_daily(

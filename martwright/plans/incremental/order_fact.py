@@ -17,7 +17,7 @@ from martwright.operators.changes import high_water_mark
 from martwright.operators.relational import diff_rows
 from martwright.operators.schemas import OnSchemaChange
 from martwright.plans.calendar import LAST_DELIVERED_DAY, LAST_LOADED_DAY
-from martwright.plans.marts.orders import all_order_facts, order_facts, order_totals
+from martwright.plans.marts.orders import order_facts, order_facts_of, order_totals
 from martwright.plans.marts.payments import payment_totals
 from martwright.plans.shop import Shop, ShopOnDay
 from martwright.plans.warehouse import Warehouse
@@ -32,7 +32,7 @@ RUN_DAYS = (30, LAST_LOADED_DAY, LAST_DELIVERED_DAY)
 def refresh_order_fact(table: Table, shop: Shop, full_refresh: bool = False) -> int:
     """Bring the stored fact up to date in one step; return the number of orders processed."""
     if full_refresh or not table.exists():
-        draft = table.stage(all_order_facts(shop))
+        draft = table.stage(order_facts_of(shop))
         processed = draft.read().count()
         draft.publish({"orders_processed": processed})
         return processed
@@ -70,5 +70,5 @@ def incremental_drift_audit(
 ) -> DataFrame:
     """The rows in which the fact, updated after each of ``days``, differs from a full rebuild."""
     incremental = fct_orders_incremental(spark, source, target, days)
-    rebuild = all_order_facts(ShopOnDay(spark, source, days[-1]))
+    rebuild = order_facts_of(ShopOnDay(spark, source, days[-1]))
     return diff_rows(incremental, rebuild, sides=("incremental", "rebuild")).drop("copies")

@@ -44,9 +44,10 @@ def classify_lines(lines: DataFrame, known_events: DataFrame) -> DataFrame:
         .when(F.col("line_id") > F.col("first_line"), "repeat")
         .otherwise("loaded")
     )
-    judged = join_by_key(events, verdicts, "event_id").withColumn("outcome", outcome)
+    judged = join_by_key(events, verdicts, "event_id", spread_by="line_id")
+    judged = judged.withColumn("outcome", outcome).drop("first_line", "known")
     malformed = parsed.where("not well_formed").withColumn("outcome", F.lit("malformed"))
-    return judged.drop("first_line", "known").unionByName(malformed).drop("well_formed")
+    return judged.unionByName(malformed).drop("well_formed")
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, known_events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
 from martwright.functions.money import MONEY, money_or_zero
+from martwright.operators.keyed import join_by_key
 from martwright.plans.marts.payments import payment_totals
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
@@ -22,6 +23,11 @@ def catalog_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     return items.join(products, "product_id", "left_semi")
 
 
+def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of these orders, each with its order's columns. A huge order is spread out."""
+    return join_by_key(items, orders, "order_id", spread_by="order_item_id")
+
+
 def order_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order with lines: ``order_revenue``, and ``item_count`` in units."""
     return (
@@ -39,27 +45,27 @@ def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def order_facts(orders: DataFrame, totals: DataFrame, order_payments: DataFrame) -> DataFrame:
-    """Every order with its revenue, units and amount paid.
+    """Every staged order with its revenue, units and amount paid.
 
     Lines and payments arrive summed per order, so neither multiplies the other, a huge order is
     one row by the time of the shuffle, and both joins use the same partitioning.
     """
-    kept = orders.select("order_id", "customer_id", "status", "ordered_at", "updated_at")
     paid = order_payments.select("order_id", F.col("total_amount").alias("amount_paid"))
-    joined = with_totals(kept, totals).join(paid, "order_id", "left")
+    joined = with_totals(orders.drop("synced_at"), totals).join(paid, "order_id", "left")
     return joined.withColumn("amount_paid", money_or_zero("amount_paid"))
 
 
-def all_order_facts(shop: Shop) -> DataFrame:
-    """:func:`order_facts` for every order. Spark drops the joins whose columns go unused."""
+def order_facts_of(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+    """The facts of these orders, by default all. Spark drops joins whose columns go unused."""
+    orders = shop.orders if orders is None else orders
     totals = order_totals(shop.items, shop.products)
-    return order_facts(shop.orders, totals, payment_totals(shop.payments))
+    return order_facts(orders, totals, payment_totals(shop.payments))
 
 
 def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The lines whose order and product both exist, with the details of each."""
     return (
-        items.join(orders, "order_id")
+        lines_with_orders(items, orders)
         .join(products, "product_id")
         .select(
             surrogate_key("order_id", "product_id").alias("order_item_key"),
@@ -79,7 +85,7 @@ def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -
 
 def fct_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the order fact from scratch, whatever is stored."""
-    return Warehouse(spark, target).store("fct_orders", all_order_facts(Shop(spark, source)))
+    return Warehouse(spark, target).store("fct_orders", order_facts_of(Shop(spark, source)))
 
 
 def fct_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

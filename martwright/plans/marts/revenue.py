@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.rollups import OnDefinitionChange, Rollup
-from martwright.plans.marts.orders import all_order_facts
+from martwright.plans.marts.orders import order_facts_of
 from martwright.plans.shop import IS_LIVE, Shop
 from martwright.plans.warehouse import Warehouse
 
@@ -32,5 +32,5 @@ def agg_daily_revenue(
     Cancelled orders are left out and returned ones count. A date without orders has no row.
     """
     table = Warehouse(spark, target).table("agg_daily_revenue")
-    DAILY_REVENUE.refresh(table, all_order_facts(Shop(spark, source)), on_change)
+    DAILY_REVENUE.refresh(table, order_facts_of(Shop(spark, source)), on_change)
     return table.read()

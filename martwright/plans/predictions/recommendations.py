@@ -22,6 +22,7 @@ from martwright.operators.keyed import join_by_key
 from martwright.operators.ordering import with_position
 from martwright.operators.relational import time_window
 from martwright.plans.calendar import TWO_WEEKS_AGO
+from martwright.plans.marts.orders import lines_with_orders
 from martwright.plans.shop import Shop
 from martwright.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def product_recommendations(
     shop = Shop(spark, source)
     orders = time_window(shop.live_orders, "ordered_at", end=cut)
     bought = (
-        shop.items.join(orders, "order_id")
+        lines_with_orders(shop.items, orders)
         .select("customer_id", "product_id")
         .distinct()
         .join(shop.customers, "customer_id", "left_semi")

@@ -13,7 +13,7 @@ from martwright.operators.relational import diff_rows, stack
 from martwright.operators.suites import failure_table, store_failures
 from martwright.plans.calendar import TODAY
 from martwright.plans.declarations import EVENT_TYPES, ORDER_COLUMNS, ORDER_STATUSES, RAW_TABLES
-from martwright.plans.marts.orders import all_order_facts
+from martwright.plans.marts.orders import order_facts_of
 from martwright.plans.marts.payments import payment_totals
 from martwright.plans.quality import rules
 from martwright.plans.quality.suites import staging_datasets
@@ -77,14 +77,14 @@ def check_order_amount_ranges(spark: SparkSession, source: str) -> DataFrame:
         )
         for check in rules.AMOUNTS_IN_RANGE
     ]
-    facts = all_order_facts(Shop(spark, source))
+    facts = order_facts_of(Shop(spark, source))
     return facts.select("order_id", F.inline(F.array(*findings))).where(F.isnotnull("column_name"))
 
 
 def check_payments_reconcile(spark: SparkSession, source: str) -> DataFrame:
     """The paid orders whose payments differ from their revenue by more than one cent."""
     shop = Shop(spark, source)
-    sides = {"fct_orders": all_order_facts(shop), "order_payments": payment_totals(shop.payments)}
+    sides = {"fct_orders": order_facts_of(shop), "order_payments": payment_totals(shop.payments)}
     return rules.PAID_IN_FULL.violations(sides).withColumnRenamed("other_value", "amount_paid")
 
 

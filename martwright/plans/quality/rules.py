@@ -31,8 +31,8 @@ UNIQUE_EMAIL = Unique("stg_customers", "email")
 KNOWN_STATUS = AcceptedValues("stg_orders", "status", ORDER_STATUSES, store_failures=True)
 PARENTS_EXIST = [
     Relationship("stg_customers", "country_code", "country_codes", "country_code"),
-    Relationship("stg_orders", "customer_id", "stg_customers", "customer_id"),
-    Relationship("stg_order_items", "order_id", "stg_orders", "order_id"),
+    Relationship("stg_orders", "customer_id", "stg_customers", "customer_id", row_id="order_id"),
+    Relationship("stg_order_items", "order_id", "stg_orders", "order_id", row_id="order_item_id"),
     Relationship("stg_payments", "payment_method", "payment_methods", "payment_method"),
 ]
 
@@ -77,7 +77,7 @@ MART_CHECKS = [
     AcceptedValues("dim_products", "price_tier", (*TIER_FLOORS, LOWEST_TIER)),
     AcceptedValues("fct_orders", "status", ORDER_STATUSES),
     NotNull("fct_orders", "customer_id"),
-    Relationship("fct_orders", "customer_id", "dim_customers", "customer_id"),
+    Relationship("fct_orders", "customer_id", "dim_customers", "customer_id", row_id="order_id"),
     *AMOUNTS_IN_RANGE,
     PAID_IN_FULL,
 ]

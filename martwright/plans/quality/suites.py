@@ -13,8 +13,8 @@ from martwright.plans.calendar import FIRST_DATE, TOMORROW
 from martwright.plans.declarations import LOOKUPS, RAW_TABLES
 from martwright.plans.marts.customers import customer_values, with_quartiles
 from martwright.plans.marts.orders import (
-    all_order_facts,
     order_facts,
+    order_facts_of,
     order_item_facts,
     order_totals,
 )
@@ -86,7 +86,7 @@ def check_equal_rowcount(spark: SparkSession, source: str) -> DataFrame:
     """Compare row counts along the way from raw tables to facts, to catch lost or doubled rows."""
     shop = Shop(spark, source)
     datasets = {name: shop.raw(name) for name in RAW_TABLES} | {
-        "fct_orders": all_order_facts(shop),
+        "fct_orders": order_facts_of(shop),
         "fct_order_items": order_item_facts(shop.items, shop.orders, shop.products),
         "fct_events": time_window(shop.events, "event_ts", FIRST_DATE, TOMORROW),
     }

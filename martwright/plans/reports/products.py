@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import money_total
 from martwright.operators.baskets import co_occurrence
-from martwright.plans.marts.orders import catalog_lines, line_revenue
+from martwright.plans.marts.orders import catalog_lines, line_revenue, lines_with_orders
 from martwright.plans.marts.products import product_dimension
 from martwright.plans.shop import Shop
 
@@ -28,7 +28,7 @@ def category_top_products(spark: SparkSession, source: str, count: int = 3) -> D
     """The ``count`` products with the most revenue in each category and price tier."""
     shop = Shop(spark, source)
     sales = (
-        shop.items.join(shop.live_orders, "order_id")
+        lines_with_orders(shop.items, shop.live_orders)
         .groupBy("product_id")
         .agg(
             F.zeroifnull(F.sum("quantity")).alias("units"),

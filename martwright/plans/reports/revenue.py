@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import MONEY, money_total
 from martwright.functions.times import period_start
+from martwright.operators.keyed import join_by_key
 from martwright.operators.metrics import Metrics
 from martwright.operators.relational import stack, time_window, value_counts
 from martwright.plans.calendar import FIRST_DATE
-from martwright.plans.marts.orders import all_order_facts
+from martwright.plans.marts.orders import order_facts_of
 from martwright.plans.marts.revenue import DAILY_REVENUE
 from martwright.plans.shop import IS_LIVE, Shop
 from martwright.sources.literals import date_spine
@@ -37,15 +38,15 @@ def metric_revenue_by_region(
     shop = Shop(spark, source)
     places = shop.customers.select("customer_id", "city", "country_code")
     places = places.join(shop.raw("country_codes"), "country_code", "left")
-    facts = all_order_facts(shop).join(places, "customer_id", "left")
-    return ORDER_METRICS.query(facts, by, grains, measures)
+    orders = join_by_key(shop.orders, places, "customer_id", "left", spread_by="order_id")
+    return ORDER_METRICS.query(order_facts_of(shop, orders), by, grains, measures)
 
 
 def daily_revenue_calendar(
     spark: SparkSession, source: str, start: date = FIRST_DATE, end: date = date(2026, 9, 1)
 ) -> DataFrame:
     """Revenue on every date from ``start`` until before ``end``, with trailing and running sums."""
-    facts = all_order_facts(Shop(spark, source)).where(IS_LIVE)
+    facts = order_facts_of(Shop(spark, source)).where(IS_LIVE)
     dated = time_window(facts, "ordered_at", start, end).select(
         F.to_date("ordered_at").alias("order_date"), "order_id", "order_revenue"
     )
@@ -95,7 +96,7 @@ def payment_fees_daily(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_order_value_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Weekly estimates of the median, 90th and 99th percentile of the amount paid per order."""
-    facts = all_order_facts(Shop(spark, source)).where(IS_LIVE).where(F.isnotnull("ordered_at"))
+    facts = order_facts_of(Shop(spark, source)).where(IS_LIVE).where(F.isnotnull("ordered_at"))
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("amount_paid", list(shares.values()), PERCENTILE_ACCURACY)
     return facts.groupBy(period_start("ordered_at", "week").alias("week_start")).agg(

@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings; jobs also run in a session that someone else configured.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,15 +37,19 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
     """A session like ``spark`` which shuffles into ``at_most`` that many partitions."""
-    if int(spark.conf.get(SHUFFLE_PARTITIONS)) <= at_most:
+    if shuffle_partitions(spark) <= at_most:
         return spark
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if spark.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
-    session.conf.set(SHUFFLE_PARTITIONS, at_most)
+    session.conf.set(_SHUFFLE_PARTITIONS, at_most)
     return session
 
 

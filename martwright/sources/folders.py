@@ -53,13 +53,21 @@ class Folder:
         if self.has(name) or not self._files.rename(unfinished, self._to_path(self._root, name)):
             raise ConcurrentWrite(f"{self.path}/{name} already exists")
 
-    def add_temporary_folder(self, prefix: str) -> str:
-        """Make a new folder inside that lasts until the application ends; return its path."""
-        path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
-        made = self._to_path(path)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return path
+
+class TemporaryFolder(Folder):
+    """A new folder under ``parent`` that is removed at the latest when the application ends.
+
+    No other folder is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
 
 
 class Journal:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.folders import Folder
+from martwright.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,8 +36,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the process."""
     application, shared = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, shared) not in _scratch_roots:
-        root = Folder(spark, shared).add_temporary_folder("martwright")
-        _scratch_roots[application, shared] = root
+        _scratch_roots[application, shared] = TemporaryFolder(spark, shared, "martwright").path
     return f"{_scratch_roots[application, shared]}/{label}-{uuid.uuid4().hex}"
 
 
@@ -45,7 +46,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and gives Spark the true size of the rows, so that it can decide by
     size whether to broadcast them.
     """
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that an endless stream leaves no pile."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    folder = TemporaryFolder(spark, shared_folder(spark), f"martwright-{label}")
+    try:
+        yield _written(rows, f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -42,11 +43,12 @@ class _Version:
     folders: list[str]
     properties: dict[str, Any]
 
+    def partition_of(self, folder: str) -> str:
+        return folder.rpartition("=")[2] if self.partition_by else _NULL_PARTITION
+
     def folders_of(self, partitions: Collection[Any]) -> list[str]:
-        if self.partition_by is None:
-            return self.folders if partitions else []
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+        return [folder for folder in self.folders if self.partition_of(folder) in wanted]
 
 
 class Table:
@@ -135,6 +137,12 @@ class Table:
         version = _Version(rows.schema.jsonValue(), partition_by, kept + written, properties)
         return Draft(self, number + 1, version, written)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders."""
+        folders = Counter(map(self._current().partition_of, self._current().folders))
+        if scattered := [partition for partition, count in folders.items() if count > 1]:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the published table doesn't read: replaced, refused or unfinished."""
         used = set(self._current().folders)

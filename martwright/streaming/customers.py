@@ -10,7 +10,7 @@ from martwright.operators.history import VALID_FROM, VALID_TO, versions_from_fee
 from martwright.operators.keyed import matching, not_matching
 from martwright.operators.relational import stack
 from martwright.plans.history.customers import ADDRESS, dated_images
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
@@ -27,14 +27,19 @@ def keep_history(
     images = changes.withColumnRenamed(time, VALID_FROM)
     table.create_if_absent(images.withColumn(VALID_TO, F.col(VALID_FROM)).schema)
 
-    def update(portion: Portion) -> None:
-        stored = matching(table.read(), portion.rows.select(key).distinct(), key)
-        known = stack([stored.withColumn("_stored", F.lit(True)), portion.rows])
-        known = materialize(known, "known-images")
+    def changed_versions(known: DataFrame) -> DataFrame:
         versions = versions_from_feed(known.select(*images.columns), key, VALID_FROM, sequence)
-        identity = [key, VALID_FROM, VALID_TO, sequence]
-        changed = not_matching(versions, known.where("_stored"), identity)
-        upserts.delete_insert(table, materialize(changed, "versions"), [key, VALID_FROM])
+        return not_matching(versions, known.where("_stored"), [key, VALID_FROM, VALID_TO, sequence])
+
+    def update(portion: Portion) -> None:
+        keys = portion.rows.select(key).distinct()
+        stored = matching(table.read(), keys, key, spread_by=VALID_FROM)
+        old_and_new = stack([stored.withColumn("_stored", F.lit(True)), portion.rows])
+        with (
+            materialized(old_and_new, "images") as known,
+            materialized(changed_versions(known), "versions") as changed,
+        ):
+            upserts.delete_insert(table, changed, [key, VALID_FROM])
 
     runner.run(images, update)
 

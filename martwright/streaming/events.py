@@ -13,7 +13,7 @@ from martwright.operators.keyed import latest_per_key
 from martwright.operators.relational import time_window
 from martwright.plans.calendar import FIRST_DATE
 from martwright.session import with_few_partitions
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
@@ -62,7 +62,8 @@ def keep_hourly_traffic(events: DataFrame, table: Table, runner: Runner) -> None
     table.create_if_absent(counts.schema)
 
     def update(portion: Portion) -> None:
-        upserts.delete_insert(table, materialize(portion.rows, "traffic"), key)
+        with materialized(portion.rows, "traffic") as changed:
+            upserts.delete_insert(table, changed, key)
 
     runner.run(counts, update, output_mode="update")
 

@@ -10,7 +10,7 @@ from martwright.operators import upserts
 from martwright.operators.keyed import latest_per_key, matching
 from martwright.plans.marts.orders import order_totals, with_totals
 from martwright.plans.shop import IS_LIVE, Shop
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, materialized
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
@@ -37,7 +37,8 @@ def keep_latest_orders(feed: DataFrame, table: Table, runner: Runner) -> None:
     table.create_if_absent(states.schema)
 
     def upsert(portion: Portion) -> None:
-        upserts.keep_latest(table, _newest_states(portion), "order_id", NEWEST)
+        with materialized(latest_per_key(portion.rows, "order_id", NEWEST), "orders") as arrived:
+            upserts.keep_latest(table, arrived, "order_id", NEWEST)
 
     runner.run(states, upsert)
 
@@ -58,16 +59,13 @@ def keep_daily_revenue(
     newest = (*NEWEST, "order_revenue", "item_count")
 
     def update(portion: Portion) -> None:
-        arrived = with_totals(latest_per_key(portion.rows, "order_id", NEWEST), totals)
-        arrived = materialize(arrived, "order-states")
-        if not portion.is_in(rollup):
-            before = matching(counted.read(), arrived, "order_id")
-            after = latest_per_key(before.unionByName(arrived), "order_id", newest)
-            entries = rollup.read().union(_entries(before, -1)).union(_entries(after, 1))
-            sums = [F.sum(name).alias(name) for name in ("orders_count", "revenue", "items_sold")]
-            balance = entries.groupBy("order_date").agg(*sums)
-            rollup.replace(balance.where("orders_count > 0"), portion.receipt)
-        upserts.keep_latest(counted, arrived, "order_id", newest)
+        changed = with_totals(latest_per_key(portion.rows, "order_id", NEWEST), totals)
+        with materialized(changed, "orders") as arrived:
+            if not portion.is_in(rollup):
+                before = matching(counted.read(), arrived, "order_id")
+                after = latest_per_key(before.unionByName(arrived), "order_id", newest)
+                rollup.replace(_adjusted(rollup.read(), before, after), portion.receipt)
+            upserts.keep_latest(counted, arrived, "order_id", newest)
 
     runner.run(states, update)
 
@@ -93,8 +91,11 @@ def stream_daily_revenue(
     return rollup.read()
 
 
-def _newest_states(portion: Portion) -> DataFrame:
-    return materialize(latest_per_key(portion.rows, "order_id", NEWEST), "order-states")
+def _adjusted(rollup: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rollup once some orders have gone from one state to another."""
+    entries = rollup.union(_entries(before, -1)).union(_entries(after, 1))
+    sums = [F.sum(name).alias(name) for name in ("orders_count", "revenue", "items_sold")]
+    return entries.groupBy("order_date").agg(*sums).where("orders_count > 0")
 
 
 def _entries(orders: DataFrame, sign: int) -> DataFrame:

@@ -15,7 +15,7 @@ from martwright.operators.keyed import join_by_key, matching, not_matching
 from martwright.operators.relational import stack
 from martwright.plans.shop import Shop
 from martwright.session import together
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
@@ -70,7 +70,7 @@ def keep_payment_matches(
     published last, so a stop in between cannot lose a payment.
     """
     payments = payments.where("order_id is not null and paid_at is not null")
-    payments = payments.select("order_id", "paid_at", "amount")
+    payments = payments.select("payment_id", "order_id", "paid_at", "amount")
     matches.create_if_absent(_MATCHES)
     waiting.create_if_absent(payments.schema)
 
@@ -81,11 +81,12 @@ def keep_payment_matches(
         placed = portion.rows.where("paid_at is null").select("order_id", "ordered_at")
         unmatched = waiting.read().unionByName(paid)
         known = matching(matches.read(), portion.rows.select("order_id").distinct(), "order_id")
-        updated = _with_payments(known, placed, unmatched, time_to_pay)
-        updated = materialize(updated, "payment-matches")
-        if not portion.is_in(matches):
-            upserts.delete_insert(matches, updated, "order_id", properties=portion.receipt)
-        waiting.replace(not_matching(unmatched, updated, "order_id"), portion.receipt)
+        sums = _with_payments(known, placed, unmatched, time_to_pay)
+        with materialized(sums, "matches") as updated:
+            if not portion.is_in(matches):
+                upserts.delete_insert(matches, updated, "order_id", properties=portion.receipt)
+            orderless = not_matching(unmatched, updated, "order_id", spread_by="payment_id")
+            waiting.replace(orderless, portion.receipt)
 
     runner.run(stack([orders.select("order_id", "ordered_at"), payments]), match)
 
@@ -123,7 +124,7 @@ def _with_payments(
     orders = orders.agg(F.min("ordered_at").alias("ordered_at"))
     wait = F.col("paid_at") - F.col("ordered_at")
     in_time = (
-        join_by_key(payments, orders, "order_id")
+        join_by_key(payments, orders, "order_id", spread_by="payment_id")
         .where(wait.between(F.lit(timedelta(0)), F.lit(time_to_pay)))
         .selectExpr("order_id", "1L as payments_in_time", "amount as amount_in_time")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -41,7 +40,7 @@ def at(day: int, hour: int = 0, minute: int = 0, second: float = 0) -> datetime:
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows may leave out columns, which are then null; load columns get a default."""
-    fields = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, re.split(", ", schema)))
+    fields = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, schema.split(", ")))
     named = (row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows)
     return pa.Table.from_pylist([_DEFAULTS | row for row in named], fields)
 

@@ -10,7 +10,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from martwright.operators.baskets import co_occurrence
 from martwright.operators.graphs import connected_components, page_rank
@@ -138,8 +137,8 @@ def test_top_page_estimates(spark, source):
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
-    value = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
-    [(found, estimate)] = rows(heavy_hitters(spark.range(500_000).select(value.alias("v")), "v", 0.01))
+    value = "case when id % 100 = 0 then -1 when id % 250 = 1 then -2 else id end as v"
+    [(found, estimate)] = rows(heavy_hitters(spark.range(500_000).selectExpr(value), "v", 0.01))
     assert found == -1 and estimate == pytest.approx(5000, abs=1250)
 
 

@@ -63,7 +63,8 @@ def test_stored_failures_are_replaced_even_by_none(spark, datasets, target):
 
 
 def test_only_a_passing_candidate_is_published(datasets, new_table):
-    table, suite = new_table(), [checks.NotNull("t", "n"), checks.Unique("t", "kind", severity="warn")]
+    table = new_table()
+    suite = [checks.NotNull("t", "n"), checks.Unique("t", "kind", severity="warn")]
     publishing.publish_checked(table, "t", {"t": datasets["t"].dropna()}, suite)
     with pytest.raises(publishing.ChecksFailed, match="n not_null: 1"):
         publishing.publish_checked(table, "t", datasets, suite)

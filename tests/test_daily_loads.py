@@ -92,7 +92,8 @@ def test_a_batch_that_fails_in_spark_is_isolated_and_retried_alone(batches, even
     source = new_table(name="source")
     source.replace(events(1, 2, 3, 4))
     poison = F.when(F.col("id") == 2, F.raise_error("unreadable")).otherwise(F.col("id"))
-    failed = batches.build_unfinished(source.read().withColumn("id", poison), date_of(1), date_of(5))
+    broken = source.read().withColumn("id", poison)
+    failed = batches.build_unfinished(broken, date_of(1), date_of(5))
     assert failed == [date_of(3)] and stored_days(batches) == [1, 2, 4]
 
     finished = set(batches.table.read().inputFiles())

@@ -100,7 +100,8 @@ def test_point_in_time_join_agrees_with_brute_force(frame, how):
     expected = []
     for fact in facts:
         _, key, time = fact
-        valid = [v[1:] for v in versions if v[0] == key and time and v[1] <= time < (v[2] or at(999))]
+        own = [version[1:] for version in versions if version[0] == key and time]
+        valid = [(start, end) for start, end in own if start <= time < (end or FAR_FUTURE)]
         expected += [fact + span for span in valid or [(None, None)] * (how == "left")]
     joined = join_as_of(
         frame("n int, id int, time timestamp_ntz", *facts),

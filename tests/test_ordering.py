@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.operators.ordering import Slices, with_next, with_ntile, with_position, with_previous
+from martwright.operators.ordering import (
+    Slices,
+    with_next,
+    with_ntile,
+    with_position,
+    with_previous,
+)
 from tests.comparing import rows
 
 

@@ -9,13 +9,13 @@ from martwright.operators.keyed import join_by_key
 from martwright.operators.suites import run_checks
 from martwright.plans.history.customers import orders_point_in_time_join
 from martwright.plans.marts.customers import customer_dimension, top_customers
-from martwright.plans.marts.orders import all_order_facts
+from martwright.plans.marts.orders import order_facts_of
 from martwright.plans.marts.payments import payment_totals
 from martwright.plans.quality.rules import STAGING_CHECKS
 from martwright.plans.quality.suites import staging_datasets
 from martwright.plans.reports.revenue import daily_revenue_calendar
 from martwright.plans.shop import Shop
-from tests.comparing import final_plan
+from tests.comparing import final_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -42,8 +42,20 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure):
     assert "skew=true" in final_plan(later)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_by_itself_and_changes_no_row(spark, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = "case id % 3 when 0 then 0 when 1 then null else id end as key"
+    lines = spark.range(0, 9000, 1, 4).selectExpr("id", key)
+    partners = spark.range(0, 9000, 2).selectExpr("id as key", "-id as value")
+    spread = join_by_key(lines, partners, "key", how, spread_by="id")
+    assert rows(spread) == rows(join_by_key(lines, partners, "key", how))
+    per_task = [n for _, n in rows(spread.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_the_order_fact_shuffles_each_input_by_order_once(shop):
-    assert final_plan(all_order_facts(shop)).count("Exchange hashpartitioning(order_id") == 3
+    assert final_plan(order_facts_of(shop)).count("Exchange hashpartitioning(order_id") == 3
 
 
 def test_joins_whose_columns_go_unused_are_dropped(spark, tidy_shop):

@@ -20,7 +20,8 @@ CUT = date(2026, 8, 16)
 KNOWN = "customer_id IN (SELECT id FROM raw_customers)"
 LINES = """
     SELECT customer_id, order_id, product_id, lower(category) AS category, ordered_at::DATE AS day
-    FROM raw_order_items JOIN raw_orders o ON o.id = order_id JOIN raw_products p ON p.id = product_id
+    FROM raw_order_items JOIN raw_orders o ON o.id = order_id
+    JOIN raw_products p ON p.id = product_id
     WHERE lower(status) <> 'cancelled' AND ordered_at IS NOT NULL
 """
 
@@ -118,7 +119,8 @@ def test_suggestions_are_bought_more_often_than_best_sellers(spark, sample_shop)
     later = purchases(sample_shop, f"ordered_at >= '{CUT}'")
     buyers = Counter(product for products in before.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain_hits = [c for c in before if later[c] & set([p for p in popular if p not in before[c]][:5])]
+    best_sellers = {c: [p for p in popular if p not in own][:5] for c, own in before.items()}
+    plain_hits = [c for c in before if later[c].intersection(best_sellers[c])]
     hits = {c for c, _, p in rows(product_recommendations(spark, sample_shop)) if p in later[c]}
     assert len(hits) > len(plain_hits)
 
@@ -160,7 +162,7 @@ def test_a_sale_and_a_closed_day_dont_bend_the_forecast():
         (category_demand_forecast, date(2026, 8, 23), ["actual_orders"]),
     ],
 )
-def test_neither_row_order_nor_later_orders_matter(spark, sample_shop, tmp_path, job, cut, hindsight):
+def test_row_order_and_later_orders_dont_matter(spark, sample_shop, tmp_path, job, cut, hindsight):
     blind = job(spark, reordered_copy(sample_shop, tmp_path, cut))
     assert rows(blind.drop(*hindsight)) == rows(job(spark, sample_shop).drop(*hindsight))
 

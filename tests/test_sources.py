@@ -16,9 +16,10 @@ from martwright.plans.staging.datasets import events_dev_cap, stg_events, stg_or
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.database import Database
 from martwright.sources.declared import Source
+from martwright.sources.folders import Folder
 from martwright.sources.literals import date_spine
 from martwright.sources.lookups import read_lookup_csv, write_lookup_csv
-from martwright.sources.scratch import materialize, shared_folder
+from martwright.sources.scratch import materialize, materialized, shared_folder
 from tests.comparing import final_plan, rows
 from tests.shops import at, deliver, write_shop
 
@@ -120,6 +121,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in f for f in materialize(spark.range(3), "n").inputFiles())
 
 
+def test_a_result_kept_for_one_block_is_gone_after_it(spark):
+    with materialized(spark.range(3), "n") as kept:
+        assert kept.count() == 3
+        folder = Folder(spark, kept.inputFiles()[0].rpartition("/")[0])
+    assert not folder.exists() and Folder(spark, shared_folder(spark)).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

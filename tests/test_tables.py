@@ -70,3 +70,16 @@ def test_a_missing_table_and_a_text_partition_are_errors(frame, new_table):
         new_table().read()
     with pytest.raises(TypeError):
         new_table("name").replace(frame("id int, name string", (1, "a/b")))
+
+
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_compaction_keeps_rows_and_properties(frame, new_table, partition_by):
+    table = new_table(partition_by)
+    for n in range(3):
+        table.append(frame(SCHEMA, (None, n), (n, n)), {"last": n})
+    before = rows(table.read())
+    for _ in range(2):
+        table.compact()
+    assert rows(table.read()) == before and table.properties == {"last": 2}
+    assert table.version == 4
+    assert len({path.rpartition("/")[0] for path in table.read([None]).inputFiles()}) == 1
