@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.keys import Names, differs, names
 from martwright.operators.keyed import join_by_key, latest_per_key, matching, not_matching
 from martwright.operators.relational import conform
+from martwright.sources.literals import constants
 
 # The high-water mark of a table that has no change time yet.
 EARLIEST_MARK = datetime(1900, 1, 1)
@@ -21,8 +22,8 @@ EARLIEST_MARK = datetime(1900, 1, 1)
 
 def high_water_mark(stored: DataFrame, column: str) -> Column:
     """The latest stored time, fetched now so that scans can use it to skip older files."""
-    latest = stored.agg(F.max(column).cast("string")).collect()[0][0]
-    return F.lit(latest or str(EARLIEST_MARK)).cast(stored.schema[column].dataType)
+    earliest = F.lit(str(EARLIEST_MARK)).cast(stored.schema[column].dataType)
+    return constants(stored, F.coalesce(F.max(column), earliest))[0]
 
 
 def past_high_water(source: DataFrame, stored: DataFrame, column: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martwright.functions.keys import Names, all_of, names
 from martwright.functions.text import quoted
 from martwright.session import shuffle_partitions
+from martwright.sources.literals import constants
 
 # At most this many keys are salted, each over at most this many tasks.
 MAX_SALTS = 2_000
@@ -33,6 +34,17 @@ def earliest_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
     return _one_per_key(rows, names(key), names(order_by), F.min_by)
 
 
+def in_key_range(rows: DataFrame, key: Names) -> Column:
+    """A condition that every key of ``rows`` meets: the range of its first column, fetched now.
+
+    Recent changes tend to have neighbouring ids, so a large table that is filtered by this
+    before a join skips most of its files.
+    """
+    first = F.col(names(key)[0])
+    lowest, highest, has_null = constants(rows, F.min(first), F.max(first), F.max(first.isNull()))
+    return first.between(lowest, highest) | (first.isNull() & has_null)
+
+
 def matching(
     rows: DataFrame, others: DataFrame, key: Names, spread_by: str | None = None
 ) -> DataFrame:

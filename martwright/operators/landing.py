@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import Names, any_of, differs
 from martwright.functions.times import instant
-from martwright.operators.keyed import matching, not_matching
+from martwright.operators.keyed import in_key_range, not_matching
 from martwright.operators.relational import stack
+from martwright.operators.upserts import stored_rows_of
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
 
@@ -98,7 +99,7 @@ class DailyLoader:
 
     def _land(self, ends: DataFrame, through: int, emptied: Collection[int]) -> None:
         ends = materialize(ends, "delivered")
-        touched = self.table.partitions_of(matching(self.table.read(), ends, self.key))
+        touched = self.table.partitions_of(stored_rows_of(self.table, ends, self.key))
         stored = self.table.read(touched).where(~F.col(BATCH_DAY).isin(*emptied))
         paired = stored.select(self.key, F.struct("*").alias("stored")).join(ends, self.key, "full")
         self.table.replace_partitions(
@@ -118,9 +119,10 @@ class DailyLoader:
 def reload_batch(table: Table, rows: DataFrame, key: Names, day: int, synced_at: datetime) -> None:
     """Make ``rows`` the content of one load day, except keys that another day holds."""
     _require_daily_partitions(table)
+    rows = materialize(rows, "batch")
     stamped = rows.withColumns({SYNCED_AT: instant(synced_at), BATCH_DAY: F.lit(day)})
     table.create_if_absent(stamped.schema)
-    other_days = table.read().where(F.col(BATCH_DAY) != day)
+    other_days = table.read().where((F.col(BATCH_DAY) != day) & in_key_range(rows, key))
     table.replace_partitions(not_matching(stamped, other_days, key), [day])
 
 

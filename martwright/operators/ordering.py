@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from martwright.functions.keys import Names, names
 from martwright.session import shuffle_partitions
+from martwright.sources.literals import LOSSLESS_JSON
 
 SortKey = Sequence[Column | str]
 
@@ -28,13 +29,6 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SAMPLED_ROWS_PER_SLICE = 8
 
-# Cuts travel as JSON, whose default formats would drop microseconds.
-_LOSSLESS_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-
 
 class Slices:
     """A sort order, cut at sampled rows. At most ``MAX_SLICES`` cuts leave the executors."""
@@ -50,7 +44,7 @@ class Slices:
         )
         in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
         cuts = F.filter(in_order, lambda _, at: (at + 1) % SAMPLED_ROWS_PER_SLICE == 0)
-        as_json = F.transform(cuts, lambda cut: F.to_json(cut, _LOSSLESS_JSON))
+        as_json = F.transform(cuts, lambda cut: F.to_json(cut, LOSSLESS_JSON))
         self._cuts: list[str] = sample.agg(as_json).collect()[0][0]
         self._type = ArrayType(keys.schema)
 
@@ -74,7 +68,7 @@ class Slices:
         return cut.eqNullSafe(F.struct(*_numbered(sort_key)))
 
     def _literal(self, cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._type, _LOSSLESS_JSON)
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._type, LOSSLESS_JSON)
 
 
 def with_previous(

@@ -1,8 +1,10 @@
 """Inserts, updates and deletes on stored tables.
 
-Each is published in one step and rewrites only the partitions that hold a row it changes; a
-narrow scan finds them. A delta is read more than once, so materialize one that is costly to
-compute. Spark then also knows its size, and joins a small one without shuffling the table.
+Each is published in one step and rewrites only the partitions that hold a row it changes. They
+are found from the key column alone, within the delta's range of keys.
+
+A delta is read more than once, so materialize one that is costly to compute. Spark then also
+knows its size, and joins a small one without shuffling the table.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 
 from martwright.functions.keys import Names, names
 from martwright.operators import changes
-from martwright.operators.keyed import matching, not_matching
+from martwright.operators.keyed import in_key_range, matching, not_matching
 from martwright.operators.relational import conform
 from martwright.operators.schemas import OnSchemaChange, next_schema
 from martwright.sources.tables import Properties, Table
@@ -23,6 +25,13 @@ class RepeatedKey(ValueError):
     """A batch that must have each key once has one twice."""
 
 
+def stored_rows_of(
+    table: Table, delta: DataFrame, key: Names, spread_by: str | None = None
+) -> DataFrame:
+    """The stored rows whose key is in the delta."""
+    return matching(_near(table, delta, key), delta, key, spread_by)
+
+
 def append(table: Table, rows: DataFrame, on_schema_change: str = OnSchemaChange.IGNORE) -> None:
     """Add rows without looking at keys."""
     table.create_if_absent(rows.schema)
@@ -31,7 +40,7 @@ def append(table: Table, rows: DataFrame, on_schema_change: str = OnSchemaChange
 
 def append_missing(table: Table, rows: DataFrame, key: Names) -> None:
     """Add the rows whose key is not stored yet, so that running again adds nothing."""
-    table.append(not_matching(rows, table.read(), key) if table.exists() else rows)
+    table.append(not_matching(rows, _near(table, rows, key), key) if table.exists() else rows)
 
 
 def delete_insert(
@@ -52,7 +61,7 @@ def merge(table: Table, delta: DataFrame, key: Names) -> None:
     table.create_if_absent(delta.schema)
     _rewrite(
         table,
-        affected=matching(table.read(), delta, key),
+        affected=stored_rows_of(table, delta, key),
         change=lambda stored: changes.merge(stored, delta, key),
     )
 
@@ -62,7 +71,7 @@ def keep_latest(table: Table, delta: DataFrame, key: Names, order_by: Names) ->
     table.create_if_absent(delta.schema)
     _rewrite(
         table,
-        affected=matching(table.read(), delta, key),
+        affected=stored_rows_of(table, delta, key),
         change=lambda stored: changes.keep_latest(stored, delta, key, order_by),
     )
 
@@ -72,7 +81,7 @@ def apply_updates(table: Table, updates: DataFrame, key: Names, tracked: Names)
     _require_unique(updates, key)
     _rewrite(
         table,
-        affected=changes.rows_to_update(table.read(), updates, key, tracked),
+        affected=changes.rows_to_update(_near(table, updates, key), updates, key, tracked),
         change=lambda stored: changes.apply_updates(stored, updates, key, tracked),
     )
 
@@ -95,6 +104,11 @@ def delete_where(table: Table, condition: Column) -> None:
     )
 
 
+def _near(table: Table, delta: DataFrame, key: Names) -> DataFrame:
+    """The part of the table in which the delta's keys can lie."""
+    return table.read().where(in_key_range(delta, key)) if table.has_files() else table.read()
+
+
 def _write_delta(
     table: Table, delta: DataFrame, key: Names | None, policy: str, properties: Properties | None
 ) -> None:
@@ -110,7 +124,7 @@ def _write_delta(
         # Old files would bring a dropped column's values back if it were ever added again.
         table.replace(change(table.read()), properties)
     elif key:
-        _rewrite(table, matching(table.read(), delta, key), change, properties)
+        _rewrite(table, stored_rows_of(table, delta, key), change, properties)
     else:
         table.append(delta, properties)
 

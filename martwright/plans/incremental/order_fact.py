@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import upserts
 from martwright.operators.changes import high_water_mark
+from martwright.operators.keyed import in_key_range
 from martwright.operators.relational import diff_rows
 from martwright.operators.schemas import OnSchemaChange
 from martwright.plans.calendar import LAST_DELIVERED_DAY, LAST_LOADED_DAY
@@ -41,16 +42,8 @@ def refresh_order_fact(table: Table, shop: Shop, full_refresh: bool = False) ->
     changed = materialize(shop.orders_changed_after(mark), "changed-orders")
     processed = changed.count()
     if processed:
-        # While few orders changed, Spark moves these joins below the sums, to just after the scan.
-        totals = order_totals(shop.items, shop.products).join(changed, "order_id", "left_semi")
-        payments = payment_totals(shop.payments).join(changed, "order_id", "left_semi")
-        upserts.delete_insert(
-            table,
-            order_facts(changed, totals, payments),
-            "order_id",
-            OnSchemaChange.APPEND_NEW_COLUMNS,
-            {"orders_processed": processed},
-        )
+        delta, note = _facts_of_changed(shop, changed), {"orders_processed": processed}
+        upserts.delete_insert(table, delta, "order_id", OnSchemaChange.APPEND_NEW_COLUMNS, note)
     return processed
 
 
@@ -72,3 +65,16 @@ def incremental_drift_audit(
     incremental = fct_orders_incremental(spark, source, target, days)
     rebuild = order_facts_of(ShopOnDay(spark, source, days[-1]))
     return diff_rows(incremental, rebuild, sides=("incremental", "rebuild")).drop("copies")
+
+
+def _facts_of_changed(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The facts of some orders, without summing the lines and payments of all the others.
+
+    The range of their ids skips files. While they are few, Spark also moves the semi joins below
+    the sums, to just after the scan.
+    """
+    nearby = in_key_range(orders, "order_id")
+    totals = order_totals(shop.items.where(nearby), shop.products)
+    payments = payment_totals(shop.payments.where(nearby))
+    totals, payments = (sums.join(orders, "order_id", "left_semi") for sums in (totals, payments))
+    return order_facts(orders, totals, payments)

@@ -16,6 +16,7 @@ from martwright.plans.calendar import LAST_DELIVERED_DAY, LATEST_RUN
 from martwright.plans.declarations import ORDER_STATUSES
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
+from martwright.sources.literals import constants
 
 
 def order_loader(warehouse: Warehouse) -> DailyLoader:
@@ -60,8 +61,8 @@ def reload_batch_day(
     table = Warehouse(spark, target).seeded("raw_orders", shop.raw("raw_orders"))
     feed, on_day = shop.raw("order_syncs"), F.col(BATCH_DAY) == day
     # Deliveries after the day's last one cannot precede any of its images.
-    last = feed.where(on_day).agg(F.max("sync_id")).collect()[0][0]
-    first_images = earliest_per_key(feed.where(F.col("sync_id") <= F.lit(last)), "id", "sync_id")
+    [last] = constants(feed.where(on_day), F.max("sync_id"))
+    first_images = earliest_per_key(feed.where(F.col("sync_id") <= last), "id", "sync_id")
     reload_batch(table, first_images.where(on_day).drop("sync_id"), "id", day, synced_at)
     return table.read()
 

@@ -9,6 +9,7 @@ from martwright.operators.keyed import latest_per_key
 from martwright.operators.landing import BATCH_DAY
 from martwright.plans.declarations import LOOKUPS, SOURCES
 from martwright.plans.staging.datasets import STAGING, clean
+from martwright.sources.literals import constants
 
 # Orders that count as business. Returned ones do; those without a status don't.
 IS_LIVE = "status <> 'cancelled'"
@@ -101,6 +102,6 @@ class ShopOnDay(Shop):
         # Only a later delivery can supersede an image, so the feed before the first image past
         # the mark cannot matter and is not shuffled.
         feed, changed = self.raw("order_syncs"), F.col("updated_at") > mark
-        first = feed.where(changed).agg(F.min("sync_id")).collect()[0][0]
-        recent = feed.where(F.col("sync_id") >= F.lit(first))
+        [first] = constants(feed.where(changed), F.min("sync_id"))
+        recent = feed.where(F.col("sync_id") >= first)
         return clean("stg_orders", last_images(recent)).where(changed)

@@ -1,4 +1,4 @@
-"""Short lists of Python values as DataFrames: declarations, outcomes, calendars."""
+"""Constants in a plan: fetched aggregates, short lists of rows, calendars."""
 
 from __future__ import annotations
 
@@ -7,12 +7,26 @@ from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from martwright.functions.times import period_start
 
+# Values leave and re-enter Spark as JSON, whose default formats would drop microseconds.
+LOSSLESS_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
+
+def constants(rows: DataFrame, *aggregates: Column) -> list[Column]:
+    """Compute aggregates now and return them as typed constants, which scans can skip files by."""
+    values = rows.agg(*(value.alias(f"value_{at}") for at, value in enumerate(aggregates)))
+    [[text]] = values.select(F.to_json(F.struct("*"), LOSSLESS_JSON)).collect()
+    return [F.from_json(F.lit(text), values.schema, LOSSLESS_JSON)[name] for name in values.columns]
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a constant in the plan; unlike ``createDataFrame``, no Python worker starts."""

@@ -68,6 +68,9 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    def has_files(self) -> bool:
+        return bool(self._current().folders)
+
     @property
     def version(self) -> int:
         """How many times the table has been published."""

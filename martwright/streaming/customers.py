@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import upserts
 from martwright.operators.history import VALID_FROM, VALID_TO, versions_from_feed
-from martwright.operators.keyed import matching, not_matching
+from martwright.operators.keyed import not_matching
 from martwright.operators.relational import stack
 from martwright.plans.history.customers import ADDRESS, dated_images
 from martwright.sources.scratch import materialized
@@ -33,7 +33,7 @@ def keep_history(
 
     def update(portion: Portion) -> None:
         keys = portion.rows.select(key).distinct()
-        stored = matching(table.read(), keys, key, spread_by=VALID_FROM)
+        stored = upserts.stored_rows_of(table, keys, key, spread_by=VALID_FROM)
         old_and_new = stack([stored.withColumn("_stored", F.lit(True)), portion.rows])
         with (
             materialized(old_and_new, "images") as known,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import MONEY
 from martwright.operators import upserts
-from martwright.operators.keyed import latest_per_key, matching
+from martwright.operators.keyed import in_key_range, latest_per_key, matching
 from martwright.plans.marts.orders import order_totals, with_totals
 from martwright.plans.shop import IS_LIVE, Shop
 from martwright.sources.scratch import materialize, materialized
@@ -59,10 +59,11 @@ def keep_daily_revenue(
     newest = (*NEWEST, "order_revenue", "item_count")
 
     def update(portion: Portion) -> None:
-        changed = with_totals(latest_per_key(portion.rows, "order_id", NEWEST), totals)
-        with materialized(changed, "orders") as arrived:
+        nearby = in_key_range(portion.rows, "order_id")
+        changed = latest_per_key(portion.rows, "order_id", NEWEST)
+        with materialized(with_totals(changed, totals.where(nearby)), "orders") as arrived:
             if not portion.is_in(rollup):
-                before = matching(counted.read(), arrived, "order_id")
+                before = matching(counted.read().where(nearby), arrived, "order_id")
                 after = latest_per_key(before.unionByName(arrived), "order_id", newest)
                 rollup.replace(_adjusted(rollup.read(), before, after), portion.receipt)
             upserts.keep_latest(counted, arrived, "order_id", newest)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import MONEY, money_total
 from martwright.operators import upserts
 from martwright.operators.checks import NotNull, Positive, Relationship
-from martwright.operators.keyed import join_by_key, matching, not_matching
+from martwright.operators.keyed import join_by_key, not_matching
 from martwright.operators.relational import stack
 from martwright.plans.shop import Shop
 from martwright.session import together
@@ -80,7 +80,8 @@ def keep_payment_matches(
         paid = portion.rows.where("paid_at is not null").select(*payments.columns)
         placed = portion.rows.where("paid_at is null").select("order_id", "ordered_at")
         unmatched = waiting.read().unionByName(paid)
-        known = matching(matches.read(), portion.rows.select("order_id").distinct(), "order_id")
+        keys = portion.rows.select("order_id").distinct()
+        known = upserts.stored_rows_of(matches, keys, "order_id")
         sums = _with_payments(known, placed, unmatched, time_to_pay)
         with materialized(sums, "matches") as updated:
             if not portion.is_in(matches):

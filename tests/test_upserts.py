@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import upserts
 from martwright.operators.changes import past_high_water
 from martwright.operators.schemas import SchemaMismatch
-from tests.comparing import rows
+from tests.comparing import final_plan, rows
 from tests.shops import at
 
 SCHEMA = "id int, day int, value string"
@@ -58,6 +60,18 @@ def test_a_condition_on_a_null_neither_deletes_nor_updates(table):
     assert rows(table.read()) == [(1, 1, "a"), (2, 7, "a"), (3, 2, None)]
 
 
+def test_stored_rows_are_looked_for_only_within_the_range_of_keys(frame, table, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    found = upserts.stored_rows_of(table, frame("id int", (2,), (4,)), "id")
+    assert rows(found, "id") == [(2,), (4,)]
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,4)" in final_plan(found)
+
+
+def test_a_zoned_mark_is_exact_in_the_hour_that_the_clock_repeats(frame):
+    stored = frame("changed timestamp", (datetime(2026, 11, 1, 6, 30, tzinfo=UTC),))
+    assert past_high_water(stored, stored, "changed").isEmpty()
+
+
 def test_the_high_water_mark_is_strict(frame):
     schema = "id int, changed timestamp_ntz"
     source = frame(schema, (1, at(2)), (2, at(2, second=1e-6)), (3, None))
