@@ -23,6 +23,8 @@ Datasets = Mapping[str, DataFrame]
 
 
 class Severity(StrEnum):
+    """Whether a broken check fails the run or is only reported."""
+
     ERROR = "error"
     WARN = "warn"
 
@@ -72,6 +74,7 @@ class Check(ABC):
         return rows.where(self.where) if self.where else rows
 
     def violations(self, datasets: Datasets) -> DataFrame:
+        """What breaks the rule, within the check's scope and limit."""
         found = self._find(self.scope(datasets), datasets)
         if self.limit is None:
             return found
@@ -151,15 +154,19 @@ class Holds(RowCheck):
         return ~F.expr(self.condition)
 
 
+@dataclass(frozen=True)
 class Unique(Check):
-    """No value occurs twice. Violations are the values, with their ``occurrences``."""
+    """No value occurs twice, or twice ``within`` equal values of some other columns.
+
+    Violations are the values, with their ``occurrences``.
+    """
 
     kind = "unique"
+    within: Sequence[str] = ()
 
     def _find(self, rows: DataFrame, datasets: Datasets) -> DataFrame:
-        filled = rows.where(F.isnotnull(self.column))
-        counted = filled.groupBy(self.column).agg(F.count("*").alias("occurrences"))
-        return counted.where("occurrences > 1")
+        values = rows.where(F.isnotnull(self.column)).groupBy(self.column, *self.within)
+        return values.agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
 @dataclass(frozen=True)
@@ -180,6 +187,7 @@ class Relationship(Check):
         return {self.dataset, self.parent}
 
     def parent_values(self, datasets: Datasets) -> DataFrame:
+        """The allowed values, under the name of the checked column."""
         return datasets[self.parent].select(F.col(self.parent_column).alias(self.column))
 
     def _find(self, rows: DataFrame, datasets: Datasets) -> DataFrame:

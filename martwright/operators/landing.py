@@ -52,6 +52,7 @@ class DailyLoader:
     carried: Sequence[str] = ()
 
     def read(self) -> DataFrame:
+        """The landed rows, without the loader's bookkeeping."""
         return self.table.read().drop(_LAST_SEEN)
 
     def loaded_through(self) -> int:

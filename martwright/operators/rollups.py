@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 
 class OnDefinitionChange(StrEnum):
+    """What a refresh does if the table was stored with another definition."""
+
     APPLY = "apply"
     KEEP = "keep"
     FAIL = "fail"
@@ -33,6 +35,7 @@ class Rollup:
     where: str = "true"
 
     def of(self, facts: DataFrame) -> DataFrame:
+        """The rollup of these facts, without storing it."""
         return facts.where(self.where).groupBy(*_named(self.by)).agg(*_named(self.measures))
 
     def refresh(

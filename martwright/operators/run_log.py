@@ -66,6 +66,7 @@ class Run:
         self.steps.append(Step(name, status, None if status == SKIPPED else datetime.now(UTC)))
 
     def results(self, spark: SparkSession) -> DataFrame:
+        """One row per step so far."""
         run = (self.id, self.environment, self.command, self.started_at)
         return literal_rows(spark, [run + astuple(step) for step in self.steps], RESULTS_SCHEMA)
 

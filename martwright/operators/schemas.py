@@ -9,6 +9,14 @@ from pyspark.sql.types import StructType
 
 
 class OnSchemaChange(StrEnum):
+    """What a table does with a batch that has other columns.
+
+    ignore              It keeps its own; the batch's new ones are dropped.
+    append_new_columns  It gains the new ones, which are null in its old rows.
+    sync_all_columns    It also loses those that the batch lacks.
+    fail                It refuses the batch.
+    """
+
     IGNORE = "ignore"
     APPEND_NEW_COLUMNS = "append_new_columns"
     SYNC_ALL_COLUMNS = "sync_all_columns"

@@ -37,7 +37,7 @@ def run_checks(datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
     for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
             by_row.append((number, check))
-        elif isinstance(check, Unique | Relationship):
+        elif isinstance(check, Relationship) or (isinstance(check, Unique) and not check.within):
             by_value.append((number, check))
         else:
             found.append(check.violations(datasets).select(*_one_failure(F.lit(number))))

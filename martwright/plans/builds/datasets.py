@@ -66,9 +66,11 @@ class Builder:
         return name in STAGING and not self.store_staging
 
     def read(self, name: str) -> DataFrame:
+        """A dataset that has been built."""
         return self.shop.staged(name) if self.is_view(name) else self.warehouse.table(name).read()
 
     def build(self, name: str) -> None:
+        """Build one dataset anew. Its parents must have been built."""
         table, read = self.warehouse.table(name), self.read
         match name:
             case _ if name in LOOKUPS:

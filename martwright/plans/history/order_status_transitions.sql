@@ -12,7 +12,8 @@ moves AS (
         (epoch_us(lead(updated_at) OVER in_time) - epoch_us(updated_at)) // 1000000 AS seconds
     FROM starts WINDOW in_time AS (PARTITION BY id ORDER BY updated_at, sync_id)
 )
-SELECT from_status, to_status, count(*) AS transitions, avg(seconds) AS mean_seconds,
+SELECT from_status, to_status, count(*) AS transitions,
+    sum(seconds)::DOUBLE / count(*) AS mean_seconds,
     list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_seconds,
     max(seconds) AS max_seconds
 FROM moves WHERE to_status IS NOT NULL GROUP BY from_status, to_status

@@ -38,10 +38,12 @@ BY_ANY_COLUMN = Snapshot("id", compare="all", far_future=True)
 
 
 def customer_rows(shop: Shop) -> DataFrame:
+    """The raw customers without their load columns, which are no part of history."""
     return shop.raw("raw_customers").select(*CUSTOMER_COLUMNS)
 
 
 def order_rows(shop: Shop) -> DataFrame:
+    """The raw orders without their load columns."""
     return shop.raw("raw_orders").select(*ORDER_COLUMNS)
 
 

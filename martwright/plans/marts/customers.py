@@ -70,12 +70,14 @@ def customer_values(
 
 
 def with_quartiles(values: DataFrame) -> DataFrame:
+    """Add the exact ``ltv_quartile``, without sorting all customers in one task."""
     return with_ntile(materialize(values, "customers"), QUARTILES, _by_value(), "ltv_quartile")
 
 
 def customer_dimension(
     customers: DataFrame, countries: DataFrame, orders: DataFrame, order_payments: DataFrame
 ) -> DataFrame:
+    """One row per staged customer, with the columns of ``CUSTOMER_CONTRACT``."""
     return with_quartiles(customer_values(customers, countries, orders, order_payments))
 
 

@@ -14,6 +14,7 @@ LOWEST_TIER = "budget"
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
+    """Staged products with their ``price_tier``."""
     price_tier = tier("price", TIER_FLOORS, LOWEST_TIER).alias("price_tier")
     return products.select(
         "product_id", "product_name", "category", "price", price_tier, "created_at"

@@ -5,7 +5,7 @@ WITH paused AS (
     WINDOW in_time AS (PARTITION BY customer_id ORDER BY event_ts, id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER in_time AS visit
+    SELECT *, sum(if(starts, 1, 0)) OVER in_time AS visit
     FROM paused WINDOW in_time AS (PARTITION BY customer_id ORDER BY event_ts, id)
 )
 SELECT customer_id, min(event_ts) AS session_start, max(event_ts) AS session_end,

@@ -39,6 +39,7 @@ class Shop:
         return self._opened[name]
 
     def staged(self, name: str) -> DataFrame:
+        """A staging dataset. The properties below are short names for each."""
         return clean(name, self.raw(STAGING[name].raw))
 
     def delivered_after(self, feed: str, day: int) -> DataFrame:
@@ -46,6 +47,7 @@ class Shop:
         return self.raw(feed).where(F.col(BATCH_DAY) > day)
 
     def orders_changed_after(self, mark: Column) -> DataFrame:
+        """The staged orders whose change time is strictly after ``mark``."""
         return self.orders.where(F.col("updated_at") > mark)
 
     @property

@@ -34,6 +34,7 @@ class Field:
     required: bool = False
 
     def accepts(self, text: Column) -> Column:
+        """Whether the unquoted text is a valid value. Never null."""
         fits = text.try_cast(self.type).isNotNull()
         if self.type in _WRITTEN_FORMS:
             fits = text.rlike(rf"\A{_WRITTEN_FORMS[self.type]}\z") & fits

@@ -66,9 +66,11 @@ class Table:
         self._versions = Journal(spark, f"{self.path}/versions")
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.version > 0
 
     def has_files(self) -> bool:
+        """False for a table that is known to be empty without reading it."""
         return bool(self._current().folders)
 
     @property

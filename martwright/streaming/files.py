@@ -11,35 +11,38 @@ from martwright.sources.declared import Source
 from martwright.sources.folders import Folder, Journal
 
 PORTIONS = 3
+MAX_FILES_PER_PORTION = 10_000
 
 
 def read_stream(
-    spark: SparkSession, source: Source, folder: str, workspace: str, portions: int = PORTIONS
+    spark: SparkSession, source: Source, folder: str, workspace: str, endless: bool = False
 ) -> DataFrame:
-    """Stream a table so that the files it has now come in about that many ``portions``.
+    """Stream a table, taking the files that it has now in several portions.
 
     A table that is a folder is followed in place, so files that arrive later are picked up too.
     One that is a single file cannot be taken in portions, and is first split into ``workspace``.
+    An ``endless`` stream isn't held to portions as small as today's files would make them.
     """
     location, reader = source.location(folder), spark.readStream.schema(source.schema)
     if Folder(spark, location).exists():
         files = len(source.read(spark, folder).inputFiles())
         reader = reader.format(source.format).options(**source.options)
     else:
-        location = _split_once(source.read(spark, folder), f"{workspace}/{source.name}", portions)
+        location = _split_once(source.read(spark, folder), f"{workspace}/{source.name}")
         files = sum(name.endswith(".parquet") for name in Folder(spark, location).names())
         reader = reader.format("parquet")
+    wanted = MAX_FILES_PER_PORTION if endless else max(math.ceil(files / PORTIONS), 1)
     # By default a file whose modification time is a week older than the newest is never read.
-    options = {"maxFilesPerTrigger": max(math.ceil(files / portions), 1), "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": min(wanted, MAX_FILES_PER_PORTION), "maxFileAge": "36500d"}
     return reader.options(**options).load(location)
 
 
-def _split_once(rows: DataFrame, folder: str, portions: int) -> str:
+def _split_once(rows: DataFrame, folder: str) -> str:
     """Copy rows into several files. A restart finds the finished copy and sees the same files."""
     journal = Journal(rows.sparkSession, folder)
     if journal.latest()[1] is None:
         name = uuid.uuid4().hex
-        per_file = max(math.ceil(rows.count() / portions), 1)
+        per_file = max(math.ceil(rows.count() / PORTIONS), 1)
         rows.write.option("maxRecordsPerFile", per_file).parquet(f"{folder}/{name}")
         journal.add(1, {"copy": name})
     return f"{folder}/{journal.latest()[1]['copy']}"

@@ -32,6 +32,7 @@ class Portion:
         return {f"stream:{self.stream_id}": self.number}
 
     def is_in(self, table: Table) -> bool:
+        """Whether the table was published with the receipt of this portion or a later one."""
         return table.properties.get(f"stream:{self.stream_id}", -1) >= self.number
 
 
@@ -49,6 +50,7 @@ class Runner:
     def run(
         self, stream: DataFrame, handle: Callable[[Portion], None], output_mode: str = "append"
     ) -> None:
+        """Hand each portion to ``handle``, and block until the stream ends or fails."""
         checkpoint = Folder(stream.sparkSession, f"{self.folder}/checkpoint")
 
         @cache

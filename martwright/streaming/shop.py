@@ -22,7 +22,8 @@ class StreamJob:
         self.runner = Runner(self._warehouse.stream_folder(name), interval)
 
     def raw(self, name: str) -> DataFrame:
-        return read_stream(self._spark, SOURCES[name], self._source, self.runner.folder)
+        endless = self.runner.interval is not None
+        return read_stream(self._spark, SOURCES[name], self._source, self.runner.folder, endless)
 
     def staged(self, name: str) -> DataFrame:
         return clean(name, self.raw(STAGING[name].raw))

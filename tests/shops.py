@@ -54,11 +54,12 @@ def write_shop(folder: Path, **tables: list) -> str:
 
 
 def deliver(folder: Path, name: str, rows: list) -> str:
-    """Add one more file to a table that is a folder of files."""
+    """Add one more file to a table that is a folder of files. It appears whole."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"part-{number}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{number}.parquet")
     return str(folder)
 
 

@@ -32,6 +32,7 @@ EXPECTED_FAILURES = [
     (checks.AcceptedRange("t", "n", low=0, high=5), 2),
     (checks.AcceptedRange("t", "n", low=0, high=5, inclusive=False), 4),
     (checks.Holds("t", "kind", "kind rlike '^a'"), 1),
+    (checks.Unique("t", "kind", within=["n"]), 0),
     (checks.Relationship("t", "n", "parent", "id"), 4),
     (checks.Reconciles("t", "n", "parent", "total", key="id", tolerance=1), 1),
     (checks.Custom("t", "id", lambda t, parent: t.join(parent, "id"), others=["parent"]), 3),

@@ -64,9 +64,9 @@ def test_lookup_text_survives_a_csv_file(spark, frame, tmp_path):
 
 def test_lookup_types_are_declared_or_inferred(spark, tmp_path):
     path = tmp_path / "fees.csv"
-    path.write_bytes(b"rank,fee,code\r\n1,2.10,007\r\n")
+    path.write_bytes("rank,fee,code\r\n1,2.10,007\r\n".encode("utf-8-sig"))
     loaded = read_lookup_csv(spark, str(path), {"code": "string", "fee": "decimal(5,2)"})
-    assert rows(loaded) == [(1, Decimal("2.10"), "007")]
+    assert rows(loaded, "rank", "fee", "code") == [(1, Decimal("2.10"), "007")]
     with pytest.raises(ValueError, match="region"):
         read_lookup_csv(spark, str(path), {"region": "string"})
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from martwright.streaming.events import (
     stream_fct_events,
     stream_hourly_traffic,
 )
-from martwright.streaming.orders import stream_daily_revenue
+from martwright.streaming.orders import stream_daily_revenue, stream_order_upsert
 from martwright.streaming.payments import stream_order_payment_match
 from tests.comparing import assert_matches_sql, rows
 from tests.shops import at, deliver
@@ -79,3 +81,23 @@ def test_hourly_counts_keep_little_state_in_a_wide_session(spark, tidy_shop, tar
     state = Path(target, "streams/traffic/checkpoint/state/0")
     assert len(list(state.glob("[0-9]*"))) == TRAFFIC_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
+def test_an_endless_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, target):
+    source = deliver(tmp_path, "order_syncs", [(1, 10, 1, "placed", at(1), at(1))])
+    table = Warehouse(spark, target).table("live_orders")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_order_upsert, spark, source, target, "100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert rows(table.read(), "status") == [("placed",)]
+            deliver(tmp_path, "order_syncs", [(2, 10, 1, "shipped", at(1), at(2))])
+            # The first wait may end with a look for files that began before the delivery.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows(running.result(), "status") == [("shipped",)]
