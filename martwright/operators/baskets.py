@@ -1,11 +1,18 @@
-"""Counting how often two items share a basket, exactly and for baskets of any size."""
+"""Counting how often two items share a basket, exactly and for baskets of any size.
+
+The counts are the cells of a sparse co-occurrence matrix, which is summed tile by tile. A basket
+is held in pieces of bounded length, and a tile is one piece against one piece, so the tiles of a
+huge basket go to different tasks. Each task adds up its tiles before the shuffle, which thus
+carries counts and not the baskets' pairs.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.keyed import join_by_key
+from martwright.operators.keyed import join_by_key, matching
+from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize
 
 ITEMS_PER_PIECE = 256
@@ -26,15 +33,23 @@ def co_occurrence(
     members = materialize(lines.select(basket, item).dropna().distinct(), "basket-members")
     members = members.toDF("basket", "item")
     sizes = members.groupBy("basket").count()
+    all_baskets, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).collect()[0]
     support = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     support = materialize(support, "item-support")
 
-    pieces = _pieces(join_by_key(members, support.select("item"), "item"), sizes, items_per_piece)
-    together = _shared_baskets(pieces).where(F.col("baskets_both") >= min_baskets)
+    frequent = matching(members, support, "item")
+    if largest <= items_per_piece:
+        cells = _within_pieces(frequent.groupBy("basket").agg(_item_list()))
+    else:
+        pieces = _pieces(frequent, sizes, items_per_piece)
+        cells = _within_pieces(pieces).union(_across_pieces(pieces))
+    together = cells.groupBy("a", "b").agg(F.count("*").alias("baskets_both"))
+    together = together.where(F.col("baskets_both") >= min_baskets)
+
     counted = join_by_key(together, support.toDF("a", "baskets_a"), "a")
     counted = join_by_key(counted, support.toDF("b", "baskets_b"), "b")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return counted.withColumn("lift", F.col("baskets_both") * float(sizes.count()) / by_chance)
+    return counted.withColumn("lift", F.col("baskets_both") * float(all_baskets) / by_chance)
 
 
 def _pieces(members: DataFrame, sizes: DataFrame, items_per_piece: int) -> DataFrame:
@@ -42,32 +57,36 @@ def _pieces(members: DataFrame, sizes: DataFrame, items_per_piece: int) -> DataF
     needed = F.ceil(F.col("count") / items_per_piece).alias("pieces")
     large = sizes.select("basket", needed).where("pieces > 1")
     dealt = (
-        join_by_key(members, large, "basket", "left")
+        join_by_key(members, large, "basket", "left", spread_by="item")
         .fillna({"pieces": 1})
         .groupBy("basket", "pieces", F.pmod(F.xxhash64("item"), "pieces").alias("piece"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(_item_list())
     )
     return materialize(dealt.where("pieces > 1 or size(items) > 1"), "basket-pieces")
 
 
-def _shared_baskets(pieces: DataFrame) -> DataFrame:
-    """Sum the co-occurrence matrix tile by tile, a tile being one piece against one piece.
+def _item_list() -> Column:
+    return F.sort_array(F.collect_list("item")).alias("items")
 
-    The tiles of a large basket go to different tasks. Each task adds its tiles up before the
-    shuffle, which therefore carries counts and not the baskets' pairs.
-    """
-    within = pieces.select("items", F.posexplode("items").alias("at", "a")).select(
-        "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b")
-    )
+
+def _within_pieces(pieces: DataFrame) -> DataFrame:
+    """The cells of each piece's tile with itself."""
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    firsts = pieces.select("items", F.posexplode("items").alias("at", "a"))
+    return firsts.select("a", F.explode(later).alias("b"))
+
+
+def _across_pieces(pieces: DataFrame) -> DataFrame:
+    """The cells of the tiles between two pieces of one basket."""
     split = pieces.where("pieces > 1")
     later = split.where("piece > 0").selectExpr(
         "basket", "items as others", "explode(sequence(0, piece - 1)) as piece"
     )
-    across = (
-        later.repartition("basket", "piece")
+    # Tiles are few bytes but much work, so a stated number keeps Spark from merging partitions.
+    return (
+        later.repartition(shuffle_partitions(pieces.sparkSession), "basket", "piece")
         .join(split, ["basket", "piece"])
         .selectExpr("others", "explode(items) as x")
         .selectExpr("x", "explode(others) as y")
         .selectExpr("least(x, y) as a", "greatest(x, y) as b")
     )
-    return within.union(across).groupBy("a", "b").agg(F.count("*").alias("baskets_both"))

@@ -100,7 +100,7 @@ def join_as_of(
     starts = [*key, F.lit(False), "_time", "_tie"]
     ends = [*key, end.isNull(), end, "_tie"]
 
-    slices = Slices(stack([versions, events]), starts)
+    slices = Slices(stack([versions, events]), starts, len(key))
     spans = slices.assign(slices.assign(versions, starts, "_first"), ends, "_last")
     copies = spans.withColumn("_slice", F.explode(F.sequence("_first", "_last")))
     timeline = stack([copies, slices.assign(events, starts, "_slice")])

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,9 +31,13 @@ SAMPLED_ROWS_PER_SLICE = 8
 
 
 class Slices:
-    """A sort order, cut at sampled rows. At most ``MAX_SLICES`` cuts leave the executors."""
+    """A sort order, cut at sampled rows. At most ``MAX_SLICES`` cuts leave the executors.
 
-    def __init__(self, rows: DataFrame, sort_key: SortKey):
+    If the first ``key_parts`` of the order are a key that rows are also partitioned by, only keys
+    that fill more than a slice are cut. Without such a key there is nothing to search.
+    """
+
+    def __init__(self, rows: DataFrame, sort_key: SortKey, key_parts: int = 0):
         wanted = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         keys = rows.select(*_numbered(sort_key))
         # The row with the least hash in each of a fixed number of slots is a uniform sample of
@@ -45,7 +49,7 @@ class Slices:
         in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
         cuts = F.filter(in_order, lambda _, at: (at + 1) % SAMPLED_ROWS_PER_SLICE == 0)
         as_json = F.transform(cuts, lambda cut: F.to_json(cut, LOSSLESS_JSON))
-        self._cuts: list[str] = sample.agg(as_json).collect()[0][0]
+        self._cuts = _in_large_keys(sample.agg(as_json).collect()[0][0], keys.columns[:key_parts])
         self._type = ArrayType(keys.schema)
 
     def __len__(self) -> int:
@@ -134,7 +138,7 @@ def _with_neighbour(
 ) -> DataFrame:
     """A row on a cut also ends the slice before, so any two neighbours share a slice."""
     sort_key = key + order_by
-    slices = Slices(rows if sample_from is None else sample_from, sort_key)
+    slices = Slices(rows if sample_from is None else sample_from, sort_key, len(key))
     on_cut, own = F.col("_on_cut"), F.col("_own_slice")
     placed = (
         slices.assign(rows, sort_key, "_own_slice")
@@ -158,6 +162,13 @@ def _positioned(rows: DataFrame, order_by: SortKey, name: str) -> tuple[DataFram
     return placed.withColumn(name, offset + within).drop("_slice"), before[-1]
 
 
+def _in_large_keys(cuts: list[str], key: list[str]) -> list[str]:
+    """The cuts that share their key with another cut."""
+    by_key = groupby(cuts, lambda cut: [json.loads(cut).get(name) for name in key])
+    runs = [list(run) for _, run in by_key]
+    return [cut for run in runs if len(run) > 1 for cut in run]
+
+
 def _numbered(sort_key: SortKey) -> list[Column]:
     columns = (F.col(part) if isinstance(part, str) else part for part in sort_key)
     return [column.alias(f"part_{at}") for at, column in enumerate(columns)]

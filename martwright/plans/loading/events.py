@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.keyed import join_by_key
+from martwright.operators.keyed import in_key_range, join_by_key
 from martwright.operators.landing import LOAD_COLUMNS
 from martwright.operators.upserts import append_missing
 from martwright.plans.shop import Shop
@@ -35,9 +35,10 @@ def classify_lines(lines: DataFrame, known_events: DataFrame) -> DataFrame:
     parsed = materialize(parse_lines(lines, "line_text", EVENT_FIELDS), "parsed-lines")
     events = parsed.where("well_formed")
     firsts = events.groupBy("event_id").agg(F.min("line_id").alias("first_line"))
-    # The known ids are by far the larger side. This way about they are only scanned, not
-    # shuffled, whenever the delivery is small enough for Spark to broadcast.
+    # The known ids are by far the larger side. Only those in the delivery's range are read, and
+    # the semi join spares them a shuffle while the delivery is small enough to broadcast.
     known = known_events.selectExpr("id as event_id", "true as known")
+    known = known.where(in_key_range(events, "event_id"))
     verdicts = firsts.join(known.join(firsts, "event_id", "left_semi"), "event_id", "left")
     outcome = (
         F.when(F.col("known"), "known")

@@ -44,10 +44,15 @@ def test_cuts_keep_extreme_values_exactly(spark):
     assert paired.where("before = id - 1").count() == 599
 
 
-def test_a_hot_key_with_one_time_is_spread_over_slices(events):
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_a_hot_key_with_one_time_is_spread_over_slices(events, key):
     order = ["key", "time", "id"]
-    sizes = Slices(events, order).assign(events, order, "slice").groupBy("slice").count()
-    assert max(size for _, size in rows(sizes)) < 3000 / 10
+    sliced = Slices(events, order, len(key)).assign(events, order, "slice")
+    assert max(rows(sliced.groupBy(*key, "slice").count(), "count")) < (3000 / 10,)
+
+
+def test_small_keys_are_not_cut(events):
+    assert len(Slices(events, ["id", "time"], key_parts=1)) == 1
 
 
 def test_positions_are_those_of_a_global_window(events):
