@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -211,7 +211,7 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _typed_settings(job: Job, settings: dict[str, str]) -> dict[str, Any]:
-    """Read each setting as the type of the parameter's default. Commas separate a list."""
+    """Read each setting as the type of its default: lists with commas, durations in seconds."""
 
     def typed(text: str, default: Any) -> Any:
         match default:
@@ -221,6 +221,8 @@ def _typed_settings(job: Job, settings: dict[str, str]) -> dict[str, Any]:
                 return {"true": True, "false": False}[text.lower()]
             case date():
                 return type(default).fromisoformat(text)
+            case timedelta():
+                return timedelta(seconds=float(text))
             case int() | float():
                 return type(default)(text)
         return text

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 GRAINS = ("day", "week", "month", "quarter", "year")
 
 
-def local_time(moment: date | datetime) -> Column:
+def local_time(moment: date | datetime | str) -> Column:
     """A wall-clock literal. A date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def instant(moment: datetime) -> Column:

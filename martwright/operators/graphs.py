@@ -16,6 +16,7 @@ from martwright.operators.keyed import join_by_key
 from martwright.sources.scratch import materialize
 
 STEPS_PER_WRITE = 8
+FINEST_TOLERANCE = 1e-12
 
 
 def links_by_shared_values(
@@ -73,6 +74,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
+    if tolerance < FINEST_TOLERANCE:
+        raise ValueError(f"floating-point sums cannot reach a tolerance below {FINEST_TOLERANCE}")
     edges = materialize(edges, "edges")
     nodes = materialize(_node_weights(edges), "nodes")
     count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).collect()[0]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from martwright.functions.keys import Names, names
 from martwright.plans.calendar import FIRST_DATE
 from martwright.plans.declarations import LOOKUPS
 from martwright.plans.marts.customers import CUSTOMER_CONTRACT, customer_dimension
@@ -38,11 +38,11 @@ LAYERS = [
 PARENTS = {name: parents for layer in LAYERS for name, parents in layer.items()}
 
 
-def with_ancestors(names: Collection[str] | None) -> set[str]:
+def with_ancestors(datasets: Names | None) -> set[str]:
     """These datasets and all that they are made from; every dataset if none is named."""
-    if unknown := sorted(set(names or ()) - set(PARENTS)):
+    needed = set(names(datasets) if datasets else PARENTS)
+    if unknown := sorted(needed - set(PARENTS)):
         raise ValueError(f"unknown datasets: {', '.join(unknown)}")
-    needed = set(names or PARENTS)
     for name in reversed(PARENTS):
         if name in needed:
             needed.update(PARENTS[name])

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import Names
 from martwright.functions.money import MONEY, money_total
 from martwright.operators.relational import stack
 from martwright.operators.run_log import SKIPPED, Run
@@ -37,7 +38,7 @@ def warehouse_full_build(
     source: str,
     target: str | None = None,
     today: date = TODAY,
-    select: Collection[str] | None = None,
+    select: Names | None = None,
     resume: bool = True,
     environment: str = "dev",
 ) -> DataFrame:

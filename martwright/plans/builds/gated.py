@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from martwright.functions.keys import Names
 from martwright.operators.run_log import ERROR, SKIPPED, Run
 from martwright.operators.suites import FAIL, PASS, WARN, row_counts, run_checks, store_failures
 from martwright.plans.builds.datasets import LAYERS, PARENTS, Builder, with_ancestors
@@ -47,7 +47,7 @@ def warehouse_gated_build(
     source: str,
     target: str | None = None,
     today: date = TODAY,
-    select: Collection[str] | None = None,
+    select: Names | None = None,
     retry: bool = False,
     environment: str = "dev",
 ) -> DataFrame:
