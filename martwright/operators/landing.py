@@ -7,17 +7,17 @@ counted from 1, on which it was first delivered.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import Names, any_of, differs
 from martwright.functions.times import instant
 from martwright.operators.keyed import in_key_range, not_matching
-from martwright.operators.relational import stack
+from martwright.operators.relational import conform, stack
 from martwright.operators.upserts import stored_rows_of
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
@@ -36,7 +36,7 @@ class GapInLoad(ValueError):
 
 @dataclass(frozen=True)
 class DailyLoader:
-    """Keeps a raw table, partitioned by load day, in step with a feed of row images.
+    """Keeps a raw table in step with a feed of row images. It may start from an extract.
 
     A new key is inserted as its first image. Where a key's last image differs in a ``tracked``
     column, the row takes the tracked and the ``carried`` columns from it. ``sequence`` orders the
@@ -61,12 +61,14 @@ class DailyLoader:
 
     def load_through(self, feed: DataFrame, day: int) -> None:
         """Load every day up to ``day`` that is not loaded yet."""
-        self._create_if_absent(feed)
         first = self.loaded_through() + 1
+        images = self._images(feed, first, day)
+        self.table.create_if_absent(images.schema)
         if first > day:
             log.info("%s already holds days 1 to %d", self.table.path, day)
-        else:
-            self._land(self._first_and_last(feed, first, day), day, emptied=())
+            return
+        ends = materialize(self._first_and_last(images), "delivered")
+        self._land(ends, keys=ends, keep=F.lit(True), through=day)
 
     def load_day(self, feed: DataFrame, day: int) -> None:
         """Load the next day, or remove a loaded day's rows and bring them in again up to date."""
@@ -78,53 +80,51 @@ class DailyLoader:
         if day > last:
             self.load_through(feed, day)
             return
-        keys = stack([self.table.read([day]), feed.where(F.col(BATCH_DAY) == day)])
-        keys = materialize(keys.select(self.key).distinct(), "reloaded-keys")
-        ends = self._first_and_last(feed, 1, last).join(keys, self.key, "left_semi")
-        self._land(ends, last, emptied=[day])
-
-    def _create_if_absent(self, feed: DataFrame) -> None:
-        _require_daily_partitions(self.table)
-        rows = feed.withColumn(_LAST_SEEN, F.col(self.sequence)).drop(self.sequence)
-        self.table.create_if_absent(rows.schema)
-
-    def _first_and_last(self, feed: DataFrame, first_day: int, last_day: int) -> DataFrame:
-        """Each key's ``first`` and ``last`` image in these days, shaped like stored rows."""
-        row = F.struct(*self.table.schema.names)
-        return (
-            feed.where(F.col(BATCH_DAY).between(first_day, last_day))
-            .withColumnRenamed(self.sequence, _LAST_SEEN)
-            .groupBy(self.key)
-            .agg(F.min_by(row, _LAST_SEEN).alias("first"), F.max_by(row, _LAST_SEEN).alias("last"))
+        on_day = F.col(BATCH_DAY) == day
+        keys = stack([self.table.read(), feed]).where(on_day).select(self.key).distinct()
+        keys = materialize(keys, "reloaded-keys")
+        ends = self._first_and_last(self._images(feed, 1, last)).join(keys, self.key, "left_semi")
+        self._land(ends, keys=keys, keep=~on_day, through=last)
+
+    def _images(self, feed: DataFrame, first_day: int, last_day: int) -> DataFrame:
+        """The feed's rows of these days, shaped like stored rows."""
+        delivered = feed.where(F.col(BATCH_DAY).between(first_day, last_day))
+        return delivered.withColumn(_LAST_SEEN, F.col(self.sequence)).drop(self.sequence)
+
+    def _first_and_last(self, images: DataFrame) -> DataFrame:
+        row = F.struct(*images.columns)
+        return images.groupBy(self.key).agg(
+            F.min_by(row, _LAST_SEEN).alias("first"), F.max_by(row, _LAST_SEEN).alias("last")
         )
 
-    def _land(self, ends: DataFrame, through: int, emptied: Collection[int]) -> None:
-        ends = materialize(ends, "delivered")
-        touched = self.table.partitions_of(stored_rows_of(self.table, ends, self.key))
-        stored = self.table.read(touched).where(~F.col(BATCH_DAY).isin(*emptied))
+    def _land(self, ends: DataFrame, keys: DataFrame, keep: Column, through: int) -> None:
+        """Rewrite the partitions that hold ``keys``, from the rows to ``keep`` and the images."""
+        touched = self.table.partitions_of(stored_rows_of(self.table, keys, self.key))
+        shape = ends.schema["first"].dataType
+        stored = conform(self.table.read(touched).where(keep), shape)
         paired = stored.select(self.key, F.struct("*").alias("stored")).join(ends, self.key, "full")
-        self.table.replace_partitions(
-            self._next_rows(paired), {*touched, *emptied}, {"loaded_through": through}
-        )
 
-    def _next_rows(self, paired: DataFrame) -> DataFrame:
         row, last = F.coalesce("stored", "first"), F.col("last")
-        changed = (last[_LAST_SEEN] > row[_LAST_SEEN]) & differs(row, last, self.tracked)
-        values = {name: row[name] for name in self.table.schema.names}
+        unseen = row[_LAST_SEEN].isNull() | (last[_LAST_SEEN] > row[_LAST_SEEN])
+        changed = last.isNotNull() & unseen & differs(row, last, self.tracked)
+        values = {name: row[name] for name in shape.names}
         for name in (*self.tracked, *self.carried):
             values[name] = F.when(changed, last[name]).otherwise(row[name])
         values[_LAST_SEEN] = F.greatest(row[_LAST_SEEN], last[_LAST_SEEN])
-        return paired.select(*(value.alias(name) for name, value in values.items()))
+
+        rows = paired.select(*(value.alias(name) for name, value in values.items()))
+        self.table.replace_partitions(rows, touched, {"loaded_through": through})
 
 
 def reload_batch(table: Table, rows: DataFrame, key: Names, day: int, synced_at: datetime) -> None:
     """Make ``rows`` the content of one load day, except keys that another day holds."""
-    _require_daily_partitions(table)
+    if table.partition_by != BATCH_DAY:
+        raise ValueError(f"{table.path} must be partitioned by {BATCH_DAY}")
     rows = materialize(rows, "batch")
     stamped = rows.withColumns({SYNCED_AT: instant(synced_at), BATCH_DAY: F.lit(day)})
     table.create_if_absent(stamped.schema)
     other_days = table.read().where((F.col(BATCH_DAY) != day) & in_key_range(rows, key))
-    table.replace_partitions(not_matching(stamped, other_days, key), [day])
+    table.replace_partitions(not_matching(conform(stamped, table.schema), other_days, key), [day])
 
 
 def pending_days(rows: DataFrame, through: int) -> DataFrame:
@@ -152,8 +152,3 @@ def load_profile(rows: DataFrame) -> DataFrame:
         F.max(SYNCED_AT).alias("last_synced_at"),
         F.zeroifnull(F.sum("incomplete")).alias("rows_with_nulls"),
     )
-
-
-def _require_daily_partitions(table: Table) -> None:
-    if table.partition_by != BATCH_DAY:
-        raise ValueError(f"{table.path} must be partitioned by {BATCH_DAY}")

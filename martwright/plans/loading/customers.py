@@ -21,7 +21,7 @@ HOME = ("address", "city")
 def customer_loader(warehouse: Warehouse) -> DailyLoader:
     """Lands :func:`customer_images`. Once a customer is in, only a move updates them."""
     return DailyLoader(
-        warehouse.table("landed_customers"),
+        warehouse.table("raw_customers"),
         key="id",
         sequence="sync_id",
         tracked=HOME,

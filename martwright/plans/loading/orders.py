@@ -22,7 +22,7 @@ from martwright.sources.literals import constants
 def order_loader(warehouse: Warehouse) -> DailyLoader:
     """Lands the order feed. Once an order is in, only a change of status updates it."""
     return DailyLoader(
-        warehouse.table("landed_orders"),
+        warehouse.table("raw_orders"),
         key="id",
         sequence="sync_id",
         tracked=["status"],

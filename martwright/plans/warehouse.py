@@ -23,8 +23,6 @@ PARTITIONS = {
     "raw_orders": BATCH_DAY,
     "raw_events": BATCH_DAY,
     "raw_customers": f"{BATCH_DAY} div 7",
-    "landed_orders": BATCH_DAY,
-    "landed_customers": BATCH_DAY,
     "ingested_events": BATCH_DAY,
     "event_quarantine": BATCH_DAY,
     "orders": _BY_ORDER_WEEK,

@@ -18,6 +18,10 @@ from martwright.sources.folders import Folder
 from martwright.sources.tables import Properties, Table
 
 
+class ProgressLost(RuntimeError):
+    """A stream has started over, and would add its rows to a table for the second time."""
+
+
 @dataclass(frozen=True)
 class Portion:
     """One micro-batch of a stream."""
@@ -29,11 +33,14 @@ class Portion:
     @property
     def receipt(self) -> Properties:
         """The table properties that say this portion has been taken in."""
-        return {f"stream:{self.stream_id}": self.number}
+        return {"stream": self.stream_id, "portion": self.number}
 
     def is_in(self, table: Table) -> bool:
         """Whether the table was published with the receipt of this portion or a later one."""
-        return table.properties.get(f"stream:{self.stream_id}", -1) >= self.number
+        receipt = table.properties
+        if receipt.get("stream", self.stream_id) != self.stream_id:
+            raise ProgressLost(f"{table.path} was filled under another checkpoint")
+        return receipt.get("portion", -1) >= self.number
 
 
 @dataclass(frozen=True)

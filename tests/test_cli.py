@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from martwright.cli import main
+from martwright.plans.staging.datasets import stg_orders
 from martwright.plans.warehouse import Warehouse
 from tests.comparing import rows
 from tests.shops import at, tidy_tables, write_shop
@@ -32,10 +33,11 @@ def test_only_a_source_past_its_error_limit_fails_freshness(command):
     assert command("freshness --now 2026-09-01T23:00:01") == 1
 
 
-def test_loading_past_a_gap_is_refused(command):
+def test_landed_tables_have_no_gaps_and_can_be_a_source(spark, command, target):
     assert command("load orders --through 1") == 0
     assert command("load orders --day 3") == 1
     assert command("load customers --day 1") == 0
+    assert rows(stg_orders(spark, target), "status") == [("completed",), ("placed",)]
 
 
 def test_a_built_warehouse_is_kept_checked_and_queried(spark, command, tidy_shop, target, capsys):

@@ -47,6 +47,13 @@ def test_loaded_days_are_skipped_and_an_empty_day_counts_as_loaded(loader, feed)
     assert rows(loader.read()) == [(1, "sent", 1), (2, "new", 1), (3, "new", 3)]
 
 
+def test_loading_carries_on_from_an_extracted_table(loader, feed, frame):
+    extract = [(1, "new", 1), (9, "not in the feed", 1)]
+    loader.table.replace(frame("id int, status string, _batch_day int", *extract))
+    loader.load_through(feed, 3)
+    assert rows(loader.read()) == [(1, "sent", 1), (2, "new", 1), (3, "new", 3), extract[1]]
+
+
 def test_a_day_past_a_gap_is_refused(loader, feed):
     loader.load_day(feed, 1)
     with pytest.raises(GapInLoad):

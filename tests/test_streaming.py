@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from martwright.jobs import all_jobs
+from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
 from martwright.streaming.events import (
     TRAFFIC_STATE_PARTITIONS,
@@ -16,7 +17,8 @@ from martwright.streaming.events import (
     stream_hourly_traffic,
 )
 from martwright.streaming.orders import stream_daily_revenue, stream_order_upsert
-from martwright.streaming.payments import stream_order_payment_match
+from martwright.streaming.payments import keep_checked_payments, stream_order_payment_match
+from martwright.streaming.shop import StreamJob
 from tests.comparing import assert_matches_sql, rows
 from tests.shops import at, deliver
 from tests.statements import STATEMENTS
@@ -42,6 +44,20 @@ def test_a_stream_stopped_inside_its_second_portion(spark, awkward_shop, target,
     assert_matches_sql(job(spark, awkward_shop, target), STATEMENTS[name], awkward_shop)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_double_a_table(spark, tidy_shop, target):
+    def check_payments(stream_name: str):
+        job = StreamJob(spark, tidy_shop, target, stream_name, interval=None)
+        methods, clean = Shop(spark, tidy_shop).raw("payment_methods"), job.table("clean")
+        payments = job.staged("stg_payments")
+        keep_checked_payments(payments, methods, clean, job.table("quarantine"), job.runner)
+        return clean
+
+    clean = check_payments("first")
+    with pytest.raises(Exception, match="another checkpoint"):
+        check_payments("second")
+    assert clean.read().count() == 2
+
+
 def test_a_resent_event_is_stored_once_and_a_late_one_in_its_own_day(spark, tmp_path, target):
     first, late = {"id": 1, "event_ts": at(9)}, {"id": 2, "event_ts": at(1)}
     source = deliver(tmp_path, "raw_events", [first])
