@@ -26,6 +26,10 @@ class Folder:
         """Whether there is a folder, and not a plain file or nothing, at this path."""
         return self._files.isDirectory(self._root)
 
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self.exists():
@@ -43,11 +47,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
         unfinished = self._to_path(self._root, f".{uuid.uuid4().hex}.unfinished")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(unfinished, self._to_path(self._root, name)):
