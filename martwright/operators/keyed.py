@@ -10,6 +10,7 @@ Where a hot key is to be expected, ``spread_by`` salts it outright, whatever the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,52 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import Names, all_of, names
 from martwright.functions.text import quoted
+from martwright.operators.sketches import heavy_hitters
 from martwright.session import shuffle_partitions
 from martwright.sources.literals import constants
 
-# At most this many keys are salted, each over at most this many tasks.
+# All hot keys together are cut into about this many parts at most.
 MAX_SALTS = 2_000
+# No key is cut into parts smaller than this.
+MIN_ROWS_PER_SALT = 100
+
+SALT = "_salt"
+
+
+class HotKeys:
+    """The keys of ``rows`` that would fill over half of a shuffle partition, found in one scan.
+
+    ``sampled_share`` says that ``rows`` are only that share of the table that is to be salted.
+    """
+
+    def __init__(self, rows: DataFrame, key: Names, sampled_share: float = 1.0):
+        share = 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+        self._fingerprint = f"xxhash64({', '.join(map(quoted, names(key)))})"
+        frequent = heavy_hitters(rows.selectExpr(f"{self._fingerprint} as key"), "key", share)
+        parts = {
+            key: math.ceil(estimate / max(share * total, MIN_ROWS_PER_SALT * sampled_share))
+            for key, estimate, total in frequent.collect()
+        }
+        self._salts = {key: salts for key, salts in parts.items() if salts > 1}
+
+    def __bool__(self) -> bool:
+        return bool(self._salts)
+
+    def salts(self) -> Column:
+        """Into how many parts a row's key is cut: in proportion to its rows if hot, else 1."""
+        if not self:
+            return F.lit(1)
+        hot = ", ".join(f"{key}L" for key in self._salts)
+        salts = ", ".join(f"{key}L, {salts}" for key, salts in self._salts.items())
+        return F.expr(f"if({self._fingerprint} in ({hot}), map({salts})[{self._fingerprint}], 1)")
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Give each row one ``SALT`` of its key, chosen by a column that tells the rows apart."""
+        return rows.withColumn(SALT, F.pmod(F.hash(by), self.salts()))
+
+    def copy(self, per_key: DataFrame) -> DataFrame:
+        """Repeat each row with every ``SALT`` of its key."""
+        return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts() - 1)))
 
 
 def latest_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
@@ -75,28 +117,14 @@ def join_by_key(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot join by key as {how!r}")
     key = names(key)
-    if spread_by:
-        salts = _salts_per_key(rows, key)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-        copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_by_key(salted, copied, [*key, "_salt"], how).drop("_salt")
+    if spread_by and (hot := HotKeys(rows, key)):
+        salted, copied = hot.spread(rows, spread_by), hot.copy(per_key)
+        return join_by_key(salted, copied, [*key, SALT], how).drop(SALT)
     renamed = {name: f"_other_{name}" for name in key}
     same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _salts_per_key(rows: DataFrame, key: list[str]) -> Column:
-    """How many tasks a key is dealt to: many if it would overfill a partition, otherwise 1.
-
-    The frequent-items summary misses no such key. It may name others too, which does no harm.
-    """
-    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    fingerprint = f"xxhash64({', '.join(map(quoted, key))})"
-    [[hot]] = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], 1 / salts).collect()
-    listed = ", ".join(f"{value}L" for value in hot) or "null"
-    return F.expr(f"if({fingerprint} in ({listed}), {salts}, 1)")
-
-
 def _one_per_key(
     rows: DataFrame, key: list[str], order_by: list[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -45,7 +45,7 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, days: int) -> DataF
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The frequent non-null values, each with an ``estimate`` of its count.
+    """The frequent non-null values, each with an ``estimate`` of its count among all ``rows``.
 
     Every value with at least ``share`` of the rows is reported, and none with less than half of
     that. An estimate is off by less than a quarter of ``share`` times the rows.
@@ -67,7 +67,7 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     return (
         summary.select("rows", F.inline(top))
         .where(F.col("count") >= F.col("rows") * (0.75 * share))
-        .select(F.col("item").alias(column), F.col("count").alias("estimate"))
+        .select(F.col("item").alias(column), F.col("count").alias("estimate"), "rows")
     )
 
 

@@ -79,4 +79,4 @@ def approx_active_customers(
 def approx_top_pages(spark: SparkSession, source: str, share: float = 0.002) -> DataFrame:
     """The pages that take at least ``share`` of all traffic, with estimated counts."""
     top = heavy_hitters(Shop(spark, source).events, "page", share)
-    return top.withColumnRenamed("estimate", "estimated_events")
+    return top.select("page", F.col("estimate").alias("estimated_events"))

@@ -138,8 +138,9 @@ def test_top_page_estimates(spark, source):
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
     value = "case when id % 100 = 0 then -1 when id % 250 = 1 then -2 else id end as v"
-    [(found, estimate)] = rows(heavy_hitters(spark.range(500_000).selectExpr(value), "v", 0.01))
-    assert found == -1 and estimate == pytest.approx(5000, abs=1250)
+    frequent = heavy_hitters(spark.range(500_000).selectExpr(value), "v", 0.01)
+    [(found, estimate, total)] = rows(frequent)
+    assert (found, total) == (-1, 500_000) and estimate == pytest.approx(5000, abs=1250)
 
 
 def test_order_value_percentiles(spark, source):
