@@ -1,4 +1,4 @@
-"""The SQL that lies beside the jobs, by job name."""
+"""The SQL that lies beside the warehouse jobs, by job name."""
 
 from pathlib import Path
 
@@ -6,5 +6,6 @@ import martwright
 
 STATEMENTS = {
     path.stem: path.read_text(encoding="utf-8")
-    for path in sorted(Path(martwright.__file__).parent.rglob("*.sql"))
+    for package in ("plans", "streaming")
+    for path in sorted(Path(martwright.__file__).with_name(package).rglob("*.sql"))
 }
