@@ -18,15 +18,20 @@ from martwright.sources.tables import Table
 
 # Orders mostly change in the days after they are placed, so older weeks are rarely rewritten.
 _BY_ORDER_WEEK = "trunc(date(ordered_at), 'week')"
+_BY_OPENING_QUARTER = "trunc(date(created_at), 'quarter')"
 
 PARTITIONS = {
     "raw_orders": BATCH_DAY,
+    "raw_order_items": BATCH_DAY,
+    "raw_payments": BATCH_DAY,
     "raw_events": BATCH_DAY,
     "raw_customers": f"{BATCH_DAY} div 7",
     "ingested_events": BATCH_DAY,
     "event_quarantine": BATCH_DAY,
     "orders": _BY_ORDER_WEEK,
-    "customers": "trunc(date(created_at), 'quarter')",
+    "customers": _BY_OPENING_QUARTER,
+    "last_order_syncs": _BY_ORDER_WEEK,
+    "last_customer_syncs": _BY_OPENING_QUARTER,
     "fct_orders": _BY_ORDER_WEEK,
     "fct_events": "event_date",
     "snap_customers": BY_CLOSING_MONTH,
@@ -38,17 +43,28 @@ PARTITIONS = {
     "live_orders": _BY_ORDER_WEEK,
     "live_revenue_orders": _BY_ORDER_WEEK,
     "live_payment_matches": _BY_ORDER_WEEK,
+    # Neighbouring ids share a partition, and ids that are scattered cannot make more than 1,024.
+    "live_waiting_payments": "pmod(shiftright(order_id, 16), 1024)",
     "live_customer_history": BY_CLOSING_MONTH,
 }
 
 
 class Warehouse:
-    """The tables under ``target``. Without a target, a new and empty one in the scratch folder."""
-
-    def __init__(self, spark: SparkSession, target: str | None = None, environment: str = "dev"):
+    """The tables under ``target``. Without a target, a new and empty one in the scratch folder.
+
+    ``writer`` signs every table that is published through this object.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str | None = None,
+        environment: str = "dev",
+        writer: str | None = None,
+    ):
         self.spark = spark
         self.folder = (target or scratch_path(spark, "warehouse")).rstrip("/")
-        self.environment = environment
+        self.environment, self.writer = environment, writer
 
     @property
     def failures_folder(self) -> str:
@@ -62,7 +78,7 @@ class Warehouse:
     def table(self, name: str, variant: str | None = None) -> Table:
         """A table by name. Variants are separate tables with the same layout."""
         path = f"{self.folder}/{name}_{variant}" if variant else f"{self.folder}/{name}"
-        return Table(self.spark, path, PARTITIONS.get(name))
+        return Table(self.spark, path, PARTITIONS.get(name), self.writer)
 
     def tables(self) -> dict[str, Table]:
         """Every published table by name."""

@@ -39,6 +39,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._root, name))
 
+    def stamp(self) -> list[int]:
+        """The size and the modification time of whatever is at this path."""
+        status = self._files.getFileStatus(self._root)
+        return [status.getLen(), status.getModificationTime()]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._root, name))
         try:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -60,6 +60,18 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def rolling(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for the state of a loop: each call releases the rows of the last."""
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(materialized(rows, label))
+
+        yield advance
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

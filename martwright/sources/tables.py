@@ -15,9 +15,10 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from martwright.functions.text import quoted
+from martwright.functions.times import local_time
 from martwright.sources.folders import Folder, Journal
-from martwright.sources.literals import no_rows
+from martwright.sources.literals import date_spine, no_rows
 
 Properties = Mapping[str, Any]
 
 _DERIVED_PARTITION = "_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_listeners: dict[str, dict[Hashable, Callable[[], object]]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -42,6 +46,7 @@ class _Version:
     partition_by: str | None
     folders: list[str]
     properties: dict[str, Any]
+    written_by: str | None = None
 
     def partition_of(self, folder: str) -> str:
         return folder.rpartition("=")[2] if self.partition_by else _NULL_PARTITION
@@ -56,10 +61,18 @@ class Table:
 
     ``partition_by`` is a column, or a SQL expression over the columns, of date or integer type.
     It is needed to create the table or to change its layout, but not to read or extend it.
+    ``writer`` signs the versions that are published through this object.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        writer: str | None = None,
+    ):
         self.spark = spark
+        self.writer = writer
         self.path = path.rstrip("/")
         self._declared_partition_by = partition_by
         self._data = f"{self.path}/data"
@@ -78,6 +91,16 @@ class Table:
         """How many times the table has been published."""
         return self._versions.latest()[0]
 
+    @property
+    def written_by(self) -> str | None:
+        """Who signed the published version. Any later write replaces or clears the signature."""
+        return self._current().written_by if self.exists() else None
+
+    @property
+    def folders(self) -> list[str]:
+        """The data folders in use. None ever changes, so the list stands for the table's rows."""
+        return list(self._current().folders)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
@@ -97,6 +120,36 @@ class Table:
         folders = version.folders if partitions is None else version.folders_of(partitions)
         return self._read(version, folders)
 
+    def read_between(self, time: str, start: date, end: date) -> DataFrame:
+        """The rows from ``start`` until before ``end``, from only the partitions that hold them.
+
+        The table's partitions must follow from the date of the column ``time``.
+        """
+        days = date_spine(self.spark, start, end, name=time)
+        within = (F.col(time) >= local_time(start)) & (F.col(time) < local_time(end))
+        return self.read(self.partitions_of(days)).where(within)
+
+    def partitions_changed_since(self, folders: Collection[str]) -> set[str | None]:
+        """The partitions that were written or emptied since the table had these ``folders``."""
+        version = self._current()
+        changed = map(version.partition_of, set(folders) ^ set(version.folders))
+        return {None if partition == _NULL_PARTITION else partition for partition in changed}
+
+    def changes_since(self, folders: Collection[str]) -> tuple[DataFrame, DataFrame] | None:
+        """The rows replaced and those written since the table had these ``folders``.
+
+        A row that was only rewritten is in both. ``None`` if housekeeping has removed the former.
+        """
+        version, data = self._current(), Folder(self.spark, self._data)
+        replaced, written = set(folders) - set(version.folders), set(version.folders) - set(folders)
+        if not all(map(data.has, replaced)):
+            return None
+        return self._read(version, sorted(replaced)), self._read(version, sorted(written))
+
+    def on_publish(self, key: Hashable, listener: Callable[[], object]) -> None:
+        """Call ``listener`` whenever this process publishes the table; one for each ``key``."""
+        _listeners[Folder(self.spark, self.path).uri()][key] = listener
+
     def partitions_of(self, rows: DataFrame) -> set[Any]:
         """The partitions that ``rows`` belong in. An unpartitioned table has one, ``None``."""
         partition = F.expr(self.partition_by or "null").cast("string")
@@ -128,8 +181,8 @@ class Table:
 
     def stage(self, rows: DataFrame, replacing: Collection[Any] | None = None) -> Draft:
         """Write ``rows`` out of readers' sight, to replace some partitions or, by default, all."""
-        number, entry = self._versions.latest()
-        previous = _Version(**entry) if entry else None
+        number = self.version
+        previous = self._current() if number else None
         if previous and replacing is not None:
             _require_columns(StructType.fromJson(previous.schema), rows.schema)
             dropped = set(previous.folders_of(replacing))
@@ -161,8 +214,18 @@ class Table:
         entry = self._versions.latest()[1]
         if entry is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
+        if "commit" in entry:
+            entry = entry["after" if self._commits().has(entry["commit"]) else "before"]
         return _Version(**entry)
 
+    def _commits(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/../commits")
+
+    def _announce(self) -> None:
+        if _listeners:
+            for listener in list(_listeners.get(Folder(self.spark, self.path).uri(), {}).values()):
+                listener()
+
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
@@ -203,8 +266,28 @@ class Draft:
 
     def publish(self, properties: Properties | None = None) -> None:
         """Switch readers to this version. Fails if another was published since it was staged."""
+        self.table._versions.add(self._number, self._pointer(properties))
+        self.table._announce()
+
+    def _pointer(self, properties: Properties | None) -> dict[str, Any]:
         merged = {**self._version.properties, **(properties or {})}
-        self.table._versions.add(self._number, asdict(replace(self._version, properties=merged)))
+        return asdict(replace(self._version, properties=merged, written_by=self.table.writer))
+
+
+def publish_together(drafts: Sequence[Draft], properties: Properties | None = None) -> None:
+    """Switch the readers of several existing tables of one folder at the same moment.
+
+    Each pointer names the table before and after. One shared file, added last, decides for all.
+    """
+    commit, commits = uuid.uuid4().hex, [draft.table._commits() for draft in drafts]
+    if len({folder.uri() for folder in commits}) > 1:
+        raise ValueError("tables that are published together must lie in one folder")
+    for draft in drafts:
+        versions = {"before": asdict(draft.table._current()), "after": draft._pointer(properties)}
+        draft.table._versions.add(draft._number, {"commit": commit, **versions})
+    commits[0].add_text(commit, "")
+    for draft in drafts:
+        draft.table._announce()
 
 
 def _require_columns(stored: StructType, offered: StructType) -> None:

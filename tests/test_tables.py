@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.sources.folders import ConcurrentWrite
-from martwright.sources.tables import Table
+from martwright.sources.folders import ConcurrentWrite, Folder
+from martwright.sources.tables import Table, publish_together
 from tests.comparing import final_plan, rows
+from tests.shops import at
 
 SCHEMA = "day int, id int"
 
@@ -83,3 +84,32 @@ def test_compaction_keeps_rows_and_properties(frame, new_table, partition_by):
     assert rows(table.read()) == before and table.properties == {"last": 2}
     assert table.version == 4
     assert len({path.rpartition("/")[0] for path in table.read([None]).inputFiles()}) == 1
+
+
+def test_a_range_of_time_reads_only_its_derived_partitions(frame, new_table):
+    table = new_table("trunc(date(time), 'week')")
+    table.replace(frame("day int, time timestamp_ntz", *((day, at(day)) for day in range(40))))
+    week = table.read_between("time", at(7).date(), at(10).date())
+    assert rows(week, "day") == [(7,), (8,), (9,)] and len(week.inputFiles()) == 1
+
+
+def test_tables_published_together_change_all_or_not_at_all(frame, new_table, monkeypatch):
+    tables, add_text = [new_table(name=name) for name in "ab"], Folder.add_text
+
+    def publish(day: int) -> None:
+        publish_together([table.stage(frame(SCHEMA, (day, 0)), ()) for table in tables])
+
+    def stop_at_the_commit(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith("commits"):
+            raise RuntimeError("stopped by the test")
+        add_text(folder, name, text)
+
+    for table in tables:
+        table.create_if_absent(SCHEMA)
+    publish(1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Folder, "add_text", stop_at_the_commit)
+        publish(2)
+    assert [rows(new_table(name=name).read(), "day") for name in "ab"] == 2 * [[(1,)]]
+    publish(2)
+    assert [rows(new_table(name=name).read(), "day") for name in "ab"] == 2 * [[(1,), (2,)]]
