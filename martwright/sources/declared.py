@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.functions.text import quoted
+from martwright.sources.folders import Folder
+from martwright.sources.scratch import scratch_path
 from martwright.sources.tables import Table
 
+# The source folder that each session's view was last defined on.
+_exposed: dict[tuple[SparkSession, str], str] = {}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -28,36 +39,75 @@ class Source:
     def location(self, folder: str) -> str:
         return f"{folder.rstrip('/')}/{self.name}.{self.format}"
 
+    def stored(self, spark: SparkSession, folder: str) -> Table:
+        return Table(spark, f"{folder.rstrip('/')}/{self.name}")
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The rows that the table holds now. Files that arrive later are not seen."""
-        if (stored := self._stored(spark, folder)).exists():
-            return stored.read().selectExpr(*self._declared_columns())
+        if (stored := self.stored(spark, folder)).exists():
+            return self.conformed(stored.read())
         reader = spark.read.schema(self.schema).format(self.format).options(**self.options)
         return reader.load(self.location(folder))
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Just the declared columns of ``rows``, with their declared types."""
+        return rows.selectExpr(*self._declared_columns())
+
     def expose(
         self, spark: SparkSession, folder: str, view: str, columns: Sequence[str] = ("*",)
     ) -> DataFrame:
         """Name a projection of the table in the session, and return it.
 
-        A view of Parquet or ORC files is defined by SQL text, so that it looks for the files
-        again on every read. Any other shows the table as it is now, until it is exposed again.
+        A view of Parquet files looks for the files again on every read. One of a stored table
+        follows every version that this process publishes. Any other shows the table as it is now.
         """
-        if self.format in ("parquet", "orc") and not self._stored(spark, folder).exists():
-            files = f"{self.format}.{quoted(self.location(folder))}"
+        rows, stored = self.read(spark, folder), self.stored(spark, folder)
+        if self.format == "parquet" and not stored.exists() and (files := self._live(spark, folder)):
             spark.sql(
                 f"create or replace temporary view {quoted(view)} as select {', '.join(columns)} "
-                f"from (select {', '.join(self._declared_columns())} from {files})"
+                f"from (select {', '.join(self._declared_columns())} from parquet.{quoted(files)})"
             )
         else:
-            self.read(spark, folder).selectExpr(*columns).createOrReplaceTempView(quoted(view))
+            rows.selectExpr(*columns).createOrReplaceTempView(quoted(view))
+
+        def follow() -> None:
+            if _exposed[spark, view] == folder:
+                self.expose(spark, folder, view, columns)
+
+        _exposed[spark, view] = folder
+        stored.on_publish((spark, view), follow)
         return spark.table(quoted(view))
 
-    def _stored(self, spark: SparkSession, folder: str) -> Table:
-        return Table(spark, f"{folder.rstrip('/')}/{self.name}")
+    def _live(self, spark: SparkSession, folder: str) -> str | None:
+        """A path by which SQL text finds the files with all declared columns, if there is one.
+
+        SQL cannot give a path a schema, but Spark takes it from a summary file if the path holds
+        one. So the path is a pattern for the table and such a file, which takes one file system.
+        """
+        paths = [Folder(spark, self.location(folder)).uri(), _summary_folder(spark, self.schema)]
+        scheme, host = urlsplit(paths[0])[:2]
+        if (scheme, host) == urlsplit(paths[1])[:2]:
+            root = f"{scheme}://{host}/" if host else f"{scheme}:/"
+            escaped = (re.sub("[{},]", r"\\\g<0>", path.removeprefix(root)) for path in paths)
+            return f"{root}{{{','.join(escaped)}}}"
+        declared = self.read(spark, folder)
+        if declared.inputFiles() and {*declared.columns} <= {*spark.read.parquet(paths[0]).columns}:
+            return paths[0]
+        return None
 
     def _declared_columns(self) -> list[str]:
         return [
             f"cast({quoted(f.name)} as {f.dataType.simpleString()}) as {quoted(f.name)}"
             for f in StructType.fromDDL(self.schema)
         ]
+
+
+@cache
+def _summary_folder(spark: SparkSession, schema: str) -> str:
+    """A folder with a Parquet summary file, which has this schema and no rows."""
+    declared, content = StructType.fromDDL(schema), pa.BufferOutputStream()
+    for_spark = {"org.apache.spark.sql.parquet.row.metadata": declared.json()}
+    pq.write_table(to_arrow_schema(declared).with_metadata(for_spark).empty_table(), content)
+    folder = Folder(spark, scratch_path(spark, "schema"))
+    folder.add_bytes("_common_metadata", content.getvalue().to_pybytes())
+    return folder.uri()

@@ -3,14 +3,18 @@ from __future__ import annotations
 import uuid
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.plans.declarations import SOURCES
 from martwright.plans.loading.events import event_files_ingest
 from martwright.plans.loading.lookups import load_lookups
+from martwright.plans.loading.orders import orders_daily_load
 from martwright.plans.shop import Shop
 from martwright.plans.staging.datasets import events_dev_cap, stg_events, stg_orders
 from martwright.plans.warehouse import Warehouse
@@ -19,7 +23,7 @@ from martwright.sources.declared import Source
 from martwright.sources.folders import Folder
 from martwright.sources.literals import date_spine
 from martwright.sources.lookups import read_lookup_csv, write_lookup_csv
-from martwright.sources.scratch import materialize, materialized, shared_folder
+from martwright.sources.scratch import materialize, materialized, rolling, shared_folder
 from tests.comparing import final_plan, rows
 from tests.shops import at, deliver, write_shop
 
@@ -30,6 +34,25 @@ def test_a_staging_view_shows_files_that_arrive_later(spark, tmp_path):
     assert rows(spark.table("stg_orders"), "order_id", "status") == [(1, "placed"), (2, "shipped")]
 
 
+def test_a_staging_view_reads_an_empty_folder_and_narrow_files_as_declared(spark, tmp_path):
+    source = tmp_path / "a shop, new"
+    (source / "raw_orders.parquet").mkdir(parents=True)
+    assert stg_orders(spark, str(source)).isEmpty()
+    pq.write_table(pa.table({"id": [1]}), source / "raw_orders.parquet" / "first.parquet")
+    deliver(source, "raw_orders", [{"id": 2, "updated_at": at(3)}])
+    assert rows(spark.table("stg_orders"), "order_id", "updated_at") == [(1, None), (2, at(3))]
+
+
+def test_a_staging_view_follows_its_stored_table_and_no_other(spark, tidy_shop, empty_shop, target):
+    orders_daily_load(spark, tidy_shop, target, through=[1], reload=[])
+    stg_orders(spark, target)
+    orders_daily_load(spark, tidy_shop, target, through=[2], reload=[])
+    assert rows(spark.table("stg_orders"), "status") == [("cancelled",), ("completed",)]
+    stg_orders(spark, empty_shop)
+    orders_daily_load(spark, tidy_shop, target, through=[3], reload=[])
+    assert spark.table("stg_orders").isEmpty()
+
+
 def test_an_event_range_is_half_open_and_reaches_the_scan(spark, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     events = [{"id": day, "event_ts": at(day)} for day in (1, 2, 3)]
@@ -132,3 +155,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with rolling("state") as stored:
+        first = stored(spark.range(1))
+        second = stored(first.selectExpr("id + 1 as id"))
+        files = [Path(state.inputFiles()[0].removeprefix("file:")) for state in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and rows(second) == [(1,)]
+    assert not files[1].exists()
