@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings; jobs also run in a session that someone else configured.
 SETTINGS = {
@@ -41,18 +41,17 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
-    """A session like ``spark`` which shuffles into ``at_most`` that many partitions."""
-    if shuffle_partitions(spark) <= at_most:
-        return spark
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings; ``spark`` itself is left as it is."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         if spark.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
-    session.conf.set(_SHUFFLE_PARTITIONS, at_most)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -12,16 +12,12 @@ from martwright.operators import upserts
 from martwright.operators.keyed import latest_per_key
 from martwright.operators.relational import time_window
 from martwright.plans.calendar import FIRST_DATE
-from martwright.session import with_few_partitions
+from martwright.session import SHUFFLE_PARTITIONS, with_settings
 from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
 
-# Spark saves one state file per shuffle partition after every portion. Hourly counts are small
-# however many events there are, and a cluster's usual thousands of files would dwarf the work.
-TRAFFIC_STATE_PARTITIONS = 8
-
 
 def keep_event_fact(events: DataFrame, table: Table, runner: Runner, begin: date) -> None:
     """Add each staged event from ``begin`` on to its own date, once however often it is sent.
@@ -35,7 +31,9 @@ def keep_event_fact(events: DataFrame, table: Table, runner: Runner, begin: date
 
     def add(portion: Portion) -> None:
         arrived = portion.rows
-        extent = arrived.agg(F.collect_set("event_date"), F.min("event_id"), F.max("event_id"))
+        # Dates are fetched as text, since a wrong clock can give years that Python cannot hold.
+        day = F.col("event_date").cast("string")
+        extent = arrived.agg(F.collect_set(day), F.min("event_id"), F.max("event_id"))
         dates, lowest, highest = extent.collect()[0]
         stored = table.read(dates).select("event_id")
         stored = stored.where(F.col("event_id").between(lowest, highest))
@@ -83,10 +81,18 @@ def stream_fct_events(
 
 
 def stream_hourly_traffic(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 8,
 ) -> DataFrame:
-    """Keep the hourly counts of all and of anonymous events current, per event type."""
-    session = with_few_partitions(spark, TRAFFIC_STATE_PARTITIONS)
+    """Keep the hourly counts of all and of anonymous events current, per event type.
+
+    Events are counted where they are read, and only the counts go to the ``state_partitions``,
+    which the first run fixes. Spark saves a file for each after every portion, so few are best.
+    """
+    session = with_settings(spark, {SHUFFLE_PARTITIONS: str(state_partitions)})
     job = StreamJob(session, source, target, "traffic", interval)
     table = job.table("live_traffic")
     keep_hourly_traffic(job.staged("stg_events"), table, job.runner)

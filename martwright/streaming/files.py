@@ -4,32 +4,49 @@ from __future__ import annotations
 
 import math
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.operators.relational import diff_rows
 from martwright.sources.declared import Source
 from martwright.sources.folders import Folder, Journal
+from martwright.sources.scratch import materialize
 
 PORTIONS = 3
 MAX_FILES_PER_PORTION = 10_000
 
 
+class CannotFollow(RuntimeError):
+    """Going on with a source would lose rows or count them twice."""
+
+
 def read_stream(
-    spark: SparkSession, source: Source, folder: str, workspace: str, endless: bool = False
+    spark: SparkSession,
+    source: Source,
+    folder: str,
+    workspace: str,
+    endless: bool = False,
+    is_feed: bool = False,
 ) -> DataFrame:
-    """Stream a table, taking the files that it has now in several portions.
+    """Stream the rows that a table has gained since the last run, in several portions.
 
-    A table that is a folder is followed in place, so files that arrive later are picked up too.
-    One that is a single file cannot be taken in portions, and is first split into ``workspace``.
-    An ``endless`` stream isn't held to portions as small as today's files would make them.
+    A folder of files is followed in place. A stored table or a single file is replaced rather than
+    added to, so every run first copies its new rows into ``workspace``; an ``endless`` stream
+    cannot do that, and is refused. So is a table in which a row that was taken has changed or gone,
+    unless it ``is_feed``: a delivery stays delivered.
     """
+    spool = _Spool(spark, source, folder, f"{workspace}/{source.name}", is_feed)
     location, reader = source.location(folder), spark.readStream.schema(source.schema)
-    if Folder(spark, location).exists():
+    if Folder(spark, location).exists() and not source.stored(spark, folder).exists():
+        spool.leave_unused()
         files = len(source.read(spark, folder).inputFiles())
         reader = reader.format(source.format).options(**source.options)
+    elif endless:
+        raise CannotFollow(f"an endless stream needs {location} to be a folder of files")
     else:
-        location = _split_once(source.read(spark, folder), f"{workspace}/{source.name}")
-        files = sum(name.endswith(".parquet") for name in Folder(spark, location).names())
+        location, files = spool.top_up()
         reader = reader.format("parquet")
     wanted = MAX_FILES_PER_PORTION if endless else max(math.ceil(files / PORTIONS), 1)
     # By default a file whose modification time is a week older than the newest is never read.
@@ -37,12 +54,58 @@ def read_stream(
     return reader.options(**options).load(location)
 
 
-def _split_once(rows: DataFrame, folder: str) -> str:
-    """Copy rows into several files. A restart finds the finished copy and sees the same files."""
-    journal = Journal(rows.sparkSession, folder)
-    if journal.latest()[1] is None:
-        name = uuid.uuid4().hex
-        per_file = max(math.ceil(rows.count() / PORTIONS), 1)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{folder}/{name}")
-        journal.add(1, {"copy": name})
-    return f"{folder}/{journal.latest()[1]['copy']}"
+class _Spool:
+    """Copies of a source's rows that are only added to, with a journal of what they cover."""
+
+    def __init__(self, spark: SparkSession, source: Source, folder: str, path: str, is_feed: bool):
+        self._spark, self._source, self._folder = spark, source, folder
+        self._path, self._is_feed, self._journal = path, is_feed, Journal(spark, path)
+
+    def leave_unused(self) -> None:
+        if not self._last_entry(in_place=True):
+            self._journal.append({"in_place": True})
+
+    def top_up(self) -> tuple[str, int]:
+        """Copy the new rows; return a pattern for all copies, and the files in the latest."""
+        last, stored = self._last_entry(in_place=False), self._source.stored(self._spark, self._folder)
+        if stored.exists():
+            state = {"table": stored.path, "folders": stored.folders}
+        else:
+            file = Folder(self._spark, self._source.location(self._folder))
+            state = {"file": file.path, "stamp": file.stamp()}
+        copies = last.get("copies", [])
+        if last.get("state") != state:
+            rows, copies = self._new_rows(last), [*copies, uuid.uuid4().hex]
+            per_file = max(math.ceil(rows.count() / PORTIONS), 1)
+            rows.write.option("maxRecordsPerFile", per_file).parquet(f"{self._path}/{copies[-1]}")
+            self._journal.append({"in_place": False, "state": state, "copies": copies})
+        latest = Folder(self._spark, f"{self._path}/{copies[-1]}").names()
+        return self._pattern(copies), sum(name.endswith(".parquet") for name in latest)
+
+    def _last_entry(self, in_place: bool) -> dict[str, Any]:
+        entry = self._journal.latest()[1] or {}
+        if entry and entry.get("in_place") != in_place:
+            raise CannotFollow(f"{self._source.name} is kept in another form than at the last run")
+        return entry
+
+    def _new_rows(self, last: dict[str, Any]) -> DataFrame:
+        """Of a stored table, only the folders that came or went are read."""
+        source, stored = self._source, self._source.stored(self._spark, self._folder)
+        if not last:
+            return source.read(self._spark, self._folder)
+        taken = last["state"]
+        if taken.get("table") == stored.path and (changes := stored.changes_since(taken["folders"])):
+            old, new = map(source.conformed, changes)
+            if set(taken["folders"]) <= set(stored.folders):
+                return new
+        else:
+            old = self._spark.read.schema(source.schema).parquet(self._pattern(last["copies"]))
+            new = source.read(self._spark, self._folder)
+        differences = materialize(diff_rows(old, new, ("gone", "new")), "arrivals")
+        if not self._is_feed and not differences.where("side = 'gone'").isEmpty():
+            raise CannotFollow(f"rows of {source.name} have changed or gone since they were taken")
+        arrived = differences.where("side = 'new'")
+        return source.conformed(arrived.select("*", F.explode(F.sequence(F.lit(1), "copies"))))
+
+    def _pattern(self, copies: list[str]) -> str:
+        return f"{self._path}/{{{','.join(copies)}}}"

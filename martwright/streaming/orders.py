@@ -10,7 +10,7 @@ from martwright.operators import upserts
 from martwright.operators.keyed import in_key_range, latest_per_key, matching
 from martwright.plans.marts.orders import order_totals, with_totals
 from martwright.plans.shop import IS_LIVE, Shop
-from martwright.sources.scratch import materialize, materialized
+from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 from martwright.streaming.runner import Portion, Runner
 from martwright.streaming.shop import StreamJob
@@ -44,9 +44,14 @@ def keep_latest_orders(feed: DataFrame, table: Table, runner: Runner) -> None:
 
 
 def keep_daily_revenue(
-    feed: DataFrame, totals: DataFrame, rollup: Table, counted: Table, runner: Runner
+    feed: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    rollup: Table,
+    counted: Table,
+    runner: Runner,
 ) -> None:
-    """Keep orders, revenue and units per date, given each order's static ``totals``.
+    """Keep orders, revenue and units per date. A portion sums only its own orders' static lines.
 
     ``counted`` remembers what every order contributes. When an order changes, that is taken out
     of the rollup and its new contribution put in, so no date is ever summed again. The rollup is
@@ -54,14 +59,16 @@ def keep_daily_revenue(
     """
     states = order_states(feed).drop("customer_id")
     rollup.create_if_absent(_ROLLUP)
-    counted.create_if_absent(with_totals(states, totals).schema)
+    counted.create_if_absent(with_totals(states, order_totals(items, products)).schema)
     # Totals may differ after a restart. They break ties, so that both tables pick the same row.
     newest = (*NEWEST, "order_revenue", "item_count")
 
     def update(portion: Portion) -> None:
         nearby = in_key_range(portion.rows, "order_id")
         changed = latest_per_key(portion.rows, "order_id", NEWEST)
-        with materialized(with_totals(changed, totals.where(nearby)), "orders") as arrived:
+        lines = items.where(nearby).join(changed.select("order_id"), "order_id", "left_semi")
+        totals = order_totals(lines, products)
+        with materialized(with_totals(changed, totals), "orders") as arrived:
             if not portion.is_in(rollup):
                 before = matching(counted.read().where(nearby), arrived, "order_id")
                 after = latest_per_key(before.unionByName(arrived), "order_id", newest)
@@ -87,8 +94,8 @@ def stream_daily_revenue(
     """Keep daily revenue current, taking back orders that get cancelled or redated."""
     job, shop = StreamJob(spark, source, target, "revenue", interval), Shop(spark, source)
     rollup, counted = job.table("live_revenue"), job.table("live_revenue_orders")
-    totals = materialize(order_totals(shop.items, shop.products), "order-totals")
-    keep_daily_revenue(job.raw("order_syncs"), totals, rollup, counted, job.runner)
+    feed = job.raw("order_syncs")
+    keep_daily_revenue(feed, shop.items, shop.products, rollup, counted, job.runner)
     return rollup.read()
 
 

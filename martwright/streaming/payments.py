@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import MONEY, money_total
 from martwright.operators import upserts
 from martwright.operators.checks import NotNull, Positive, Relationship
-from martwright.operators.keyed import join_by_key, not_matching
+from martwright.operators.keyed import join_by_key, matching, not_matching
 from martwright.operators.relational import stack
 from martwright.plans.shop import Shop
 from martwright.session import together
@@ -63,10 +63,11 @@ def keep_payment_matches(
     runner: Runner,
     time_to_pay: timedelta = TIME_TO_PAY,
 ) -> None:
-    """Keep, per staged order, the payments made from its placing until ``time_to_pay`` later.
+    """Keep, per order, the payments made from its placing until ``time_to_pay`` later.
 
     Either side may arrive any time after the other. A payment whose order hasn't come yet stays
-    in ``waiting``; any other is added to its order's sums and forgotten. ``waiting`` is
+    in ``waiting``; any other is added to its order's sums and forgotten. A portion appends to
+    ``waiting``, and rewrites only the partitions from which it takes payments. That table is
     published last, so a stop in between cannot lose a payment.
     """
     payments = payments.where("order_id is not null and paid_at is not null")
@@ -79,7 +80,11 @@ def keep_payment_matches(
             return
         paid = portion.rows.where("paid_at is not null").select(*payments.columns)
         placed = portion.rows.where("paid_at is null").select("order_id", "ordered_at")
-        unmatched = waiting.read().unionByName(paid)
+        claimed = set()
+        if waiting.has_files():
+            nearby = waiting.read(waiting.partitions_of(placed))
+            claimed = waiting.partitions_of(matching(nearby, placed, "order_id"))
+        unmatched = waiting.read(claimed).unionByName(paid)
         keys = portion.rows.select("order_id").distinct()
         known = upserts.stored_rows_of(matches, keys, "order_id")
         sums = _with_payments(known, placed, unmatched, time_to_pay)
@@ -87,7 +92,7 @@ def keep_payment_matches(
             if not portion.is_in(matches):
                 upserts.delete_insert(matches, updated, "order_id", properties=portion.receipt)
             orderless = not_matching(unmatched, updated, "order_id", spread_by="payment_id")
-            waiting.replace(orderless, portion.receipt)
+            waiting.replace_partitions(orderless, claimed, portion.receipt)
 
     runner.run(stack([orders.select("order_id", "ordered_at"), payments]), match)
 
@@ -112,8 +117,8 @@ def stream_order_payment_match(
     """Match orders and payments as both arrive, to spot orders not paid within two hours."""
     job = StreamJob(spark, source, target, "payment_matches", interval)
     matches, waiting = job.table("live_payment_matches"), job.table("live_waiting_payments")
-    orders, payments = job.staged("stg_orders"), job.staged("stg_payments")
-    keep_payment_matches(orders, payments, matches, waiting, job.runner)
+    orders = job.raw("raw_orders", "id", "ordered_at").withColumnRenamed("id", "order_id")
+    keep_payment_matches(orders, job.staged("stg_payments"), matches, waiting, job.runner)
     return matches.read()
 
 

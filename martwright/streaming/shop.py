@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.declarations import SOURCES
+from martwright.operators.landing import LOAD_COLUMNS
+from martwright.plans.declarations import FEEDS, SOURCES
 from martwright.plans.staging.datasets import STAGING, clean
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.tables import Table
@@ -21,9 +24,18 @@ class StreamJob:
         self._spark, self._source, self._warehouse = spark, source, Warehouse(spark, target)
         self.runner = Runner(self._warehouse.stream_folder(name), interval)
 
-    def raw(self, name: str) -> DataFrame:
-        endless = self.runner.interval is not None
-        return read_stream(self._spark, SOURCES[name], self._source, self.runner.folder, endless)
+    def raw(self, name: str, *columns: str) -> DataFrame:
+        """These columns of a table, or all but its load columns. The others are free to change."""
+        declared = {column.split()[0]: column for column in SOURCES[name].schema.split(", ")}
+        columns = columns or [column for column in declared if column not in LOAD_COLUMNS]
+        return read_stream(
+            self._spark,
+            replace(SOURCES[name], schema=", ".join(declared[column] for column in columns)),
+            self._source,
+            self.runner.folder,
+            endless=self.runner.interval is not None,
+            is_feed=name in FEEDS,
+        )
 
     def staged(self, name: str) -> DataFrame:
         return clean(name, self.raw(STAGING[name].raw))

@@ -9,18 +9,16 @@ from pathlib import Path
 import pytest
 
 from martwright.jobs import all_jobs
+from martwright.plans.loading.orders import orders_daily_load
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
-from martwright.streaming.events import (
-    TRAFFIC_STATE_PARTITIONS,
-    stream_fct_events,
-    stream_hourly_traffic,
-)
+from martwright.streaming.events import stream_fct_events, stream_hourly_traffic
+from martwright.streaming.files import CannotFollow
 from martwright.streaming.orders import stream_daily_revenue, stream_order_upsert
 from martwright.streaming.payments import keep_checked_payments, stream_order_payment_match
 from martwright.streaming.shop import StreamJob
 from tests.comparing import assert_matches_sql, rows
-from tests.shops import at, deliver
+from tests.shops import SCHEMAS, at, awkward_tables, deliver, write_shop
 from tests.statements import STATEMENTS
 from tests.stopping import stop_before_publishing
 
@@ -44,6 +42,61 @@ def test_a_stream_stopped_inside_its_second_portion(spark, awkward_shop, target,
     assert_matches_sql(job(spark, awkward_shop, target), STATEMENTS[name], awkward_shop)
 
 
+@pytest.mark.parametrize("stored", [True, False], ids=["stored table", "replaced file"])
+@pytest.mark.parametrize(
+    ("name", "inputs"),
+    [
+        ("stream_fct_events", ["raw_events"]),
+        ("stream_hourly_traffic", ["raw_events"]),
+        ("stream_order_upsert", ["order_syncs"]),
+        ("stream_daily_revenue", ["order_syncs"]),
+        ("stream_customer_history", ["customer_syncs"]),
+        ("stream_payment_checks", ["raw_payments"]),
+        ("stream_order_payment_match", ["raw_orders", "raw_payments"]),
+    ],
+)
+def test_a_second_run_takes_the_rows_added(spark, frame, tmp_path, target, name, inputs, stored):
+    job, tables = all_jobs()[name], awkward_tables()
+    for arriving in (slice(0, 30), slice(30, None)):
+        so_far = {table: tables[table][: arriving.stop] for table in inputs}
+        source = write_shop(tmp_path / "shop", **tables | so_far)
+        for table in inputs if stored else []:
+            added = frame(SCHEMAS[table], *tables[table][arriving])
+            Warehouse(spark, source).table(table).append(added)
+        result = job(spark, source, target)
+    assert_matches_sql(result, STATEMENTS[name], source)
+
+
+def test_a_source_that_cannot_be_followed_is_refused(spark, frame, tmp_path, target):
+    source, events = str(tmp_path / "shop"), [(n, 1, "search", "/", at(1)) for n in range(3)]
+    table = Warehouse(spark, source).table("raw_events")
+    for count in (1, 2):
+        table.replace(frame(SCHEMAS["raw_events"], *events[:count]))
+        assert rows(stream_hourly_traffic(spark, source, target), "events_count") == [(count,)]
+    with pytest.raises(CannotFollow, match="endless"):
+        stream_hourly_traffic(spark, source, target, interval="1 second")
+    with pytest.raises(CannotFollow, match="another form"):
+        stream_hourly_traffic(spark, deliver(tmp_path / "files", "raw_events", events), target)
+    table.replace(frame(SCHEMAS["raw_events"], *events[1:]))
+    with pytest.raises(CannotFollow, match="changed or gone"):
+        stream_hourly_traffic(spark, source, target)
+
+
+def test_columns_that_a_stream_does_not_read_may_change(spark, tidy_shop, tmp_path, target):
+    landed = deliver(tmp_path / "landed", "raw_payments", [])
+    for day in (1, 2):
+        orders_daily_load(spark, tidy_shop, landed, through=[day], reload=[])
+        assert rows(stream_order_payment_match(spark, landed, target), "order_id") == [(10,), (11,)]
+
+
+def test_an_event_of_the_far_future_is_stored_once(spark, tmp_path, target):
+    event = spark.sql("select 1L as id, timestamp_ntz'+12026-01-02 03:04:05' as event_ts")
+    for _ in range(2):
+        event.write.parquet(str(tmp_path / "raw_events.parquet"), mode="append")
+        fact = stream_fct_events(spark, str(tmp_path), target)
+        assert rows(fact.selectExpr("string(event_date)")) == [("+12026-01-02",)]
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_double_a_table(spark, tidy_shop, target):
     def check_payments(stream_name: str):
         job = StreamJob(spark, tidy_shop, target, stream_name, interval=None)
@@ -90,12 +143,30 @@ def test_a_payment_waits_for_its_order(spark, tmp_path, target):
     assert Warehouse(spark, target).table("live_waiting_payments").read().isEmpty()
 
 
+def test_a_portion_leaves_unrelated_waiting_payments_alone(spark, tmp_path, target):
+    waiting = Warehouse(spark, target).table("live_waiting_payments")
+    deliver(tmp_path, "raw_payments", [(1, 10, "pix", 1, at(1)), (2, 10**6, "pix", 1, at(1))])
+    stream_order_payment_match(spark, deliver(tmp_path, "raw_orders", []), target)
+    before = set(waiting.read().inputFiles())
+    stream_order_payment_match(spark, deliver(tmp_path, "raw_orders", [(10,)]), target)
+    assert rows(waiting.read(), "payment_id") == [(2,)]
+    assert set(waiting.read().inputFiles()) < before
+
+
+def test_an_idle_revenue_stream_reads_no_order_lines(spark, tmp_path, target):
+    source = write_shop(tmp_path, order_syncs=[(1, 10, 1, "placed", at(1), at(1))])
+    first = rows(stream_daily_revenue(spark, source, target))
+    # Damage made up for the test: any scan of the lines would now fail.
+    (tmp_path / "raw_order_items.parquet").write_text("not Parquet")
+    assert rows(stream_daily_revenue(spark, source, target)) == first
+
+
 def test_hourly_counts_keep_little_state_in_a_wide_session(spark, tidy_shop, target, configure):
     configure({"spark.sql.shuffle.partitions": "2000"})
-    counts = stream_hourly_traffic(spark, tidy_shop, target)
+    counts = stream_hourly_traffic(spark, tidy_shop, target, state_partitions=3)
     assert_matches_sql(counts, STATEMENTS["stream_hourly_traffic"], tidy_shop)
     state = Path(target, "streams/traffic/checkpoint/state/0")
-    assert len(list(state.glob("[0-9]*"))) == TRAFFIC_STATE_PARTITIONS
+    assert len(list(state.glob("[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
