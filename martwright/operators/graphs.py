@@ -1,21 +1,25 @@
 """Connected components and PageRank as joins and aggregations.
 
-No step gathers a node's neighbours into a list, so a hub is just a hot key. State between steps
-is written to the shared folder, and losing an executor costs only the step under way.
+No step gathers a node's neighbours into a list, so a hub is just a hot key, and is salted. State
+between steps is written to the shared folder, and released once the next is there. Losing an
+executor costs only the step under way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import all_of
-from martwright.operators.keyed import join_by_key
-from martwright.sources.scratch import materialize
+from martwright.operators.keyed import SALT, HotKeys, join_by_key
+from martwright.session import SHUFFLE_PARTITIONS, shuffle_partitions, with_settings
+from martwright.sources.scratch import materialize, rolling, scratch_path
 
 STEPS_PER_WRITE = 8
+ROUTES_PER_PARTITION = 200_000
 FINEST_TOLERANCE = 1e-12
 
 
@@ -49,16 +53,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by a constant factor each time, so even a long chain needs only logarithmically many steps.
     The first step goes by the nodes themselves, which ends a star around its smallest at once.
     """
-    edges = materialize(edges, "edges")
-    moves = [_moves(edges, F.col("other"))]
-    while not (edges := materialize(_contracted(edges, moves[-1]), "edges")).isEmpty():
-        moves.append(_moves(edges, F.xxhash64("other", F.lit(len(moves)))))
-
-    labels = moves.pop()
-    for earlier in reversed(moves):
-        onward = join_by_key(earlier, labels.toDF("label", "final"), "label", "left")
+    rounds: list[tuple[DataFrame, HotKeys]] = []
+    with rolling("edges") as stored:
+        edges = stored(edges)
+        while not edges.isEmpty():
+            hubs = HotKeys(edges.selectExpr("explode(array(a, b)) as node"), "node")
+            preference = F.xxhash64("other", F.lit(len(rounds))) if rounds else F.col("other")
+            rounds.append((materialize(_moves(edges, preference), "moves"), hubs))
+            edges = stored(_contracted(edges, *rounds[-1]))
+    if not rounds:
+        return edges.selectExpr("a as node", "a as smallest", "0L as size").limit(0)
+
+    labels, _ = rounds.pop()
+    for moves, hubs in reversed(rounds):
+        onward = join_by_key(moves, labels.toDF("label", "final"), "label", "left", "node", hubs)
         labels = onward.select("node", F.coalesce("final", "label").alias("label"))
-    labels = materialize(labels, "labels")
+    labels = materialize(labels, "labels") if rounds else labels
     groups = labels.groupBy("label").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
@@ -81,24 +91,39 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).collect()[0]
     if count == 0:
         return nodes.select("node", "weight_in", F.lit(0.0).alias("score"))
-    routes = materialize(_routes(edges, nodes), "routes")
 
-    ranks = nodes.select("node", F.lit(1 / count).alias("rank"))
-    total, stranded, error = 1.0, dead_ends / count, 1.0
-    while error > tolerance:
-        # The mass that jumps is held fixed between writes, which lets the steps form one plan.
-        jumping = (1 - damping) * total + damping * stranded
-        for _ in range(STEPS_PER_WRITE):
-            ranks = _step(ranks, routes, damping, jumping / count)
-        ranks = materialize(ranks, "ranks")
-        total, stranded, moved = ranks.selectExpr(
-            "sum(rank)", "sum(if(dead_end, rank, 0))", "sum(abs(rank - before))"
-        ).collect()[0]
-        next_move = damping * moved + abs((1 - damping) * total + damping * stranded - jumping)
-        error = next_move / (1 - damping) / total
-    return nodes.join(ranks, "node").select(
-        "node", "weight_in", (F.col("rank") / total).alias("score")
+    # Every step has the same shape and known sizes, so adaptive planning would only cut it into
+    # many small jobs. The steps run in a session without it, and files carry rows there and back.
+    spark, hubs = edges.sparkSession, HotKeys(edges, "source")
+    needed = math.ceil((edges.count() + count) / ROUTES_PER_PARTITION)
+    partitions = str(min(needed, shuffle_partitions(spark)))
+    fixed = with_settings(
+        spark, {SHUFFLE_PARTITIONS: partitions, "spark.sql.adaptive.enabled": "false"}
     )
+    routes, folder = _routes(edges, nodes, hubs), scratch_path(spark, "page-rank")
+    routes.write.parquet(f"{folder}/routes")
+    routes = fixed.read.schema(routes.schema).parquet(f"{folder}/routes")
+    routes = routes.repartition("node", SALT).persist()
+
+    ranks = routes.where("dead_end is not null").select("node", F.lit(1 / count).alias("rank"))
+    total, stranded, error = 1.0, dead_ends / count, 1.0
+    with rolling("ranks") as stored:
+        while error > tolerance:
+            # The mass that jumps is held fixed between writes, which lets the steps form one job.
+            jumping = (1 - damping) * total + damping * stranded
+            for _ in range(STEPS_PER_WRITE):
+                ranks = _step(hubs.copy(ranks, "node"), routes, damping, jumping / count)
+            ranks = stored(ranks)
+            total, stranded, moved = ranks.selectExpr(
+                "sum(rank)", "sum(if(dead_end, rank, 0))", "sum(abs(rank - before))"
+            ).collect()[0]
+            next_move = damping * moved + abs((1 - damping) * total + damping * stranded - jumping)
+            error = next_move / (1 - damping) / total
+        scores = ranks.select("node", (F.col("rank") / total).alias("score"))
+        scores.write.parquet(f"{folder}/scores")
+    routes.unpersist()
+    scores = spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    return nodes.select("node", "weight_in").join(scores, "node")
 
 
 def _moves(edges: DataFrame, preference: Column) -> DataFrame:
@@ -108,9 +133,9 @@ def _moves(edges: DataFrame, preference: Column) -> DataFrame:
     return around.groupBy("node").agg(chosen.alias("label"))
 
 
-def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = join_by_key(edges, moves.toDF("a", "x"), "a")
-    moved = join_by_key(moved, moves.toDF("b", "y"), "b")
+def _contracted(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
+    moved = join_by_key(edges, moves.toDF("a", "x"), "a", spread_by="b", hot=hubs)
+    moved = join_by_key(moved, moves.toDF("b", "y"), "b", spread_by="a", hot=hubs)
     return moved.where("x != y").selectExpr("least(x, y) as a", "greatest(x, y) as b").distinct()
 
 
@@ -121,20 +146,23 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     return leaving.union(arriving).groupBy("node").agg(*totals)
 
 
-def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _routes(edges: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each edge's ``share`` of its source's rank, plus a weightless loop on every node.
 
     The loops keep nodes without incoming edges in the result, and carry ``dead_end``.
     """
-    followed = join_by_key(edges.withColumnRenamed("source", "node"), nodes, "node").selectExpr(
+    leaving = edges.withColumnRenamed("source", "node")
+    followed = join_by_key(leaving, nodes, "node", spread_by="target", hot=hubs).selectExpr(
         "node", "target", "weight / weight_out as share", "null as dead_end"
     )
-    return followed.union(nodes.selectExpr("node", "node as target", "0D", "weight_out = 0"))
+    loops = nodes.selectExpr("node", "node as target", "0D", "weight_out = 0")
+    return hubs.spread(followed.union(loops), "node", by="target")
 
 
 def _step(ranks: DataFrame, routes: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The routes stay where they were laid out; only ranks and their partial sums move."""
     return (
-        join_by_key(routes, ranks.select("node", "rank"), "node")
+        routes.join(ranks.select("node", SALT, "rank").hint("shuffle_hash"), ["node", SALT])
         .groupBy(F.col("target").alias("node"))
         .agg(
             (F.expr("sum(rank * share)") * damping + jump).alias("rank"),
