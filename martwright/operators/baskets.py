@@ -33,16 +33,12 @@ def co_occurrence(
     members = materialize(lines.select(basket, item).dropna().distinct(), "basket-members")
     members = members.toDF("basket", "item")
     sizes = members.groupBy("basket").count()
-    all_baskets, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).collect()[0]
+    all_baskets = sizes.count()
     support = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     support = materialize(support, "item-support")
 
-    frequent = matching(members, support, "item")
-    if largest <= items_per_piece:
-        cells = _within_pieces(frequent.groupBy("basket").agg(_item_list()))
-    else:
-        pieces = _pieces(frequent, sizes, items_per_piece)
-        cells = _within_pieces(pieces).union(_across_pieces(pieces))
+    pieces = _pieces(matching(members, support, "item"), sizes, items_per_piece)
+    cells = _within_pieces(pieces).union(_across_pieces(pieces))
     together = cells.groupBy("a", "b").agg(F.count("*").alias("baskets_both"))
     together = together.where(F.col("baskets_both") >= min_baskets)
 
@@ -60,15 +56,11 @@ def _pieces(members: DataFrame, sizes: DataFrame, items_per_piece: int) -> DataF
         join_by_key(members, large, "basket", "left", spread_by="item")
         .fillna({"pieces": 1})
         .groupBy("basket", "pieces", F.pmod(F.xxhash64("item"), "pieces").alias("piece"))
-        .agg(_item_list())
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     return materialize(dealt.where("pieces > 1 or size(items) > 1"), "basket-pieces")
 
 
-def _item_list() -> Column:
-    return F.sort_array(F.collect_list("item")).alias("items")
-
-
 def _within_pieces(pieces: DataFrame) -> DataFrame:
     """The cells of each piece's tile with itself."""
     later = F.slice("items", F.col("at") + 2, F.size("items"))

@@ -1,11 +1,12 @@
 """Small models fitted with Spark ML and handed back as plain column expressions.
 
-Equal training points are merged into one weighted row first, so the iterations run over far
-fewer rows than the table has, and scoring the table is a compiled projection.
+Equal training points are merged into one weighted row first, which changes no result and spares
+the iterations the repeats. Scoring the table is a compiled projection.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,15 +16,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.session import together
+from martwright.session import shuffle_partitions, together
 from martwright.sources.scratch import materialize
 
 # Sums of floats depend on row order in their last bits; fitted numbers are cut short of those.
 KEPT_DECIMALS = 6
+CENTRE_DECIMALS = 11
 
-CELLS_PER_DEVIATION = 50
 CLUSTERING_SEEDS = (1, 2, 3)
-CLUSTERING_PARTITIONS = 4
+POINTS_PER_PARTITION = 20_000
 
 
 def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
@@ -39,24 +40,24 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
 def fit_clusters(rows: DataFrame, features: Sequence[Column], k: int) -> Column:
     """Cluster by k-means on standardized features; return each row's cluster, from 1.
 
-    Clusters are numbered by their first feature, highest first. Every row counts, through the
-    cell of a fine grid that it falls in. The cells are laid out by hash and sorted, which makes
-    the seeded starts, and so the result, independent of how the rows were stored.
+    Clusters are numbered by their first feature, highest first. The distinct points are laid out
+    by hash and sorted, which makes the seeded starts, and so the result, independent of how the
+    rows were stored. With fewer than ``k`` distinct points, each is a cluster.
     """
-    point = standardized(rows, features)
-    cell = F.array(*(F.round(x * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for x in point))
-    cells = materialize(rows.groupBy(cell.alias("cell")).count(), "cells")
-    centres = [row.cell for row in cells.take(k + 1)]
-    if len(centres) > k:
-        training = (
-            cells.repartition(CLUSTERING_PARTITIONS, "cell")
-            .sortWithinPartitions("cell")
-            .select(array_to_vector(F.col("cell")).alias("features"), "count")
-        )
-        starts = (KMeans(k=k, seed=seed, weightCol="count", tol=1e-2) for seed in CLUSTERING_SEEDS)
-        models = together(rows.sparkSession, (partial(start.fit, training) for start in starts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = [centre.round(KEPT_DECIMALS).tolist() for centre in best.clusterCenters()]
+    spark, point = rows.sparkSession, standardized(rows, features)
+    points = materialize(rows.groupBy(F.array(*point).alias("point")).count(), "points")
+    if not (distinct := points.count()):
+        return F.lit(None).cast("int")
+    partitions = min(math.ceil(distinct / POINTS_PER_PARTITION), shuffle_partitions(spark))
+    training = (
+        points.repartition(partitions, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "count")
+    )
+    starts = (KMeans(k=k, seed=seed, weightCol="count", tol=0.0) for seed in CLUSTERING_SEEDS)
+    models = together(spark, (partial(start.fit, training) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [centre.round(CENTRE_DECIMALS).tolist() for centre in best.clusterCenters()]
 
     distances = [
         sum(F.pow(x - at, 2) for x, at in zip(point, centre, strict=True))

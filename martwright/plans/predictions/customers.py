@@ -16,9 +16,6 @@ from martwright.plans.marts.payments import payment_totals
 from martwright.plans.shop import IS_KEPT, Shop
 from martwright.sources.scratch import materialize
 
-# Features look back this far at most, so that they mean the same for training and for scoring.
-MEMORY_DAYS = 28
-
 
 def customer_segments(
     spark: SparkSession, source: str, cut: date = TOMORROW, segments: int = 4
@@ -46,12 +43,18 @@ def customer_segments(
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, source: str, cut: date = TWO_WEEKS_AGO, horizon_days: int = 14
+    spark: SparkSession,
+    source: str,
+    cut: date = TWO_WEEKS_AGO,
+    horizon_days: int = 14,
+    memory_days: int = 28,
 ) -> DataFrame:
     """Each buyer's chance of ordering within ``horizon_days`` of ``cut``, and whether they did.
 
     The model learns from the same question asked one horizon earlier, whose answers were all
-    known by the cut. Later orders fill ``ordered_again`` and nothing else.
+    known by the cut. Later orders fill ``ordered_again`` and nothing else. Features look back
+    ``memory_days`` at most; so that they mean the same in training and scoring, the shop's history
+    should reach back that far from one horizon before the cut.
     """
     shop = Shop(spark, source)
     daily = (
@@ -64,14 +67,14 @@ def repeat_purchase_scores(
     features = [
         F.log1p(name) for name in ("orders_lately", "orders_remembered", "idle_days", "known_days")
     ]
-    examples = _habits(daily, cut - timedelta(days=horizon_days), horizon_days)
+    examples = _habits(daily, cut - timedelta(days=horizon_days), horizon_days, memory_days)
     score = fit_probability(examples, features, F.col("ordered_again"))
-    return _habits(daily, cut, horizon_days).select(
+    return _habits(daily, cut, horizon_days, memory_days).select(
         "customer_id", "orders_before", "ordered_again", score.alias("score")
     )
 
 
-def _habits(daily: DataFrame, cut: date, horizon_days: int) -> DataFrame:
+def _habits(daily: DataFrame, cut: date, horizon_days: int, memory_days: int) -> DataFrame:
     """Per customer who ordered before ``cut``: how, and whether they did again in the horizon."""
     days_ago = F.datediff(F.lit(cut), "day")
     before = days_ago >= 1
@@ -79,11 +82,11 @@ def _habits(daily: DataFrame, cut: date, horizon_days: int) -> DataFrame:
     def orders(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    remembered_age = F.when(before, F.least(days_ago, F.lit(MEMORY_DAYS + 1)))
+    remembered_age = F.when(before, F.least(days_ago, F.lit(memory_days + 1)))
     habits = daily.groupBy("customer_id").agg(
         orders(before).alias("orders_before"),
-        orders(days_ago.between(1, MEMORY_DAYS // 2)).alias("orders_lately"),
-        orders(days_ago.between(1, MEMORY_DAYS)).alias("orders_remembered"),
+        orders(days_ago.between(1, memory_days // 2)).alias("orders_lately"),
+        orders(days_ago.between(1, memory_days)).alias("orders_remembered"),
         F.min(remembered_age).alias("idle_days"),
         F.max(remembered_age).alias("known_days"),
         F.bool_or(days_ago.between(1 - horizon_days, 0)).alias("ordered_again"),

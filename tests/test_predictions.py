@@ -14,6 +14,7 @@ from martwright.plans.predictions.customers import customer_segments, repeat_pur
 from martwright.plans.predictions.demand import category_demand_forecast, extend_weekly_series
 from martwright.plans.predictions.recommendations import PRIOR_PURCHASES, product_recommendations
 from tests.comparing import rows, run_sql, sql_rows
+from tests.shops import at, write_shop
 from tests.statements import STATEMENTS
 
 CUT = date(2026, 8, 16)
@@ -179,3 +180,14 @@ def test_row_order_and_later_orders_dont_matter(spark, sample_shop, tmp_path, jo
 def test_little_or_no_history_is_no_error(spark, tidy_shop, empty_shop, job, tidy_rows):
     assert len(rows(job(spark, tidy_shop).dropna())) == tidy_rows
     assert rows(job(spark, empty_shop)) == []
+
+
+@pytest.mark.parametrize(("customers", "segments"), [(201, 4), (2, 2), (1, 1)])
+def test_close_points_beside_an_outlier_use_all_segments(spark, tmp_path, customers, segments):
+    source = write_shop(
+        tmp_path,
+        raw_customers=[(n,) for n in range(customers)],
+        raw_orders=[(n, n, "placed", at(5)) for n in range(customers)],
+        raw_payments=[(n, n, "pix", 100_000 + n) for n in range(1, customers)],
+    )
+    assert len(set(rows(customer_segments(spark, source), "segment"))) == segments
