@@ -12,14 +12,16 @@ from datetime import datetime
 from enum import StrEnum
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import Names, any_of, differs, names, surrogate_key
 from martwright.functions.times import local_time
 from martwright.operators.history import BY_CLOSING_MONTH, FAR_FUTURE, VALID_FROM, VALID_TO
-from martwright.operators.relational import conform
+from martwright.operators.keyed import not_matching
+from martwright.operators.relational import conform, stack
 from martwright.operators.schemas import OnSchemaChange, next_schema
+from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 
 VERSION_ID, CHANGED_AT, IS_DELETED = "scd_id", "scd_updated_at", "is_deleted"
@@ -61,7 +63,10 @@ class Snapshot:
         HardDeletes(self.hard_deletes)
 
     def capture(self, table: Table, source: DataFrame, run_at: datetime) -> None:
-        """Extend a stored history by one run. Only its open versions are rewritten.
+        """Extend a stored history by one run.
+
+        New keys are appended. The open versions are rewritten only if one of them closes, and a
+        run that finds no change writes no row.
 
         Refuses a source with null or repeated keys, and a ``run_at`` that precedes the last run
         or would close a version at or before its start.
@@ -70,16 +75,26 @@ class Snapshot:
             raise ValueError(f"{table.path} must be partitioned by {BY_CLOSING_MONTH}")
         if run_at < last_run(table):
             raise SnapshotRefused(f"a run at {run_at} cannot follow the one at {last_run(table)}")
+        notes = {"notation": self._notation(), "last_run": run_at.isoformat()}
+        if not table.exists():
+            draft = table.stage(self._first_versions(source, run_at))
+            self._verify(draft.read())
+            draft.publish(notes)
+            return
+        if table.properties.get("notation") != self._notation():
+            raise SnapshotRefused("the history marks open or deleted versions in another way")
+
         open_partition = [FAR_FUTURE.date().replace(day=1) if self.far_future else None]
-        if table.exists():
-            if table.properties.get("notation") != self._notation():
-                raise SnapshotRefused("the history marks open or deleted versions in another way")
-            versions = self._advance(table.read(open_partition), table.read(), source, run_at)
-        else:
-            versions = self._first_versions(source, run_at)
-        draft = table.stage(versions, replacing=open_partition)
-        self._verify(draft.read())
-        draft.publish({"notation": self._notation(), "last_run": run_at.isoformat()})
+        open_versions = table.read(open_partition)
+        changes = self._changes(open_versions, table.read(), source, run_at)
+        with materialized(changes, "versions") as changes:
+            opened, closed = self._verify(changes)
+            if closed:
+                table.replace_partitions(self._applied(open_versions, changes), open_partition, notes)
+            elif opened or changes.columns != open_versions.columns:
+                table.append(changes, notes)
+            else:
+                table.set_properties(notes)
 
     def next_history(
         self, history: DataFrame | None, source: DataFrame, run_at: datetime
@@ -87,25 +102,30 @@ class Snapshot:
         """The whole history after one more run, neither checked nor stored."""
         if history is None:
             return self._first_versions(source, run_at)
-        advanced = self._advance(history.where(self._is_open()), history, source, run_at)
-        return advanced.unionByName(history.where(~self._is_open()), allowMissingColumns=True)
+        open_versions = history.where(self._is_open())
+        changes = self._changes(open_versions, history, source, run_at)
+        return stack([self._applied(open_versions, changes), history.where(~self._is_open())])
+
+    def _applied(self, open_versions: DataFrame, changes: DataFrame) -> DataFrame:
+        return stack([changes, not_matching(open_versions, changes, self.key)])
 
     def _first_versions(self, source: DataFrame, run_at: datetime) -> DataFrame:
         start = F.col(self.updated_at) if self.updated_at else local_time(run_at)
         version = self._version(F.struct(*source.columns), start)
         return source.select(version.alias("version")).select("version.*")
 
-    def _advance(
+    def _changes(
         self, open_versions: DataFrame, history: DataFrame, source: DataFrame, run_at: datetime
     ) -> DataFrame:
-        """What takes the place of the open versions: each one, closed or not, and the new ones."""
+        """The versions that this run closes and opens; and those of a repeated key, to be refused."""
         key = names(self.key)
         schema = next_schema(history.schema, source.schema, OnSchemaChange.APPEND_NEW_COLUMNS)
         source = conform(source, schema).drop(*self._own_columns())
+        repeated = (F.count("*").over(Window.partitionBy(*key)) > 1).alias("repeated")
         paired = (
             conform(open_versions, schema)
             .select(*key, F.struct(*source.columns, *self._own_columns()).alias("old"))
-            .join(source.select(*key, F.struct("*").alias("new")), key, "full")
+            .join(source.select(*key, F.struct("*").alias("new"), repeated), key, "full")
         )
         old, new, now = F.col("old"), F.col("new"), local_time(run_at)
 
@@ -130,7 +150,8 @@ class Snapshot:
         if marks_deletes:
             following = following.when(vanished, self._version(old, now, deleted=True))
         both = F.explode(F.array(old.withField(VALID_TO, end), following)).alias("version")
-        return paired.select(both).where(F.isnotnull("version")).select("version.*")
+        affected = paired.where(opens | vanished | F.col("repeated"))
+        return affected.select(both).where(F.isnotnull("version")).select("version.*")
 
     def _changed(self, source_columns: list[str]) -> Column:
         old, new = F.col("old"), F.col("new")
@@ -166,21 +187,25 @@ class Snapshot:
     def _is_open(self) -> Column:
         return F.col(VALID_TO).eqNullSafe(self._open_end())
 
-    def _verify(self, written: DataFrame) -> None:
-        """Every source row leaves an open version, so the written rows show all three faults."""
-        key = names(self.key)
-        backwards = ~self._is_open() & (F.col(VALID_TO) <= F.col(VALID_FROM))
-        per_key = written.groupBy(*key).agg(
-            F.count_if(self._is_open()).alias("open"), F.count_if(backwards).alias("backwards")
-        )
-        faults = per_key.agg(
-            F.count_if(any_of(map(F.isnull, key))).alias("null keys"),
-            F.count_if(F.col("open") > 1).alias("repeated keys"),
-            F.sum("backwards").alias("versions that would close at or before their start"),
+    def _verify(self, versions: DataFrame) -> tuple[int, int]:
+        """Refuse new versions that show a fault; else return how many are open and closed."""
+        key, is_open = names(self.key), self._is_open()
+        per_key = versions.groupBy(*key).agg(
+            F.count_if(is_open).alias("open"),
+            F.count_if(~is_open).alias("closed"),
+            F.count_if(~is_open & (F.col(VALID_TO) <= F.col(VALID_FROM))).alias("backwards"),
         )
-        found = [f"{fault}: {n}" for fault, n in faults.collect()[0].asDict().items() if n]
-        if found:
+        faults = {
+            "null keys": F.count_if(any_of(map(F.isnull, key))),
+            "repeated keys": F.count_if(F.col("open") > 1),
+            "versions that would close at or before their start": F.sum("backwards"),
+        }
+        [[opened, closed, *counts]] = per_key.agg(
+            F.sum("open"), F.sum("closed"), *faults.values()
+        ).collect()
+        if found := [f"{fault}: {n}" for fault, n in zip(faults, counts, strict=True) if n]:
             raise SnapshotRefused("; ".join(found))
+        return opened or 0, closed or 0
 
 
 def last_run(table: Table) -> datetime:

@@ -111,3 +111,14 @@ def test_point_in_time_join_agrees_with_brute_force(frame, how):
         how,
     )
     assert rows(joined) == in_order(expected)
+
+
+def test_an_unchanged_source_writes_nothing_and_a_new_key_only_itself(frame, table):
+    BY_CITY.capture(table, frame(SOURCE, (1, "Orb")), at(1))
+    first = table.folders
+    BY_CITY.capture(table, frame(SOURCE, (1, "Orb")), at(2))
+    assert table.folders == first and not table.unused_folders()
+    BY_CITY.capture(table, frame(SOURCE, (1, "Orb"), (2, "Vel")), at(3))
+    assert [rows(side, "id") for side in table.changes_since(first)] == [[], [(2,)]]
+    with pytest.raises(SnapshotRefused, match="repeated keys"):
+        BY_CITY.capture(table, frame(SOURCE, (1, "Orb"), (1, "Orb")), at(4))
