@@ -8,6 +8,7 @@ is only picked up by a backfill.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import dates_between
-from martwright.operators.relational import time_window, union_tables
+from martwright.operators.relational import stack, time_window, union_tables
 from martwright.sources.literals import literal_rows
 from martwright.sources.tables import Table
 
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 
 ONE_DAY = timedelta(days=1)
 STORED, FAILED = "stored", "failed"
+# If this many dates from all over a failed job's range fail alone too, no date is at fault.
+PROBED_DATES = 3
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,23 @@ class DailyBatches:
             self.replace_dates(source, [row[column] for row in stale])
         return literal_rows(self.table.spark, stale, per_date.schema.simpleString())
 
+    def follow(
+        self, raw: Table, clean: Callable[[DataFrame], DataFrame], begin: date, today: date
+    ) -> None:
+        """Keep up with a stored source: redo the dates of its rows that came or went, and new ones.
+
+        The source's folders are published with the fact, so a stopped call is made up for.
+        """
+        source, column = clean(raw.read()), self.table.partition_by
+        self.table.create_if_absent(self._rows_of(source, []).schema)
+        dates = dates_between(begin, today + ONE_DAY)
+        if changes := raw.changes_since(self.table.properties.get("source_folders", [])):
+            moved = self._rows_of(clean(stack(changes)), dates).select(column).distinct()
+            dates = sorted({*self.unfinished(begin, today), *(row[0] for row in moved.collect())})
+        notes = _noted(self._outcomes(), dates, STORED) | {"source_folders": raw.folders}
+        if dates:
+            self.table.replace_partitions(self._rows_of(source, dates), dates, notes)
+
     def build_unfinished(
         self,
         source: DataFrame,
@@ -92,7 +112,8 @@ class DailyBatches:
         """Build the dates not yet stored, letting some fail without the rest; return the failed.
 
         ``before_batch`` may raise to fail a date, for instance if its delivery is incomplete.
-        When the job itself fails, it is halved until the dates at fault stand alone.
+        When the job itself fails, it is halved until the dates at fault stand alone. In an outage
+        that fails any date, the others are left untried, and are returned too.
         """
         self.table.create_if_absent(self._rows_of(source, []).schema)
         ready = []
@@ -104,7 +125,10 @@ class DailyBatches:
                 self._note_failure(day, error)
             else:
                 ready.append(day)
-        self._store_what_succeeds(source, ready)
+        if ready and not self._attempt(source, ready) and len(ready) > 1:
+            probes = self._probes(ready)
+            if any([self._attempt(source, [day]) for day in probes]):
+                self._store_what_succeeds(source, [day for day in ready if day not in probes])
         return self.unfinished(begin, today)
 
     def unfinished(self, begin: date, today: date) -> list[date]:
@@ -112,23 +136,38 @@ class DailyBatches:
         stored = {day for day, outcome in self._outcomes().items() if outcome["status"] == STORED}
         return [day for day in dates_between(begin, today + ONE_DAY) if str(day) not in stored]
 
+    def last_stored(self) -> date | None:
+        """The latest date whose batch was stored."""
+        stored = [day for day, outcome in self._outcomes().items() if outcome["status"] == STORED]
+        return date.fromisoformat(max(stored)) if stored else None
+
     def outcomes(self) -> DataFrame:
         """Per date tried: the ``status`` of its last ``attempt``, and the ``error`` if any."""
         rows = [(day, o["status"], o["attempt"], o["error"]) for day, o in self._outcomes().items()]
         schema = f"{self.table.partition_by} date, status string, attempt int, error string"
         return literal_rows(self.table.spark, rows, schema)
 
+    def _probes(self, dates: list[date]) -> list[date]:
+        """Dates far apart. The least tried come first, so that bad ones hold up no other for good."""
+        tried = {day: outcome["attempt"] for day, outcome in self._outcomes().items()}
+        stride = math.ceil(len(dates) / PROBED_DATES)
+        order = sorted((tried.get(str(day), 0), at % stride, day) for at, day in enumerate(dates))
+        return [day for *_, day in order[:PROBED_DATES]]
+
     def _store_what_succeeds(self, source: DataFrame, dates: list[date]) -> None:
-        if not dates:
-            return
+        if dates and not self._attempt(source, dates) and len(dates) > 1:
+            self._store_what_succeeds(source, dates[: len(dates) // 2])
+            self._store_what_succeeds(source, dates[len(dates) // 2 :])
+
+    def _attempt(self, source: DataFrame, dates: list[date]) -> bool:
+        """Whether the dates could be stored. The failure of a single date is noted."""
         try:
             self.replace_dates(source, dates)
         except (PySparkException, Py4JJavaError) as error:
             if len(dates) == 1:
                 self._note_failure(dates[0], error)
-            else:
-                self._store_what_succeeds(source, dates[: len(dates) // 2])
-                self._store_what_succeeds(source, dates[len(dates) // 2 :])
+            return False
+        return True
 
     def _note_failure(self, day: date, error: Exception) -> None:
         message = str(error).partition("\n")[0]

@@ -51,18 +51,26 @@ def classify_lines(lines: DataFrame, known_events: DataFrame) -> DataFrame:
     return judged.unionByName(malformed).drop("well_formed")
 
 
+def new_events(judged: DataFrame) -> DataFrame:
+    """The classified lines that bring a new event, with the columns of ``raw_events``."""
+    loaded = judged.where("outcome = 'loaded'").select(*_FIELD_NAMES, *LOAD_COLUMNS)
+    return loaded.withColumnRenamed("event_id", "id")
+
+
+def malformed_lines(judged: DataFrame) -> DataFrame:
+    """The classified lines that belong in quarantine, as they were delivered."""
+    return judged.where("outcome = 'malformed'").drop("outcome", *_FIELD_NAMES)
+
+
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, known_events: DataFrame) -> DataFrame:
     """Store the new events and the malformed lines, neither twice; return each line's outcome."""
     judged = materialize(classify_lines(lines, known_events), "judged-lines")
-    loaded = judged.where("outcome = 'loaded'").select(*_FIELD_NAMES, *LOAD_COLUMNS)
-    loaded = loaded.withColumnRenamed("event_id", "id")
-    malformed = judged.where("outcome = 'malformed'").select(*lines.columns)
     events, quarantine = warehouse.table("ingested_events"), warehouse.table("event_quarantine")
     together(
         warehouse.spark,
         [
-            lambda: append_missing(events, loaded, "id"),
-            lambda: append_missing(quarantine, malformed, ["file_name", "line_id"]),
+            lambda: append_missing(events, new_events(judged), "id"),
+            lambda: append_missing(quarantine, malformed_lines(judged), ["file_name", "line_id"]),
         ],
     )
     return judged.select("line_id", "outcome", *_FIELD_NAMES)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.daily_batches import DailyBatches
 from martwright.operators.landing import DailyLoader, GapInLoad
 from martwright.plans.calendar import date_of
+from martwright.plans.loading.appended import APPENDED_TABLES, AppendLoader
+from martwright.plans.shop import Shop
+from martwright.plans.warehouse import Warehouse
 from tests.comparing import rows
-from tests.shops import at
+from tests.shops import SYNCED, at, tidy_tables, write_shop
 from tests.stopping import stop_before_publishing
 
 
@@ -108,3 +113,40 @@ def test_a_batch_that_fails_in_spark_is_isolated_and_retried_alone(batches, even
     assert stored_days(batches) == [1, 2, 3, 4]
     assert finished <= set(batches.table.read().inputFiles())
     assert [row[1] for row in rows(batches.outcomes(), "date", "attempt")] == [1, 1, 2, 1, 1]
+
+
+def test_an_outage_costs_a_few_jobs_and_holds_no_date_up_for_good(batches, events, new_table):
+    source = new_table(name="source")
+    source.replace(events(*range(1, 31)))
+    broken = source.read().withColumn("id", F.raise_error("outage").cast("int"))
+    with patch.object(batches.table, "stage", wraps=batches.table.stage) as writes:
+        for _ in range(2):
+            assert len(batches.build_unfinished(broken, date_of(1), date_of(30))) == 30
+    assert writes.call_count == 8
+    assert rows(batches.outcomes(), "status", "attempt") == 6 * [("failed", 1)]
+    assert batches.build_unfinished(source.read(), date_of(1), date_of(30)) == []
+
+
+def test_a_text_line_reaches_the_event_fact_once(spark, tmp_path, target):
+    # Both lines are made up for the test, the second with deliberate damage.
+    texts = ["900,1,search,/late,2026-07-01 10:00:00.000", "900;1;search"]
+    lines = [(n, "web.csv", text, SYNCED, 3) for n, text in enumerate(texts)]
+    shop = Shop(spark, write_shop(tmp_path / "shop", **tidy_tables(), event_lines=lines))
+    loader = AppendLoader(shop, Warehouse(spark, target))
+    stored, fact = loader.warehouse.table, loader.warehouse.table("fct_events")
+
+    loader.load_through(2)
+    versions = [stored(name).version for name in APPENDED_TABLES]
+    with pytest.raises(GapInLoad):
+        loader.load_day(4)
+    assert [stored(name).version for name in APPENDED_TABLES] == versions
+
+    untouched = fact.read([date_of(2)]).inputFiles(), stored("raw_payments").folders
+    with stop_before_publishing("fct_events"):
+        loader.load_through(3)
+    for repeated in (loader.load_through, loader.load_day):
+        repeated(3)
+        assert rows(fact.read([date_of(1)]), "event_id", "page") == [(300, "/home"), (900, "/late")]
+        assert rows(stored("event_quarantine").read(), "line_text") == [(texts[1],)]
+    assert (fact.read([date_of(2)]).inputFiles(), stored("raw_payments").folders) == untouched
+    assert Shop(spark, target).events.count() == 3
