@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -20,8 +21,11 @@ from martwright.operators.suites import row_counts
 from martwright.plans.builds.datasets import PARENTS
 from martwright.plans.builds.full import warehouse_full_build
 from martwright.plans.builds.gated import warehouse_gated_build
-from martwright.plans.builds.nightly import DayOutOfOrder, run_nightly
-from martwright.plans.calendar import FIRST_DATE
+from martwright.plans.builds.nightly import DayOutOfOrder, run_checked_nightly, run_nightly
+from martwright.plans.builds.trial import try_changes
+from martwright.plans.calendar import FIRST_DATE, TODAY
+from martwright.plans.incremental.last_images import RememberedShop
+from martwright.plans.loading.appended import AppendLoader
 from martwright.plans.loading.customers import customer_images, customer_loader
 from martwright.plans.loading.database import extract_raw_tables
 from martwright.plans.loading.lookups import load_lookups
@@ -33,12 +37,13 @@ from martwright.plans.quality.suites import (
     mart_check_suite,
     staging_check_suite,
 )
-from martwright.plans.shop import Shop, ShopOnDay
+from martwright.plans.shop import Shop
 from martwright.plans.staging.datasets import STAGING, staging_view
 from martwright.plans.warehouse import Warehouse
 from martwright.session import build_session
 from martwright.sources.database import Database
 from martwright.sources.scratch import materialize
+from martwright.streaming.files import CannotFollow
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +63,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         return 0 if options.command(spark or build_session(options.master), options) else 1
-    except (DayOutOfOrder, GapInLoad) as refusal:
+    except (CannotFollow, DayOutOfOrder, GapInLoad) as refusal:
         log.error("%s", refusal)
         return 1
 
@@ -73,6 +78,8 @@ def build(spark: SparkSession, options: Namespace) -> bool:
         select=options.select,
         resume=not options.start_over,
         environment=options.environment,
+        begin=options.begin,
+        lookup_methods=options.lookup_methods,
     )
     return _show(totals)
 
@@ -87,19 +94,36 @@ def gated_build(spark: SparkSession, options: Namespace) -> bool:
         select=options.select,
         retry=options.retry,
         environment=options.environment,
+        begin=options.begin,
     )
     return _show_verdicts(outcomes)
 
 
 def nightly(spark: SparkSession, options: Namespace) -> bool:
     """Update facts, histories and the rollup after one load day."""
-    source, day = options.source, options.day
-    shop = Shop(spark, source) if options.current else ShopOnDay(spark, source, day)
-    warehouse = Warehouse(spark, options.target, options.environment)
-    run_nightly(warehouse, shop, day, options.full_refresh)
+    run_nightly(*_night(spark, options))
     return True
 
 
+def checked_nightly(spark: SparkSession, options: Namespace) -> bool:
+    """Update and check all marts after one load day, skipping what is made from a failed one."""
+    return _show_verdicts(run_checked_nightly(*_night(spark, options), dict(options.severity)))
+
+
+def try_change(spark: SparkSession, options: Namespace) -> bool:
+    """Build changed datasets and their descendants in the target, and compare with production."""
+    report = try_changes(
+        Shop(spark, options.source),
+        Warehouse(spark, options.production),
+        Warehouse(spark, options.target),
+        {name: partial(spark.sql, query) for name, query in options.define},
+        options.today,
+        options.begin,
+        lookup_methods=not options.standard_methods,
+    )
+    return _show_verdicts(report)
+
+
 def events(spark: SparkSession, options: Namespace) -> bool:
     """Update the event fact: today and the lookback, or every date that is not stored yet."""
     batches, shop = event_batches(Warehouse(spark, options.target)), Shop(spark, options.source)
@@ -117,16 +141,18 @@ def backfill(spark: SparkSession, options: Namespace) -> bool:
 
 
 def load(spark: SparkSession, options: Namespace) -> bool:
-    """Land daily deliveries of orders or customers."""
+    """Land daily deliveries of orders, of customers, or of lines, payments and events."""
     shop, warehouse = Shop(spark, options.source), Warehouse(spark, options.target)
     if options.feed == "orders":
-        loader, images = order_loader(warehouse), shop.raw("order_syncs")
+        loader, feed = order_loader(warehouse), [shop.raw("order_syncs")]
+    elif options.feed == "customers":
+        loader, feed = customer_loader(warehouse), [customer_images(shop)]
     else:
-        loader, images = customer_loader(warehouse), customer_images(shop)
+        loader, feed = AppendLoader(shop, warehouse, options.begin), []
     if options.day is None:
-        loader.load_through(images, options.through)
+        loader.load_through(*feed, options.through)
     else:
-        loader.load_day(images, options.day)
+        loader.load_day(*feed, options.day)
     return True
 
 
@@ -147,7 +173,7 @@ def check(spark: SparkSession, options: Namespace) -> bool:
     """Run all checks of one layer. Warnings don't fail the command."""
     suites = {
         "staging": lambda: staging_check_suite(spark, options.source, options.target),
-        "marts": lambda: mart_check_suite(spark, options.source),
+        "marts": lambda: mart_check_suite(spark, options.source, options.begin, options.today),
         "stored-marts": lambda: check_stored_marts(Warehouse(spark, options.target)),
     }
     return _show_verdicts(materialize(suites[options.layer](), "report"))
@@ -162,11 +188,7 @@ def run(spark: SparkSession, options: Namespace) -> bool:
     """Run any job by name, and show its result or write it as Parquet."""
     job = all_jobs()[options.job]
     settings = dict(options.set) | ({"target": options.target} if options.target else {})
-    result = job(spark, options.source, **_typed_settings(job, settings))
-    if options.output:
-        result.write.parquet(options.output)
-        return True
-    return _show(result)
+    return _deliver(job(spark, options.source, **_typed_settings(job, settings)), options.output)
 
 
 def sql(spark: SparkSession, options: Namespace) -> bool:
@@ -175,7 +197,7 @@ def sql(spark: SparkSession, options: Namespace) -> bool:
     if options.source:
         for name in STAGING:
             staging_view(spark, options.source, name)
-    return _show(spark.sql(options.query))
+    return _deliver(spark.sql(options.query), options.output)
 
 
 def tables(spark: SparkSession, options: Namespace) -> bool:
@@ -195,6 +217,24 @@ def compact(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def _night(spark: SparkSession, options: Namespace) -> tuple:
+    """The arguments that both nightly runs begin with."""
+    warehouse = Warehouse(spark, options.target, options.environment)
+    if options.current:
+        shop = Shop(spark, options.source)
+    else:
+        reread = options.reread or options.full_refresh
+        shop = RememberedShop(warehouse, options.source, options.day, reread)
+    return warehouse, shop, options.day, options.full_refresh, options.begin
+
+
+def _deliver(rows: DataFrame, output: str | None) -> bool:
+    if output is None:
+        return _show(rows)
+    rows.write.parquet(output)
+    return True
+
+
 def _show(rows: DataFrame) -> bool:
     rows.show(SHOWN_ROWS, truncate=60)
     return True
@@ -248,31 +288,37 @@ def _parser() -> ArgumentParser:
         added.add_argument("--target", required=needs_target, help="the warehouse folder")
         return added
 
-    plain, gated, night = add(build), add(gated_build), add(nightly)
+    plain, gated, trial = add(build), add(gated_build), add(try_change)
+    night, checked_night = add(nightly), add(checked_nightly)
     for each in (plain, gated):
-        each.add_argument("--today", type=date.fromisoformat, required=True)
         each.add_argument("--select", nargs="+", choices=PARENTS, metavar="DATASET")
-    for each in (plain, gated, night):
+    for each in (plain, gated, night, checked_night):
         each.add_argument("--environment", default="dev", help="its name in the run log")
     plain.add_argument("--start-over", action="store_true", help="don't resume a stopped build")
+    plain.add_argument("--lookup-methods", action="store_true", help="pivot by the lookup")
     gated.add_argument("--retry", action="store_true", help="redo only what wasn't found good")
-    night.add_argument("--day", type=int, required=True, help="the load day, counted from 1")
-    night.add_argument("--full-refresh", action="store_true", help="rebuild both facts")
-    night.add_argument("--current", action="store_true", help="read raw tables, not the feeds")
-
-    added = add(events)
-    added.add_argument("--today", type=date.fromisoformat, required=True)
-    added.add_argument("--begin", type=date.fromisoformat, default=FIRST_DATE)
-    added.add_argument("--lookback", type=int, default=1, help="earlier days to redo")
-    added.add_argument("--unfinished", action="store_true", help="build failed and missing dates")
+    for each in (night, checked_night):
+        each.add_argument("--day", type=int, required=True, help="the load day, counted from 1")
+        each.add_argument("--full-refresh", action="store_true", help="rebuild both facts")
+        each.add_argument("--current", action="store_true", help="read raw tables, not the feeds")
+        each.add_argument("--reread", action="store_true", help="earlier feed days were corrected")
+    pairs = {"type": _name_and_value, "nargs": "+", "default": []}
+    checked_night.add_argument("--severity", metavar="CHECKS=warn|error", **pairs)
+    trial.add_argument("--production", required=True, help="the warehouse to borrow from")
+    trial.add_argument("--define", metavar="DATASET=SQL", required=True, **pairs)
+    trial.add_argument("--standard-methods", action="store_true", help="pivot as 'build' does")
+
+    event_fact = add(events)
+    event_fact.add_argument("--lookback", type=int, default=1, help="earlier days to redo")
+    event_fact.add_argument("--unfinished", action="store_true", help="build the missing dates")
 
     added = add(backfill)
     added.add_argument("--start", type=date.fromisoformat, required=True, help="included")
     added.add_argument("--end", type=date.fromisoformat, required=True, help="excluded")
 
-    added = add(load)
-    added.add_argument("feed", choices=["orders", "customers"])
-    days = added.add_mutually_exclusive_group(required=True)
+    loading = add(load)
+    loading.add_argument("feed", choices=["orders", "customers", "activity"])
+    days = loading.add_mutually_exclusive_group(required=True)
     days.add_argument("--through", type=int, help="load every missing day up to this one")
     days.add_argument("--day", type=int, help="load, or reload, exactly this day")
 
@@ -283,17 +329,25 @@ def _parser() -> ArgumentParser:
     added.add_argument("--schema", help="the database schema that holds the raw tables")
     added.add_argument("--properties", type=Path, help="a file of name=value JDBC options")
 
-    add(check).add_argument("layer", choices=["staging", "marts", "stored-marts"])
+    checking = add(check)
+    checking.add_argument("layer", choices=["staging", "marts", "stored-marts"])
+    checking.add_argument("--today", type=date.fromisoformat, default=TODAY)
     add(freshness).add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
 
-    added = add(run, needs_target=False)
-    added.add_argument("job", choices=all_jobs(), metavar="job")
-    added.add_argument("--set", type=_name_and_value, nargs="+", default=[], metavar="NAME=VALUE")
-    added.add_argument("--output", help="a new folder to write the result to")
-
-    added = add(sql, source=False)
-    added.add_argument("query")
-    added.add_argument("--source", help="the folder of the shop's tables")
+    for each in (plain, gated, trial, event_fact):
+        each.add_argument("--today", type=date.fromisoformat, required=True)
+    for each in (plain, gated, trial, event_fact, night, checked_night, loading, checking):
+        about = "the first date of the event fact"
+        each.add_argument("--begin", type=date.fromisoformat, default=FIRST_DATE, help=about)
+
+    any_job, query = add(run, needs_target=False), add(sql, source=False)
+    any_job.add_argument("job", choices=all_jobs(), metavar="job")
+    any_job.add_argument("--set", metavar="NAME=VALUE", **pairs)
+    query.add_argument("query")
+    query.add_argument("--source", help="the folder of the shop's tables")
+    for each in (any_job, query):
+        about = f"a new folder for the whole result; without it, {SHOWN_ROWS} rows are shown"
+        each.add_argument("--output", help=about)
 
     add(tables, source=False).add_argument("--unused-folders", action="store_true")
     add(compact, source=False).add_argument("table", nargs="+")

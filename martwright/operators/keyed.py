@@ -38,32 +38,35 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: Names, sampled_share: float = 1.0):
         share = 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        self._fingerprint = f"xxhash64({', '.join(map(quoted, names(key)))})"
-        frequent = heavy_hitters(rows.selectExpr(f"{self._fingerprint} as key"), "key", share)
+        frequent = heavy_hitters(rows.selectExpr(f"{_fingerprint(key)} as key"), "key", share)
         parts = {
-            key: math.ceil(estimate / max(share * total, MIN_ROWS_PER_SALT * sampled_share))
-            for key, estimate, total in frequent.collect()
+            hot: math.ceil(estimate / max(share * total, MIN_ROWS_PER_SALT * sampled_share))
+            for hot, estimate, total in frequent.collect()
         }
-        self._salts = {key: salts for key, salts in parts.items() if salts > 1}
+        self._key, self._salts = key, {hot: salts for hot, salts in parts.items() if salts > 1}
 
     def __bool__(self) -> bool:
         return bool(self._salts)
 
-    def salts(self) -> Column:
-        """Into how many parts a row's key is cut: in proportion to its rows if hot, else 1."""
+    def salts(self, key: Names | None = None) -> Column:
+        """Into how many parts a row's key is cut: in proportion to its rows if hot, else 1.
+
+        ``key`` names the key's columns where they are called otherwise than in the scanned rows.
+        """
         if not self:
             return F.lit(1)
-        hot = ", ".join(f"{key}L" for key in self._salts)
-        salts = ", ".join(f"{key}L, {salts}" for key, salts in self._salts.items())
-        return F.expr(f"if({self._fingerprint} in ({hot}), map({salts})[{self._fingerprint}], 1)")
+        fingerprint = _fingerprint(key or self._key)
+        listed = ", ".join(f"{hot}L" for hot in self._salts)
+        salts = ", ".join(f"{hot}L, {salts}" for hot, salts in self._salts.items())
+        return F.expr(f"if({fingerprint} in ({listed}), map({salts})[{fingerprint}], 1)")
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, key: Names, by: str) -> DataFrame:
         """Give each row one ``SALT`` of its key, chosen by a column that tells the rows apart."""
-        return rows.withColumn(SALT, F.pmod(F.hash(by), self.salts()))
+        return rows.withColumn(SALT, F.pmod(F.hash(by), self.salts(key)))
 
-    def copy(self, per_key: DataFrame) -> DataFrame:
+    def copy(self, per_key: DataFrame, key: Names) -> DataFrame:
         """Repeat each row with every ``SALT`` of its key."""
-        return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts() - 1)))
+        return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salts(key) - 1)))
 
 
 def latest_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
@@ -107,24 +110,30 @@ def join_by_key(
     key: Names,
     how: str = "inner",
     spread_by: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give ``rows`` the other columns of ``per_key``, which has one row for each key.
 
     ``how`` is an inner or a left join of any kind. ``spread_by`` names a column that tells a
     key's rows apart, such as their id. With it, the keys of ``rows`` are scanned at once for hot
-    ones, whose rows are dealt out over many tasks, each with a copy of their one partner.
+    ones, whose rows are dealt out over many tasks, each with a copy of their one partner. If the
+    ``hot`` keys are known already, that scan is spared.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot join by key as {how!r}")
     key = names(key)
-    if spread_by and (hot := HotKeys(rows, key)):
-        salted, copied = hot.spread(rows, spread_by), hot.copy(per_key)
+    if spread_by and (hot := HotKeys(rows, key) if hot is None else hot):
+        salted, copied = hot.spread(rows, key, spread_by), hot.copy(per_key, key)
         return join_by_key(salted, copied, [*key, SALT], how).drop(SALT)
     renamed = {name: f"_other_{name}" for name in key}
     same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _fingerprint(key: Names) -> str:
+    return f"xxhash64({', '.join(map(quoted, names(key)))})"
+
+
 def _one_per_key(
     rows: DataFrame, key: list[str], order_by: list[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

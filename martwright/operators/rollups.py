@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import any_of
 from martwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,28 @@ class Rollup:
         if stored != self and on_change is OnDefinitionChange.KEEP:
             log.warning("the definition of %s has changed; keeping the stored one", table.path)
             used = stored
-        table.replace(used.of(facts), {"definition": asdict(used)})
+        table.replace(used.of(facts), {"definition": asdict(used), "summed": None})
+
+    def update(self, table: Table, facts: Table, as_fact: Mapping[str, str]) -> None:
+        """Bring the stored rollup up to date from only those partitions of ``facts`` that changed.
+
+        No group may span partitions. ``as_fact`` tells a group's partition: it maps the columns
+        that the facts are partitioned by to the rollup's columns that can stand for them.
+        """
+        layout = {"table": facts.path, "partition_by": facts.partition_by}
+        summed = table.properties.get("summed")
+        if summed and summed["layout"] == layout and table.properties["definition"] == asdict(self):
+            if not (changed := facts.partitions_changed_since(summed["folders"])):
+                return
+            partition = F.expr(facts.partition_by or "null").cast("string")
+            is_stale = any_of(partition.eqNullSafe(value) for value in changed)
+            groups = table.read().withColumns({name: F.col(own) for name, own in as_fact.items()})
+            kept = groups.where(~is_stale).select(*self.by, *self.measures)
+            rows = kept.union(self.of(facts.read(changed))).hint("rebalance")
+        else:
+            rows = self.of(facts.read())
+        summed = {"layout": layout, "folders": facts.folders}
+        table.replace(rows, {"definition": asdict(self), "summed": summed})
 
 
 def _named(expressions: dict[str, str]) -> list[Column]:

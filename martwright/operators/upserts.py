@@ -66,13 +66,20 @@ def merge(table: Table, delta: DataFrame, key: Names) -> None:
     )
 
 
-def keep_latest(table: Table, delta: DataFrame, key: Names, order_by: Names) -> None:
+def keep_latest(
+    table: Table,
+    delta: DataFrame,
+    key: Names,
+    order_by: Names,
+    properties: Properties | None = None,
+) -> None:
     """Upsert so that each key's latest row wins, in whatever order deltas come or repeat."""
     table.create_if_absent(delta.schema)
     _rewrite(
         table,
         affected=stored_rows_of(table, delta, key),
         change=lambda stored: changes.keep_latest(stored, delta, key, order_by),
+        properties=properties,
     )
 
 

@@ -1 +1 @@
-"""Runs over the whole warehouse: the full build, the gated build and the nightly update."""
+"""Runs over the whole warehouse: full and gated builds, nightly updates, and trials of changes."""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from martwright.functions.keys import Names, names
+from martwright.operators.relational import column_values
 from martwright.plans.calendar import FIRST_DATE
-from martwright.plans.declarations import LOOKUPS
+from martwright.plans.declarations import LOOKUPS, PAYMENT_METHODS
 from martwright.plans.marts.customers import CUSTOMER_CONTRACT, customer_dimension
-from martwright.plans.marts.events import event_batches
+from martwright.plans.marts.events import event_batches, event_facts
 from martwright.plans.marts.orders import order_facts, order_item_facts, order_totals
 from martwright.plans.marts.payments import payment_pivot
 from martwright.plans.marts.products import product_dimension
@@ -40,27 +42,39 @@ PARENTS = {name: parents for layer in LAYERS for name, parents in layer.items()}
 
 def with_ancestors(datasets: Names | None) -> set[str]:
     """These datasets and all that they are made from; every dataset if none is named."""
-    needed = set(names(datasets) if datasets else PARENTS)
-    if unknown := sorted(needed - set(PARENTS)):
-        raise ValueError(f"unknown datasets: {', '.join(unknown)}")
+    needed = _known(names(datasets) if datasets else PARENTS)
     for name in reversed(PARENTS):
         if name in needed:
             needed.update(PARENTS[name])
     return needed
 
 
+def with_descendants(datasets: Collection[str]) -> set[str]:
+    """These datasets and all that are made from them."""
+    affected = _known(datasets)
+    for name, parents in PARENTS.items():
+        if affected.intersection(parents):
+            affected.add(name)
+    return affected
+
+
 @dataclass(frozen=True)
 class Builder:
     """Builds single datasets from their stored parents.
 
-    Staging datasets are always exposed as views. With ``store_staging`` they are stored as well,
-    so that their children get exactly the rows that were checked, even on a later retry.
+    begin           The first date of the event fact, which reaches through ``today``.
+    store_staging   Staging datasets are always exposed as views. With this they are stored as well,
+                    so that their children get exactly the rows that were checked, even on a retry.
+    lookup_methods  The payment pivot gets a column for each method in the lookup, and the five
+                    standard ones only if that is empty.
     """
 
     shop: Shop
     warehouse: Warehouse
     today: date
+    begin: date = FIRST_DATE
     store_staging: bool = False
+    lookup_methods: bool = False
 
     def is_view(self, name: str) -> bool:
         return name in STAGING and not self.store_staging
@@ -69,31 +83,51 @@ class Builder:
         """A dataset that has been built."""
         return self.shop.staged(name) if self.is_view(name) else self.warehouse.table(name).read()
 
-    def build(self, name: str) -> None:
-        """Build one dataset anew. Its parents must have been built."""
-        table, read = self.warehouse.table(name), self.read
+    def define(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+        """The rows of a dataset, given where to ``read`` its parents."""
+        parents = [read(parent) for parent in PARENTS[name]]
         match name:
             case _ if name in LOOKUPS:
-                table.replace(self.shop.raw(name))
+                return self.shop.raw(name)
             case _ if name in STAGING:
-                staging_view(self.shop.spark, self.shop.source, name)
-                if self.store_staging:
-                    table.replace(self.shop.staged(name))
+                return self.shop.staged(name)
             case "order_payments":
-                table.replace(payment_pivot(read("stg_payments")))
+                payments, lookup = parents
+                methods = PAYMENT_METHODS
+                if self.lookup_methods:
+                    methods = column_values(lookup, "payment_method", default=methods)
+                return payment_pivot(payments, methods)
             case "dim_products":
-                table.replace(product_dimension(read("stg_products")))
+                return product_dimension(*parents)
             case "fct_events":
-                batches = event_batches(self.warehouse)
-                batches.run(read("stg_events"), FIRST_DATE, self.today, full_refresh=True)
+                return event_facts(*parents, self.begin, self.today)
             case "fct_order_items":
-                table.replace(order_item_facts(*map(read, PARENTS[name])))
+                return order_item_facts(*parents)
             case "fct_orders":
-                totals = order_totals(read("stg_order_items"), read("stg_products"))
-                table.replace(order_facts(read("stg_orders"), totals, read("order_payments")))
+                items, orders, products, payments = parents
+                return order_facts(orders, order_totals(items, products), payments)
             case "dim_customers":
-                CUSTOMER_CONTRACT.publish(table, customer_dimension(*map(read, PARENTS[name])))
-            case "agg_daily_revenue":
-                DAILY_REVENUE.refresh(table, read("fct_orders"))
+                return customer_dimension(*parents)
             case _:
-                raise ValueError(f"unknown dataset: {name}")
+                return DAILY_REVENUE.of(*parents)
+
+    def build(self, name: str) -> None:
+        """Build one dataset anew. Its parents must have been built."""
+        table = self.warehouse.table(name)
+        if name in STAGING:
+            staging_view(self.shop.spark, self.shop.source, name)
+        if name == "fct_events":
+            batches = event_batches(self.warehouse)
+            batches.run(self.read("stg_events"), self.begin, self.today, full_refresh=True)
+        elif name == "agg_daily_revenue":
+            DAILY_REVENUE.refresh(table, self.read("fct_orders"))
+        elif name == "dim_customers":
+            CUSTOMER_CONTRACT.publish(table, self.define(name, self.read))
+        elif not self.is_view(name):
+            table.replace(self.define(name, self.read))
+
+
+def _known(datasets: Collection[str]) -> set[str]:
+    if unknown := sorted(set(datasets) - set(PARENTS)):
+        raise ValueError(f"unknown datasets: {', '.join(unknown)}")
+    return set(datasets)

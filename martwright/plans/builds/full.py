@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -14,7 +15,7 @@ from martwright.functions.money import MONEY, money_total
 from martwright.operators.relational import stack
 from martwright.operators.run_log import SKIPPED, Run
 from martwright.plans.builds.datasets import LAYERS, Builder, with_ancestors
-from martwright.plans.calendar import TODAY
+from martwright.plans.calendar import FIRST_DATE, TODAY
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
 from martwright.session import together
@@ -41,19 +42,25 @@ def warehouse_full_build(
     select: Names | None = None,
     resume: bool = True,
     environment: str = "dev",
+    begin: date = FIRST_DATE,
+    lookup_methods: bool = False,
 ) -> DataFrame:
     """Build every dataset, or those in ``select`` with their parents; return control totals.
 
     If the last build with the same arguments stopped midway, only what it left unfinished is
-    built, unless ``resume`` is off.
+    built, unless ``resume`` is off. A build signs its tables, so one that another job has written
+    in between counts as unfinished. For ``begin`` and ``lookup_methods``, see :class:`Builder`.
     """
-    warehouse, chosen = Warehouse(spark, target, environment), with_ancestors(select)
-    builder = Builder(Shop(spark, source), warehouse, today)
-    request = {"source": source, "today": str(today), "datasets": sorted(chosen)}
-    progress = _Progress(warehouse, request, resume)
+    folder, chosen = Warehouse(spark, target).folder, with_ancestors(select)
+    builds = Journal(spark, f"{folder}/builds")
+    request = [source, str(begin), str(today), lookup_methods, sorted(chosen)]
+    if not resume or (builds.latest()[1] or {}).get("request") != request:
+        builds.append({"request": request, "id": uuid.uuid4().hex})
+    warehouse = Warehouse(spark, folder, environment, writer=builds.latest()[1]["id"])
+    builder = Builder(Shop(spark, source), warehouse, today, begin, lookup_methods=lookup_methods)
 
     def build(name: str, run: Run) -> None:
-        if progress.has_built(name) and not builder.is_view(name):
+        if warehouse.table(name).written_by == warehouse.writer:
             run.record(name, SKIPPED)
             return
         with run.step(name):
@@ -62,7 +69,7 @@ def warehouse_full_build(
     with warehouse.logged_run("run") as run:
         for layer in LAYERS:
             together(spark, [partial(build, name, run) for name in layer if name in chosen])
-        progress.finish()
+        builds.append({"finished": True})
     return control_totals(warehouse, chosen)
 
 
@@ -75,23 +82,3 @@ def control_totals(warehouse: Warehouse, datasets: Collection[str]) -> DataFrame
             figures += [money_total(amount).alias("total")] if amount else []
             totals.append(warehouse.table(name).read().agg(*figures))
     return stack(totals)
-
-
-class _Progress:
-    """Notes each table's version when a build starts. A table that has moved on since is done."""
-
-    def __init__(self, warehouse: Warehouse, request: dict, resume: bool):
-        self._warehouse = warehouse
-        self._journal = Journal(warehouse.spark, f"{warehouse.folder}/builds")
-        _, last = self._journal.latest()
-        if resume and last and last.get("request") == request:
-            self._versions = last["versions"]
-        else:
-            self._versions = {name: warehouse.table(name).version for name in request["datasets"]}
-            self._journal.append({"request": request, "versions": self._versions})
-
-    def has_built(self, name: str) -> bool:
-        return self._warehouse.table(name).version > self._versions[name]
-
-    def finish(self) -> None:
-        self._journal.append({"finished": True})

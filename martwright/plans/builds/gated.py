@@ -1,46 +1,22 @@
-"""Building the warehouse so that a failed check keeps bad data out of everything downstream."""
+"""Building the warehouse from scratch behind its checks."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable
+from dataclasses import astuple
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.keys import Names
-from martwright.operators.run_log import ERROR, SKIPPED, Run
-from martwright.operators.suites import FAIL, PASS, WARN, row_counts, run_checks, store_failures
-from martwright.plans.builds.datasets import LAYERS, PARENTS, Builder, with_ancestors
-from martwright.plans.builds.examples import EXAMPLES
-from martwright.plans.calendar import TODAY
-from martwright.plans.quality.rules import MART_CHECKS, STAGING_CHECKS
+from martwright.plans.builds.datasets import Builder, with_ancestors
+from martwright.plans.builds.gate import GOOD, OUTCOMES, Gate, Outcome
+from martwright.plans.calendar import FIRST_DATE, TODAY
+from martwright.plans.quality.rules import ALL_CHECKS
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
-from martwright.session import together
 from martwright.sources.literals import literal_rows
 
-log = logging.getLogger(__name__)
-
-GOOD = (PASS, WARN)
-
-_DATASET_OUTCOMES = "dataset string, status string, failed_checks int, row_count bigint"
-_CHECK_OUTCOMES = (
-    "invocation_id string, dataset string, column_name string, check_name string, "
-    "failures bigint, status string"
-)
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """How a dataset fared. One that wasn't built has neither failed checks nor rows."""
-
-    dataset: str
-    status: str
-    failed_checks: int | None = None
-    row_count: int | None = None
-
 
 def warehouse_gated_build(
     spark: SparkSession,
@@ -50,92 +26,30 @@ def warehouse_gated_build(
     select: Names | None = None,
     retry: bool = False,
     environment: str = "dev",
+    begin: date = FIRST_DATE,
 ) -> DataFrame:
     """Build and check layer by layer; return each dataset's status, failed checks and rows.
 
-    A dataset passes, warns or fails by its own checks, or ends in an error if it cannot be
-    built. Those made from a failed one are skipped and keep their earlier table. With ``retry``,
-    the datasets that the last gated build found good are left as they are.
+    What is made from a failed dataset is skipped; see :class:`Gate`. The payment pivot takes its
+    methods from the lookup. With ``retry``, the datasets that the last gated build found good are
+    not built again.
     """
     warehouse, chosen = Warehouse(spark, target, environment), with_ancestors(select)
     stored = warehouse.table("dataset_outcomes")
     earlier = stored.read().collect() if retry and stored.exists() else []
-    outcomes = {row.dataset: Outcome(*row) for row in earlier if row.status in GOOD}
-    builder = Builder(Shop(spark, source), warehouse, today, store_staging=True)
+    kept = [Outcome(*row) for row in earlier if row.status in GOOD]
+    builder = Builder(
+        Shop(spark, source), warehouse, today, begin, store_staging=True, lookup_methods=True
+    )
 
-    def store_outcomes() -> None:
-        stored.replace(literal_rows(spark, map(astuple, outcomes.values()), _DATASET_OUTCOMES))
+    def store(outcomes: Iterable[Outcome]) -> None:
+        stored.replace(literal_rows(spark, map(astuple, outcomes), OUTCOMES))
 
     with warehouse.logged_run("build") as run:
         if stored.exists() and not retry:
             # Should this build stop, a retry must not trust old verdicts on replaced tables.
-            store_outcomes()
-        gate = _Gate(builder, run, outcomes)
-        for layer in LAYERS:
-            gate.build_layer([name for name in layer if name in chosen and name not in outcomes])
-        checks = literal_rows(spark, [(run.id, *row) for row in gate.checked], _CHECK_OUTCOMES)
-        together(spark, [store_outcomes, partial(warehouse.table("check_outcomes").append, checks)])
-    return stored.read()
-
-
-class _Gate:
-    """Builds layers in turn, adding to ``outcomes`` for datasets and ``checked`` for checks."""
-
-    def __init__(self, builder: Builder, run: Run, outcomes: dict[str, Outcome]):
-        self.builder, self.run, self.outcomes = builder, run, outcomes
-        self.spark = builder.shop.spark
-        self.checked: list[tuple] = []
-
-    def build_layer(self, names: list[str]) -> None:
-        together(self.spark, [partial(self._build, name) for name in names])
-        built = [name for name in names if name not in self.outcomes]
-        readable = {*built, *(n for n, o in self.outcomes.items() if o.row_count is not None)}
-
-        runnable = []
-        for check in (*STAGING_CHECKS, *MART_CHECKS):
-            if check.dataset in names and check.reads <= readable:
-                runnable.append(check)
-            elif check.dataset in names:
-                self._record(check.dataset, check.column, check.name, None, SKIPPED)
-        if not built:
-            return
-
-        needed = {*built, *(name for check in runnable for name in check.reads)}
-        datasets = {name: self.builder.read(name) for name in needed}
-        report, counts, _ = together(
-            self.spark,
-            [
-                lambda: run_checks(datasets, runnable).collect(),
-                lambda: row_counts({name: datasets[name] for name in built}).collect(),
-                lambda: store_failures(datasets, runnable, self.builder.warehouse.failures_folder),
-            ],
-        )
-        for row in report:
-            self._record(*row)
-        for name, rows in counts:
-            self.outcomes[name] = _verdict(name, rows, report)
-
-    def _build(self, name: str) -> None:
-        """Build a dataset, or note in ``outcomes`` why not."""
-        if any(self.outcomes[parent].status not in GOOD for parent in PARENTS[name]):
-            self.run.record(name, SKIPPED)
-            self.outcomes[name] = Outcome(name, SKIPPED)
-            return
-        try:
-            with self.run.step(name):
-                if name in EXAMPLES:
-                    EXAMPLES[name](self.spark)
-                self.builder.build(name)
-        except Exception:
-            log.exception("%s could not be built", name)
-            self.outcomes[name] = Outcome(name, ERROR)
-
-    def _record(self, dataset: str, column: str, name: str, found: int | None, status: str) -> None:
-        self.checked.append((dataset, column, name, found, status))
-        self.run.record(f"{dataset}.{column}.{name}", status)
-
-
-def _verdict(name: str, rows: int, report: list[Row]) -> Outcome:
-    statuses = [row.status for row in report if row.dataset == name]
-    worst = next((status for status in (FAIL, WARN) if status in statuses), PASS)
-    return Outcome(name, worst, statuses.count(FAIL), rows)
+            store([])
+        gate = Gate(builder, run, ALL_CHECKS, kept)
+        gate.build(chosen)
+        store(gate.outcomes.values())
+    return stored.read().drop("failures")

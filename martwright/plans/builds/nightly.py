@@ -1,67 +1,149 @@
-"""The nightly update of a warehouse by one more load day."""
+"""The nightly update of a warehouse by one more load day, with or without checks.
+
+All state lies in the stored tables. Each is published in one step, and doing a step again changes
+nothing, so a stopped run is simply started again. A full refresh rebuilds the facts but never the
+histories, which cannot be had back.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from martwright.functions.money import MONEY, money_total
+from martwright.operators.relational import stack
+from martwright.operators.run_log import Run
+from martwright.operators.suites import PASS
+from martwright.plans.builds.datasets import PARENTS, Builder
+from martwright.plans.builds.gate import Gate
 from martwright.plans.calendar import FIRST_DATE, date_of, run_time
 from martwright.plans.history.snapshots import BY_CHANGE_TIME, BY_STATUS, customer_rows, order_rows
+from martwright.plans.incremental.last_images import RememberedShop
 from martwright.plans.incremental.order_fact import refresh_order_fact
 from martwright.plans.marts.events import event_batches
-from martwright.plans.marts.revenue import DAILY_REVENUE
-from martwright.plans.shop import Shop, ShopOnDay
+from martwright.plans.marts.revenue import update_daily_revenue
+from martwright.plans.quality.rules import with_severities
+from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
 from martwright.session import together
 from martwright.sources.folders import Journal
+from martwright.sources.literals import literal_rows
+
+HISTORIES = {
+    "snap_customers": (BY_CHANGE_TIME, customer_rows),
+    "snap_order_status": (BY_STATUS, order_rows),
+}
+
+# The amount by which a checked run sums up each dataset that has one.
+REPORTED_AMOUNTS = {
+    "stg_products": "price",
+    "dim_products": "price",
+    "dim_customers": "lifetime_value",
+    "order_payments": "total_amount",
+    "fct_order_items": "item_revenue",
+    "fct_orders": "order_revenue",
+    "agg_daily_revenue": "revenue",
+}
 
 
 class DayOutOfOrder(ValueError):
     """A night was to be run after a later one, which would set the tables back."""
 
 
+@dataclass(frozen=True)
+class IncrementalBuilder(Builder):
+    """Updates the two facts and the rollup by what has changed, and rebuilds the other marts."""
+
+    lookback: int = 1
+    full_refresh: bool = False
+
+    def build(self, name: str) -> int | None:
+        """For the order fact, returns the number of orders processed."""
+        if name == "fct_orders":
+            return refresh_order_fact(self.warehouse.table(name), self.shop, self.full_refresh)
+        if name == "fct_events":
+            batches = event_batches(self.warehouse)
+            batches.run(self.shop.events, self.begin, self.today, self.lookback, self.full_refresh)
+        elif name == "agg_daily_revenue":
+            update_daily_revenue(self.warehouse)
+        elif not self.is_view(name):
+            super().build(name)
+        return None
+
+
 def latest_night(warehouse: Warehouse) -> int:
     """The load day of the last run that was started, finished or not; 0 before the first."""
     return (_nights(warehouse).latest()[1] or {"day": 0})["day"]
 
 
-def run_nightly(warehouse: Warehouse, shop: Shop, day: int, full_refresh: bool = False) -> None:
-    """Update both facts, both histories and the rollup with what the shop shows after ``day``.
+def run_nightly(
+    warehouse: Warehouse,
+    shop: Shop,
+    day: int,
+    full_refresh: bool = False,
+    begin: date = FIRST_DATE,
+) -> None:
+    """Update both facts, both histories and the rollup with what the shop shows after ``day``."""
+    _start_night(warehouse, day)
+    builder = IncrementalBuilder(shop, warehouse, date_of(day), begin, full_refresh=full_refresh)
 
-    All state lies in the stored tables. Each is published in one step, and doing a step again
-    changes nothing, so a stopped run is simply started again. A full refresh rebuilds the facts
-    but never the histories, which cannot be had back.
-    """
-    if day < latest_night(warehouse):
-        raise DayOutOfOrder(f"day {day} cannot be run after day {latest_night(warehouse)}")
-    _nights(warehouse).append({"day": day})
+    def update(*names: str) -> None:
+        for name in names:
+            with run.step(name) as step:
+                step.rows = builder.build(name)
 
     with warehouse.logged_run("nightly") as run:
+        facts = [partial(update, "fct_orders", "agg_daily_revenue"), partial(update, "fct_events")]
+        histories = [partial(_capture, builder, run, name, day) for name in HISTORIES]
+        together(warehouse.spark, facts + histories)
 
-        def orders_then_rollup() -> None:
-            facts = warehouse.table("fct_orders")
-            with run.step("fct_orders") as step:
-                step.rows = refresh_order_fact(facts, shop, full_refresh)
-            with run.step("agg_daily_revenue"):
-                DAILY_REVENUE.refresh(warehouse.table("agg_daily_revenue"), facts.read())
-
-        def events() -> None:
-            with run.step("fct_events"):
-                batches = event_batches(warehouse)
-                batches.run(shop.events, FIRST_DATE, date_of(day), full_refresh=full_refresh)
-
-        def customer_history() -> None:
-            with run.step("snap_customers"):
-                history = warehouse.table("snap_customers")
-                BY_CHANGE_TIME.capture(history, customer_rows(shop), run_time(day))
 
-        def status_history() -> None:
-            with run.step("snap_order_status"):
-                history = warehouse.table("snap_order_status")
-                BY_STATUS.capture(history, order_rows(shop), run_time(day))
+def run_checked_nightly(
+    warehouse: Warehouse,
+    shop: Shop,
+    day: int,
+    full_refresh: bool = False,
+    begin: date = FIRST_DATE,
+    severities: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Update all seven marts and both histories, holding back what descends from a failed check.
 
-        together(warehouse.spark, [orders_then_rollup, events, customer_history, status_history])
+    Returns, and appends to ``nightly_outcomes``, a row per dataset: its ``status``, the
+    ``failures`` of its checks, and the ``row_count`` and ``total`` that it now holds. Histories
+    record the raw rows whatever the checks say. A fact that was held back catches up with the first
+    run that builds it. ``severities`` is as for :func:`with_severities`.
+    """
+    checks, spark, today = with_severities(severities or {}), warehouse.spark, date_of(day)
+    _start_night(warehouse, day)
+    behind = (today - (event_batches(warehouse).last_stored() or today)).days
+    builder = IncrementalBuilder(
+        shop,
+        warehouse,
+        today,
+        begin,
+        lookup_methods=True,
+        lookback=max(behind, 1),
+        full_refresh=full_refresh,
+    )
+    with warehouse.logged_run("build") as run:
+        gate = Gate(builder, run, checks)
+        histories = [partial(_capture, builder, run, name, day) for name in HISTORIES]
+        together(spark, [partial(gate.build, PARENTS), *histories])
+
+        verdicts = [(day, o.dataset, o.status, o.failures) for o in gate.outcomes.values()]
+        verdicts += [(day, name, PASS, 0) for name in HISTORIES]
+        report = literal_rows(
+            spark, verdicts, "load_day int, dataset string, status string, failures bigint"
+        ).join(_holdings(builder), "dataset", "left")
+        report = report.select("load_day", "dataset", "status", "failures", "row_count", "total")
+        appended = warehouse.table("nightly_outcomes").stage(report, replacing=())
+        appended.publish()
+    return appended.read()
 
 
 def warehouse_daily_cycle(
@@ -71,6 +153,7 @@ def warehouse_daily_cycle(
     days: Sequence[int] = (58, 59, 60),
     full_refresh: bool = False,
     environment: str = "dev",
+    begin: date = FIRST_DATE,
 ) -> DataFrame:
     """Run the nightly update after each of the load ``days``; return the daily revenue rollup.
 
@@ -79,9 +162,35 @@ def warehouse_daily_cycle(
     warehouse = Warehouse(spark, target, environment)
     for day in days:
         if day >= latest_night(warehouse):
-            run_nightly(warehouse, ShopOnDay(spark, source, day), day, full_refresh)
+            shop = RememberedShop(warehouse, source, day, reread=full_refresh)
+            run_nightly(warehouse, shop, day, full_refresh, begin)
     return warehouse.table("agg_daily_revenue").read()
 
 
+def _start_night(warehouse: Warehouse, day: int) -> None:
+    if day < latest_night(warehouse):
+        raise DayOutOfOrder(f"day {day} cannot be run after day {latest_night(warehouse)}")
+    _nights(warehouse).append({"day": day})
+
+
 def _nights(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.folder}/nights")
+
+
+def _capture(builder: Builder, run: Run, name: str, day: int) -> None:
+    snapshot, rows_of = HISTORIES[name]
+    with run.step(name):
+        snapshot.capture(builder.warehouse.table(name), rows_of(builder.shop), run_time(day))
+
+
+def _holdings(builder: Builder) -> DataFrame:
+    """The ``row_count`` and ``total`` of every dataset that this or an earlier run has made."""
+
+    def summed(name: str) -> DataFrame:
+        amount = REPORTED_AMOUNTS.get(name)
+        total = money_total(amount) if amount else F.lit(None).cast(MONEY)
+        figures = builder.read(name).agg(F.lit(name), F.count("*"), total)
+        return figures.toDF("dataset", "row_count", "total")
+
+    stored = builder.warehouse.table
+    return stack(summed(n) for n in PARENTS | HISTORIES if builder.is_view(n) or stored(n).exists())

@@ -21,19 +21,25 @@ def fct_events_lookback(
     target: str | None = None,
     days: Sequence[int] = RUN_DAYS,
     lookback: int = 1,
+    begin: date = FIRST_DATE,
 ) -> DataFrame:
     """Run the event fact with each of the load ``days`` as today, and return it.
 
-    The first run builds every date. Later ones redo only today and ``lookback`` days before it.
+    The first run builds every date from ``begin``. Later ones redo only today and ``lookback`` days
+    before it.
     """
     batches = event_batches(Warehouse(spark, target))
     for day in days:
-        batches.run(ShopOnDay(spark, source, day).events, FIRST_DATE, date_of(day), lookback)
+        batches.run(ShopOnDay(spark, source, day).events, begin, date_of(day), lookback)
     return batches.table.read()
 
 
 def fct_events_catch_up(
-    spark: SparkSession, source: str, target: str | None = None, today: date = TODAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    today: date = TODAY,
+    begin: date = FIRST_DATE,
 ) -> DataFrame:
     """Backfill every date that routine runs left incomplete; list each with its row counts.
 
@@ -42,5 +48,5 @@ def fct_events_catch_up(
     warehouse = Warehouse(spark, target)
     batches = event_batches(warehouse)
     if not batches.table.exists():
-        fct_events_lookback(spark, source, warehouse.folder)
-    return batches.catch_up(Shop(spark, source).events, FIRST_DATE, today)
+        fct_events_lookback(spark, source, warehouse.folder, begin=begin)
+    return batches.catch_up(Shop(spark, source).events, begin, today)

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.times import local_time
 from martwright.operators import upserts
-from martwright.operators.changes import high_water_mark
+from martwright.operators.changes import EARLIEST_MARK, high_water_mark
 from martwright.operators.keyed import in_key_range
 from martwright.operators.relational import diff_rows
 from martwright.operators.schemas import OnSchemaChange
@@ -22,8 +23,8 @@ from martwright.plans.marts.orders import order_facts, order_facts_of, order_tot
 from martwright.plans.marts.payments import payment_totals
 from martwright.plans.shop import Shop, ShopOnDay
 from martwright.plans.warehouse import Warehouse
-from martwright.sources.scratch import materialize
-from martwright.sources.tables import Table
+from martwright.sources.scratch import materialized
+from martwright.sources.tables import Properties, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +32,27 @@ RUN_DAYS = (30, LAST_LOADED_DAY, LAST_DELIVERED_DAY)
 
 
 def refresh_order_fact(table: Table, shop: Shop, full_refresh: bool = False) -> int:
-    """Bring the stored fact up to date in one step; return the number of orders processed."""
+    """Bring the stored fact up to date in one step; return the number of orders processed.
+
+    The mark is published with the fact. It is looked for in the rows only if another job has
+    written the table since.
+    """
     if full_refresh or not table.exists():
         draft = table.stage(order_facts_of(shop))
-        processed = draft.read().count()
-        draft.publish({"orders_processed": processed})
-        return processed
-
-    mark = high_water_mark(table.read(), "updated_at")
-    changed = materialize(shop.orders_changed_after(mark), "changed-orders")
-    processed = changed.count()
-    if processed:
-        delta, note = _facts_of_changed(shop, changed), {"orders_processed": processed}
-        upserts.delete_insert(table, delta, "order_id", OnSchemaChange.APPEND_NEW_COLUMNS, note)
-    return processed
+        notes = _notes(table, draft.read())
+        draft.publish(notes)
+        return notes["orders_processed"]
+
+    if table.properties.get("mark_of_version") == table.version:
+        mark = local_time(table.properties["mark"])
+    else:
+        mark = high_water_mark(table.read(), "updated_at")
+    with materialized(shop.orders_changed_after(mark), "changed-orders") as changed:
+        notes = _notes(table, changed)
+        if notes["orders_processed"]:
+            delta, policy = _facts_of_changed(shop, changed), OnSchemaChange.APPEND_NEW_COLUMNS
+            upserts.delete_insert(table, delta, "order_id", policy, notes)
+    return notes["orders_processed"]
 
 
 def fct_orders_incremental(
@@ -67,6 +75,13 @@ def incremental_drift_audit(
     return diff_rows(incremental, rebuild, sides=("incremental", "rebuild")).drop("copies")
 
 
+def _notes(table: Table, written: DataFrame) -> Properties:
+    """What the next version says of itself. Orders past the old mark hold the new one."""
+    [[count, latest]] = written.selectExpr("count(*)", "string(max(updated_at))").collect()
+    mark = latest or str(EARLIEST_MARK)
+    return {"orders_processed": count, "mark": mark, "mark_of_version": table.version + 1}
+
+
 def _facts_of_changed(shop: Shop, orders: DataFrame) -> DataFrame:
     """The facts of some orders, without summing the lines and payments of all the others.
 

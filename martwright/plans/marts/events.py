@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.operators.daily_batches import DailyBatches
+from martwright.operators.daily_batches import ONE_DAY, DailyBatches
+from martwright.operators.relational import time_window
 from martwright.plans.calendar import FIRST_DATE, TODAY
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
@@ -17,6 +19,12 @@ def event_batches(warehouse: Warehouse) -> DailyBatches:
     return DailyBatches(warehouse.table("fct_events"), event_time="event_ts")
 
 
+def event_facts(events: DataFrame, begin: date, today: date) -> DataFrame:
+    """The rows that the fact holds when it is built from ``begin`` through ``today``."""
+    dated = time_window(events, "event_ts", begin, today + ONE_DAY)
+    return dated.withColumn("event_date", F.to_date("event_ts"))
+
+
 def fct_events(
     spark: SparkSession,
     source: str,

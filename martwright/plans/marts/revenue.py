@@ -21,6 +21,12 @@ DAILY_REVENUE = Rollup(
 )
 
 
+def update_daily_revenue(warehouse: Warehouse) -> None:
+    """Sum again only the weeks in which the stored order fact has changed."""
+    rollup, facts = warehouse.table("agg_daily_revenue"), warehouse.table("fct_orders")
+    DAILY_REVENUE.update(rollup, facts, as_fact={"ordered_at": "order_date"})
+
+
 def agg_daily_revenue(
     spark: SparkSession,
     source: str,

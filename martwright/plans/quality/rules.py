@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import fnmatch
+from collections.abc import Mapping
+from dataclasses import replace
 from decimal import Decimal
 
 from martwright.operators.checks import (
@@ -81,3 +84,18 @@ MART_CHECKS = [
     *AMOUNTS_IN_RANGE,
     PAID_IN_FULL,
 ]
+
+ALL_CHECKS = [*STAGING_CHECKS, *MART_CHECKS]
+
+
+def with_severities(severities: Mapping[str, str]) -> list[Check]:
+    """All checks, with another severity for those whose ``dataset.column.name`` fits a pattern.
+
+    Patterns are as in a shell, and later ones win: ``{"*": "warn", "stg_orders.*": "error"}``.
+    """
+    checks = {check.full_name: check for check in ALL_CHECKS}
+    for pattern, severity in severities.items():
+        if not (fitting := fnmatch.filter(checks, pattern)):
+            raise ValueError(f"no check is named like {pattern}")
+        checks |= {name: replace(checks[name], severity=severity) for name in fitting}
+    return list(checks.values())

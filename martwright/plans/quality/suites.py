@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.checks import Check
-from martwright.operators.relational import time_window
 from martwright.operators.suites import compare_row_counts, run_checks, store_failures
-from martwright.plans.calendar import FIRST_DATE, TOMORROW
+from martwright.plans.calendar import FIRST_DATE, TODAY
 from martwright.plans.declarations import LOOKUPS, RAW_TABLES
 from martwright.plans.marts.customers import customer_values, with_quartiles
+from martwright.plans.marts.events import event_facts
 from martwright.plans.marts.orders import (
     order_facts,
     order_facts_of,
@@ -49,7 +50,9 @@ def staging_check_suite(spark: SparkSession, source: str, target: str | None = N
     return run_checks(datasets, STAGING_CHECKS)
 
 
-def mart_check_suite(spark: SparkSession, source: str) -> DataFrame:
+def mart_check_suite(
+    spark: SparkSession, source: str, begin: date = FIRST_DATE, today: date = TODAY
+) -> DataFrame:
     """Run all checks on the marts as the source would give them, without publishing any."""
     shop = Shop(spark, source)
     orders, items, products = shop.orders, shop.items, shop.products
@@ -70,7 +73,7 @@ def mart_check_suite(spark: SparkSession, source: str) -> DataFrame:
         "dim_products": product_dimension(products),
         "fct_orders": facts,
         "fct_order_items": order_item_facts(items, orders, products),
-        "fct_events": time_window(shop.events, "event_ts", FIRST_DATE, TOMORROW),
+        "fct_events": event_facts(shop.events, begin, today),
         "agg_daily_revenue": DAILY_REVENUE.of(facts),
     }
     return run_checks(datasets, MART_CHECKS)
@@ -82,12 +85,14 @@ def check_stored_marts(warehouse: Warehouse) -> DataFrame:
     return run_checks({name: warehouse.table(name).read() for name in needed}, MART_CHECKS)
 
 
-def check_equal_rowcount(spark: SparkSession, source: str) -> DataFrame:
+def check_equal_rowcount(
+    spark: SparkSession, source: str, begin: date = FIRST_DATE, today: date = TODAY
+) -> DataFrame:
     """Compare row counts along the way from raw tables to facts, to catch lost or doubled rows."""
     shop = Shop(spark, source)
     datasets = {name: shop.raw(name) for name in RAW_TABLES} | {
         "fct_orders": order_facts_of(shop),
         "fct_order_items": order_item_facts(shop.items, shop.orders, shop.products),
-        "fct_events": time_window(shop.events, "event_ts", FIRST_DATE, TOMORROW),
+        "fct_events": event_facts(shop.events, begin, today),
     }
     return compare_row_counts(datasets, ROW_COUNT_PAIRS)

@@ -92,14 +92,17 @@ class ShopOnDay(Shop):
 
     def raw(self, name: str) -> DataFrame:
         if name == "raw_orders":
-            return last_images(self.raw("order_syncs")).drop("sync_id")
+            return self.last_images_of("order_syncs").drop("sync_id")
         if name == "raw_customers":
-            accounts = last_images(self.raw("customer_syncs"))
+            accounts = self.last_images_of("customer_syncs")
             return accounts.where("not _deleted").drop("sync_id", "_deleted")
         if name == "raw_products" or name in LOOKUPS:
             return super().raw(name)
         return super().raw(name).where(F.col(BATCH_DAY) <= self.day)
 
+    def last_images_of(self, feed: str) -> DataFrame:
+        return last_images(self.raw(feed))
+
     def orders_changed_after(self, mark: Column) -> DataFrame:
         # Only a later delivery can supersede an image, so the feed before the first image past
         # the mark cannot matter and is not shuffled.

@@ -1,22 +1,51 @@
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from martwright.plans.builds import examples
-from martwright.plans.builds.datasets import PARENTS
+from martwright.plans.builds import datasets, examples
 from martwright.plans.builds.full import CONTROL_AMOUNTS, warehouse_full_build
 from martwright.plans.builds.gated import warehouse_gated_build
-from martwright.plans.builds.nightly import DayOutOfOrder, run_nightly, warehouse_daily_cycle
+from martwright.plans.builds.nightly import (
+    DayOutOfOrder,
+    run_checked_nightly,
+    run_nightly,
+    warehouse_daily_cycle,
+)
+from martwright.plans.builds.trial import try_changes
+from martwright.plans.incremental.event_fact import fct_events_lookback
+from martwright.plans.incremental.last_images import RememberedShop
 from martwright.plans.incremental.order_fact import incremental_drift_audit, refresh_order_fact
-from martwright.plans.shop import ShopOnDay
+from martwright.plans.marts.orders import fct_orders
+from martwright.plans.marts.revenue import update_daily_revenue
+from martwright.plans.quality.suites import check_equal_rowcount
+from martwright.plans.shop import Shop, ShopOnDay
 from martwright.plans.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, rows, sql_rows
-from tests.shops import at, tidy_tables, write_shop
+from tests.shops import SYNCED, at, tidy_tables, write_shop
 from tests.statements import STATEMENTS
 from tests.stopping import stop_before_publishing
 
+SALES = ["stg_order_items", "stg_orders", "stg_products"]
+PARENTS = {
+    **dict.fromkeys(["country_codes", "payment_methods", "stg_customers", "stg_payments"], []),
+    **dict.fromkeys(["stg_events", *SALES], []),
+    "order_payments": ["stg_payments", "payment_methods"],
+    "dim_products": ["stg_products"],
+    "fct_events": ["stg_events"],
+    "fct_order_items": SALES,
+    "fct_orders": [*SALES, "order_payments"],
+    "dim_customers": ["stg_customers", "country_codes", "stg_orders", "order_payments"],
+    "agg_daily_revenue": ["fct_orders"],
+}
+
+
+def not_passed(outcomes) -> dict[str, str]:
+    return dict(rows(outcomes.where("status != 'pass'"), "dataset", "status"))
+
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
     return {name: warehouse.table(name).version for name in PARENTS}
@@ -69,8 +98,7 @@ def test_a_failure_blocks_only_its_descendants_until_a_retry(spark, tidy_shop, t
     outcomes = warehouse_gated_build(spark, write_shop(tmp_path / "faulty", **tables), target)
 
     blocked = {"fct_order_items", "fct_orders", "dim_customers", "agg_daily_revenue"}
-    not_passed = dict(rows(outcomes.where("status != 'pass'"), "dataset", "status"))
-    assert not_passed == dict.fromkeys(blocked, "skipped") | {
+    assert not_passed(outcomes) == dict.fromkeys(blocked, "skipped") | {
         "stg_orders": "fail",
         "stg_events": "warn",
     }
@@ -116,3 +144,128 @@ def test_a_night_survives_a_stop_and_a_full_refresh_spares_history(spark, tidy_s
     assert rows(stored("run_log").read(), "error_count") == [(0,), (0,), (0,), (1,)]
     with pytest.raises(DayOutOfOrder):
         run_nightly(Warehouse(spark, target), ShopOnDay(spark, tidy_shop, 1), 1)
+
+
+def test_the_declared_parents():
+    assert {name: list(parents) for name, parents in datasets.PARENTS.items()} == PARENTS
+
+
+def test_a_resumed_build_does_not_take_another_jobs_write_for_its_own(spark, tidy_shop, target):
+    with stop_before_publishing("agg_daily_revenue"):
+        warehouse_full_build(spark, tidy_shop, target, select="agg_daily_revenue")
+    table = Warehouse(spark, target).table("fct_orders")
+    assert refresh_order_fact(table, ShopOnDay(spark, tidy_shop, 2)) == 1
+    warehouse_full_build(spark, tidy_shop, target, select="agg_daily_revenue")
+    assert_matches_sql(table.read(), STATEMENTS["fct_orders"], tidy_shop)
+
+
+def test_a_check_runs_though_its_other_table_is_not_selected(spark, tmp_path, target):
+    tables = tidy_tables()
+    tables["raw_orders"].append((12, 404, "placed", at(1), at(1)))
+    source = write_shop(tmp_path, **tables)
+    for options in ({"select": ["fct_orders"]}, {"retry": True}):
+        found = not_passed(warehouse_gated_build(spark, source, target, **options))
+        assert (found["stg_orders"], found["fct_orders"]) == ("fail", "skipped")
+
+
+def test_a_retry_checks_kept_datasets_against_rebuilt_ones(spark, tmp_path, target):
+    tables = tidy_tables()
+    tables["raw_customers"][1] = (2, "bo", "lund", "ada@shop.example", "2 Elm Row", "Vel", "QA")
+    outcomes = warehouse_gated_build(spark, write_shop(tmp_path, **tables), target)
+    assert not_passed(outcomes) == {"stg_customers": "fail", "dim_customers": "skipped"}
+    pivot = Warehouse(spark, target).table("order_payments")
+    assert pivot.schema.names == ["order_id", "total_amount", "pix_amount"]
+
+    del tables["raw_customers"][1]
+    found = not_passed(warehouse_gated_build(spark, write_shop(tmp_path, **tables), target, retry=True))
+    assert (found["stg_orders"], found["agg_daily_revenue"]) == ("fail", "skipped")
+
+
+def test_an_earlier_begin_keeps_an_event_of_june(spark, tmp_path):
+    source, june = write_shop(tmp_path, raw_events=[(1, 1, "search", "/", at(-5))]), date(2026, 6, 1)
+    jobs = [
+        (warehouse_full_build, {"select": "fct_events"}),
+        (warehouse_gated_build, {"select": "fct_events"}),
+        (warehouse_daily_cycle, {"days": [1]}),
+        (fct_events_lookback, {"days": [1]}),
+    ]
+    for job, options in jobs:
+        warehouse = Warehouse(spark)
+        job(spark, source, warehouse.folder, begin=june, **options)
+        assert warehouse.table("fct_events").read().count() == 1
+    assert check_equal_rowcount(spark, source, begin=june).where("not passed").isEmpty()
+
+
+def test_the_mark_and_the_rollup_read_no_untouched_partition(spark, tmp_path, target):
+    placed = [(n, n, 1, "placed", at(day), at(day)) for n, day in enumerate([1, 20])]
+    moved = (2, 1, 1, "placed", at(40), at(40), SYNCED, 2)
+    source, warehouse = write_shop(tmp_path, order_syncs=[*placed, moved]), Warehouse(spark, target)
+    facts = warehouse.table("fct_orders")
+    refresh_order_fact(facts, ShopOnDay(spark, source, 1))
+    update_daily_revenue(warehouse)
+    assert refresh_order_fact(facts, ShopOnDay(spark, source, 2)) == 1
+
+    # Damage made up for the test: any scan of the first week would now fail.
+    [untouched] = facts.read_between("ordered_at", at(1).date(), at(2).date()).inputFiles()
+    Path(untouched.removeprefix("file:")).write_text("not Parquet")
+    assert refresh_order_fact(facts, ShopOnDay(spark, source, 2)) == 0
+    update_daily_revenue(warehouse)
+    rollup = warehouse.table("agg_daily_revenue").read()
+    assert rows(rollup, "order_date") == [(at(1).date(),), (at(40).date(),)]
+
+
+def test_a_published_mark_lapses_when_another_job_writes_the_fact(spark, tidy_shop, target):
+    table = Warehouse(spark, target).table("fct_orders")
+    refresh_order_fact(table, ShopOnDay(spark, tidy_shop, 2))
+    fct_orders(spark, tidy_shop, target)
+    assert refresh_order_fact(table, ShopOnDay(spark, tidy_shop, 2)) == 1
+
+
+def test_a_night_needs_only_its_own_day_of_a_feed(spark, tmp_path, target):
+    feed, warehouse = tidy_tables()["order_syncs"], Warehouse(spark, target)
+    first = RememberedShop(warehouse, write_shop(tmp_path, order_syncs=feed), 1)
+    assert rows(first.orders, "status") == [("completed",), ("placed",)]
+    second = RememberedShop(warehouse, write_shop(tmp_path, order_syncs=feed[2:]), 2)
+    assert rows(second.orders, "status") == [("cancelled",), ("completed",)]
+
+
+def test_checked_nights_hold_back_catch_up_and_equal_a_full_build(spark, tmp_path, target):
+    warehouse, tables = Warehouse(spark, target), tidy_tables()
+
+    def night(day: int):
+        return run_checked_nightly(warehouse, Shop(spark, write_shop(tmp_path, **tables)), day)
+
+    assert not_passed(night(1)) == {}
+    tables["raw_orders"].append((12, 1, "teleported", at(2), at(2)))
+    tables["raw_events"].append((302, 1, "wave", "/", at(2)))
+    report, blocked = night(2), ["fct_order_items", "fct_orders", "dim_customers", "agg_daily_revenue"]
+    failed = {"stg_orders": "fail", "stg_events": "warn"}
+    assert not_passed(report) == dict.fromkeys(blocked, "skipped") | failed
+    held = dict(rows(report, "dataset", "row_count"))
+    assert (len(held), held["fct_orders"], held["snap_order_status"]) == (17, 2, 3)
+
+    tables["raw_orders"][-1] = (12, 1, "placed", at(2), at(3))
+    tables["raw_events"].append((303, 1, "search", "/", at(3)))
+    with stop_before_publishing("nightly_outcomes"):
+        night(6)
+    assert not_passed(night(6)) == {"stg_events": "warn"}
+    rebuilt = Warehouse(spark)
+    warehouse_full_build(spark, str(tmp_path), rebuilt.folder, lookup_methods=True)
+    for name in CONTROL_AMOUNTS:
+        assert rows(warehouse.table(name).read()) == rows(rebuilt.table(name).read())
+    assert warehouse.table("snap_order_status").read().count() == 4
+
+
+def test_a_trial_stores_only_what_descends_from_the_change(spark, tidy_shop, target):
+    warehouse_full_build(spark, tidy_shop, target)
+    shop, production, trial = Shop(spark, tidy_shop), Warehouse(spark, target), Warehouse(spark)
+    before = versions(production)
+    changes = {"fct_orders": lambda released, **_: released.replace("placed", "new", "status")}
+    assert rows(try_changes(shop, production, trial, changes)) == [
+        ("agg_daily_revenue", 1, 0, 0, 0, 0, "pass"),
+        ("fct_orders", 2, 1, 1, 0, 1, "fail"),
+    ]
+    assert set(trial.tables()) == {"fct_orders", "agg_daily_revenue"}
+    assert versions(production) == before
+    with pytest.raises(ValueError, match="another folder"):
+        try_changes(shop, production, Warehouse(spark, f"file:{target}/"), changes)

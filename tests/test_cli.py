@@ -62,3 +62,27 @@ def test_any_job_runs_by_name_with_typed_settings(spark, tidy_shop, tmp_path, ca
     assert rows(spark.read.parquet(output), "orders_count") == [(0,), (2,)]
     assert main(["jobs"]) == 0
     assert "daily_revenue_calendar" in capsys.readouterr().out
+
+
+def test_a_checked_night_fails_by_the_given_severities(command, tmp_path):
+    tables = tidy_tables()
+    tables["order_syncs"].append((3, 12, 1, "teleported", at(1), at(1)))
+    faulty = write_shop(tmp_path / "faulty", **tables)
+    assert command("checked-nightly --day 1", faulty) == 1
+    assert command("checked-nightly --day 1 --severity *.status.*=warn", faulty) == 0
+
+
+def test_a_change_in_sql_is_tried_against_production(spark, command, tidy_shop, target, tmp_path):
+    assert command("build --today 2026-07-02 --select dim_products") == 0
+    line = f"try-change --today 2026-07-02 --source {tidy_shop} --production {target}".split()
+    for copies, status in ((1, 0), (2, 1)):
+        change = "dim_products=" + " union all ".join(copies * ["select * from {released}"])
+        assert main([*line, "--target", str(tmp_path / "trial"), "--define", change], spark) == status
+
+
+def test_a_query_can_write_all_of_its_rows(spark, command, tmp_path, target):
+    assert command("load activity --through 2") == 0
+    assert command("load activity --day 4") == 1
+    query, output = "select explode(sequence(1, 150)) from fct_events", str(tmp_path / "result")
+    assert main(["sql", query, "--target", target, "--output", output], spark) == 0
+    assert spark.read.parquet(output).count() == 300

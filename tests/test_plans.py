@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.keyed import join_by_key
+from martwright.operators.keyed import HotKeys, join_by_key
 from martwright.operators.suites import run_checks
 from martwright.plans.history.customers import orders_point_in_time_join
 from martwright.plans.marts.customers import customer_dimension, top_customers
@@ -54,6 +54,17 @@ def test_salting_spreads_hot_keys_by_itself_and_changes_no_row(spark, configure,
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("partitions", [200, 2_000])
+def test_only_hot_keys_are_copied_and_in_proportion(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    lines, keys = spark.range(0, 600_000, 1, 4), spark.range(-2, 200_000).toDF("key")
+    assert not HotKeys(lines.selectExpr("id div 3 as key"), "key")
+    skewed = "case when id % 3 = 0 then -1 when id % 30 = 1 then -2 else id div 3 end as key"
+    copies = HotKeys(lines.selectExpr(skewed), "key").copy(keys, "key").groupBy("key").count()
+    [(_, warm), (_, hot)] = rows(copies.where("count > 1"))
+    assert hot >= partitions / 3 and hot / warm == pytest.approx(10, rel=0.1)
+
+
 def test_the_order_fact_shuffles_each_input_by_order_once(shop):
     assert final_plan(order_facts_of(shop)).count("Exchange hashpartitioning(order_id") == 3
 
