@@ -106,6 +106,17 @@ def with_position(rows: DataFrame, order_by: SortKey, name: str) -> DataFrame:
     return _positioned(rows, order_by, name)[0]
 
 
+def with_shuffled_position(rows: DataFrame, group: Column, draw: Column, name: str) -> DataFrame:
+    """Number all rows from 1: by ``group``, one of a few integers from 0, and then at random.
+
+    ``draw`` is a 64-bit hash of the row. Those are spread evenly, so slicing needs no sample.
+    """
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    part = F.shiftright((F.shiftright(draw, 32) + (1 << 31)) * slices, 32)
+    placed = rows.withColumn("_slice", (group * slices + part).cast("int"))
+    return _numbered_by_slice(placed, [draw], name)[0]
+
+
 def with_ntile(rows: DataFrame, tiles: int, order_by: SortKey, name: str) -> DataFrame:
     """Cut all rows into consecutive groups, as ``ntile`` over the whole table does."""
     positioned, total = _positioned(rows, order_by, name)
@@ -153,10 +164,14 @@ def _with_neighbour(
 
 
 def _positioned(rows: DataFrame, order_by: SortKey, name: str) -> tuple[DataFrame, int]:
-    slices = Slices(rows, order_by)
-    placed = slices.assign(rows, order_by, "_slice")
+    placed = Slices(rows, order_by).assign(rows, order_by, "_slice")
+    return _numbered_by_slice(placed, order_by, name)
+
+
+def _numbered_by_slice(placed: DataFrame, order_by: SortKey, name: str) -> tuple[DataFrame, int]:
     sizes = dict(placed.groupBy("_slice").count().collect())
-    before = list(accumulate((sizes.get(at, 0) for at in range(len(slices))), initial=0))
+    slices = range(max(sizes, default=0) + 1)
+    before = list(accumulate((sizes.get(at, 0) for at in slices), initial=0))
     offset = F.get(F.from_json(F.lit(json.dumps(before)), "array<bigint>"), F.col("_slice"))
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order_by))
     return placed.withColumn(name, offset + within).drop("_slice"), before[-1]
