@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from martwright.llm.arrays import bounds_of, cut_bytes
 from martwright.llm.tasks import Batches, map_batches, portions, whole_text
 from martwright.llm.token_cache import TOKEN_ID, CachingEncoder
-from martwright.operators.ordering import with_position
+from martwright.operators.ordering import with_shuffled_position
 from martwright.sources.scratch import materialize
 
 _CHUNKS_PER_CALL = 256
@@ -78,18 +78,19 @@ def decompose(
 def bucket_by_length(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Add each piece's ``bucket`` (log2 of its length), ``sequence_id`` and ``offset`` (always 0).
 
-    Sequences are numbered from 0 without gaps: bucket after bucket, longest first, and within a
+    Sequences are numbered from 0 without gaps: bucket after bucket, shortest first, and within a
     bucket in an order shuffled by ``seed``. So consecutive ids make a batch. The numbers don't
     depend on the partitioning, and a bucket of any size is spread over many tasks.
     """
     pieces = materialize(pieces, "pieces")
     draw = F.xxhash64("doc_id", "start", "doc_tokens", F.lit(seed))
-    numbered = with_position(pieces, [-F.col("length"), draw], "sequence_id")
+    bucket = F.bit_count(F.col("length") - 1)
+    numbered = with_shuffled_position(pieces, bucket, draw, "sequence_id")
     return numbered.withColumns(
         {
             "sequence_id": F.col("sequence_id") - 1,
             "offset": F.lit(0).cast("long"),
-            "bucket": F.bit_count(F.col("length") - 1),
+            "bucket": bucket,
         }
     )
 

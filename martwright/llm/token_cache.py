@@ -1,8 +1,8 @@
 """Tokenising each distinct word once.
 
-Byte-level BPE never merges across the point where white space follows something else. Texts are
-cut there into *chunks*, mostly a space and a word, and a text's ids are those of its chunks. As a
-corpus repeats its words, all but a few chunks in a hundred are answered from a cache.
+Byte-level BPE never merges across the end of a word. Texts are cut there into *chunks*, mostly a
+space and a word, and a text's ids are those of its chunks. As a corpus repeats its words, all but
+a few chunks in a hundred are answered from a cache.
 
 Token ids travel as binary values: little-endian unsigned 32-bit integers.
 """
@@ -14,15 +14,17 @@ from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from martwright.llm.arrays import as_bytes, cut_bytes, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 140
+CACHE_BYTES = 192 << 20
+_BYTES_PER_ENTRY = 120
 
 # The second to last UTF-8 byte of the white space characters outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,19 +56,25 @@ class CachingEncoder(ABC):
     def _ids_of(self, chunks: list[bytes]) -> pa.Array:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        if new := [chunk for chunk in chunks if chunk not in cache]:
-            ids = self.encode_chunks(new)
-            cache.update(zip(new, as_bytes(ids), strict=True))
-            self._cached_bytes += _BYTES_PER_ENTRY * len(new) + ids.nbytes + sum(map(len, new))
-        return pa.array(list(map(cache.__getitem__, chunks)), pa.binary())
+        known = pa.array(list(map(self._cache.get, chunks)), pa.binary())
+        if not known.null_count:
+            return known
+        new = [chunks[at] for at in pc.indices_nonzero(known.is_null()).to_numpy().tolist()]
+        ids = self.encode_chunks(new)
+        self._cache.update(zip(new, as_bytes(ids), strict=True))
+        self._cached_bytes += _BYTES_PER_ENTRY * len(new) + ids.nbytes + sum(map(len, new))
+        return pc.replace_with_mask(known, known.is_null(), ids)
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before a space or line feed that surely follows no white space."""
-    at = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last, second_last = data[at - 1], data[at - 2]
-    safe = (last > ord(" ")) & ((last < 0x80) | ~_IN_WIDE_SPACE[second_last])
+    """Cuts that the split pattern would surely make too, found from single bytes."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[at[safe]] = cut[text_bounds] = True
+    cut[text_bounds] = True
+    at = np.flatnonzero(data[2:-1] < ord("0")) + 2
+    second_last, last, own, following = (data.take(at + offset) for offset in (-2, -1, 0, 1))
+    after_ink = (last > ord(" ")) & ((last < 0x80) | ~_IN_WIDE_SPACE.take(second_last))
+    space_begins = after_ink & ((own == ord(" ")) | (own == ord("\n")))
+    punctuation_begins = _IS_ALPHANUMERIC.take(last) & (own > ord(" "))
+    cut[at[space_begins | punctuation_begins]] = True
+    cut[at[after_ink & (own == ord("\n")) & _IS_ALPHANUMERIC.take(following)] + 1] = True
     return np.flatnonzero(cut)

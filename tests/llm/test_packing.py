@@ -42,7 +42,7 @@ def test_every_id_lies_in_one_piece_that_is_a_sequence_of_its_own(spark, corpus)
     by_sequence = sorted(found, key=lambda row: row[5])
     assert [row[5:7] for row in by_sequence] == [(at, 0) for at in range(len(found))]
     lengths = [row[2] for row in by_sequence]
-    assert lengths == sorted(lengths, reverse=True) == [1 << row[7] for row in by_sequence]
+    assert lengths == sorted(lengths) == [1 << row[7] for row in by_sequence]
 
 
 def test_sequences_hold_the_ids_whatever_the_partitioning(docs):
