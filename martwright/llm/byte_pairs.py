@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from martwright.llm.arrays import bounds_of, cut_bytes, flat_bytes
 from martwright.llm.pair_merges import PairMerges
@@ -22,6 +24,7 @@ from martwright.llm.token_cache import TOKEN_ID, CachingEncoder
 # The pieces that are merged separately: contractions, and runs of letters, digits, other
 # characters or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_FAST_SPLIT, _PINNED_SPLIT = regex.compile(SPLIT_PATTERN), Split(Regex(SPLIT_PATTERN), "isolated")
 
 
 class BytePairCodec:
@@ -62,6 +65,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _split(chunk: str) -> list[str]:
+    """``regex`` knows newer letters than tokenizers do, so these decide on unfamiliar characters."""
+    if chunk.strip().isprintable():
+        return _FAST_SPLIT.findall(chunk)
+    return [piece for piece, _ in _PINNED_SPLIT.pre_tokenize_str(chunk)]
+
+
 class _Vocabulary(CachingEncoder):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -77,9 +87,8 @@ class _Vocabulary(CachingEncoder):
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
     def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        split = regex.compile(SPLIT_PATTERN).findall
-        pieces = pa.array([split(chunk.decode()) for chunk in chunks], pa.list_(pa.string()))
-        ids = self._merges.apply(*flat_bytes(pieces.flatten()))
+        pieces = pa.array([piece for chunk in chunks for piece in _split(chunk.decode())])
+        ids = self._merges.apply(*flat_bytes(pieces))
         begins = ids >= 0
         bounds = bounds_of(begins)[bounds_of([len(chunk) for chunk in chunks])]
         return cut_bytes(ids[begins].astype(TOKEN_ID), bounds)

@@ -48,6 +48,11 @@ def test_equal_ranks_merge_leftmost_first_in_trees_of_every_size():
     assert encode(texts) == [EXPECTED.encode_ordinary(text) for text in texts]
 
 
+def test_letters_of_the_newest_unicode_versions():
+    texts = [f"a{new}'s 1{new}2" for new in "\u0558\u088f\u1c89\U00011de0\U000323b0"]
+    assert encode(texts) == [EXPECTED.encode_ordinary(text) for text in texts]
+
+
 def test_a_full_cache_starts_anew(monkeypatch):
     monkeypatch.setattr(token_cache, "CACHE_BYTES", 0)
     for text in ("first words", "other words"):
