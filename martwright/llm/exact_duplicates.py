@@ -11,20 +11,21 @@ Only built-in SQL functions run. The text is shuffled once, in blocks; later lev
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.survivors import ROW_KEY, row_key, without_rows
+from martwright.llm.survivors import ROW_KEY, one_per_group, row_key
 from martwright.operators.keyed import HotKeys, join_by_key
+from martwright.operators.relational import stack
 from martwright.sources.scratch import materialize
 
+BLOCK_SIZE = 2048
 # A name is the number of a slice of the sorted values, followed by the value's rank in the slice.
 SLICE_BITS, RANK_BITS = 24, 32
 # Blocks that would overfill a task are looked for in this share of the documents.
 SAMPLED_SHARE = 0.05
 
+_IDENTITY = ["depth", "name"]
 _HALVES = ["first_half", "second_half"]
 
 
@@ -38,7 +39,7 @@ def equal_texts(
     docs: DataFrame,
     text: Column | str = "text",
     note: Column | None = None,
-    block_size: int = 2048,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row for each row of ``docs``, with the group of those whose ``text`` is identical.
 
@@ -47,10 +48,21 @@ def equal_texts(
     texts may have any length. A null ``doc_id`` is kept only if its group has no other id. Repeated
     rows all count, and all have the same result. Other columns are ignored; no rows give none.
     """
+    groups = _grouped(docs, text, F.lit("") if note is None else note, block_size)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", *["note"] * (note is not None))
+
+
+def drop_exact_duplicates(docs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """One whole row of each group of texts that differ at most in their runs of white space."""
+    groups = _grouped(docs, collapse_white_space("text"), F.lit(""), block_size)
+    return one_per_group(docs, groups, _IDENTITY)
+
+
+def _grouped(docs: DataFrame, text: Column | str, note: Column, block_size: int) -> DataFrame:
     columns = [
         *row_key(),
         F.coalesce(text, F.lit("")).cast("binary").alias("bytes"),
-        (F.lit("") if note is None else note).alias("note"),
+        note.alias("note"),
     ]
     sample = docs.sample(SAMPLED_SHARE, seed=0).select(*columns)
     salts = HotKeys(_blocks(sample, block_size), "block", SAMPLED_SHARE).salts()
@@ -65,25 +77,14 @@ def equal_texts(
         if depth:
             heads = first_level.where("parts > 1 and place = 0").select(*ROW_KEY, "note")
             whole = join_by_key(heads, whole.select(*ROW_KEY, "name"), ROW_KEY)
-        identities.append(whole.select("doc_id", "note", F.lit(depth).alias("depth"), "name"))
+        identities.append(whole.select(*ROW_KEY, "note", F.lit(depth).alias("depth"), "name"))
 
-    named = materialize(reduce(DataFrame.union, identities), "identities")
-    groups = named.groupBy("depth", "name").agg(
+    named = materialize(stack(identities), "identities")
+    groups = named.groupBy(*_IDENTITY).agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    return join_by_key(named, groups, ["depth", "name"], spread_by="doc_id").select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        *([] if note is None else ["note"]),
-    )
-
-
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One whole row of each group of texts that differ at most in their runs of white space."""
-    groups = equal_texts(docs, collapse_white_space("text"), note=row_key()[1])
-    return without_rows(docs, groups.withColumnRenamed("note", "text_hash"))
+    found = join_by_key(named, groups, _IDENTITY, spread_by="doc_id")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def _blocks(texts: DataFrame, size: int) -> DataFrame:

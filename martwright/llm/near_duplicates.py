@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import as_bytes
 from martwright.llm.shingle_sketches import SKETCH_SCHEMA, shingle_set, similarity_bounds, sketch
-from martwright.llm.survivors import ROW_KEY, broadcast_if_few, row_key, without_rows
+from martwright.llm.survivors import ROW_KEY, broadcast_if_few, one_per_group, row_key
 from martwright.llm.tasks import Batches, map_batches, portions, whole_text
 from martwright.operators.graphs import connected_components
 from martwright.operators.keyed import join_by_key, matching, not_matching
@@ -67,11 +67,11 @@ class NearDuplicates:
         null id is kept only if no other is reached. Repeated rows all get the same result. Texts
         may have any length, other columns are ignored, and no rows give none.
         """
-        return self._decisions(docs).drop("text_hash")
+        return self._decisions(docs).drop("text_hash", "label")
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One whole row of each component."""
-        return without_rows(docs, self._decisions(docs))
+        return one_per_group(docs, self._decisions(docs), ["label"])
 
     def _decisions(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(*row_key(), whole_text("text").alias("text"))
@@ -100,6 +100,7 @@ class NearDuplicates:
         smallest = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
         return join_by_key(rows, smallest, "label", spread_by="row").select(
             *ROW_KEY,
+            "label",
             "n_shingles",
             "component_id",
             F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.keyed import matching, not_matching
+from martwright.operators.relational import stack
 from martwright.sources.scratch import materialize
 
 # Ids may be null or repeated, so a row is found again by its id and a hash of its text.
@@ -24,14 +25,17 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def without_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``decisions`` has as not ``kept``.
+def one_per_group(docs: DataFrame, decisions: DataFrame, group: list[str]) -> DataFrame:
+    """The one row of ``docs`` that stays in each group, with all its columns, whatever their names.
 
-    ``decisions`` has one row for each of ``docs``, with its :func:`row_key`. Of rows with the same
-    id and text, one stays. All columns pass through, whatever their names.
+    ``decisions`` has a row for each of ``docs``, with its :func:`row_key`, its ``group`` and
+    whether its id is ``kept``. Even if several rows of a group have that id, only one stays.
     """
-    per_key = decisions.groupBy(*ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    affected = materialize(per_key.where("not kept or n > 1").drop("n"), "affected")
+    is_first = F.row_number().over(Window.partitionBy(*group).orderBy("text_hash")) == 1
+    with_kept_id = decisions.where("kept").groupBy(*group, *ROW_KEY).count()
+    contested = with_kept_id.withColumn("kept", is_first).where("not kept or count > 1")
+    affected = stack([decisions.where("not kept"), contested]).select(*ROW_KEY, "kept")
+    affected = materialize(affected, "affected")
     keyed = docs.select(*row_key(), F.struct("*").alias("row"))
     survivors = not_matching(keyed, broadcast_if_few(affected), ROW_KEY)
     if not (repeated := affected.where("kept")).isEmpty():

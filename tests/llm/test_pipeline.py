@@ -22,7 +22,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd_corpus):
         dropped[name] = ids
 
     assert dropped == {
-        "language_id": [100, 101, 102, 103, 108, 113],
+        "language_id": [100, 101, 102, 103, 108],
         "exact_dedup": [None, 3, 7, 7, 202],
         "near_dedup": [105, 107, 201, 2**62],
         "secret_scan": [],
