@@ -21,7 +21,7 @@ NGRAM_SIZES = (3, 4, 5)
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_MOMENTUM = 0.85
+_MOMENTUM = 0.9
 
 
 class Rule(NamedTuple):
@@ -54,37 +54,34 @@ class UrlClassifier:
         cls,
         labelled: DataFrame,
         slots: int = 1 << 14,
-        steps: int = 20,
-        step_size: float = 8.0,
-        penalty: float = 1e-4,
+        steps: int = 12,
+        penalty: float = 0.05,
         max_examples: int = 100_000,
     ) -> UrlClassifier:
         """Learn from rows of ``url`` and ``blocked`` by gradient descent with Nesterov momentum.
 
-        Each step is one aggregation over at most ``max_examples`` rows, drawn by hash. Rows with a
-        null teach nothing; without any other, the classifier allows everything.
+        Each step is one aggregation over at most ``max_examples`` rows, drawn by hash. A quarter of
+        the rows that have a slot bounds the curvature along it, and so sets its step size. Rows
+        with a null teach nothing; without any other, the classifier allows everything.
         """
         sample = labelled.select("url", "blocked").dropna()
         sample = sample.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
         parts = sample.select(host_of("url"), path_of("url"), F.col("blocked").cast("double"))
         features = _features(F.col("host"), F.col("path"), slots).alias("features")
         examples = materialize(parts.select(features, "blocked"), "urls").coalesce(1)
-        count = examples.count()
 
         weights = ahead = [0.0] * (slots + 1)
-        for _ in range(steps if count else 0):
+        for _ in range(steps):
             error = cls(ahead)._probability(F.col("features")) - F.col("blocked")
-            sums = (
+            per_slot = (
                 examples.withColumn("share", error / F.sqrt(F.size("features")))
                 .select(F.explode("features").alias("slot"), "share")
                 .groupBy("slot")
-                .sum("share")
+                .agg(F.sum("share"), F.count("*"))
             )
-            gradient, before = dict(sums.collect()), weights
-            weights = [
-                weight - step_size * (gradient.get(slot, 0.0) / count + penalty * weight)
-                for slot, weight in enumerate(ahead)
-            ]
+            before, weights = weights, list(ahead)
+            for slot, gradient, rows in per_slot.collect():
+                weights[slot] -= (gradient + penalty * ahead[slot]) / (rows / 4 + penalty)
             ahead = [new + _MOMENTUM * (new - old) for new, old in zip(weights, before)]
         return cls(weights)
 
