@@ -47,16 +47,17 @@ class LanguageProfiles:
         """Count n-grams by ``lang`` in Spark. Rows with a null ``lang`` or no letter teach nothing.
 
         A language with more than ``max_examples`` documents is learned from the whole texts of
-        about that many, drawn by a hash of the text.
+        about that many, drawn by hash.
         """
-        labelled = docs.where(F.isnotnull("lang")).select("lang", whole_text("text").alias("text"))
+        labelled = docs.where(F.isnotnull("lang"))
         sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"more than {MAX_LANGUAGES} values of lang")
         if not sizes:
             return cls({}, profile_size)
         size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
-        examples = labelled.where(F.pmod(F.xxhash64("text"), size) < max_examples)
+        examples = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < max_examples)
+        examples = examples.select("lang", whole_text("text").alias("text"))
 
         by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
         ranked = (
