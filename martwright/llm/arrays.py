@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_ROWS_IN_CACHE = 1 << 13
+
 
 class Words(NamedTuple):
     """The words of several texts, one after the other."""
@@ -73,15 +75,24 @@ def hash_values(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(values)), np.uint64, len(values))
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Values that aren't negative, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def hash_sequences(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some unsigned columns, which depends on their order."""
-    hashes = np.uint64(0)
-    for column in columns:
-        hashes = _scrambled(hashes + column.astype(np.uint64, copy=False))
+    columns = np.broadcast_arrays(*columns)
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for at in range(0, len(hashes), _ROWS_IN_CACHE):
+        some = hashes[at : at + _ROWS_IN_CACHE]
+        for column in columns:
+            some += column[at : at + _ROWS_IN_CACHE].astype(np.uint64, copy=False)
+            _scramble(some)
     return hashes
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def _scramble(values: np.ndarray) -> None:
     """One step of SplitMix64, in place."""
     values += np.uint64(0x9E3779B97F4A7C15)
     values ^= values >> np.uint64(30)
@@ -89,4 +100,3 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     values ^= values >> np.uint64(27)
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> np.uint64(31)
-    return values

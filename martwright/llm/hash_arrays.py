@@ -1,15 +1,15 @@
 """Read-only tables from 64-bit hashes to rows of counts, kept as sorted arrays in files.
 
 Each shard is one file, written by one task and memory-mapped by every worker that looks something
-up, so a table may be larger than a worker's memory. A hash's upper half chooses its shard and a
-bucket of about eight entries. It is therefore enough to store the lower half: an absent hash is
-then mistaken for a present one once in 500 million lookups. Equal rows are stored once.
+up, so a table may be larger than a worker's memory. A hash's leading bits choose its shard and a
+bucket of about a dozen entries. It is therefore enough to store the next 32 bits: an absent hash
+is then mistaken for a present one once in 300 million lookups. Equal rows are stored once.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -24,10 +24,10 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import bounds_of, run_starts
+from martwright.llm.arrays import bounds_of, narrowed
 from martwright.sources.folders import Folder
 
-ENTRIES_PER_BUCKET = 8
+MAX_ENTRIES_PER_BUCKET = 16
 MAX_MAPPED_SHARDS = 8_192
 _HALF = np.uint64(32)
 
@@ -54,27 +54,25 @@ class HashArrays:
         return cls(Folder(spark, f"{prefix}-{uuid.uuid4().hex}").uri(), *layout)
 
     def shard_column(self, hashes: str) -> Column:
-        return (F.shiftrightunsigned(hashes, 32) % self.shards).cast("int")
-
-    def by_shard(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that holds any of the hashes, with their places."""
-        shards = (hashes >> _HALF).astype(np.uint32) % np.uint32(self.shards)
-        order = np.argsort(_narrowed(shards), kind="stable")
-        for first, end in pairwise([*run_starts(shards[order]).tolist(), len(order)]):
-            yield int(shards[order[first]]), order[first:end]
-
-    def write(self, shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
-        """Store a shard's distinct hashes. The file appears whole, so a task may be run again."""
-        size = len(hashes) // ENTRIES_PER_BUCKET + 1
-        buckets, keys = self._buckets(hashes, size), self._keys(hashes)
-        order = np.lexsort([keys, buckets]) if self.key_bytes > 4 else np.argsort(buckets << 32 | keys)
-        codes = np.zeros(len(hashes), np.int64)
-        for column in columns:
-            codes = pd.factorize(column * (codes.max(initial=0) + 1) + codes)[0]
-        rows = np.zeros((codes.max(initial=-1) + 1, self.width), np.int64)
-        rows[codes] = columns.T
+        """The shard of a hash in a Spark column. Shards are equal ranges of the upper half."""
+        return F.shiftright(F.shiftrightunsigned(hashes, 32) * self.shards, 32).cast("int")
+
+    def by_shard(self, hashes: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each shard that holds any of the sorted ``hashes``, with its part of them."""
+        lowest = np.fromiter(map(self._lowest, range(self.shards)), np.uint64)
+        cuts = [*np.searchsorted(hashes, lowest).tolist(), len(hashes)]
+        return ((shard, slice(a, b)) for shard, (a, b) in enumerate(pairwise(cuts)) if a < b)
+
+    def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
+        """Store a shard's sorted, distinct hashes. The file appears whole, so tasks can rerun."""
+        size = 1 << (len(hashes) // MAX_ENTRIES_PER_BUCKET).bit_length()
+        buckets, keys = self._located(shard, hashes, size)
+        codes = _row_codes(columns)
+        examples = np.zeros(codes.max(initial=-1) + 1, np.int64)
+        examples[codes] = np.arange(len(codes))
+        rows = np.column_stack([column[examples].astype(np.int64) for column in columns])
         directory = bounds_of(np.bincount(buckets, minlength=size))
-        arrays = [_narrowed(directory), keys[order], _narrowed(codes[order]), _narrowed(rows)]
+        arrays = [narrowed(directory), keys, narrowed(codes), narrowed(rows)]
 
         files, folder = FileSystem.from_uri(self._mounted_path or self.folder)
         files.create_dir(folder)
@@ -90,22 +88,30 @@ class HashArrays:
         if not self._mounted_path:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash; zeros for one that is absent."""
-        found = np.zeros((len(hashes), self.width), np.int64)
-        for number, places in self.by_shard(hashes):
-            directory, keys, codes, rows = self.shard(number)
-            if len(keys) == 0:
-                continue
-            wanted = self._keys(hashes[places])
-            buckets = self._buckets(hashes[places], len(directory) - 1)
-            first, last = directory[buckets].astype(int), directory[buckets + 1].astype(int) - 1
-            at = np.minimum(first, last)
-            for level in reversed(range(int((last - at).max()).bit_length())):
-                probe = np.minimum(at + (1 << level), last)
-                at += (probe - at) * (keys.take(probe) <= wanted)
-            present = (first <= last) & (keys.take(at) == wanted)
-            found[places[present]] = rows.take(codes.take(at[present]), axis=0)
+    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each distinct hash, zeros if it is absent, and every hash's place there."""
+        order = np.argsort(hashes)
+        hashes, places = hashes.take(order), np.empty(len(hashes), np.int64)
+        is_first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+        hashes = hashes.compress(is_first)
+        rows = [self._rows(shard, hashes[own]) for shard, own in self.by_shard(hashes)]
+        return np.concatenate(rows), places
+
+    def _rows(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+        """A binary search in each hash's bucket, all in step."""
+        directory, keys, codes, rows = self.shard(shard)
+        if len(keys) == 0:
+            return np.zeros((len(hashes), self.width), rows.dtype)
+        buckets, wanted = self._located(shard, hashes, len(directory) - 1)
+        first = directory.take(buckets).astype(int)
+        last = directory.take(buckets + 1).astype(int) - 1
+        at = np.minimum(first, last)
+        for level in reversed(range(int((last - at).max()).bit_length())):
+            probe = np.minimum(at + (1 << level), last)
+            at += (probe - at) * (keys.take(probe) <= wanted)
+        found = rows.take(codes.take(at), axis=0)
+        found[(first > last) | (keys.take(at) != wanted)] = 0
         return found
 
     @cached_property
@@ -128,12 +134,26 @@ class HashArrays:
     def _mounted_path(self) -> str | None:
         return self.folder.removeprefix("file:") if urlparse(self.folder).scheme == "file" else None
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.astype(f"<u{self.key_bytes}")
-
-    def _buckets(self, hashes: np.ndarray, size: int) -> np.ndarray:
-        return ((hashes >> _HALF) * np.uint64(size) >> _HALF).view(np.int64)
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+    def _lowest(self, shard: int) -> int:
+        return -(-(shard << 32) // self.shards) << 32
+
+    def _located(self, shard: int, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
+        """Each hash's bucket and key, from its place in the shard's range, stretched to 64 bits."""
+        stretch = (1 << 64) // (self._lowest(shard + 1) - self._lowest(shard))
+        place = (hashes - np.uint64(self._lowest(shard))) * np.uint64(stretch)
+        bits = np.uint64(buckets.bit_length() - 1)
+        keys = place << bits >> np.uint64(64 - 8 * self.key_bytes)
+        return (place >> _HALF >> (_HALF - bits)).view(np.int64), keys.astype(f"<u{self.key_bytes}")
+
+
+def _row_codes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Number the distinct rows from 0."""
+    codes, used = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        values = int(column.max(initial=0)) + 1
+        if used * values > 1 << 62:
+            codes, used = pd.factorize(codes)[0], len(codes)
+        codes *= values
+        codes += column.astype(np.int64)
+        used *= values
+    return pd.factorize(codes)[0]

@@ -11,7 +11,7 @@ N-grams travel in *blocks*: compressed columns of word ids and counts, about fou
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from martwright.llm.arrays import hash_sequences, run_starts
+from martwright.llm.arrays import hash_sequences, narrowed
 from martwright.llm.hash_arrays import HashArrays
 from martwright.llm.tasks import Batches, map_batches
 
@@ -30,7 +30,7 @@ BLOCK_SCHEMA = "shard int, block binary"
 # context: the sum of its continuations' counts, and how many have the count 1, 2, and 3 or more.
 COUNT, TOTAL, ONCE, TWICE, MORE = COLUMNS = range(5)
 
-_ROWS_PER_MERGE = 1 << 20
+_ROWS_PER_MERGE = 1 << 21
 
 
 def count_into(tables: Sequence[HashArrays], blocks: DataFrame) -> None:
@@ -48,11 +48,12 @@ def to_blocks(table: HashArrays, words: Sequence[np.ndarray], counts: dict) -> B
     """Sum the ``counts``, by column number, of equal n-grams, and cut them into a block a shard."""
     hashes, words, sums = _summed(words, counts.values())
     shards, blocks = [], []
-    for shard, places in table.by_shard(hashes):
-        places = places[np.argsort(words[0][places])]
-        columns = np.zeros((len(words) + table.width, len(places)), np.int64)
-        for at, values in [*enumerate(words), *zip((len(words) + c for c in counts), sums)]:
-            columns[at] = values[places]
+    filled = [*enumerate(words), *zip((len(words) + number for number in counts), sums)]
+    for shard, own in table.by_shard(hashes):
+        order = np.argsort(words[0][own])
+        columns = np.zeros((len(words) + table.width, len(order)), np.int64)
+        for at, values in filled:
+            columns[at] = values[own].take(order)
         shards.append(shard)
         blocks.append(_compressed(columns))
     yield pa.record_batch(
@@ -64,7 +65,7 @@ def _store_shard(
     order: int, table: HashArrays, lower: HashArrays | None, batches: Batches
 ) -> Batches:
     shard, hashes, words, counts = _merged(batches, order, table.width)
-    table.write(shard, hashes, np.array(counts))
+    table.write(shard, hashes, counts)
     if lower:
         # The padding before a text is a context, but no n-gram that was counted.
         is_counted = counts[COUNT] > 0
@@ -91,19 +92,28 @@ def _merged(batches: Batches, order: int, width: int) -> tuple[int, np.ndarray,
         shard = batch["shard"][0].as_py()
         for block in batch["block"].drop_null():
             held.append(list(_decompressed(block.as_py(), order + width)))
-            if (waiting := waiting + len(held[-1][0])) > max(len(held[0][0]), 2 * _ROWS_PER_MERGE):
+            if (waiting := waiting + len(held[-1][0])) > max(len(held[0][0]), _ROWS_PER_MERGE):
                 merge()
                 waiting = 0
     return shard, *merge()
 
 
-def _summed(words: Sequence[np.ndarray], counts) -> tuple[np.ndarray, list, list]:
+def _summed(
+    words: Sequence[np.ndarray], counts: Iterable[np.ndarray]
+) -> tuple[np.ndarray, list, list]:
+    """The distinct n-grams' hashes in order, their words, and the sums of their counts."""
     hashes = hash_sequences(words)
     order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    firsts, lasts = order[starts], np.append(starts, len(order))[1:] - 1
-    sums = [np.diff(np.cumsum(c[order], dtype=np.int64)[lasts], prepend=0) for c in counts]
-    return hashes[firsts], [column[firsts] for column in words], sums
+    hashes = hashes.take(order)
+    again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+    firsts, repeats = np.delete(order, again), order.take(again)
+    repeated = again - np.arange(1, len(again) + 1)
+    sums = []
+    for count in counts:
+        wide = np.min_scalar_type(count.sum())
+        sums.append(count.take(firsts).astype(wide))
+        np.add.at(sums[-1], repeated, count.take(repeats).astype(wide))
+    return np.delete(hashes, again), [column.take(firsts) for column in words], sums
 
 
 def _compressed(columns: np.ndarray) -> bytes:
@@ -125,7 +135,7 @@ def _decompressed(block: bytes, columns: int) -> Iterator[np.ndarray]:
     planes = np.frombuffer(zstandard.decompress(block[columns:]), np.uint8)
     planes = iter(planes.reshape(sum(widths), rows := len(planes) // sum(widths)))
     for at, width in enumerate(widths):
-        column = np.zeros(rows, np.uint8 if width < 2 else np.int32 if width < 4 else np.int64)
+        column = np.zeros(rows, np.min_scalar_type(256**width - 1))
         for byte in range(width):
             column |= next(planes).astype(column.dtype) << 8 * byte
-        yield column if at else np.cumsum(column, dtype=np.int64)
+        yield column if at else narrowed(np.cumsum(column))

@@ -40,7 +40,7 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 UNIGRAM_SMOOTHING = 0.1
 
 _DESCRIPTION = "model.json"
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 4 << 20
 _END = " "
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
 
@@ -107,7 +107,7 @@ class NgramModel:
         return cls(tables[0], tables[1:], **stored)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score``, ``perplexity``.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known`` tokens, two scores and ``perplexity``.
 
         ``score`` is the log10 probability of the whole text with its end, of any length; a null
         text is empty. All unknown words count as one word. ``unigram_score`` is the same under
@@ -138,15 +138,18 @@ class NgramModel:
     def _probabilities(self, ids: np.ndarray) -> np.ndarray:
         """From the uniform distribution up, each order adds its discounted count to the last."""
         probability = np.full(len(ids), 1 / (self.distinct_tokens + 1))
-        contexts = np.array([self.empty_context])
+        rows, places = np.array([self.empty_context]), np.zeros(1, int)
         for order, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
-            total = np.roll(contexts[:, TOTAL], 1)
-            freed = np.roll(sum(d * contexts[:, ONCE + k] for k, d in enumerate(discounts)), 1)
-            del contexts
-            contexts = table.lookup(hash_sequences(np.roll(ids, n) for n in reversed(range(order))))
-            count = contexts[:, COUNT]
-            kept = count - np.array([0.0, *discounts]).take(count, mode="clip")
-            np.divide(kept + freed * probability, total, out=probability, where=total > 0)
+            # A token's context is the shorter n-gram that ends one place earlier.
+            context, total = np.roll(places, 1), np.maximum(rows[:, TOTAL], 1)
+            freed = sum(discount * rows[:, ONCE + k] for k, discount in enumerate(discounts))
+            probability *= np.where(rows[:, TOTAL] > 0, freed, 1).take(context)
+
+            words = (np.roll(ids, back) for back in reversed(range(order)))
+            rows, places = table.lookup(hash_sequences(words))
+            count = rows[:, COUNT].astype(int)
+            probability += (count - np.take([0.0, *discounts], count, mode="clip")).take(places)
+            probability /= total.take(context)
         return probability
 
 
@@ -182,9 +185,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _numbered(texts: pa.Array, vocabulary: HashArrays, order: int) -> _Numbered:
     hashes, codes, bounds = _tokens(texts)
-    word_ids, counts = vocabulary.lookup(hashes).T
-    ids = np.insert(word_ids[codes], np.repeat(bounds[:-1], order - 1), _START_ID)
-    return _Numbered(ids, counts[codes], np.flatnonzero(ids != _START_ID), bounds)
+    rows, places = vocabulary.lookup(hashes)
+    word_ids, counts = (column.take(places).take(codes) for column in rows.T)
+    ids = np.insert(word_ids, np.repeat(bounds[:-1], order - 1), _START_ID)
+    return _Numbered(ids, counts, np.flatnonzero(ids != _START_ID), bounds)
 
 
 def _fit_vocabulary(texts: DataFrame, folder: str, shard_size: int) -> tuple[HashArrays, int, int]:
@@ -203,9 +207,10 @@ def _fit_vocabulary(texts: DataFrame, folder: str, shard_size: int) -> tuple[Has
     def stored(batches: Batches) -> Batches:
         own = pa.Table.from_batches(batches)
         shard, own = own["shard"][0].as_py(), own.drop_null()
-        own = own.sort_by([("n", "descending"), ("hash", "ascending")])
-        ids = _FIRST_WORD_ID + shard + table.shards * np.arange(len(own))
-        table.write(shard, own["hash"].to_numpy().view(np.uint64), np.array([ids, own["n"]]))
+        hashes = own["hash"].to_numpy().view(np.uint64)
+        counts = own["n"].to_numpy()[np.argsort(hashes)]
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        table.write(shard, np.sort(hashes), [_FIRST_WORD_ID + shard + table.shards * ranks, counts])
         yield from ()
 
     spark, partial_counts = texts.sparkSession, map_batches(texts, counted, "hash long, n long")

@@ -97,10 +97,12 @@ def test_discounts():
 def test_hash_arrays_find_what_was_written_even_twice(spark, target, entries, key_bytes):
     random, table = np.random.default_rng(0), HashArrays.create(spark, target, 5, 2, key_bytes)
     hashes = random.integers(0, 2**64, entries + 1_000, np.uint64)
+    hashes[:2] = 0, 2**64 - 1
+    hashes[:entries].sort()
     columns = np.array([random.integers(1, 4, entries), random.integers(0, 2**40, entries)])
     places = dict(table.by_shard(hashes[:entries]))
     for shard in [*range(5), 0]:
         own = places.get(shard, [])
         table.write(shard, hashes[own], columns[:, own])
-    found = table.lookup(hashes)
+    found = np.take(*table.lookup(hashes), axis=0)
     assert (found[:entries] == columns.T).all() and not found[entries:].any()
