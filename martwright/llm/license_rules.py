@@ -3,7 +3,7 @@
 A line is a label, a keyword and a regular expression. Expressions match whole words of a text
 that is in lower case and has one space for each run of ASCII punctuation or white space, so
 "Apache-2.0" reads ``apache 2 0``. The keyword is a word that every match contains. Labels follow
-the SPDX identifiers where there is one. The label ``-`` marks wording that only looks like a notice.
+the SPDX identifiers where there is one. The label ``-`` marks what only looks like a notice.
 """
 
 from __future__ import annotations

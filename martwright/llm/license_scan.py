@@ -93,7 +93,7 @@ class Signatures:
     def findings(self, detections: Iterable[Detection]) -> list[tuple[str, int, int, float]]:
         in_order = sorted((start, end, number) for number, start, end in detections)
         found = ((self._rules[number], start, end) for start, end, number in in_order)
-        return [(rule.label, start, end, rule.confidence) for rule, start, end in found if rule.label]
+        return [(rule.label, *words, rule.confidence) for rule, *words in found if rule.label]
 
     def _expression(self, number: int) -> re.Pattern:
         if number not in self._compiled:

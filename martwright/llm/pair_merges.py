@@ -60,7 +60,7 @@ class PairMerges:
         return ids
 
     def _merge_side_by_side(self, grid: np.ndarray) -> np.ndarray:
-        """Each row is a piece. Column ``width`` is a dead position that stands for "no neighbour"."""
+        """Each row is a piece. Column ``width`` is a dead position, for want of a neighbour."""
         count, width = grid.shape
         ids = np.column_stack([grid, np.full(count, _GONE)])
         following = np.tile(np.minimum(np.arange(1, width + 2), width), (count, 1))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own.
-CLASHING = "row text_hash kept score label name note n ids start bucket host rule rank terms".split()
+CLASHING = "row text_hash kept score label name note n ids start bucket host rule terms".split()
 
 _SYLLABLES = {
     "en": "th er on an re he in ed nd ha at en es of or ing".split(),

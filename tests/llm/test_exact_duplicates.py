@@ -17,7 +17,7 @@ def test_names_tell_all_texts_apart_at_every_depth(docs):
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):
         groups[text].append(doc_id)
-    expected = [(at, groups[t][0], len(groups[t]), at == groups[t][0]) for at, t in enumerate(texts)]
+    expected = [(at, g[0], len(g), at == g[0]) for at, g in enumerate(map(groups.get, texts))]
     assert rows(equal_texts(docs(enumerate(texts)), block_size=3)) == expected
 
 

@@ -72,4 +72,5 @@ def test_only_unrecognisable_texts_are_rejected(docs):
     texts = docs(enumerate([prose(99), "the", "Это другой язык", "123", "", None]))
     kept = LanguageProfiles.fit(docs(labelled), max_examples=10).keep_recognised(texts)
     assert rows(kept, "doc_id", *CLASHING) == [(0, *CLASHING), (1, *CLASHING)]
-    assert rows(LanguageProfiles.fit(docs([])).keep_recognised(texts), "doc_id") == [(0,), (1,), (2,)]
+    untaught = LanguageProfiles.fit(docs([]))
+    assert rows(untaught.keep_recognised(texts), "doc_id") == [(0,), (1,), (2,)]

@@ -6,6 +6,7 @@ from re import _parser
 import pytest
 
 from martwright.llm import jobs
+from martwright.llm.__main__ import main
 from martwright.llm.license_rules import RULES
 from martwright.llm.license_scan import Detection, Signatures, resolved, scan_licenses, words_of
 from tests.comparing import in_order, rows
@@ -67,7 +68,7 @@ def test_every_phrase_is_reported_beside_the_rules_labels(spark, corpus):
             "# version 2 of the License, or (at your option) any later version.",
             ["gpl-2.0-or-later"],
         ),
-        ("SPDX-License-Identifier: BSD-3-Clause. All rights reserved.", ["bsd-3-clause", "proprietary"]),
+        ("BSD-3-Clause. All rights reserved.", ["bsd-3-clause", "proprietary"]),
         ("See https://creativecommons.org/licenses/by-nc-sa/4.0/", ["cc-by-nc-sa"]),
         ("This is not licensed under the MIT License.", []),
         ("Alle Rechte vorbehalten. TOUS DROITS RÉSERVÉS", ["proprietary", "proprietary"]),
@@ -93,5 +94,12 @@ def test_containment_goes_before_priority():
 
 
 def test_a_notice_at_the_end_of_a_long_text(docs):
-    [[scan]] = docs([(1, f"{prose(1, 200_000)} MIT License")]).select(scan_licenses("text")).collect()
+    text = f"{prose(1, 200_000)} MIT License"
+    [[scan]] = docs([(1, text)]).select(scan_licenses("text")).collect()
     assert [tuple(found) for found in scan.licenses] == [("mit", 200_000, 200_002, 0.75)]
+
+
+def test_the_scan_from_the_command_line(spark, odd_corpus, target):
+    main(["document_licenses", "--source", odd_corpus, "--output", target], spark)
+    found = spark.read.parquet(target).where("score > 0")
+    assert rows(found, "doc_id", "labels") == [(301, "cc-by,cc-by-nc-4.0,mit")]

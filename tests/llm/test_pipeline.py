@@ -32,7 +32,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd_corpus):
     assert text.count("[REDACTED]") == 2 and "9f3a" not in text and "AKIA" not in text
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_corpus)
-    expected = in_order(piece for row in texts["secret_scan"] for piece in expected_pieces(*row[:2]))
+    expected = in_order(p for row in texts["secret_scan"] for p in expected_pieces(*row[:2]))
     assert rows(packed, "doc_id", "start", "length", "ids_crc32", "doc_tokens") == expected
     ids = b"".join(piece for _, piece in rows(packed.where("doc_id = 300"), "start", "ids"))
     assert TOKENIZER.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) == text

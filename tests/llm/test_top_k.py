@@ -37,7 +37,8 @@ def test_shards_and_blocks_give_the_result_of_scoring_every_row(spark):
     ]
     corpus = spark.createDataFrame(vectors, SCHEMA)
     queries = corpus.where("vec_id % 50 = 0")
-    assert rows(top_k(queries, corpus, 7, postings_per_shard=6_000, queries_per_block=30)) == expected
+    found = top_k(queries, corpus, 7, postings_per_shard=6_000, queries_per_block=30)
+    assert rows(found) == expected
 
 
 def test_pruning_keeps_exactly_the_rows_above_the_bar():
@@ -51,7 +52,7 @@ def test_pruning_keeps_exactly_the_rows_above_the_bar():
 
 
 def test_few_candidates_and_repeated_rows(spark):
-    corpus = spark.createDataFrame([*2 * [(1, [0], [2])], *2 * [(2, [0], [-3])], (3, [], [])], SCHEMA)
+    corpus = spark.createDataFrame(2 * [(1, [0], [2]), (2, [0], [-3])] + [(3, [], [])], SCHEMA)
     found = rows(top_k(corpus.where("vec_id = 1"), corpus, 5))
     assert found == [(1, 1, 3, 0), (1, 2, 2, -6), (1, 3, 2, -6)]
 

@@ -35,9 +35,9 @@ def test_the_longest_rule_decides_and_else_the_classifier(spark, corpus, classif
     pages = jobs.read_table(spark, corpus, "pages")
     judged = judge_urls(pages, jobs.URL_RULES, classifier)
     expected = in_order(by_rules(*page) for page in rows(pages, "page_id", "url"))
-    for (*found, verdict, probability), (*wanted, ruled) in zip(rows(judged), expected, strict=True):
+    for (*found, verdict, chance), (*wanted, ruled) in zip(rows(judged), expected, strict=True):
         assert found == wanted
-        assert verdict == (ruled or ("block" if probability > 0.5 else "allow"))
+        assert verdict == (ruled or ("block" if chance > 0.5 else "allow"))
     assert not re.search("Exchange|Python|Arrow", final_plan(judged))
 
 
@@ -54,6 +54,7 @@ def test_the_job_blocks_few_of_the_pages_that_no_rule_fits(spark, sample_corpus)
 
 
 def test_without_usable_labels_everything_is_allowed(frame):
-    untaught = UrlClassifier.fit(frame("url string, blocked boolean", (None, True), ("a://b", None)))
+    labelled = frame("url string, blocked boolean", (None, True), ("a://b", None))
+    untaught = UrlClassifier.fit(labelled)
     pages = frame("page_id bigint, url string", *2 * [(None, "a://b")])
     assert rows(judge_urls(pages, [], untaught)) == 2 * [(None, "b", "", None, "allow", 0.5)]
