@@ -6,6 +6,8 @@ and each result is written as Parquet and read again as the next stage's input.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from martwright.llm.near_duplicates import NearDuplicates
 from martwright.llm.packing import pack
 from martwright.llm.secret_scan import SecretTagger
 from martwright.llm.token_cache import tokenizer_file
+from martwright.session import build_session
 from martwright.sources.scratch import materialize
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, which gets one folder per bucket")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.partitionBy("bucket").parquet(options.output)
