@@ -148,7 +148,7 @@ class DailyBatches:
         return literal_rows(self.table.spark, rows, schema)
 
     def _probes(self, dates: list[date]) -> list[date]:
-        """Dates far apart. The least tried come first, so that bad ones hold up no other for good."""
+        """Dates far apart. The least tried come first, so that bad ones cannot block the rest."""
         tried = {day: outcome["attempt"] for day, outcome in self._outcomes().items()}
         stride = math.ceil(len(dates) / PROBED_DATES)
         order = sorted((tried.get(str(day), 0), at % stride, day) for at, day in enumerate(dates))

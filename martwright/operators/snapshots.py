@@ -90,7 +90,8 @@ class Snapshot:
         with materialized(changes, "versions") as changes:
             opened, closed = self._verify(changes)
             if closed:
-                table.replace_partitions(self._applied(open_versions, changes), open_partition, notes)
+                versions = self._applied(open_versions, changes)
+                table.replace_partitions(versions, open_partition, notes)
             elif opened or changes.columns != open_versions.columns:
                 table.append(changes, notes)
             else:
@@ -117,7 +118,7 @@ class Snapshot:
     def _changes(
         self, open_versions: DataFrame, history: DataFrame, source: DataFrame, run_at: datetime
     ) -> DataFrame:
-        """The versions that this run closes and opens; and those of a repeated key, to be refused."""
+        """The versions that this run closes and opens, and those of any repeated key."""
         key = names(self.key)
         schema = next_schema(history.schema, source.schema, OnSchemaChange.APPEND_NEW_COLUMNS)
         source = conform(source, schema).drop(*self._own_columns())

@@ -60,7 +60,7 @@ class Gate:
         self.outcomes = {outcome.dataset: outcome for outcome in kept}
 
     def build(self, chosen: Collection[str]) -> None:
-        """Build these datasets, whose ancestors must be among them, and log each check's outcome."""
+        """Build these datasets, whose ancestors must be among them, and log every check."""
         for layer in LAYERS:
             names = [name for name in layer if name in chosen or name in self.outcomes]
             together(self._spark, [partial(self._build, name) for name in names])

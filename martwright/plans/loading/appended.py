@@ -59,13 +59,13 @@ class AppendLoader:
         self._load(range(day, day + 1), call)
 
     def summary(self) -> DataFrame:
-        """Per table and loaded day: the call that loaded it, its rows, amount and rows in the fact."""
+        """Per table and loaded day: its last call, its rows and amount, and its rows in the fact."""
         items, payments, events = (self.warehouse.table(name).read() for name in APPENDED_TABLES)
-        in_fact = self.warehouse.table("fct_events").read().selectExpr("event_id as id", "true as f")
+        fact = self.warehouse.table("fct_events").read().selectExpr("event_id", "event_id as id")
         measured = [
             (items, F.sum(F.col("quantity") * cents_to_dollars("unit_price_cents")).alias("total")),
             (payments, F.sum(cents_to_dollars("amount_cents")).alias("total")),
-            (events.join(in_fact, "id", "left"), F.count("f").alias("fact_rows")),
+            (events.join(fact, "id", "left"), F.count("event_id").alias("fact_rows")),
         ]
         figures = stack(
             rows.groupBy(F.col(BATCH_DAY).alias("batch_day")).agg(
@@ -96,10 +96,11 @@ class AppendLoader:
         if days or not events.exists():
             calls = self._calls()
             calls[days.start - 1 : days.stop - 1] = len(days) * [call or max(calls, default=0) + 1]
-            stagings = [partial(self._stage, *each, days) for each in self._deliveries(days).items()]
+            delivered = self._deliveries(days).items()
+            stagings = [partial(self._stage, name, rows, days) for name, rows in delivered]
             publish_together(together(self.warehouse.spark, stagings), {"loaded_by": calls})
-        today = date_of(self.loaded_through())
-        event_batches(self.warehouse).follow(events, partial(clean, "stg_events"), self.begin, today)
+        batches, today = event_batches(self.warehouse), date_of(self.loaded_through())
+        batches.follow(events, partial(clean, "stg_events"), self.begin, today)
 
     def _deliveries(self, days: range) -> dict[str, DataFrame]:
         on_days = F.col(BATCH_DAY).between(days.start, days.stop - 1)

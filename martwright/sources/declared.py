@@ -62,7 +62,8 @@ class Source:
         follows every version that this process publishes. Any other shows the table as it is now.
         """
         rows, stored = self.read(spark, folder), self.stored(spark, folder)
-        if self.format == "parquet" and not stored.exists() and (files := self._live(spark, folder)):
+        is_parquet_files = self.format == "parquet" and not stored.exists()
+        if is_parquet_files and (files := self._live(spark, folder)):
             spark.sql(
                 f"create or replace temporary view {quoted(view)} as select {', '.join(columns)} "
                 f"from (select {', '.join(self._declared_columns())} from parquet.{quoted(files)})"

@@ -60,6 +60,7 @@ class _Spool:
     def __init__(self, spark: SparkSession, source: Source, folder: str, path: str, is_feed: bool):
         self._spark, self._source, self._folder = spark, source, folder
         self._path, self._is_feed, self._journal = path, is_feed, Journal(spark, path)
+        self._stored = source.stored(spark, folder)
 
     def leave_unused(self) -> None:
         if not self._last_entry(in_place=True):
@@ -67,21 +68,24 @@ class _Spool:
 
     def top_up(self) -> tuple[str, int]:
         """Copy the new rows; return a pattern for all copies, and the files in the latest."""
-        last, stored = self._last_entry(in_place=False), self._source.stored(self._spark, self._folder)
-        if stored.exists():
-            state = {"table": stored.path, "folders": stored.folders}
-        else:
-            file = Folder(self._spark, self._source.location(self._folder))
-            state = {"file": file.path, "stamp": file.stamp()}
+        last, state = self._last_entry(in_place=False), self._state()
         copies = last.get("copies", [])
         if last.get("state") != state:
             rows, copies = self._new_rows(last), [*copies, uuid.uuid4().hex]
             per_file = max(math.ceil(rows.count() / PORTIONS), 1)
             rows.write.option("maxRecordsPerFile", per_file).parquet(f"{self._path}/{copies[-1]}")
+            if self._state() != state:
+                raise CannotFollow(f"{self._source.name} changed while it was read; run again")
             self._journal.append({"in_place": False, "state": state, "copies": copies})
         latest = Folder(self._spark, f"{self._path}/{copies[-1]}").names()
         return self._pattern(copies), sum(name.endswith(".parquet") for name in latest)
 
+    def _state(self) -> dict[str, Any]:
+        if self._stored.exists():
+            return {"table": self._stored.path, "folders": self._stored.folders}
+        file = Folder(self._spark, self._source.location(self._folder))
+        return {"file": file.path, "stamp": file.stamp()}
+
     def _last_entry(self, in_place: bool) -> dict[str, Any]:
         entry = self._journal.latest()[1] or {}
         if entry and entry.get("in_place") != in_place:
@@ -90,11 +94,12 @@ class _Spool:
 
     def _new_rows(self, last: dict[str, Any]) -> DataFrame:
         """Of a stored table, only the folders that came or went are read."""
-        source, stored = self._source, self._source.stored(self._spark, self._folder)
+        source, stored = self._source, self._stored
         if not last:
             return source.read(self._spark, self._folder)
         taken = last["state"]
-        if taken.get("table") == stored.path and (changes := stored.changes_since(taken["folders"])):
+        is_same_table = taken.get("table") == stored.path
+        if is_same_table and (changes := stored.changes_since(taken["folders"])):
             old, new = map(source.conformed, changes)
             if set(taken["folders"]) <= set(stored.folders):
                 return new

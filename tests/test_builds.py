@@ -177,12 +177,14 @@ def test_a_retry_checks_kept_datasets_against_rebuilt_ones(spark, tmp_path, targ
     assert pivot.schema.names == ["order_id", "total_amount", "pix_amount"]
 
     del tables["raw_customers"][1]
-    found = not_passed(warehouse_gated_build(spark, write_shop(tmp_path, **tables), target, retry=True))
+    repaired = write_shop(tmp_path, **tables)
+    found = not_passed(warehouse_gated_build(spark, repaired, target, retry=True))
     assert (found["stg_orders"], found["agg_daily_revenue"]) == ("fail", "skipped")
 
 
 def test_an_earlier_begin_keeps_an_event_of_june(spark, tmp_path):
-    source, june = write_shop(tmp_path, raw_events=[(1, 1, "search", "/", at(-5))]), date(2026, 6, 1)
+    source = write_shop(tmp_path, raw_events=[(1, 1, "search", "/", at(-5))])
+    june = date(2026, 6, 1)
     jobs = [
         (warehouse_full_build, {"select": "fct_events"}),
         (warehouse_gated_build, {"select": "fct_events"}),
@@ -238,7 +240,8 @@ def test_checked_nights_hold_back_catch_up_and_equal_a_full_build(spark, tmp_pat
     assert not_passed(night(1)) == {}
     tables["raw_orders"].append((12, 1, "teleported", at(2), at(2)))
     tables["raw_events"].append((302, 1, "wave", "/", at(2)))
-    report, blocked = night(2), ["fct_order_items", "fct_orders", "dim_customers", "agg_daily_revenue"]
+    report = night(2)
+    blocked = ["fct_order_items", "fct_orders", "dim_customers", "agg_daily_revenue"]
     failed = {"stg_orders": "fail", "stg_events": "warn"}
     assert not_passed(report) == dict.fromkeys(blocked, "skipped") | failed
     held = dict(rows(report, "dataset", "row_count"))

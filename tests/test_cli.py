@@ -77,7 +77,7 @@ def test_a_change_in_sql_is_tried_against_production(spark, command, tidy_shop,
     line = f"try-change --today 2026-07-02 --source {tidy_shop} --production {target}".split()
     for copies, status in ((1, 0), (2, 1)):
         change = "dim_products=" + " union all ".join(copies * ["select * from {released}"])
-        assert main([*line, "--target", str(tmp_path / "trial"), "--define", change], spark) == status
+        assert main([*line, "--target", f"{tmp_path}/trial", "--define", change], spark) == status
 
 
 def test_a_query_can_write_all_of_its_rows(spark, command, tmp_path, target):
