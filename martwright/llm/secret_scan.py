@@ -57,13 +57,14 @@ class SecretTagger:
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, max_examples: int = 3_000) -> SecretTagger:
-        """Fit on made-up secrets in short passages of at most ``max_examples`` texts of ``docs``."""
+        """Fit on made-up secrets in passages of at most ``max_examples`` texts, drawn by hash."""
         text = whole_text("text")
         draw = F.xxhash64(text)
         start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_LENGTH, F.lit(1))) + 1
         passage = F.substring(text, start.cast("int"), _PASSAGE_LENGTH)
-        drawn = docs.select(draw.alias("draw"), passage).orderBy("draw").limit(max_examples)
-        clean = [passage for _, passage in drawn.collect() if not any(pattern_spans(passage))]
+        drawn = docs.where(F.pmod(F.shiftright(draw, 16), F.lit(docs.count() + 1)) < max_examples)
+        drawn = drawn.select(draw.alias("draw"), passage).distinct().orderBy("draw")
+        clean = [part for _, part in drawn.take(max_examples) if not any(pattern_spans(part))]
         return cls.fit(planted_examples(clean, max_examples))
 
     @classmethod
