@@ -56,10 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds: list[tuple[DataFrame, HotKeys]] = []
     with rolling("edges") as stored:
         edges = stored(edges)
-        while not edges.isEmpty():
-            hubs = HotKeys(edges.selectExpr("explode(array(a, b)) as node"), "node")
+        while count := edges.count():
             preference = F.xxhash64("other", F.lit(len(rounds))) if rounds else F.col("other")
-            rounds.append((materialize(_moves(edges, preference), "moves"), hubs))
+            moves = materialize(_moves(edges, preference), "moves")
+            hubs = HotKeys.counted(moves, "node", "degree", 2 * count)
+            rounds.append((moves.drop("degree"), hubs))
             edges = stored(_contracted(edges, *rounds[-1]))
     if not rounds:
         return edges.selectExpr("a as node", "a as smallest", "0L as size").limit(0)
@@ -94,7 +95,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     # Every step has the same shape and known sizes, so adaptive planning would only cut it into
     # many small jobs. The steps run in a session without it, and files carry rows there and back.
-    spark, hubs = edges.sparkSession, HotKeys(edges, "source")
+    spark, hubs = edges.sparkSession, HotKeys.scan(edges, "source")
     needed = math.ceil((edges.count() + count) / ROUTES_PER_PARTITION)
     partitions = str(min(needed, shuffle_partitions(spark)))
     fixed = with_settings(
@@ -127,10 +128,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def _moves(edges: DataFrame, preference: Column) -> DataFrame:
-    """For each ``node``, the ``label`` of the ``other`` that it moves to."""
+    """For each ``node``, the ``label`` of the ``other`` that it moves to, and its ``degree``."""
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, other)")
     chosen = F.min_by("other", F.struct(preference, "other"))
-    return around.groupBy("node").agg(chosen.alias("label"))
+    return around.groupBy("node").agg(chosen.alias("label"), F.expr("count(*) div 2 as degree"))
 
 
 def _contracted(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:

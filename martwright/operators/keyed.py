@@ -11,7 +11,7 @@ Where a hot key is to be expected, ``spread_by`` salts it outright, whatever the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,40 +22,45 @@ from martwright.operators.sketches import heavy_hitters
 from martwright.session import shuffle_partitions
 from martwright.sources.literals import constants
 
-# All hot keys together are cut into about this many parts at most.
-MAX_SALTS = 2_000
-# No key is cut into parts smaller than this.
+MAX_HOT_KEYS = 2_000
+# Parts fall on partitions at random, so even a key that is barely hot is cut into several.
+LEAST_SALTS = 4
 MIN_ROWS_PER_SALT = 100
 
 SALT = "_salt"
 
 
 class HotKeys:
-    """The keys of ``rows`` that would fill over half of a shuffle partition, found in one scan.
-
-    ``sampled_share`` says that ``rows`` are only that share of the table that is to be salted.
-    """
-
-    def __init__(self, rows: DataFrame, key: Names, sampled_share: float = 1.0):
-        share = 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        frequent = heavy_hitters(rows.selectExpr(f"{_fingerprint(key)} as key"), "key", share)
-        parts = {
-            hot: math.ceil(estimate / max(share * total, MIN_ROWS_PER_SALT * sampled_share))
-            for hot, estimate, total in frequent.collect()
-        }
-        self._key, self._salts = key, {hot: salts for hot, salts in parts.items() if salts > 1}
+    """The keys that would fill over half of a shuffle partition, and how to cut them up."""
+
+    def __init__(self, sizes: Iterable[tuple[int, int]] = (), rows_per_salt: float = 1.0):
+        parts = ((hot, math.ceil(size / rows_per_salt)) for hot, size in sizes)
+        self._salts = {hot: salts for hot, salts in parts if salts > 1}
+
+    @classmethod
+    def scan(cls, rows: DataFrame, key: Names, sampled_share: float = 1.0) -> HotKeys:
+        """Find them in one pass. ``rows`` may be a ``sampled_share`` of the table to be salted."""
+        keys, share = rows.selectExpr(f"{_fingerprint(key)} as key"), _hot_share(rows)
+        if not (found := heavy_hitters(keys, "key", share).collect()):
+            return cls()
+        rows_per_salt = max(share * found[0].rows / LEAST_SALTS, MIN_ROWS_PER_SALT * sampled_share)
+        return cls(((row.key, row.estimate) for row in found), rows_per_salt)
+
+    @classmethod
+    def counted(cls, per_key: DataFrame, key: Names, size: str, total: int) -> HotKeys:
+        """Pick them from rows that have each key's ``size``, out of ``total``."""
+        limit = _hot_share(per_key) * total
+        hot = per_key.where(F.col(size) > limit).selectExpr(_fingerprint(key), size)
+        return cls(hot.collect(), max(limit / LEAST_SALTS, MIN_ROWS_PER_SALT))
 
     def __bool__(self) -> bool:
         return bool(self._salts)
 
-    def salts(self, key: Names | None = None) -> Column:
-        """Into how many parts a row's key is cut: in proportion to its rows if hot, else 1.
-
-        ``key`` names the key's columns where they are called otherwise than in the scanned rows.
-        """
+    def salts(self, key: Names) -> Column:
+        """Into how many parts a row's key is cut: in proportion to its rows if hot, else 1."""
         if not self:
             return F.lit(1)
-        fingerprint = _fingerprint(key or self._key)
+        fingerprint = _fingerprint(key)
         listed = ", ".join(f"{hot}L" for hot in self._salts)
         salts = ", ".join(f"{hot}L, {salts}" for hot, salts in self._salts.items())
         return F.expr(f"if({fingerprint} in ({listed}), map({salts})[{fingerprint}], 1)")
@@ -122,7 +127,7 @@ def join_by_key(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot join by key as {how!r}")
     key = names(key)
-    if spread_by and (hot := HotKeys(rows, key) if hot is None else hot):
+    if spread_by and (hot := HotKeys.scan(rows, key) if hot is None else hot):
         salted, copied = hot.spread(rows, key, spread_by), hot.copy(per_key, key)
         return join_by_key(salted, copied, [*key, SALT], how).drop(SALT)
     renamed = {name: f"_other_{name}" for name in key}
@@ -130,6 +135,10 @@ def join_by_key(
     return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _hot_share(rows: DataFrame) -> float:
+    return 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+
+
 def _fingerprint(key: Names) -> str:
     return f"xxhash64({', '.join(map(quoted, names(key)))})"
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Tasks' sketches are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 64
+MERGE_TASKS = 16
 
 # A theta sketch of 2^14 hashes is exact up to that count, with a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
@@ -60,8 +61,10 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
         .withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .coalesce(MERGE_TASKS)
         .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        .coalesce(1)
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (

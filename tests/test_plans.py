@@ -58,9 +58,9 @@ def test_salting_spreads_hot_keys_by_itself_and_changes_no_row(spark, configure,
 def test_only_hot_keys_are_copied_and_in_proportion(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": str(partitions)})
     lines, keys = spark.range(0, 600_000, 1, 4), spark.range(-2, 200_000).toDF("key")
-    assert not HotKeys(lines.selectExpr("id div 3 as key"), "key")
+    assert not HotKeys.scan(lines.selectExpr("id div 3 as key"), "key")
     skewed = "case when id % 3 = 0 then -1 when id % 30 = 1 then -2 else id div 3 end as key"
-    copies = HotKeys(lines.selectExpr(skewed), "key").copy(keys, "key").groupBy("key").count()
+    copies = HotKeys.scan(lines.selectExpr(skewed), "key").copy(keys, "key").groupBy("key").count()
     [(_, warm), (_, hot)] = rows(copies.where("count > 1"))
     assert hot >= partitions / 3 and hot / warm == pytest.approx(10, rel=0.1)
 
