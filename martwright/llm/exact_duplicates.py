@@ -65,7 +65,7 @@ def _grouped(docs: DataFrame, text: Column | str, note: Column, block_size: int)
         note.alias("note"),
     ]
     sample = docs.sample(SAMPLED_SHARE, seed=0).select(*columns)
-    salts = HotKeys(_blocks(sample, block_size), "block", SAMPLED_SHARE).salts()
+    salts = HotKeys.scan(_blocks(sample, block_size), "block", SAMPLED_SHARE).salts("block")
     level = first_level = _named(_blocks(docs.select(*columns), block_size), ["block"], salts)
 
     identities = []

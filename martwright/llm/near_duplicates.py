@@ -14,10 +14,10 @@ and becomes a link only if the shingles of the two whole texts confirm it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -30,13 +30,16 @@ from martwright.llm.shingle_sketches import SKETCH_SCHEMA, shingle_set, similari
 from martwright.llm.survivors import ROW_KEY, broadcast_if_few, one_per_group, row_key
 from martwright.llm.tasks import Batches, map_batches, portions, whole_text
 from martwright.operators.graphs import connected_components
-from martwright.operators.keyed import join_by_key, matching, not_matching
+from martwright.operators.keyed import HotKeys, join_by_key, matching, not_matching
 from martwright.sources.scratch import materialize
 
 # A block has about this many nodes. Sets larger than usual count as several.
 BLOCK_NODES = 256
 USUAL_SHINGLES = 16_384
+
+_PAIRS = "a long, b long, neighbourhood long"
 _PAIRS_PER_BATCH = 65_536
+_NODES_PER_FOREST = 500_000
 
 
 @dataclass(frozen=True)
@@ -89,13 +92,14 @@ class NearDuplicates:
         texts = materialize(texts.select("node", "text").distinct(), "texts")
 
         likeliest = self._candidates(_own_blocks(members), maps, every_pair=False)
-        joined = _labels(self._confirmed(likeliest, texts))
-        others = self._candidates(_mixed_tiles(members, joined), maps, every_pair=True)
-        merged = _labels(self._confirmed(others, texts))
+        labels = _labels(self._confirmed(likeliest, texts))
+        others = self._candidates(_mixed_tiles(members, labels), maps, every_pair=True)
+        if not others.isEmpty():
+            known = labels.selectExpr("smallest as a", "node as b", "smallest as neighbourhood")
+            labels = _labels(known.union(self._confirmed(others, texts)))
 
         rows = sketches.select(*ROW_KEY, "n_shingles", "row", F.col("row").alias("label"))
-        for labels in (copies, joined, merged):
-            rows = _relabelled(rows, labels, "row")
+        rows = _relabelled(_relabelled(rows, copies), labels, "row", HotKeys.scan(copies, "first"))
         rows = materialize(rows, "labelled")
         smallest = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
         return join_by_key(rows, smallest, "label", spread_by="row").select(
@@ -121,10 +125,11 @@ class NearDuplicates:
         """Pairs ``(a, b)`` of a tile with different labels that the parity maps cannot rule out.
 
         A tile holds one block, or two with the sides -1 and 1, which are compared with each other.
+        Pairs with the same ``neighbourhood`` are likely to lie in the same component.
         """
 
         def compared(batches: Batches) -> Batches:
-            pairs: list[tuple[int, int]] = []
+            pairs: list[tuple[int, int, int]] = []
             for _, tile in groupby(_rows_of(batches), itemgetter(0, 1, 2)):
                 *columns, parities = list(zip(*tile, strict=True))[3:]
                 sizes, nodes, labels, sides = map(np.array, columns)
@@ -135,7 +140,7 @@ class NearDuplicates:
                 else:
                     rows = np.flatnonzero(bounds.any(axis=1))
                     partners = bounds[rows].argmax(axis=1)
-                pairs += zip(nodes[partners].tolist(), nodes[rows].tolist(), strict=True)
+                pairs += zip(nodes[partners].tolist(), nodes[rows].tolist(), repeat(labels.min()))
                 if len(pairs) >= _PAIRS_PER_BATCH:
                     yield _pair_batch(pairs)
                     pairs = []
@@ -148,7 +153,8 @@ class NearDuplicates:
             .sortWithinPartitions(*tile, "n_shingles", "node")
             .select(*tile, "n_shingles", "node", "label", "side", "parity")
         )
-        return materialize(map_batches(laid_out, compared, "a long, b long").distinct(), "pairs")
+        pairs = map_batches(laid_out, compared, _PAIRS).groupBy("a", "b")
+        return materialize(pairs.agg(F.min("neighbourhood").alias("neighbourhood")), "pairs")
 
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         def confirmed(batches: Batches) -> Batches:
@@ -161,12 +167,12 @@ class NearDuplicates:
 
             for batch in batches:
                 similar = map(is_similar, as_bytes(batch["first"]), as_bytes(batch["second"]))
-                yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+                yield batch.drop_columns(["first", "second"]).filter(pa.array(similar, pa.bool_()))
 
         # Many nodes may propose the same partner ``a``, so that side is salted.
         with_first = join_by_key(pairs, texts.toDF("a", "first"), "a", spread_by="b")
         with_both = join_by_key(with_first, texts.toDF("b", "second"), "b")
-        return map_batches(with_both, confirmed, "a long, b long")
+        return map_batches(with_both, confirmed, _PAIRS)
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -252,21 +258,51 @@ def _block(weight: Column) -> Column:
 
 
 def _labels(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links).select("node", "smallest"), "labels")
+    """Each linked ``node`` with the ``smallest`` of its component.
+
+    Every task first turns its own links into stars, which spares most rounds over the whole graph.
+    """
+    stars = map_batches(links.hint("rebalance", "neighbourhood"), _stars, "a long, b long")
+    return materialize(connected_components(stars).select("node", "smallest"), "labels")
+
+
+def _stars(batches: Batches) -> Batches:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    def flushed() -> pa.RecordBatch:
+        roots, nodes = (pa.array(ends, pa.int64()) for ends in ([*map(root, parents)], [*parents]))
+        parents.clear()
+        return pa.record_batch({"a": roots, "b": nodes})
+
+    for batch in batches:
+        for a, b, _ in _rows_of([batch]):
+            if (one := root(a)) != (other := root(b)):
+                parents[max(one, other)] = min(one, other)
+        if len(parents) >= _NODES_PER_FOREST:
+            yield flushed()
+    yield flushed()
 
 
-def _relabelled(rows: DataFrame, labels: DataFrame, spread_by: str | None = None) -> DataFrame:
+def _relabelled(
+    rows: DataFrame, labels: DataFrame, spread_by: str | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Replace each ``label`` that ``labels`` lists in its first column by the one beside it."""
-    found = join_by_key(rows, labels.toDF("label", "new_label"), "label", "left", spread_by)
+    found = join_by_key(rows, labels.toDF("label", "new_label"), "label", "left", spread_by, hot)
     return found.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
 
 
-def _rows_of(batches: Batches) -> Iterator[tuple]:
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
         yield from zip(*columns, strict=True)
 
 
-def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-    return pa.record_batch({"a": a, "b": b})
+def _pair_batch(pairs: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    columns = np.array(pairs, np.int64).reshape(-1, 3).T
+    return pa.record_batch(list(columns), ["a", "b", "neighbourhood"])
