@@ -116,7 +116,7 @@ def _named(rows: DataFrame, value: list[str], salts: Column) -> DataFrame:
     A hot value is dealt to ``salts`` slices, and so gets several names. It is kept once with each
     of them, and the least then stands for the others.
     """
-    salt = F.pmod(F.xxhash64(*ROW_KEY, "place", F.spark_partition_id()), F.col("salts"))
+    salt = F.pmod(F.xxhash64(*ROW_KEY, "place"), F.col("salts"))
     sliced = rows.withColumn("salts", salts).withColumn(
         "slice", F.pmod(F.xxhash64(*value, salt), F.lit(1 << SLICE_BITS))
     )
