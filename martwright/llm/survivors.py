@@ -12,8 +12,8 @@ from martwright.sources.scratch import materialize
 # Ids may be null or repeated, so a row is found again by its id and a hash of its text.
 ROW_KEY = ["doc_id", "text_hash"]
 
-# A hash table of this many keys takes about 150 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+# A hash table of this many keys takes about 60 MB.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def row_key() -> list[Column]:
