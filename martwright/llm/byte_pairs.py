@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from martwright.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from martwright.llm.arrays import as_bytes, bounds_of, cut_bytes, flat_bytes
 from martwright.llm.pair_merges import PairMerges
 from martwright.llm.tasks import vectorised, whole_text
 from martwright.llm.token_cache import TOKEN_ID, CachingEncoder
@@ -66,7 +66,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _split(chunk: str) -> list[str]:
-    """``regex`` knows newer letters than tokenizers do, so these decide on unfamiliar characters."""
+    """``regex`` knows newer letters than tokenizers do, so those decide on unusual characters."""
     if chunk.strip().isprintable():
         return _FAST_SPLIT.findall(chunk)
     return [piece for piece, _ in _PINNED_SPLIT.pre_tokenize_str(chunk)]
@@ -74,7 +74,6 @@ def _split(chunk: str) -> list[str]:
 
 class _Vocabulary(CachingEncoder):
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self._ranks = ranks
 
     @cached_property
@@ -86,12 +85,11 @@ class _Vocabulary(CachingEncoder):
         by_rank = {rank: token for token, rank in self._ranks.items()}
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-    def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        pieces = pa.array([piece for chunk in chunks for piece in _split(chunk.decode())])
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        pieces = pa.array([piece for chunk in as_bytes(chunks) for piece in _split(chunk.decode())])
         ids = self._merges.apply(*flat_bytes(pieces))
         begins = ids >= 0
-        bounds = bounds_of(begins)[bounds_of([len(chunk) for chunk in chunks])]
-        return cut_bytes(ids[begins].astype(TOKEN_ID), bounds)
+        return cut_bytes(ids[begins].astype(TOKEN_ID), bounds_of(begins)[flat_bytes(chunks)[1]])
 
     def decode(self, packed: pa.Array) -> pa.Array:
         ids, bounds = flat_bytes(packed.fill_null(b""))

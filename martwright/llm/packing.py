@@ -9,6 +9,7 @@ and attention never crosses a document.
 from __future__ import annotations
 
 import json
+import os
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martwright.llm.arrays import bounds_of, cut_bytes
+from martwright.llm.arrays import bounds_of, cut_bytes, flat_bytes
 from martwright.llm.tasks import Batches, map_batches, portions, whole_text
 from martwright.llm.token_cache import TOKEN_ID, CachingEncoder
 from martwright.operators.ordering import with_shuffled_position
@@ -106,7 +107,6 @@ def _binary_lengths(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.
 
 class _ByteLevelTokenizer(CachingEncoder):
     def __init__(self, definition: str):
-        super().__init__()
         parsed = json.loads(definition)
         splitter = parsed.get("pre_tokenizer") or {}
         if (
@@ -121,6 +121,8 @@ class _ByteLevelTokenizer(CachingEncoder):
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -135,11 +137,10 @@ class _ByteLevelTokenizer(CachingEncoder):
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
-    def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """A call costs more than a word, so chunks are joined where the joint is a safe cut."""
-        joined = b"".join(chunks)
-        data, bounds = np.frombuffer(joined, np.uint8), bounds_of([len(c) for c in chunks])
-        first, last = data[bounds[:-1]], data[bounds[:-1] - 1]
+        data, bounds = flat_bytes(chunks)
+        joined, first, last = data.tobytes(), data[bounds[:-1]], data[bounds[:-1] - 1]
         apart = (first != ord(" ")) | (last <= ord(" ")) | (last >= 0x80)
         apart[::_CHUNKS_PER_CALL] = True
         cuts = [*bounds[:-1][apart].tolist(), len(joined)]

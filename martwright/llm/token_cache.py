@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martwright.llm.arrays import as_bytes, cut_bytes, flat_bytes
+from martwright.llm.arrays import cut_bytes, flat_bytes, hash_values
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 120
+# The cache has room for this many chunks of usual size, which take about 45 bytes each.
+CACHED_CHUNKS = 1 << 21
 
 # The second to last UTF-8 byte of the white space characters outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -37,12 +38,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class CachingEncoder(ABC):
     """Encodes texts chunk by chunk. Broadcast it, and each worker keeps its cache between tasks."""
 
-    def __init__(self) -> None:
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
     @abstractmethod
-    def encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk, as a binary value."""
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,20 +47,58 @@ class CachingEncoder(ABC):
         data, bounds = flat_bytes(texts)
         cuts = _chunk_bounds(data, bounds)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._ids_of(as_bytes(chunks.dictionary)).take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         return ids.view(TOKEN_ID), id_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        known = pa.array(list(map(self._cache.get, chunks)), pa.binary())
-        if not known.null_count:
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        slots, keys, values = self._cache
+        places = (hash_values(chunks) % np.uint64(len(slots))).view(np.int64)
+        entries = slots.take(places)
+        known, is_new = values.take(entries), pc.not_equal(keys.take(entries), chunks)
+        if not is_new.true_count:
             return known
-        new = [chunks[at] for at in pc.indices_nonzero(known.is_null()).to_numpy().tolist()]
+        new = chunks.filter(is_new)
         ids = self.encode_chunks(new)
-        self._cache.update(zip(new, as_bytes(ids), strict=True))
-        self._cached_bytes += _BYTES_PER_ENTRY * len(new) + ids.nbytes + sum(map(len, new))
-        return pc.replace_with_mask(known, known.is_null(), ids)
+        if keys.has_room(new) and values.has_room(ids):
+            values.append(ids)
+            slots[places[is_new.to_numpy(zero_copy_only=False)]] = keys.append(new)
+        else:
+            del self._cache
+        return pc.replace_with_mask(known, is_new, ids)
+
+    @cached_property
+    def _cache(self) -> tuple[np.ndarray, _Shelf, _Shelf]:
+        """For each hash slot the entry that was last put there, and the entries' chunks and ids."""
+        return np.zeros(2 * CACHED_CHUNKS, np.int32), _Shelf(bytes_each=12), _Shelf(bytes_each=18)
+
+
+class _Shelf:
+    """Binary values in fixed buffers, at a fraction of the memory of Python objects.
+
+    Entry 0 is empty, which no chunk is.
+    """
+
+    def __init__(self, bytes_each: int):
+        self._data = np.zeros(bytes_each * CACHED_CHUNKS, np.uint8)
+        self._bounds = np.zeros(CACHED_CHUNKS + 2, np.int32)
+        self._count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers).take(entries)
+
+    def has_room(self, values: pa.Array) -> bool:
+        free_bytes = len(self._data) - self._bounds[self._count]
+        return self._count + len(values) < len(self._bounds) and values.nbytes <= free_bytes
+
+    def append(self, values: pa.Array) -> np.ndarray:
+        """Returns the new entries' numbers."""
+        (data, bounds), used = flat_bytes(values), self._bounds[self._count]
+        entries = self._count + np.arange(len(values))
+        self._data[used : used + len(data)] = data
+        self._bounds[entries + 1] = used + bounds[1:]
+        self._count += len(values)
+        return entries
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

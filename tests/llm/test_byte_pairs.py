@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from martwright.llm import jobs, token_cache
 from martwright.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, _Vocabulary, read_ranks
 from martwright.llm.token_cache import tokenizer_file
 from tests.comparing import final_plan, in_order, rows
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import prose, read_rows
 
 RANKS = read_ranks(tokenizer_file(jobs.RANKS))
 EXPECTED = tiktoken.Encoding("e", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
@@ -53,11 +54,13 @@ def test_letters_of_the_newest_unicode_versions():
     assert encode(texts) == [EXPECTED.encode_ordinary(text) for text in texts]
 
 
-def test_a_full_cache_starts_anew(monkeypatch):
-    monkeypatch.setattr(token_cache, "CACHE_BYTES", 0)
-    for text in ("first words", "other words"):
-        assert encode([text]) == [EXPECTED.encode_ordinary(text)]
-    assert set(VOCABULARY._cache) == {b"other", b" words"}
+def test_a_crowded_cache_changes_no_id_and_still_spares_work(monkeypatch):
+    monkeypatch.setattr(token_cache, "CACHED_CHUNKS", 16)
+    small = _Vocabulary(RANKS)
+    small.encode_chunks = Mock(wraps=small.encode_chunks)
+    for text in [prose(seed % 9, 1 + seed % 20) for seed in range(60)] + 20 * ["word"]:
+        assert small.encode(pa.array([text]))[0].tolist() == EXPECTED.encode_ordinary(text)
+    assert small.encode_chunks.call_count <= 62
 
 
 def test_decoding_null_and_unknown_ids(spark):
@@ -70,7 +73,8 @@ def test_decoding_null_and_unknown_ids(spark):
 
 def test_invalid_utf8_is_read_as_the_replacement_character(spark):
     codec, broken = BytePairCodec(spark, RANKS), F.unhex(F.lit("61ff")).cast("string")
-    assert rows(spark.range(1).select(codec.decode(codec.encode(broken)))) == [("a\ufffd".encode(),)]
+    decoded = spark.range(1).select(codec.decode(codec.encode(broken)))
+    assert rows(decoded) == [("a\ufffd".encode(),)]
 
 
 def test_nothing_is_shuffled(spark, odd_corpus):
