@@ -43,6 +43,15 @@ def test_a_staging_view_reads_an_empty_folder_and_narrow_files_as_declared(spark
     assert rows(spark.table("stg_orders"), "order_id", "updated_at") == [(1, None), (2, at(3))]
 
 
+def test_a_staging_view_of_another_file_system_shows_later_files_too(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.elsewhere.link./shop"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    deliver(tmp_path, "raw_orders", [(1,)])
+    stg_orders(spark, "viewfs://elsewhere/shop")
+    deliver(tmp_path, "raw_orders", [(2,)])
+    assert rows(spark.table("stg_orders"), "order_id") == [(1,), (2,)]
+
+
 def test_a_staging_view_follows_its_stored_table_and_no_other(spark, tidy_shop, empty_shop, target):
     orders_daily_load(spark, tidy_shop, target, through=[1], reload=[])
     stg_orders(spark, target)
