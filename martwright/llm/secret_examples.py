@@ -41,7 +41,7 @@ _MARKED_SECRETS = """
 # Values that are secrets only by what they are called.
 _UNMARKED_SECRETS = """
     <h32> <h40> <h64> <a16> <a24> <a32> <b40> <b42>== <h8>-<h4>-<h4>-<h4>-<h12> <l6><d2>
-    <u1><l6><d4> <u1><l5><d2><p1> <a5><p1><a6> <a10>
+    <u1><l6><d4> <u1><l5><d2><p1> <a5><p1><a6> <a10> <U32> <U40>
 """.split()
 _SECRET_NAMES = """
     password passwd pwd passphrase db_password DB_PASS secret client_secret SECRET_KEY token
@@ -57,16 +57,19 @@ _SECRET_PLACES = [
 ]
 _HARMLESS_NAMES = """
     commit sha256 checksum md5 id uuid request_id etag revision version name user host color
-    digest hash build title
+    digest hash build title key sort_key rows type
 """.split()
 _PLACEHOLDERS = """
     None null true required ${SECRET} $TOKEN os.environ getenv() ******** xxxxxxxx your_key_here
-    self.token missing
+    self.token missing str String SecretStr ByteString AccessTokenProvider Optional[str] 0 config[0]
+    DEFAULT_VALUE
 """.split()
 _HARMLESS_VALUES = """
     <l6>.<l5>@example.com <l7><d2>@example.org <d3>.<d2>.<d2>.<d3> +<d1>-<d3>-<d3>-<d4> <d16> <d4>
     <d3>-<d2>-<d4> <d4>-<d2>-<d2> https://example.com/<l5>/<d3> v<d1>.<d2>.<d1> <u1><l5><u1><l6>
     <u8> <l4><d2> <l24> <l5>_<l6> <h7> <h8>-<h4>-<h4>-<h4>-<h12> <u2><d4> <l7><p1>
+    <u2> <u3> <u2>-<u2> <u3>-<d3> <u3>/<u2> <l4>-<l6> <u1><l4>-<u1><l5> <l3>/<l2> <u1>.<u1>.
+    <l9>.<l3> <u1><l3><u1><l4> <u1><l1><u1><l7><u1><l5> <l3><u1><l5><u1><l3>() <u3>_<u6> <d1>_000 <d1>
 """.split()
 _ASSIGNMENTS = ["{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "{} => '{}';"]
 _PROSE = [
@@ -106,6 +109,8 @@ class _Maker(random.Random):
         return Example(text, spans)
 
     def _in_passage(self, passage: str) -> list[str]:
+        if self.random() < 0.2:
+            passage = self.choice([passage.title(), passage.upper()])
         parts = [[word, " "] for word in passage.split(" ")]
         for _ in range(2):
             after = self.choice([" ", " ", " ", "\n", ". ", ", "])
@@ -125,7 +130,7 @@ class _Maker(random.Random):
         if draw < 0.8:
             name, placeholder = self.choice(_SECRET_NAMES), self.choice(_PLACEHOLDERS)
             return [self.choice(_ASSIGNMENTS).format(name, placeholder)]
-        return [self._value(_HARMLESS_VALUES)]
+        return [" ".join(self._value(_HARMLESS_VALUES) for _ in range(self.randint(1, 4)))]
 
     def _armoured(self) -> list[str]:
         kind = self.choice(["RSA PRIVATE KEY", "PRIVATE KEY", "PUBLIC KEY", "CERTIFICATE"])

@@ -19,6 +19,8 @@ from martwright.llm.arrays import cut_bytes, flat_bytes, hash_sequences
 WINDOW = range(-4, 3)
 _PADDING = max(-WINDOW[0], WINDOW[-1])
 
+GLUED, SPACE, LINE_END = range(3)
+
 _BLANK, _WORD = 0, 1
 _LENGTH_STEPS = [1, 2, 4, 6, 9, 13, 17, 20, 24, 32, 41, 65]
 
@@ -56,11 +58,12 @@ class Tokens(NamedTuple):
     """The tokens of several texts in one chain, with padding before each text and at the end."""
 
     types: np.ndarray  # each token's row in ``features``; the last row is the padding's
-    features: np.ndarray  # shape, word, prefix and suffix
+    features: np.ndarray  # three of the shape; the word, its prefix and its suffix
     file_features: np.ndarray  # a row for each text
     bounds: np.ndarray  # of each text's tokens, padding included
     starts: np.ndarray  # in bytes, from the beginning of the first text
     type_lengths: np.ndarray  # in bytes; 0 for padding and leading white space
+    type_gaps: np.ndarray  # what follows: GLUED, SPACE or LINE_END
 
 
 def tokenise(texts: pa.Array) -> Tokens:
@@ -73,7 +76,7 @@ def tokenise(texts: pa.Array) -> Tokens:
     # Each token is encoded with the white space after it, which is part of its shape.
     encoded = cut_bytes(data, cuts).dictionary_encode()
     types, bounds = encoded.indices.to_numpy(), np.searchsorted(cuts, byte_bounds)
-    features, lengths, traits = _describe(encoded.dictionary)
+    features, lengths, gaps, traits = _describe(encoded.dictionary)
 
     pads = np.repeat(bounds, _PADDING)
     padded_bounds = bounds + _PADDING * np.arange(len(bounds))
@@ -85,11 +88,12 @@ def tokenise(texts: pa.Array) -> Tokens:
         padded_bounds,
         np.insert(cuts[:-1], pads, 0),
         np.append(lengths, 0),
+        np.append(gaps, SPACE),
     )
 
 
-def _describe(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct token's features, its length, and whether it is syntax (1) or random (2)."""
+def _describe(tokens: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each distinct token's features, length and gap, and if it is syntax (1) or random (2)."""
     data, bounds = flat_bytes(tokens)
     firsts, cases = bounds[:-1], _CASES.take(data)
     lengths = np.add.reduceat(data > ord(" "), firsts, dtype=np.int64)
@@ -100,19 +104,19 @@ def _describe(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     alphabets = np.bitwise_or.reduceat(_ALPHABETS.take(data), firsts)
     size = np.digitize(lengths, _LENGTH_STEPS)
     last = data[bounds[1:] - 1]
-    gap = (last <= ord(" ")).astype(np.uint8) + (last == ord("\n"))
+    gaps = np.select([last == ord("\n"), last <= ord(" ")], [LINE_END, SPACE], GLUED)
 
     lowered = np.where(cases == 3, data | 0x20, data)
     ending = _packed(lowered, firsts + np.maximum(lengths - 4, 0), np.minimum(lengths, 4))
     features = _coded(
         [alphabets, size],
         [alphabets, disorder],
-        [_KINDS[data[firsts]], gap],
+        [_KINDS[data[firsts]], gaps],
         [_packed(lowered, firsts, np.minimum(lengths, 7)), ending, lengths],
         [_packed(data, firsts, np.minimum(lengths, 4))],
         [ending],
     )
-    return features, lengths, np.where(disorder > 3, np.uint8(2), _IS_SYNTAX[data[firsts]])
+    return features, lengths, gaps, np.where(disorder > 3, np.uint8(2), _IS_SYNTAX[data[firsts]])
 
 
 def _file_features(texts: pa.Array, traits: np.ndarray, bounds: np.ndarray) -> np.ndarray:

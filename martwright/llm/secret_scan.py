@@ -21,17 +21,18 @@ from martwright.llm import chain_crf
 from martwright.llm.arrays import flat_bytes
 from martwright.llm.chain_crf import OUTSIDE
 from martwright.llm.secret_examples import Example, planted_examples
-from martwright.llm.secret_features import WINDOW, Tokens, tokenise
+from martwright.llm.secret_features import SPACE, WINDOW, Tokens, tokenise
 from martwright.llm.tasks import vectorised, whole_text
 
 BEGIN, INSIDE = 1, 2
 TAGGED = "crf"
+SHORTEST_SECRET = 6
 
 # Each kind's pattern, and the least length of its group, which is the secret itself.
 PATTERNS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        6,
+        SHORTEST_SECRET,
     ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
@@ -68,7 +69,7 @@ class SecretTagger:
         return cls.fit(planted_examples(clean, max_examples))
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], epochs: int = 4, rate: float = 0.3) -> SecretTagger:
+    def fit(cls, examples: Sequence[Example], epochs: int = 8, rate: float = 0.3) -> SecretTagger:
         """Maximise the conditional likelihood of the examples' tags by AdaGrad."""
         batches = [
             _labelled(examples[at : at + _EXAMPLES_PER_STEP])
@@ -115,13 +116,16 @@ class SecretTagger:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_pylist():
             found[row] += pattern_spans(texts[row].as_py())
         for row, start, end in self._tagged_spans(texts):
-            found[row].append((TAGGED, start, end))
+            if end - start >= SHORTEST_SECRET:
+                found[row].append((TAGGED, start, end))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
     def emissions(self, tokens: Tokens) -> np.ndarray:
         """Each token's score for each tag."""
         by_type = sum(self._weights.take(rows, axis=0) for rows in self._rows(tokens).T)
         by_type[tokens.type_lengths == 0, WINDOW.index(0), OUTSIDE] += _CERTAIN
+        # A key may go on over several lines, but no secret goes on after a space.
+        by_type[tokens.type_gaps == SPACE, WINDOW.index(-1), INSIDE] -= _CERTAIN
         by_file = self._file_weights[tokens.file_features].sum(axis=1)
         scores = np.repeat(by_file, np.diff(tokens.bounds), axis=0)
         for at, offset in enumerate(WINDOW):

@@ -81,6 +81,7 @@ def test_neighbours_and_shapes_find_what_the_patterns_miss(tagger):
     assert tagged(tagger, f"é request_id: {value} and so on") == []
     assert tagged(tagger, f"{prose(1, 20_000)} {marked}.") == [marked]
     assert tagged(tagger, "A password is a secret, and a token is a gift.") == []
+    assert tagged(tagger, f"Licensed under CC BY-NC 4.0. {'Again ' * 40}") == []
 
 
 def test_redaction_masks_overlapping_spans_once(docs, tagger):
