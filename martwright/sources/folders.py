@@ -30,6 +30,11 @@ class Folder:
         """The path in full, with the scheme of its file system."""
         return self._files.makeQualified(self._root).toString()
 
+    def create(self) -> str:
+        """Make the folder, and return where it really is, behind any mount table."""
+        self._files.mkdirs(self._root)
+        return self._files.resolvePath(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self.exists():
