@@ -4,7 +4,7 @@ Texts are cut into blocks of a fixed size. The blocks are sorted, and each gets
 that it shares with exactly the blocks equal to it. Then adjacent names are paired, and the pairs
 named in the same way, until a text has one name left. Texts are equal if and only if they end at
 the same level with the same name: unlike a digest, a name cannot collide. Hashes only decide which
-task sorts a block.
+task sorts a block, and tell rows apart that have the same id.
 
 Only built-in SQL functions run. The text is shuffled once, in blocks; later levels move integers.
 """
@@ -49,7 +49,8 @@ def equal_texts(
     rows all count, and all have the same result. Other columns are ignored; no rows give none.
     """
     groups = _grouped(docs, text, F.lit("") if note is None else note, block_size)
-    return groups.select("doc_id", "keep_id", "group_size", "kept", *["note"] * (note is not None))
+    found = groups.select("doc_id", "keep_id", "group_size", "kept", "note")
+    return found.drop("note") if note is None else found
 
 
 def drop_exact_duplicates(docs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

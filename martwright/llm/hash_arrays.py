@@ -9,7 +9,7 @@ is then mistaken for a present one once in 300 million lookups. Equal rows are s
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -51,7 +51,7 @@ class HashArrays:
     @classmethod
     def create(cls, spark: SparkSession, prefix: str, *layout: int) -> HashArrays:
         """An empty table, in a new folder whose path begins with ``prefix``."""
-        return cls(Folder(spark, f"{prefix}-{uuid.uuid4().hex}").uri(), *layout)
+        return cls(Folder(spark, f"{prefix}-{uuid.uuid4().hex}").create(), *layout)
 
     def shard_column(self, hashes: str) -> Column:
         """The shard of a hash in a Spark column. Shards are equal ranges of the upper half."""
@@ -74,8 +74,7 @@ class HashArrays:
         directory = bounds_of(np.bincount(buckets, minlength=size))
         arrays = [narrowed(directory), keys, narrowed(codes), narrowed(rows)]
 
-        files, folder = FileSystem.from_uri(self._mounted_path or self.folder)
-        files.create_dir(folder)
+        files, folder = FileSystem.from_uri(self._mounted_path or self._arrow_uri)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
         with files.open_output_stream(unfinished) as stream:
             stream.write(np.array([(array.itemsize, array.size) for array in arrays]).tobytes())
@@ -115,7 +114,7 @@ class HashArrays:
         return found
 
     @cached_property
-    def shard(self):
+    def shard(self) -> Callable[[int], Shard]:
         """A function from a shard's number to its memory-mapped arrays."""
         return lru_cache(MAX_MAPPED_SHARDS)(self._map)
 
@@ -134,6 +133,10 @@ class HashArrays:
     def _mounted_path(self) -> str | None:
         return self.folder.removeprefix("file:") if urlparse(self.folder).scheme == "file" else None
 
+    @property
+    def _arrow_uri(self) -> str:
+        return self.folder.replace("s3a://", "s3://", 1)
+
     def _lowest(self, shard: int) -> int:
         return -(-(shard << 32) // self.shards) << 32
 

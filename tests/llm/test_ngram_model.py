@@ -106,3 +106,11 @@ def test_hash_arrays_find_what_was_written_even_twice(spark, target, entries, ke
         table.write(shard, hashes[own], columns[:, own])
     found = np.take(*table.lookup(hashes), axis=0)
     assert (found[:entries] == columns.T).all() and not found[entries:].any()
+
+
+def test_hash_arrays_in_a_store_that_is_not_mounted_are_fetched(spark, target, monkeypatch):
+    monkeypatch.setattr(HashArrays, "_mounted_path", None)
+    table, hashes = HashArrays.create(spark, target, 1, 1), np.array([5 << 40, 9 << 40], np.uint64)
+    table.write(0, hashes, [np.array([7, 8])])
+    table.distribute(spark)
+    assert table.lookup(hashes)[0].tolist() == [[7], [8]]
