@@ -44,24 +44,11 @@ def fit_clusters(rows: DataFrame, features: Sequence[Column], k: int) -> Column:
     by hash and sorted, which makes the seeded starts, and so the result, independent of how the
     rows were stored. With fewer than ``k`` distinct points, each is a cluster.
     """
-    spark, point = rows.sparkSession, standardized(rows, features)
+    point = standardized(rows, features)
     points = materialize(rows.groupBy(F.array(*point).alias("point")).count(), "points")
-    if not (distinct := points.count()):
-        return F.lit(None).cast("int")
-    partitions = min(math.ceil(distinct / POINTS_PER_PARTITION), shuffle_partitions(spark))
-    training = (
-        points.repartition(partitions, "point")
-        .sortWithinPartitions("point")
-        .select(array_to_vector(F.col("point")).alias("features"), "count")
-    )
-    starts = (KMeans(k=k, seed=seed, weightCol="count", tol=0.0) for seed in CLUSTERING_SEEDS)
-    models = together(spark, (partial(start.fit, training) for start in starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [centre.round(CENTRE_DECIMALS).tolist() for centre in best.clusterCenters()]
-
     distances = [
         sum(F.pow(x - at, 2) for x, at in zip(point, centre, strict=True))
-        for centre in sorted(centres, reverse=True)
+        for centre in sorted(_centres(points, k), reverse=True)
     ]
     distances = F.array(*distances).cast("array<double>")
     return F.array_position(distances, F.array_min(distances)).cast("int")
@@ -86,3 +73,20 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     weights = model.coefficients.toArray().round(KEPT_DECIMALS).tolist()
     log_odds = sum(x * weight for x, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-(log_odds + round(model.intercept, KEPT_DECIMALS))))
+
+
+def _centres(points: DataFrame, k: int) -> list[list[float]]:
+    spark, distinct = points.sparkSession, points.count()
+    if distinct < k:
+        # This is the exact optimum, and Spark's k-means fails on so few points.
+        return [row.point for row in points.collect()]
+    partitions = min(math.ceil(distinct / POINTS_PER_PARTITION), shuffle_partitions(spark))
+    training = (
+        points.repartition(partitions, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "count")
+    )
+    starts = (KMeans(k=k, seed=seed, weightCol="count", tol=0.0) for seed in CLUSTERING_SEEDS)
+    models = together(spark, (partial(start.fit, training) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.round(CENTRE_DECIMALS).tolist() for centre in best.clusterCenters()]
