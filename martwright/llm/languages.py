@@ -29,7 +29,7 @@ MAX_LANGUAGES = 2_000
 # An n-gram is one integer: its code points, in this many bits each.
 _CODE_BITS = 21
 _SPACE = ord(" ")
-_CHARACTERS_PER_STEP = 1 << 20
+_CHARACTERS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,7 @@ def _count_run(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _letters() -> np.ndarray:
     """For each code point, that of its lower case if it is a letter, and else that of a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if c.isalpha() else _SPACE for c in characters], np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else _SPACE for c in characters), "u4")
 
 
 def _count_by_language(batches: Batches) -> Batches:

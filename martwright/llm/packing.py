@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -144,7 +144,7 @@ class _ByteLevelTokenizer(CachingEncoder):
         apart = (first != ord(" ")) | (last <= ord(" ")) | (last >= 0x80)
         apart[::_CHUNKS_PER_CALL] = True
         cuts = [*bounds[:-1][apart].tolist(), len(joined)]
-        texts = [joined[a:b].decode() for a, b in pairwise(cuts)]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.array([token for text in encoded for token in text.ids], TOKEN_ID)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (encode([joined[a:b].decode()])[0].ids for a, b in pairwise(cuts))
+        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
         return cut_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))

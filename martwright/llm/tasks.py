@@ -20,7 +20,10 @@ from martwright.sources.folders import Folder
 from martwright.sources.scratch import scratch_path
 
 # Working arrays take up to forty times the size of the text that they describe.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
+# Spark's default of 64 MB is held several times over, outside the heap and in the Python worker.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,7 +35,7 @@ def whole_text(text: Column | str) -> Column:
 
 def vectorised(values: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """``compute`` applied to portions of a text or binary column; it gives one value per row."""
-    ship_library(SparkSession.active())
+    prepare(SparkSession.active())
 
     @F.arrow_udf(returns)
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -45,7 +48,7 @@ def vectorised(values: Column, compute: Callable[[pa.Array], pa.Array], returns:
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -54,13 +57,20 @@ def portions(values: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
     if len(values) == 0:
         return []
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    parts = max(round(ends[-1] / size), 1)
+    cuts = np.flatnonzero(np.diff(ends * parts // (ends[-1] + 1))) + 1
     return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(values)])]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Send this library to the executors, and make Arrow batches small unless their size is set."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, so that it need not be installed on them."""
+def _ship_library(spark: SparkSession) -> None:
     package, archive = Path(martwright.__file__).parent, io.BytesIO()
     if not package.is_dir():
         return  # It was imported from an archive, which the launcher has sent already.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of, run_starts
-from martwright.llm.tasks import ship_library
+from martwright.llm.tasks import prepare
 
 # The first window is small, as it is searched before there is a score to beat.
 FIRST_WINDOW, WINDOW_GROWTH = 512, 32
@@ -60,7 +60,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(corpus.sparkSession)
+    prepare(corpus.sparkSession)
     columns = ["vec_id", "terms", "weights"]
     queries, corpus = queries.select(*columns).dropna().distinct(), corpus.select(*columns).dropna()
     [[postings]] = corpus.agg(F.sum(F.size("terms") + 1)).collect()
