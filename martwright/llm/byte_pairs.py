@@ -58,6 +58,17 @@ class BytePairCodec:
         vocabulary, ids = self._vocabulary, F.col(ids) if isinstance(ids, str) else ids
         return vectorised(ids, lambda packed: vocabulary.value.decode(packed), "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and those ids ``decoded``, from one Python worker a task."""
+        vocabulary = self._vocabulary
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = cut_bytes(*vocabulary.value.encode(texts))
+            decoded = vocabulary.value.decode(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return vectorised(whole_text(text), both, "struct<ids binary, decoded binary>")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read lines of a token in base 64 and its rank."""

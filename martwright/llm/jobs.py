@@ -77,12 +77,12 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = BytePairCodec.from_rank_file(spark, tokenizer_file(RANKS, tokenizers))
-    encoded = read_table(spark, source).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    found = read_table(spark, source).select("doc_id", codec.round_trip("text").alias("found"))
+    return found.select(
         "doc_id",
-        (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("found.ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
