@@ -40,8 +40,8 @@ LICENSE_PHRASES = {
 }
 
 
-def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def packed_sequences(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
