@@ -80,6 +80,26 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the place that each came from.
+
+    Sorting values is far quicker than ``argsort``, so a hash's low bits make way for its place.
+    The few hashes that differ only in those bits are then put right.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint32)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    for prefix in np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low):
+        tied = slice(ordered.searchsorted(prefix), ordered.searchsorted(prefix | low, "right"))
+        mended = np.argsort(ordered[tied])
+        ordered[tied], order[tied] = ordered[tied][mended], order[tied][mended]
+    return ordered, order
+
+
 def hash_sequences(columns: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some unsigned columns, which depends on their order."""
     columns = np.broadcast_arrays(*columns)

@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import bounds_of, narrowed
+from martwright.llm.arrays import bounds_of, narrowed, sort_hashes
 from martwright.sources.folders import Folder
 
 MAX_ENTRIES_PER_BUCKET = 16
@@ -89,8 +89,7 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each distinct hash, zeros if it is absent, and every hash's place there."""
-        order = np.argsort(hashes)
-        hashes, places = hashes.take(order), np.empty(len(hashes), np.int64)
+        (hashes, order), places = sort_hashes(hashes), np.empty(len(hashes), np.int32)
         is_first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         places[order] = np.cumsum(is_first, dtype=np.int32) - 1
         hashes = hashes.compress(is_first)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from martwright.llm.arrays import hash_sequences, narrowed
+from martwright.llm.arrays import hash_sequences, narrowed, run_starts, sort_hashes
 from martwright.llm.hash_arrays import HashArrays
 from martwright.llm.tasks import Batches, map_batches
 
@@ -102,18 +102,16 @@ def _summed(
     words: Sequence[np.ndarray], counts: Iterable[np.ndarray]
 ) -> tuple[np.ndarray, list, list]:
     """The distinct n-grams' hashes in order, their words, and the sums of their counts."""
-    hashes = hash_sequences(words)
-    order = np.argsort(hashes)
-    hashes = hashes.take(order)
-    again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
-    firsts, repeats = np.delete(order, again), order.take(again)
+    hashes, order = sort_hashes(hash_sequences(words))
+    starts, again = run_starts(hashes), np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+    firsts, repeats = order.take(starts), order.take(again)
     repeated = again - np.arange(1, len(again) + 1)
     sums = []
     for count in counts:
         wide = np.min_scalar_type(count.sum())
         sums.append(count.take(firsts).astype(wide))
         np.add.at(sums[-1], repeated, count.take(repeats).astype(wide))
-    return np.delete(hashes, again), [column.take(firsts) for column in words], sums
+    return hashes.take(starts), [column.take(firsts) for column in words], sums
 
 
 def _compressed(columns: np.ndarray) -> bytes:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -40,7 +40,8 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 UNIGRAM_SMOOTHING = 0.1
 
 _DESCRIPTION = "model.json"
-_PORTION_BYTES = 4 << 20
+# Larger portions are summed better before a shuffle; smaller ones stay in the processor's cache.
+_COUNTED_BYTES, _SCORED_BYTES = 4 << 20, 2 << 20
 _END = " "
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
 
@@ -85,8 +86,8 @@ class NgramModel:
         ]
 
         def ngrams(batches: Batches) -> Batches:
-            for _, part in _portions(batches):
-                ids, _, places, _ = _numbered(part, vocabulary, order)
+            for part in _portions(batches, _COUNTED_BYTES):
+                ids, _, places, _ = _numbered(part["text"], vocabulary, order)
                 words = [ids[places - back] for back in reversed(range(order))]
                 yield from to_blocks(tables[-1], words, {COUNT: np.ones(len(places), bool)})
 
@@ -116,8 +117,8 @@ class NgramModel:
         """
 
         def scored(batches: Batches) -> Batches:
-            for rows, texts in _portions(batches):
-                yield pa.record_batch({"doc_id": rows["doc_id"]} | self._score(texts))
+            for part in _portions(batches, _SCORED_BYTES):
+                yield pa.record_batch({"doc_id": part["doc_id"]} | self._score(part["text"]))
 
         texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
@@ -170,10 +171,8 @@ class _Numbered(NamedTuple):
     bounds: np.ndarray  # of each text's tokens
 
 
-def _portions(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    for batch in batches:
-        for rows in portions(batch["text"], _PORTION_BYTES):
-            yield batch[rows], batch["text"][rows]
+def _portions(batches: Batches, size: int) -> Batches:
+    return (batch[rows] for batch in batches for rows in portions(batch["text"], size))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -199,8 +198,8 @@ def _fit_vocabulary(texts: DataFrame, folder: str, shard_size: int) -> tuple[Has
     """
 
     def counted(batches: Batches) -> Batches:
-        for _, part in _portions(batches):
-            hashes, codes, _ = _tokens(part)
+        for part in _portions(batches, _COUNTED_BYTES):
+            hashes, codes, _ = _tokens(part["text"])
             counts = np.bincount(codes)
             yield pa.record_batch({"hash": hashes.view(np.int64), "n": counts}).filter(counts > 0)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from martwright.llm import jobs
+from martwright.llm.arrays import sort_hashes
 from martwright.llm.hash_arrays import HashArrays
 from martwright.llm.ngram_model import FALLBACK_DISCOUNTS, NgramModel, estimate_discounts
 from tests.comparing import final_plan, in_order, rows
@@ -114,3 +115,11 @@ def test_hash_arrays_in_a_store_that_is_not_mounted_are_fetched(spark, target, m
     table.write(0, hashes, [np.array([7, 8])])
     table.distribute(spark)
     assert table.lookup(hashes)[0].tolist() == [[7], [8]]
+
+
+@pytest.mark.parametrize(("count", "limit"), [(0, 1), (5_000, 2**64), (5_000, 2**20), (5_000, 9)])
+def test_hashes_are_sorted_even_if_they_differ_only_in_low_bits(count, limit):
+    hashes = np.random.default_rng(0).integers(0, limit, count, np.uint64)
+    ordered, order = sort_hashes(hashes)
+    assert ordered.tolist() == sorted(hashes) == hashes[order].tolist()
+    assert sorted(order) == list(range(count))
