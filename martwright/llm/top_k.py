@@ -2,7 +2,8 @@
 
 A vector is a row of ``vec_id``, distinct ``terms`` and their integer ``weights``, of either sign.
 The corpus is cut into shards and the queries into blocks, and one task searches one shard for one
-block. Only each query's k best in each shard are shuffled, to be merged.
+block. Only each query's k best in each shard are shuffled, to be merged. A shard is sent once for
+each block and a block once for each shard, so both are as large as a task can comfortably hold.
 
 A task goes through its shard in windows of ascending ids, each with its own postings and score
 bounds. The k-th best score so far splits a query's terms: those whose bounds together cannot beat
@@ -27,6 +28,8 @@ from martwright.llm.tasks import prepare
 # The first window is small, as it is searched before there is a score to beat.
 FIRST_WINDOW, WINDOW_GROWTH = 512, 32
 _LARGEST_SCORE = 1 << 61
+# Beyond this, a task searches several pairs of a shard and a block, one after the other.
+_MAX_TASKS = 1 << 17
 
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -48,8 +51,8 @@ def top_k(
     queries: DataFrame,
     corpus: DataFrame,
     k: int,
-    postings_per_shard: int = 1 << 19,
-    queries_per_block: int = 512,
+    postings_per_shard: int = 1 << 21,
+    postings_per_block: int = 1 << 21,
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -60,12 +63,13 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    prepare(corpus.sparkSession)
+    spark = corpus.sparkSession
+    prepare(spark)
     columns = ["vec_id", "terms", "weights"]
     queries, corpus = queries.select(*columns).dropna().distinct(), corpus.select(*columns).dropna()
-    [[postings]] = corpus.agg(F.sum(F.size("terms") + 1)).collect()
-    shards = (postings or 0) // postings_per_shard + 1
-    blocks = queries.count() // queries_per_block + 1
+    blocks = _parts(queries, postings_per_block)
+    for_every_core = math.ceil(spark.sparkContext.defaultParallelism / blocks)
+    shards = max(_parts(corpus, postings_per_shard), for_every_core)
 
     def own(parts: int) -> Column:
         return F.pmod(F.hash(*columns), F.lit(parts))
@@ -73,13 +77,14 @@ def top_k(
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    tiles = corpus.select("*", F.lit(False), own(shards), every(blocks)).union(
+    dealt = corpus.select("*", F.lit(False), own(shards), every(blocks)).union(
         queries.select("*", F.lit(True), every(shards), own(blocks))
     )
     best_of_shards = (
-        tiles.toDF(*columns, "is_query", "shard", "block")
-        .repartition(shards * blocks, "shard", "block")
-        .groupBy("shard", "block")
+        dealt.toDF(*columns, "is_query", "shard", "block")
+        .select(*columns, "is_query", (F.col("shard") * blocks + F.col("block")).alias("tile"))
+        .repartitionById(min(shards * blocks, _MAX_TASKS), "tile")
+        .groupBy("tile")
         .applyInArrow(lambda tile: _search(tile, k), "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -114,19 +119,31 @@ class Postings:
 
         scores = np.zeros(len(self.ids), np.int64)
         for (rows, impacts), weight in zip(lists[non_essential:], weights[non_essential:]):
-            np.add.at(scores, rows, weight * impacts)
+            scores[slice(None) if self._is_full(rows) else rows] += weight * impacts
         alive = np.flatnonzero(scores > bar - ceilings[non_essential])
         scores = scores[alive]
         for term in reversed(range(non_essential)):
             if len(alive) == 0:
                 break
             rows, impacts = lists[term]
-            found = rows[:-1].searchsorted(alive)
-            scores += weights[term] * impacts[found] * (rows[found] == alive)
+            if self._is_full(rows):
+                scores += weights[term] * impacts.take(alive)
+            else:
+                found = rows[:-1].searchsorted(alive)
+                scores += weights[term] * impacts[found] * (rows[found] == alive)
             competitive = scores > bar - ceilings[term]
             alive, scores = alive[competitive], scores[competitive]
         return self.ids[alive], scores
 
+    def _is_full(self, rows: np.ndarray) -> bool:
+        """If every row holds a term, as in dense vectors, its postings need no search."""
+        return len(rows) == len(self.ids)
+
+
+def _parts(vectors: DataFrame, postings_per_part: int) -> int:
+    [[postings]] = vectors.agg(F.sum(F.size("terms") + 1)).collect()
+    return (postings or 0) // postings_per_part + 1
+
 
 def _search(tile: pa.Table, k: int) -> pa.Table:
     queries = tile.filter(tile["is_query"])

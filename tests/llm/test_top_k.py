@@ -20,6 +20,13 @@ def sparse_vectors(count: int) -> list[tuple]:
     return [(at, own, [draw.randint(-4, 6) for _ in own]) for at, own in enumerate(terms)]
 
 
+def dense_vectors(count: int) -> list[tuple]:
+    """All hold the first eight terms, and every other one a ninth."""
+    draw = random.Random(0)
+    terms = (list(range(8 + at % 2)) for at in range(count))
+    return [(at, own, [draw.randint(-4, 6) for _ in own]) for at, own in enumerate(terms)]
+
+
 def product(a: tuple, b: tuple) -> int:
     weights = dict(zip(a[1], a[2]))
     return sum(weights.get(term, 0) * weight for term, weight in zip(b[1], b[2]))
@@ -37,12 +44,20 @@ def test_shards_and_blocks_give_the_result_of_scoring_every_row(spark):
     ]
     corpus = spark.createDataFrame(vectors, SCHEMA)
     queries = corpus.where("vec_id % 50 = 0")
-    found = top_k(queries, corpus, 7, postings_per_shard=6_000, queries_per_block=30)
+    found = top_k(queries, corpus, 7, postings_per_shard=6_000, postings_per_block=120)
     assert rows(found) == expected
 
 
-def test_pruning_keeps_exactly_the_rows_above_the_bar():
-    vectors = sparse_vectors(300)
+def test_tiles_that_share_a_task_are_searched_apart(spark, monkeypatch):
+    corpus = spark.createDataFrame(dense_vectors(200), SCHEMA)
+    expected = rows(top_k(corpus, corpus, 3))
+    monkeypatch.setattr("martwright.llm.top_k._MAX_TASKS", 3)
+    assert rows(top_k(corpus, corpus, 3, 500, 500)) == expected
+
+
+@pytest.mark.parametrize("make", [sparse_vectors, dense_vectors])
+def test_pruning_keeps_exactly_the_rows_above_the_bar(make):
+    vectors = make(300)
     postings = Postings(pa.table(list(map(list, zip(*vectors))), ["vec_id", "terms", "weights"]))
     for query in vectors[:40]:
         for bar in (-100, -1, 0, 5, 20, 1_000):
