@@ -50,7 +50,7 @@ def to_blocks(table: HashArrays, words: Sequence[np.ndarray], counts: dict) -> B
     shards, blocks = [], []
     filled = [*enumerate(words), *zip((len(words) + number for number in counts), sums)]
     for shard, own in table.by_shard(hashes):
-        order = np.argsort(words[0][own])
+        order = _ascending(words[0][own])
         columns = np.zeros((len(words) + table.width, len(order)), np.int64)
         for at, values in filled:
             columns[at] = values[own].take(order)
@@ -114,6 +114,14 @@ def _summed(
     return hashes.take(starts), [column.take(firsts) for column in words], sums
 
 
+def _ascending(ids: np.ndarray) -> np.ndarray:
+    """The order that sorts word ids. Sorting each with its place appended beats ``argsort``."""
+    bits = len(ids).bit_length()
+    packed = ids.astype(np.int64) << bits | np.arange(len(ids))
+    packed.sort()
+    return packed & ((1 << bits) - 1)
+
+
 def _compressed(columns: np.ndarray) -> bytes:
     """Each byte of each column is compressed by itself; the first, sorted column as differences."""
     columns[0] = np.diff(columns[0], prepend=0)

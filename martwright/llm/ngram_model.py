@@ -87,8 +87,9 @@ class NgramModel:
 
         def ngrams(batches: Batches) -> Batches:
             for part in _portions(batches, _COUNTED_BYTES):
-                ids, _, places, _ = _numbered(part["text"], vocabulary, order)
-                words = [ids[places - back] for back in reversed(range(order))]
+                numbered = _numbered(part["text"], vocabulary, order)
+                ids, places = numbered.ids.take(numbered.codes), numbered.places
+                words = [ids.take(places - back) for back in reversed(range(order))]
                 yield from to_blocks(tables[-1], words, {COUNT: np.ones(len(places), bool)})
 
         count_into(tables, map_batches(texts, ngrams, BLOCK_SCHEMA))
@@ -126,18 +127,22 @@ class NgramModel:
         return map_batches(texts, scored, schema).withColumn("perplexity", perplexity)
 
     def _score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        ids, counts, places, bounds = _numbered(texts, self.vocabulary, len(self.tables))
+        ids, counts, codes, places, bounds = _numbered(texts, self.vocabulary, len(self.tables))
+        tokens, probabilities = codes.take(places), self._probabilities(ids, codes).take(places)
         smoothed_total = self.tokens + UNIGRAM_SMOOTHING * (self.distinct_tokens + 1)
         by_frequency = np.log10((counts + UNIGRAM_SMOOTHING) / smoothed_total)
         return {
             "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat(counts > 0, bounds[:-1], dtype=np.int64),
-            "unigram_score": np.add.reduceat(by_frequency, bounds[:-1]),
-            "score": np.add.reduceat(np.log10(self._probabilities(ids)[places]), bounds[:-1]),
+            "n_known": np.add.reduceat((counts > 0).take(tokens), bounds[:-1], dtype=np.int64),
+            "unigram_score": np.add.reduceat(by_frequency.take(tokens), bounds[:-1]),
+            "score": np.add.reduceat(np.log10(probabilities), bounds[:-1]),
         }
 
-    def _probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """From the uniform distribution up, each order adds its discounted count to the last."""
+    def _probabilities(self, ids: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """From the uniform distribution up, each order adds its discounted count to the last.
+
+        The text is ``ids[codes]``. The first order has no context, so it needs each id only once.
+        """
         probability = np.full(len(ids), 1 / (self.distinct_tokens + 1))
         rows, places = np.array([self.empty_context]), np.zeros(1, int)
         for order, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
@@ -151,6 +156,8 @@ class NgramModel:
             count = rows[:, COUNT].astype(int)
             probability += (count - np.take([0.0, *discounts], count, mode="clip")).take(places)
             probability /= total.take(context)
+            if order == 1:
+                ids, places, probability = (each.take(codes) for each in (ids, places, probability))
         return probability
 
 
@@ -165,9 +172,10 @@ def estimate_discounts(with_count: Mapping[int, int]) -> list[float]:
 
 
 class _Numbered(NamedTuple):
-    ids: np.ndarray  # of all tokens, with start ids before each text
-    counts: np.ndarray  # of each token, in training
-    places: np.ndarray  # of each token, in ``ids``
+    ids: np.ndarray  # of the distinct tokens, and last that of the start
+    counts: np.ndarray  # of the distinct tokens, in training
+    codes: np.ndarray  # all tokens as places in ``ids``, with starts before each text
+    places: np.ndarray  # of each token, in ``codes``
     bounds: np.ndarray  # of each text's tokens
 
 
@@ -185,9 +193,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _numbered(texts: pa.Array, vocabulary: HashArrays, order: int) -> _Numbered:
     hashes, codes, bounds = _tokens(texts)
     rows, places = vocabulary.lookup(hashes)
-    word_ids, counts = (column.take(places).take(codes) for column in rows.T)
-    ids = np.insert(word_ids, np.repeat(bounds[:-1], order - 1), _START_ID)
-    return _Numbered(ids, counts, np.flatnonzero(ids != _START_ID), bounds)
+    ids, counts = (column.take(places) for column in rows.T)
+    start = len(ids)
+    ids = np.insert(ids, start, _START_ID)
+    codes = np.insert(codes, np.repeat(bounds[:-1], order - 1), start).astype(np.intp)
+    return _Numbered(ids, counts, codes, np.flatnonzero(codes != start), bounds)
 
 
 def _fit_vocabulary(texts: DataFrame, folder: str, shard_size: int) -> tuple[HashArrays, int, int]:
