@@ -105,11 +105,14 @@ class Postings:
         self._lists = [(rows[a:b], weights[a:b]) for a, b in pairwise([*starts, len(order)])]
         self._highest = np.maximum.reduceat(weights, starts)
         self._lowest = np.minimum.reduceat(weights, starts)
+        self._largest = np.abs(np.array([self._highest, self._lowest], float)).max(axis=0)
 
     def above(self, terms: np.ndarray, weights: np.ndarray, bar: int) -> tuple[np.ndarray, ...]:
         """The ids and scores of the rows that score more than ``bar`` for a query."""
         at = np.searchsorted(self._terms, terms)
         at, weights = at[self._terms[at] == terms], weights[self._terms[at] == terms]
+        if (np.abs(weights.astype(float)) * self._largest[at]).sum() > _LARGEST_SCORE:
+            raise OverflowError("weights this large could overflow a 64-bit score")
         bounds = np.maximum(weights * self._highest[at], weights * self._lowest[at]).clip(min=0)
         order = np.argsort(bounds)
         lists, weights = [self._lists[term] for term in at[order]], weights[order]
@@ -173,6 +176,4 @@ def _flattened(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms and weights of all vectors, and the bounds of each vector among them."""
     terms, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights"))
     lengths = pc.list_value_length(vectors["terms"]).to_numpy()
-    if np.abs(weights.astype(float)).max(initial=0) ** 2 * lengths.max(initial=0) > _LARGEST_SCORE:
-        raise OverflowError("weights this large could overflow a 64-bit score")
     return terms, weights.astype(np.int64), bounds_of(lengths)

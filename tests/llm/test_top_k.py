@@ -72,6 +72,12 @@ def test_few_candidates_and_repeated_rows(spark):
     assert found == [(1, 1, 3, 0), (1, 2, 2, -6), (1, 3, 2, -6)]
 
 
+def test_a_huge_weight_is_scored_exactly_while_the_products_fit(spark):
+    corpus = spark.createDataFrame([(1, [0], [3]), (2, [0], [2**55 + 1]), (3, [0], [-1])], SCHEMA)
+    found = rows(top_k(corpus.where("vec_id = 1"), corpus, 5))
+    assert found == [(1, 1, 2, 3 * (2**55 + 1)), (1, 2, 3, -3)]
+
+
 def test_a_score_never_overflows_unnoticed(spark):
     corpus = spark.createDataFrame([(1, [0], [2**40]), (2, [0], [2**40])], SCHEMA)
     with pytest.raises(PythonException, match="overflow"):
