@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import any_of
 from martwright.operators.checks import Check, Datasets, Relationship, RowCheck, Severity, Unique
+from martwright.operators.grouping import aggregate_by_key
 from martwright.operators.relational import stack
 from martwright.session import together
 from martwright.sources.literals import literal_rows
@@ -25,7 +26,8 @@ def run_checks(datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``dataset``, ``column_name``, ``check_name``, ``failures``, ``status``.
 
     The suite is a single query. All row checks of a dataset share a scan. Uniqueness and
-    relationship checks share a shuffle of per-value counts, which a hot value cannot swamp.
+    relationship checks share a shuffle by value, which a hot value cannot swamp. Their columns are
+    sampled at once, so that it gets more tasks, not larger ones, as the datasets grow.
     """
     declared = literal_rows(
         _session(datasets),
@@ -115,7 +117,7 @@ def _row_failures(datasets: Datasets, checks: Numbered) -> Iterator[DataFrame]:
         yield offenders.select(*_one_failure(F.explode(broken)))
 
 
-def _value_failures(datasets: Datasets, checks: Numbered) -> Iterator[DataFrame]:
+def _value_failures(datasets: Datasets, checks: Numbered) -> list[DataFrame]:
     by_type = defaultdict(list)
     for number, check in checks:
         values = _occurrences(check.scope(datasets), check.column, number, is_parent=False)
@@ -127,9 +129,12 @@ def _value_failures(datasets: Datasets, checks: Numbered) -> Iterator[DataFrame]
     held, has_parent = F.count_if(~F.col("is_parent")), F.bool_or("is_parent")
     must_be_unique = F.col("check").isin([n for n, check in checks if isinstance(check, Unique)])
     failures = F.when(must_be_unique, (held > 1).cast("bigint")).when(~has_parent, held)
-    for alike in by_type.values():
-        per_value = stack(alike).groupBy("check", "value").agg(failures.alias("failures"))
-        yield per_value.where("failures > 0").drop("value")
+
+    def count(alike: list[DataFrame]) -> DataFrame:
+        per_value = aggregate_by_key(alike, "value", ["check"], [failures.alias("failures")])
+        return per_value.where("failures > 0").drop("value")
+
+    return together(_session(datasets), (partial(count, alike) for alike in by_type.values()))
 
 
 def _occurrences(rows: DataFrame, column: str, number: int, is_parent: bool) -> DataFrame:
