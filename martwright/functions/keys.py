@@ -8,9 +8,17 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martwright.functions.text import quoted
 
 Names = str | Sequence[str]
 
+DIGEST_BYTES = 16
+
+# Values of these types are equal exactly if their texts are, and no such text holds a separator.
+_PLAIN_TYPES = (T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampNTZType)
+
 
 def names(columns: Names) -> list[str]:
     """One column name or several, as a list."""
@@ -44,3 +52,24 @@ def surrogate_key(*columns: Column | str) -> Column:
         for text in texts
     ]
     return F.md5(F.concat_ws("|", *parts))
+
+
+def row_digest(fields: Iterable[T.StructField]) -> tuple[Column, list[str]]:
+    """128 bits of SHA-256 that stand for a row's values, and the columns that they leave out.
+
+    Left out are the types that don't compare as their texts do, such as floats, nested values and
+    collated strings. Rows are equal if their digests and those columns are. Null equals only null.
+    """
+    texts, others = [], []
+    for field in fields:
+        value = F.col(quoted(field.name))
+        if field.dataType == T.StringType():
+            texts.append(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value))
+        elif field.dataType == T.TimestampType():
+            texts.append(F.unix_micros(value).cast("string"))
+        elif isinstance(field.dataType, _PLAIN_TYPES):
+            texts.append(value.cast("string"))
+        else:
+            others.append(field.name)
+    joined = F.concat_ws("|", *(F.coalesce(text, F.lit("")) for text in texts))
+    return F.unhex(F.substring(F.sha2(joined, 256), 1, 2 * DIGEST_BYTES)), others

@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import row_digest
 from martwright.functions.text import quoted
+from martwright.operators.grouping import aggregate_by_key
 from martwright.operators.relational import union_tables
 from martwright.operators.suites import FAIL, PASS, WARN, run_checks
 from martwright.plans.builds.datasets import LAYERS, PARENTS, Builder, with_descendants
@@ -86,9 +88,15 @@ def try_changes(
 
 
 def _differences(old: DataFrame, new: DataFrame) -> list[int]:
-    """How many rows are new in all, how many of them equal no old row, and the reverse."""
+    """How many rows are new in all, how many of them equal no old row, and the reverse.
+
+    A row is shuffled as its digest, which is taken once both sides have the same columns and types.
+    """
     both = union_tables({"old": old, "new": new}, label="_side")
-    sides = (F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("old", "new"))
-    distinct = both.groupBy(*map(quoted, both.columns[1:])).agg(*sides)
+    digest, others = row_digest(both.schema.fields[1:])
+    others, is_new = [quoted(name) for name in others], F.col("_is_new")
+    short = both.select((F.col("_side") == "new").alias("_is_new"), digest.alias("_row"), *others)
+    sides = [F.count_if(~is_new).alias("_old"), F.count_if(is_new).alias("_new")]
+    distinct = aggregate_by_key([short.where(~is_new), short.where(is_new)], "_row", others, sides)
     sums = ["sum(_new)", "sum(if(_old = 0, _new, 0))", "sum(if(_new = 0, _old, 0))"]
     return [count or 0 for count in distinct.selectExpr(*sums).collect()[0]]

@@ -32,6 +32,10 @@ from martwright.sources.literals import date_spine, no_rows
 
 Properties = Mapping[str, Any]
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+# Every version of a table is kept, so its files are packed tightly unless the session chooses.
+DEFAULT_CODEC = "zstd"
+
 _DERIVED_PARTITION = "_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -236,8 +240,9 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"_write=w{uuid.uuid4().hex}"
+        path, codec = f"{self._data}/{write}", self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
         if partition_by is None:
-            rows.write.parquet(f"{self._data}/{write}")
+            rows.write.parquet(path, compression=codec)
             return [write]
         column = partition_by
         if column not in rows.columns:
@@ -246,7 +251,7 @@ class Table:
         if not isinstance(rows.schema[column].dataType, DateType | IntegralType):
             raise TypeError(f"partition {partition_by!r} must be a date or an integer")
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self._data}/{write}")
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path, compression=codec)
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> list[str]:

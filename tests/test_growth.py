@@ -7,7 +7,9 @@ import pytest
 from martwright.operators import grouping
 from martwright.operators.checks import Relationship, Unique
 from martwright.operators.suites import run_checks
+from martwright.plans.builds.trial import _differences
 from martwright.plans.quality.suites import mart_check_suite
+from martwright.sources.tables import CODEC_SETTING
 from tests.comparing import rows
 from tests.measuring import measured_shuffles
 from tests.shops import at, tidy_tables, write_shop
@@ -49,3 +51,46 @@ def test_the_mart_checks_run_in_small_tasks(spark, large_catalog_shop):
         report = mart_check_suite(spark, large_catalog_shop).where("failures > 0")
         assert rows(report) == [("dim_products", "product_id", "unique", 1, "fail")]
     assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
+
+
+def test_a_comparison_shuffles_a_few_bytes_for_a_wide_row(spark):
+    wide = ["id", *(f"sha2(string(id * {n}), 512) as text_{n}" for n in (1, 7))]
+    old, new = spark.range(0, 10_000).selectExpr(*wide), spark.range(30, 10_020).selectExpr(*wide)
+    with measured_shuffles(spark) as shuffles:
+        assert _differences(old, new) == [9_990, 20, 30]
+    assert 0 < shuffles.bytes_written < 40 * 20_000
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "equal"),
+    [
+        ("string(null) a, 'x' b", "'x' a, string(null) b", False),
+        ("int(null) a, 1 b", "1 a, int(null) b", False),
+        ("string(null) a", "'' a", False),
+        ("'x|1:y' a, 'z' b", "'x' a, 'y|1:z' b", False),
+        ("'x' a", "'x ' a", False),
+        # The same time on the clock, before and after the end of daylight saving.
+        ("timestamp'2026-11-01 05:30:00Z' a", "timestamp'2026-11-01 06:30:00Z' a", False),
+        ("array('x, y') `a.b`", "array('x', 'y') `a.b`", False),
+        ("double('0.0') a, double('NaN') b", "double('-0.0') a, double('NaN') b", True),
+        ("'x' collate utf8_lcase a", "'X' collate utf8_lcase a", True),
+        ("1 a, 1.5 b", "1L a, 1.50 b, string(null) c", True),
+    ],
+)
+def test_a_comparison_tells_rows_apart_by_their_values(spark, old, new, equal):
+    old, new = spark.sql(f"select {old} from range(2)"), spark.sql(f"select {new} from range(3)")
+    assert _differences(old, new) == ([3, 0, 0] if equal else [3, 3, 2])
+
+
+@pytest.mark.parametrize("partition_by", [None, "id % 2"])
+def test_tables_are_packed_tightly_unless_the_session_chooses(
+    spark, new_table, configure, partition_by
+):
+    def codecs() -> set[str]:
+        table = new_table(partition_by)
+        table.replace(spark.range(4))
+        return {file.split(".")[-2] for file in table.read().inputFiles()}
+
+    assert codecs() == {"zstd"}
+    configure({CODEC_SETTING: "snappy"})
+    assert codecs() == {"snappy"}
