@@ -8,7 +8,7 @@ from martwright.operators import grouping
 from martwright.operators.checks import Relationship, Unique
 from martwright.operators.suites import run_checks
 from martwright.plans.builds.trial import _differences
-from martwright.plans.quality.suites import mart_check_suite
+from martwright.plans.quality.suites import mart_check_suite, staging_check_suite
 from martwright.sources.tables import CODEC_SETTING
 from tests.comparing import rows
 from tests.measuring import measured_shuffles
@@ -94,3 +94,10 @@ def test_tables_are_packed_tightly_unless_the_session_chooses(
     assert codecs() == {"zstd"}
     configure({CODEC_SETTING: "snappy"})
     assert codecs() == {"snappy"}
+
+
+def test_the_staging_checks_run_in_small_tasks(spark, large_catalog_shop):
+    with measured_shuffles(spark) as shuffles:
+        report = staging_check_suite(spark, large_catalog_shop).where("failures > 0")
+        assert rows(report) == [("stg_products", "product_id", "unique", 1, "fail")]
+    assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
