@@ -7,6 +7,7 @@ import pytest
 from martwright.operators import grouping
 from martwright.operators.checks import Relationship, Unique
 from martwright.operators.suites import run_checks
+from martwright.plans.builds.gated import warehouse_gated_build
 from martwright.plans.builds.trial import _differences
 from martwright.plans.quality.suites import mart_check_suite, staging_check_suite
 from martwright.sources.tables import CODEC_SETTING
@@ -101,3 +102,10 @@ def test_the_staging_checks_run_in_small_tasks(spark, large_catalog_shop):
         report = staging_check_suite(spark, large_catalog_shop).where("failures > 0")
         assert rows(report) == [("stg_products", "product_id", "unique", 1, "fail")]
     assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
+
+
+def test_a_gated_build_runs_in_small_tasks(spark, large_catalog_shop):
+    with measured_shuffles(spark) as shuffles:
+        failed = warehouse_gated_build(spark, large_catalog_shop).where("status = 'fail'")
+    assert rows(failed, "dataset", "failed_checks") == [("stg_products", 1)]
+    assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
