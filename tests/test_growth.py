@@ -8,8 +8,11 @@ from martwright.operators import grouping
 from martwright.operators.checks import Relationship, Unique
 from martwright.operators.suites import run_checks
 from martwright.plans.builds.gated import warehouse_gated_build
+from martwright.plans.builds.nightly import run_checked_nightly
 from martwright.plans.builds.trial import _differences
 from martwright.plans.quality.suites import mart_check_suite, staging_check_suite
+from martwright.plans.shop import Shop
+from martwright.plans.warehouse import Warehouse
 from martwright.sources.tables import CODEC_SETTING
 from tests.comparing import rows
 from tests.measuring import measured_shuffles
@@ -97,6 +100,13 @@ def test_tables_are_packed_tightly_unless_the_session_chooses(
     assert codecs() == {"snappy"}
 
 
+def test_a_checked_night_runs_in_small_tasks(spark, large_catalog_shop, target):
+    with measured_shuffles(spark) as shuffles:
+        report = run_checked_nightly(Warehouse(spark, target), Shop(spark, large_catalog_shop), 1)
+    assert rows(report.where("failures > 0"), "dataset", "failures") == [("stg_products", 1)]
+    assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
+
+
 def test_the_staging_checks_run_in_small_tasks(spark, large_catalog_shop):
     with measured_shuffles(spark) as shuffles:
         report = staging_check_suite(spark, large_catalog_shop).where("failures > 0")
