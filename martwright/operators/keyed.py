@@ -95,6 +95,15 @@ def in_key_range(rows: DataFrame, key: Names) -> Column:
     return first.between(lowest, highest) | (first.isNull() & has_null)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join of two growing tables: both are shuffled and sorted, and can spill.
+
+    Spark decides on a broadcast by compressed bytes. Millions of ids and amounts pack into a few
+    megabytes, and would then be collected and held whole, as a hash table of hundreds.
+    """
+    return rows.hint("merge")
+
+
 def matching(
     rows: DataFrame, others: DataFrame, key: Names, spread_by: str | None = None
 ) -> DataFrame:

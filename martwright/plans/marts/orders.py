@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.keys import surrogate_key
 from martwright.functions.money import MONEY, money_or_zero
-from martwright.operators.keyed import join_by_key
+from martwright.operators.keyed import join_by_key, never_broadcast
 from martwright.plans.marts.payments import payment_totals
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
@@ -51,7 +51,8 @@ def order_facts(orders: DataFrame, totals: DataFrame, order_payments: DataFrame)
     one row by the time of the shuffle, and both joins use the same partitioning.
     """
     paid = order_payments.select("order_id", F.col("total_amount").alias("amount_paid"))
-    joined = with_totals(orders.drop("synced_at"), totals).join(paid, "order_id", "left")
+    priced = with_totals(orders.drop("synced_at"), totals)
+    joined = priced.join(never_broadcast(paid), "order_id", "left")
     return joined.withColumn("amount_paid", money_or_zero("amount_paid"))
 
 

@@ -10,11 +10,13 @@ from martwright.operators.suites import run_checks
 from martwright.plans.builds.gated import warehouse_gated_build
 from martwright.plans.builds.nightly import run_checked_nightly
 from martwright.plans.builds.trial import _differences
+from martwright.plans.marts.orders import order_facts
+from martwright.plans.marts.payments import payment_pivot
 from martwright.plans.quality.suites import mart_check_suite, staging_check_suite
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
 from martwright.sources.tables import CODEC_SETTING
-from tests.comparing import rows
+from tests.comparing import final_plan, rows
 from tests.measuring import measured_shuffles
 from tests.shops import at, tidy_tables, write_shop
 
@@ -35,6 +37,15 @@ def large_catalog_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("catalog"), **tables)
 
 
+@pytest.fixture
+def stored_pivot(spark, new_table):
+    """Ten dollars paid for each of 5,000 orders, in files small enough for Spark to broadcast."""
+    paid = ["id as order_id", "'pix' as payment_method", "10.00 as amount"]
+    table = new_table()
+    table.replace(payment_pivot(spark.range(5_000).selectExpr(*paid)))
+    return table.read()
+
+
 @pytest.mark.parametrize("count", [12_000, 48_000])
 def test_value_checks_stay_exact_in_small_tasks_beside_a_hot_value(spark, count):
     value = "case id % 3 when 0 then -1 when 1 then id else id - 1 end"
@@ -119,3 +130,11 @@ def test_a_gated_build_runs_in_small_tasks(spark, large_catalog_shop):
         failed = warehouse_gated_build(spark, large_catalog_shop).where("status = 'fail'")
     assert rows(failed, "dataset", "failed_checks") == [("stg_products", 1)]
     assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
+
+
+def test_no_task_holds_all_payments_to_build_the_order_fact(spark, stored_pivot):
+    orders = spark.range(5_001).toDF("order_id")
+    totals = orders.distinct().selectExpr("order_id", "10.00 as order_revenue", "1 as item_count")
+    paid = order_facts(orders, totals, stored_pivot).groupBy("amount_paid").count()
+    assert dict(rows(paid)) == {0: 1, 10: 5_000}
+    assert "Broadcast" not in final_plan(paid)
