@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import any_of
-from martwright.operators.keyed import not_matching
+from martwright.operators.keyed import never_broadcast, not_matching
 
 Datasets = Mapping[str, DataFrame]
 
@@ -215,7 +215,7 @@ class Reconciles(Check):
 
     def _find(self, rows: DataFrame, datasets: Datasets) -> DataFrame:
         other = datasets[self.other].select(self.key, F.col(self.other_column).alias("other_value"))
-        both = rows.select(self.key, self.column).join(other, self.key)
+        both = rows.select(self.key, self.column).join(never_broadcast(other), self.key)
         return both.where(F.abs(F.col(self.column) - F.col("other_value")) > self.tolerance)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import MONEY, money_or_zero
+from martwright.operators.keyed import never_broadcast
 from martwright.operators.ordering import first_rows, tile_of, with_ntile
 from martwright.operators.publishing import Declared, SchemaContract
 from martwright.plans.marts.payments import payment_totals
@@ -40,7 +41,7 @@ def order_history(orders: DataFrame, order_payments: DataFrame) -> DataFrame:
     """Per customer with live orders: the first, the latest, their number and the lifetime value."""
     return (
         orders.where(IS_LIVE)
-        .join(order_payments, "order_id", "left")
+        .join(never_broadcast(order_payments), "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.min("ordered_at").alias("first_order_at"),

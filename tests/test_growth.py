@@ -10,8 +10,10 @@ from martwright.operators.suites import run_checks
 from martwright.plans.builds.gated import warehouse_gated_build
 from martwright.plans.builds.nightly import run_checked_nightly
 from martwright.plans.builds.trial import _differences
+from martwright.plans.marts.customers import order_history
 from martwright.plans.marts.orders import order_facts
 from martwright.plans.marts.payments import payment_pivot
+from martwright.plans.quality.rules import PAID_IN_FULL
 from martwright.plans.quality.suites import mart_check_suite, staging_check_suite
 from martwright.plans.shop import Shop
 from martwright.plans.warehouse import Warehouse
@@ -132,6 +134,22 @@ def test_a_gated_build_runs_in_small_tasks(spark, large_catalog_shop):
     assert 0 < shuffles.most_rows_in_a_task < 1.5 * TASK_ROWS
 
 
+def test_no_task_holds_all_payments_to_sum_up_customers(spark, stored_pivot):
+    orders = spark.range(5_001).selectExpr(
+        "id as order_id", "id % 2 as customer_id", "'placed' as status", "id as ordered_at"
+    )
+    history = order_history(orders, stored_pivot)
+    assert rows(history) == [(0, 0, 5_000, 2_501, 25_000), (1, 1, 4_999, 2_500, 25_000)]
+    assert "Broadcast" not in final_plan(history)
+
+
+def test_no_task_holds_a_whole_side_of_a_reconciliation(spark, stored_pivot):
+    orders = spark.range(5_001).selectExpr("id as order_id", "if(id = 7, 11, 10) as order_revenue")
+    unequal = PAID_IN_FULL.violations({"fct_orders": orders, "order_payments": stored_pivot})
+    assert rows(unequal) == [(7, 11, 10)]
+    assert "Broadcast" not in final_plan(unequal)
+
+
 def test_no_task_holds_all_payments_to_build_the_order_fact(spark, stored_pivot):
     orders = spark.range(5_001).toDF("order_id")
     totals = orders.distinct().selectExpr("order_id", "10.00 as order_revenue", "1 as item_count")
